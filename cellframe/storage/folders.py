@@ -1,0 +1,79 @@
+"""Folders on the cluster's file system."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them: ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave the setting out, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cellframe-"))
+    return context.getCheckpointDir()
+
+
+class OwnFolder:
+    """A folder under a name drawn at random by this run, the only kind that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.spark = spark
+        self.name = f"{label}_{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self) -> None:
+        files, path = _resolve(self.spark, self.path)
+        files.cancelDeleteOnExit(path)
+        files.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        files, path = _resolve(self.spark, self.path)
+        files.deleteOnExit(path)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = _resolve(spark, location)
+    return files.exists(path)
+
+
+def make(spark: SparkSession, location: str) -> None:
+    files, path = _resolve(spark, location)
+    files.mkdirs(path)
+
+
+def same_file_system(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether a folder can move from one location to the other without its bytes passing through Spark."""
+    return _resolve(spark, first)[0].getUri().equals(_resolve(spark, second)[0].getUri())
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a folder, or finish moving it.
+
+    Object stores move a folder file by file, so after a stop each side may hold a part of it.
+    """
+    files, origin = _resolve(spark, source)
+    target = _resolve(spark, destination)[1]
+    if not files.exists(target):
+        files.mkdirs(target.getParent())
+        if not files.rename(origin, target):
+            raise OSError(f"could not move {source} to {destination}")
+    elif files.isDirectory(origin):
+        for child in files.listStatus(origin):
+            name = child.getPath().getName()
+            move(spark, f"{source}/{name}", f"{destination}/{name}")
+
+
+def _resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location. PySpark has no file API of its own."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,65 @@
+"""Intermediate results that are computed once, measured on the way and safe from the loss of executors."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import Any, Self
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cellframe.functions.quoting import quoted
+from cellframe.storage.folders import OwnFolder, shared_folder
+
+# What a hash table spends on a row and on a field besides the field's contents, in bytes.
+_ROW_OVERHEAD = 40
+_FIELD_OVERHEAD = 16
+
+
+@dataclass(frozen=True)
+class Materialized:
+    """Rows written to the shared folder. Used in a ``with`` block, they are deleted when it ends."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    """Bytes that the rows would take in memory, uncompressed."""
+    measures: dict[str, Any]
+    folder: OwnFolder
+
+    def discard(self) -> None:
+        self.folder.remove()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
+
+def materialize(rows: DataFrame, **measures: Column) -> Materialized:
+    """Write the rows as Parquet and read them back, taking the given aggregates in the same pass.
+
+    This cuts the lineage as ``checkpoint()`` does, but later reads can skip columns, and the planner sees true
+    sizes instead of estimates that grow with every join of a loop. The files last until they are discarded
+    or the application ends.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    observation = Observation()
+    totals = [F.expr("count(*) AS _count"), F.expr(f"coalesce(sum({_row_size(schema)}), 0) AS _size")]
+    named = [measure.alias(name) for name, measure in measures.items()]
+    rows.observe(observation, *totals, *named).write.parquet(folder.path)
+    folder.remove_at_exit()
+    taken = dict(observation.get)
+    saved = spark.read.schema(schema).parquet(folder.path)
+    return Materialized(saved, taken.pop("_count"), taken.pop("_size"), taken, folder)
+
+
+def _row_size(schema: T.StructType) -> str:
+    terms = [f"{_ROW_OVERHEAD + _FIELD_OVERHEAD * len(schema)}L"]
+    for field in schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+            terms.append(f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)")
+    return " + ".join(terms)
