@@ -1,0 +1,47 @@
+"""An ordinary catalog table that a stream writes one numbered partition at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellframe.model import TableName
+
+
+class BatchTable:
+    """Rows with the given schema and a rising number, by default that of the batch that wrote them."""
+
+    def __init__(self, spark: SparkSession, name: TableName, schema: str, numbered_by: str = "batch_id"):
+        self.spark = spark
+        self.name = str(name)
+        self.numbered_by = numbered_by
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {numbered_by} BIGINT) USING parquet "
+            f"PARTITIONED BY ({numbered_by}) OPTIONS (partitionOverwriteMode 'dynamic')"
+        )
+        self._columns = spark.table(self.name).columns
+
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Store the rows under this number, in the place of what an earlier attempt stored there."""
+        self.write_from(rows.withColumn(self.numbered_by, F.lit(number).cast("bigint")), number)
+
+    def write_from(self, rows: DataFrame, first: int) -> None:
+        """Store rows that carry their own numbers in the place of everything from ``first`` on."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        stale = [f"PARTITION ({row.partition})" for row in listed if int(row.partition.split("=")[1]) >= first]
+        if stale:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(stale)}")
+        rows.selectExpr(*self._columns).write.insertInto(self.name, overwrite=True)
+
+    def read(self) -> DataFrame:
+        # The stream writes through a session of its own, of which this one's file listings know nothing.
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def latest(self, key: Sequence[str]) -> DataFrame:
+        """For a table of updated results: each key's row with the highest number."""
+        values = [name for name in self._columns if name not in (*key, self.numbered_by)]
+        newest = F.max_by(F.struct(*values), self.numbered_by).alias("newest")
+        return self.read().groupBy(*key).agg(newest).select(*key, "newest.*")
