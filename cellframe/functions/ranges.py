@@ -36,7 +36,7 @@ def range_of(split_points: Iterable[str], key: str = "rowkey") -> Column:
 
 def position_among(value: Column, bounds: Column, count: int) -> Column:
     """How many of the ``count`` sorted elements of the array ``bounds`` are at or below the value."""
-    steps = ", ".join(str(1 << bit) for bit in range(count.bit_length(), -1, -1))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(count, 1).bit_length())))
     return F.aggregate(
         F.expr(f"array({steps})"),
         F.lit(0),

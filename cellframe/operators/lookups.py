@@ -95,24 +95,29 @@ def _summarize_spans(keys: DataFrame, spans: DataFrame, measures: Mapping[str, s
         .groupBy("level", F.expr("shiftright(gap, level) AS node"))
         .agg(*merged)
     )
-    covers = (
+    runs = (
         gaps.rows.where("lookup_id IS NOT NULL")
         .groupBy("lookup_id")
         .agg(F.expr("max(IF(is_stop, NULL, gap + 1)) AS low"), F.expr("max(IF(is_stop, gap + 1, NULL)) AS high"))
-        .selectExpr("lookup_id", f"inline_outer({_covering_nodes('low', 'high', top)})")
     )
-    found = join_unique(covers, nodes, ["level", "node"], "left", other_size=gaps.size * (top + 1))
+    found = join_unique(_covering_nodes(runs), nodes, ["level", "node"], "left", other_size=gaps.size * (top + 1))
     return found.groupBy("lookup_id").agg(*merged).fillna(0, ["row_keys"])
 
 
-def _covering_nodes(low: str, high: str, top: int) -> str:
-    """SQL for the tree nodes that cover the leaves ``[low, high)`` exactly.
+def _covering_nodes(runs: DataFrame) -> DataFrame:
+    """Per ``lookup_id``, the ``level`` and ``node`` of the tree nodes that cover the leaves ``[low, high)`` exactly.
 
-    On each level the nodes that lie wholly inside form a run. An end of the run is taken when its sibling is
-    outside, since then its parent cannot be.
+    On each level the nodes that lie wholly inside are ``[first, after)``. One at either end is taken when its
+    sibling is outside, since then its parent is too. A null node keeps the lookups that cover nothing.
     """
-    first = f"(shiftright({low} - 1, level) + 1)"
-    after = f"shiftright({high}, level)"
-    return f"""flatten(transform(sequence(0, {top}), level -> IF({first} >= {after}, array(), array_compact(array(
-        IF({first} % 2 = 1, named_struct('level', level, 'node', {first}), NULL),
-        IF({after} % 2 = 1, named_struct('level', level, 'node', {after} - 1), NULL))))))"""
+    return (
+        runs.selectExpr("*", "explode(sequence(0, length(bin(greatest(high - low, 1))) - 1)) AS level")
+        .selectExpr("*", "shiftright(low - 1, level) + 1 AS first", "shiftright(high, level) AS after")
+        .selectExpr(
+            "*",
+            """stack(2, IF(first < after AND first % 2 = 1, first, NULL),
+                        IF(first < after AND after % 2 = 1, after - 1, NULL)) AS node""",
+        )
+        .where("node IS NOT NULL OR low >= high")
+        .select("lookup_id", "level", "node")
+    )

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cellframe.functions.ranges import position_among
 from cellframe.storage.scratch import Materialized
 
 MAX_SLICES = 16_384
@@ -39,27 +39,9 @@ class OrderedGroups:
     """
 
     def __init__(self, saved: Materialized, group: Sequence[str], order: Sequence[str]):
-        self._group = f"struct({', '.join(group)})" if group else "0"
-        self._window = f"PARTITION BY {', '.join([*group, '_slice'])} ORDER BY {', '.join(order)}"
-        self._order = f"struct({', '.join(order)})"
-        is_cut, slice_no = self._slicing(saved)
-        self.rows = saved.rows.withColumn("_is_cut", is_cut).withColumn(
-            "_slice", F.when(F.col("_is_cut"), slice_no).otherwise(0)
-        )
-
-    def _slicing(self, saved: Materialized) -> tuple[Column, Column]:
-        """Whether a row's group is cut at all, and the row's slice. Both depend on the row alone, so a task
-        that is run again puts every row where it put it before."""
-        partitions = int(saved.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-        place = f"named_struct('grp', {self._group}, 'ord', {self._order})"
-        sample = saved.rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(saved.count, 1)), seed=0)
-        cuts = even_cuts(sample, place, slices)
-        found = cuts.selectExpr("to_json(cut)", "xxhash64(cut.grp)").collect()
-        cut_type = f"array<{cuts.schema['cut'].dataType.simpleString()}>"
-        bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(text for text, _ in found)}]"), cut_type))
-        cut_groups = ", ".join(sorted({str(fingerprint) for _, fingerprint in found})) or "0"
-        return F.expr(f"xxhash64({self._group}) IN ({cut_groups})"), position_among(F.expr(place), bounds, len(found))
+        self.rows = _sliced(saved, group, order)
+        self._group = list(group)
+        self._order = ", ".join(order)
 
     def scan(
         self,
@@ -74,26 +56,56 @@ class OrderedGroups:
         Each argument maps new column names to SQL expressions. ``totals`` sums one over the group's earlier
         rows. ``previous`` and ``following`` give its nearest non-null value before and after the row.
         """
+        slice_key = [*self._group, "_is_cut", "_slice"]
+        within = f"PARTITION BY {', '.join(slice_key)} ORDER BY {self._order}"
+        across = f"PARTITION BY {', '.join(slice_key[:-1])} ORDER BY _slice"
         earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        across = "PARTITION BY _group ORDER BY _slice"
         summaries, inherited, results = [], [], []
         for name, value in (totals or {}).items():
             summaries.append(f"sum({value}) AS _{name}")
             inherited.append(f"sum(_{name}) OVER ({across} {earlier}) AS _{name}")
-            own = f"sum({value}) OVER ({self._window} {earlier})"
-            results.append(f"coalesce({own}, 0) + coalesce(_{name}, 0) AS {name}")
+            results.append(f"coalesce(sum({value}) OVER ({within} {earlier}), 0) + coalesce(_{name}, 0) AS {name}")
         for wanted, pick, shift in ((previous, "max_by", "lag"), (following, "min_by", "lead")):
             for name, value in (wanted or {}).items():
-                summaries.append(f"{pick}({value}, {self._order}) FILTER (WHERE ({value}) IS NOT NULL) AS _{name}")
+                nearest = f"{pick}({value}, struct({self._order})) FILTER (WHERE ({value}) IS NOT NULL)"
+                summaries.append(f"{nearest} AS _{name}")
                 inherited.append(f"{shift}(_{name}) IGNORE NULLS OVER ({across}) AS _{name}")
-                results.append(f"coalesce({shift}({value}) IGNORE NULLS OVER ({self._window}), _{name}) AS {name}")
+                results.append(f"coalesce({shift}({value}) IGNORE NULLS OVER ({within}), _{name}) AS {name}")
 
         # There are fewer cut groups than slices, so this has under 2 * MAX_SLICES rows whatever the input.
         inheritance = (
             rows.where("_is_cut")
-            .groupBy(F.expr(f"{self._group} AS _group"), "_slice")
+            .groupBy(*slice_key)
             .agg(*map(F.expr, summaries))
-            .selectExpr("_group", "_slice AS _of_slice", *inherited)
+            .selectExpr(*(f"{name} AS _of_{name}" for name in slice_key), *inherited)
         )
-        same_slice = F.expr(f"_group = {self._group} AND _of_slice = _slice")
+        same_slice = F.expr(" AND ".join(f"_of_{name} <=> {name}" for name in slice_key))
         return rows.join(F.broadcast(inheritance), same_slice, "left").selectExpr(*rows.columns, *results)
+
+
+def _sliced(saved: Materialized, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with ``_is_cut``, whether their group is cut at all, and their ``_slice``.
+
+    Both depend on the row alone, so a task that is run again puts every row where it put it before.
+    """
+    partitions = int(saved.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    place = f"struct({', '.join([*group, *order])})"
+    fingerprint = f"xxhash64({', '.join(group) or 0})"
+    sample = saved.rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(saved.count, 1)), seed=0)
+    cuts = even_cuts(sample, place, slices).select("cut.*")
+    found = cuts.selectExpr(f"to_json({place})", fingerprint).collect()
+    as_json = F.lit(f"[{','.join(cut for cut, _ in found)}]")
+    cut_groups = ", ".join(sorted({str(hashed) for _, hashed in found})) or "0"
+
+    # A binary search with one column per step. Unlike a loop over a lambda, it is compiled with the rest of the stage.
+    passed, steps = "0", []
+    for bit in reversed(range(len(found).bit_length())):
+        beyond = f"_is_cut AND get(_cuts, {passed} + {(1 << bit) - 1}) <= _place"
+        steps.append(f"IF({beyond}, {passed} + {1 << bit}, {passed}) AS _passed_{bit}")
+        passed = f"_passed_{bit}"
+    return (
+        saved.rows.withColumn("_cuts", F.sort_array(F.from_json(as_json, T.ArrayType(cuts.schema))))
+        .selectExpr("*", f"{place} AS _place", f"{fingerprint} IN ({cut_groups}) AS _is_cut", *steps)
+        .selectExpr(*saved.rows.columns, "_is_cut", f"{passed} AS _slice")
+    )

@@ -102,14 +102,14 @@ def compact(
     ranges = None if ranges is None else list(ranges)
     with table.change(on_step=on_step) as change:
         change.clear(ranges)
-        change.add(newest_versions(table.versions(ranges), keep), Layout.BY_CELL)
+        change.add(newest_versions(table.versions(ranges), keep))
 
 
 def resplit(table: CellTable, split_points: Iterable[str]) -> None:
     """Lay the table out by new split points, without changing any cell."""
     with table.change() as change:
         change.resplit(split_points)
-        change.add(table.versions(), Layout.BY_CELL)
+        change.add(table.versions())
 
 
 def rekey(table: CellTable, key_changes: DataFrame) -> None:
@@ -143,7 +143,7 @@ def _stage_without(change: TableChange, doomed: Materialized, on: list[str]) ->
     if ranges := doomed.measures["ranges"]:
         survivors = join_unique(change.table.versions(ranges), doomed.rows.select(*on), on, "left_anti", doomed.size)
         # After a broadcast join the cells still lie as they were stored, and the rewrite needs no shuffle at all.
-        change.replace(ranges, survivors, Layout.AS_GIVEN if fits_broadcast(doomed.size) else Layout.BY_RANGE)
+        change.replace(ranges, survivors, Layout.AS_GIVEN if fits_broadcast(doomed.size) else Layout.BY_CELL)
 
 
 def _stage_filter(change: TableChange, ranges: list[int], keep: Column) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from enum import Enum, auto
@@ -19,10 +20,10 @@ MAX_FILES_PER_RANGE_AND_FAMILY = 2000
 class Layout(Enum):
     """How cells are shared out among the tasks that write them. Every file is sorted in any case."""
 
-    BY_RANGE = auto()
-    """One shuffle to the owning range. Spark cuts up large ranges, whose files then overlap."""
     BY_CELL = auto()
-    """A global sort, for files that do not overlap. It costs a sampling pass over the input."""
+    """A global sort, for even tasks and files that do not overlap. It costs a sampling pass over the input."""
+    BY_RANGE = auto()
+    """One shuffle and no sampling, for input that is to be read only once. A range's files may overlap."""
     AS_GIVEN = auto()
     """No shuffle, for cells that already lie in key order."""
 
@@ -42,11 +43,14 @@ class StagingFolder(OwnFolder):
         super().__init__(spark, root, "load")
         self.files_per_range: Counter[int] = Counter()
 
-    def stage(self, cells: DataFrame, split_points: Sequence[str], layout: Layout = Layout.BY_RANGE) -> None:
+    def stage(self, cells: DataFrame, split_points: Sequence[str], layout: Layout = Layout.BY_CELL) -> None:
         """Clear the folder, then write the cells in the order of rowkey, family and qualifier."""
         routed = cells.select(*CELL_COLUMNS, range_of(split_points).alias("range_id"))
         if layout is Layout.BY_RANGE:
-            routed = routed.hint("rebalance", "range_id")
+            # Each range has enough lanes to keep all tasks busy, and Spark cuts up any lane that is still too large.
+            lanes = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / (len(split_points) + 1))
+            laned = routed.withColumn("lane", F.expr(f"pmod(xxhash64(rowkey, ts), {lanes})"))
+            routed = laned.hint("rebalance", "range_id", "lane").drop("lane")
         elif layout is Layout.BY_CELL:
             # The input partition breaks the last tie, so that even exact copies spread over many tasks.
             routed = routed.repartitionByRange(*CELL, F.desc("ts"), F.spark_partition_id())

@@ -110,7 +110,7 @@ class CellTable:
         self.recover(on_step)
         return self._properties["receipts"].get(receipt.writer, -1) >= receipt.sequence
 
-    def append(self, cells: DataFrame, layout: Layout = Layout.BY_RANGE, receipt: Receipt | None = None) -> None:
+    def append(self, cells: DataFrame, layout: Layout = Layout.BY_CELL, receipt: Receipt | None = None) -> None:
         """Add versions, keeping all that is stored. A receipt that was applied before makes this do nothing."""
         if receipt is None or not self.has_applied(receipt):
             with self.change(receipt) as change:
@@ -200,7 +200,7 @@ class TableChange:
         self._staging_root = staging_root
         self._folders: list[folders.OwnFolder] = []
 
-    def add(self, cells: DataFrame, layout: Layout = Layout.BY_RANGE) -> StagingFolder:
+    def add(self, cells: DataFrame, layout: Layout = Layout.BY_CELL) -> StagingFolder:
         """Stage cells to be added."""
         folder = StagingFolder(self.table.spark, self._staging_root)
         self._folders.append(folder)
@@ -216,7 +216,7 @@ class TableChange:
             ranges = range(len(self.table.split_points) + 1)
         self.publication.replaced = sorted({*self.publication.replaced, *ranges})
 
-    def replace(self, ranges: Iterable[int], cells: DataFrame, layout: Layout = Layout.BY_RANGE) -> None:
+    def replace(self, ranges: Iterable[int], cells: DataFrame, layout: Layout = Layout.BY_CELL) -> None:
         """Put the cells in the place of these ranges' contents. With no ranges nothing is written."""
         if ranges := list(ranges):
             self.clear(ranges)

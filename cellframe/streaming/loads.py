@@ -19,6 +19,7 @@ from cellframe.plans.load import run_load
 from cellframe.plans.settings import LoadSettings
 from cellframe.sources.csv_files import FILE_COLUMN, CsvFiles, read_csv_files
 from cellframe.storage.scratch import materialize
+from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable, Receipt
 from cellframe.streaming.batch_table import BatchTable
 
@@ -35,7 +36,11 @@ def wall_clock(_batch_id: int) -> datetime:
 
 def append_cells(cells: DataFrame, table: CellTable, name: str) -> DataStreamWriter:
     """Append a stream of cells that carry their own times. Neither order nor lateness affects what is current."""
-    return cells.writeStream.foreachBatch(lambda batch, batch_id: table.append(batch, receipt=Receipt(name, batch_id)))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, Layout.BY_RANGE, Receipt(name, batch_id))
+
+    return cells.writeStream.foreachBatch(apply)
 
 
 def upsert_results(
@@ -49,8 +54,9 @@ def upsert_results(
             # Spark saves the aggregation's state only if the batch is read to its end.
             batch.write.save(format="noop", mode="append")
             return
+        cells = row_cells(mapping.text_rows(batch), mapping, WritePath.UPSERT, F.lit(to_millis(clock(batch_id))))
         with table.change(receipt) as change:
-            change.add(row_cells(mapping.text_rows(batch), mapping, WritePath.UPSERT, F.lit(to_millis(clock(batch_id)))))
+            change.add(cells, Layout.BY_RANGE)
 
     return results.writeStream.outputMode("update").foreachBatch(apply)
 
