@@ -12,7 +12,7 @@ from cellframe.storage.scratch import materialize
 BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 2_000
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 
 
 def fits_broadcast(size: int | None) -> bool:
@@ -53,11 +53,11 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _hot_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
     """The hashes of the largest keys. They are estimated from a sample, which affects the plan and never a result."""
-    sampled = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(_SAMPLE_FRACTION, seed=0)
+    sampled = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(SAMPLE_FRACTION, seed=0)
     largest = (
         sampled.groupBy("fingerprint")
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )

@@ -34,9 +34,9 @@ def in_order(expected) -> list[tuple]:
     return sorted(expected, key=_sort_key)
 
 
-def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The same columns, types and rows, in any row order. Floats may differ in their last digits."""
-    actual, expected = frame.toArrow(), connection.sql(sql).to_arrow_table()
+    expected = connection.sql(sql).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     found, wanted = records(actual), records(expected)
     if any(pa.types.is_floating(field.type) for field in actual.schema):
