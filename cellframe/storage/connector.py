@@ -32,5 +32,5 @@ def write_to_connector(
         .sortWithinPartitions(key)
         .write.format(output_format)
         .options(**{"catalog": mapping.to_json(table), "newtable": str(NEW_TABLE_RANGES), **options})
-        .save()
+        .save(mode="append")
     )

@@ -45,15 +45,16 @@ class StagingFolder(OwnFolder):
 
     def stage(self, cells: DataFrame, split_points: Sequence[str], layout: Layout = Layout.BY_CELL) -> None:
         """Clear the folder, then write the cells in the order of rowkey, family and qualifier."""
-        routed = cells.select(*CELL_COLUMNS, range_of(split_points).alias("range_id"))
+        cells = cells.selectExpr(*CELL_COLUMNS)
+        if layout is Layout.BY_CELL:
+            # The input partition breaks the last tie, so that even exact copies spread over many tasks.
+            cells = cells.repartitionByRange(*CELL, F.desc("ts"), F.spark_partition_id())
+        routed = cells.withColumn("range_id", range_of(split_points))
         if layout is Layout.BY_RANGE:
             # Each range has enough lanes to keep all tasks busy, and Spark cuts up any lane that is still too large.
             lanes = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / (len(split_points) + 1))
             laned = routed.withColumn("lane", F.expr(f"pmod(xxhash64(rowkey, ts), {lanes})"))
             routed = laned.hint("rebalance", "range_id", "lane").drop("lane")
-        elif layout is Layout.BY_CELL:
-            # The input partition breaks the last tie, so that even exact copies spread over many tasks.
-            routed = routed.repartitionByRange(*CELL, F.desc("ts"), F.spark_partition_id())
         (
             routed.sortWithinPartitions("range_id", *CELL, F.desc("ts"))
             .write.options(compression="snappy", partitionOverwriteMode="static")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -106,7 +107,9 @@ def load_csv_drops(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        read = read_csv_files(spark, [row.path for row in batch.collect()], [settings.key])
+        # Spark takes every path as a pattern, so the characters that patterns use are escaped.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]
+        read = read_csv_files(spark, paths, [settings.key])
         drop = CsvFiles(read.files.withColumn(FILE_COLUMN, file_id), read.rows.withColumn(FILE_COLUMN, file_id))
         load_log.write(_file_counts(drop, settings.key), batch_id)
         this_batch = replace(

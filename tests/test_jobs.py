@@ -2,43 +2,34 @@
 
 from __future__ import annotations
 
-import inspect
-import pkgutil
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from importlib import import_module
+from importlib.util import find_spec
 
 import duckdb
 import pyarrow as pa
 import pytest
 
-import cellframe.jobs
 from cellframe.jobs import layout_sql, warehouse_sql
+from cellframe.jobs.catalog import Job, find_jobs
 from tests.awkward_warehouse import write_warehouse
 from tests.comparing import assert_matches_sql, connect, records
 from tests.large_paths import large_paths, session_settings
 
 
-def _find_jobs() -> tuple[dict[str, Callable], dict[str, str]]:
-    jobs, statements = {}, {}
-    names = {module.name for module in pkgutil.iter_modules(cellframe.jobs.__path__)}
-    for name in sorted(names - {"warehouse"}):
-        module = import_module(f"cellframe.jobs.{name}")
-        stated = import_module(f"cellframe.jobs.{name}_sql") if f"{name}_sql" in names else None
-        for job, function in inspect.getmembers(module, inspect.isfunction):
-            is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if is_job and function.__module__ == module.__name__ and not job.startswith("_"):
-                jobs[job] = function
-                if hasattr(stated, job.upper()):
-                    statements[job] = getattr(stated, job.upper())
-    return jobs, statements
+def _statement(name: str, job: Job) -> str | None:
+    """The SQL constant named like the job, in the module beside the job's own."""
+    beside = f"{job.__module__}_sql"
+    return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
 
 
-JOBS, STATEMENTS = _find_jobs()
+JOBS = find_jobs()
+STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := _statement(name, job))}
 
 
 @dataclass
