@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--upsert", dest="use_api", action="store_true", help="upsert instead of bulk-loading")
     parser.add_argument("--order-by", nargs="+", metavar="COLUMN", help="what decides between rows of one key")
     parser.add_argument("--unstored", nargs="+", metavar="COLUMN", help="columns that give no cells")
-    parser.add_argument("--partitions", type=int, help="the number of writing tasks (default: Spark decides)")
+    parser.add_argument("--partitions", type=int, help="the number of writing tasks (default: by size)")
     parser.add_argument("--staging-dir", help="where to stage files, on the table's file system")
     parser.add_argument("--run-at", type=datetime.fromisoformat, help="the time of the load (default: now)")
     parser.add_argument("--zone", help="the time zone in which a purge counts days (default: UTC)")

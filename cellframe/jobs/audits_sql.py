@@ -1,6 +1,6 @@
 """What the jobs in :mod:`cellframe.jobs.audits` return, in DuckDB SQL."""
 
-from cellframe.jobs.warehouse_sql import KEYED_FEED, NEWEST_FEED_ROW, STORED_CURRENT, range_of, upserted
+from cellframe.jobs.warehouse_sql import KEYED_FEED, NEWEST_FEED_ROW, STORED_CURRENT, millis, range_of, upserted
 
 QUALIFIER_PROFILE = f"""
     SELECT *, row_keys / (SELECT count(DISTINCT rowkey) FROM stored_cells) AS fill_rate
@@ -50,3 +50,19 @@ RECONCILE_SOURCE_TARGET = f"""
     FULL JOIN (FROM {STORED_CURRENT} WHERE family = 'd' AND qualifier IN {_RECONCILED}) AS actual USING (rowkey, qualifier)
     GROUP BY ALL
 """
+
+UNHONOURED_DELETES = f"""
+    SELECT rowkey, deleted_at, count(*) FILTER (ts <= deleted_at) AS versions_left,
+           count(*) FILTER (ts > deleted_at) AS versions_since
+    FROM stored_cells
+    JOIN (SELECT rowkey, max({millis("requested_at")}) AS deleted_at FROM delete_requests GROUP BY rowkey) USING (rowkey)
+    GROUP BY rowkey, deleted_at
+"""
+
+REPAIR_REPLICA = f"""
+    SELECT range_id, count(*) FILTER (NOT erased) AS cells, bool_or(erased) AS copied
+    FROM (SELECT {range_of()} AS range_id,
+                 EXISTS (FROM delete_requests AS d WHERE reason = 'erasure' AND d.rowkey = cell.rowkey) AS erased
+          FROM {STORED_CURRENT} AS cell)
+    GROUP BY range_id HAVING cells > 0
+"""

@@ -1,6 +1,6 @@
 """What the jobs in :mod:`cellframe.jobs.cleanup` return, in DuckDB SQL."""
 
-from cellframe.jobs.warehouse_sql import CUTOFF, EXPIRED_ROWKEYS, STORED_CURRENT, current
+from cellframe.jobs.warehouse_sql import CUTOFF, EXPIRED_ROWKEYS, STORED_CURRENT, UPSERTED_UPDATES, current, together
 
 _EXPIRED = f"(ts >= 0 AND ts < {CUTOFF})"
 
@@ -66,3 +66,11 @@ REWRITE_KEEPING_VERSIONS = """
            row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY ts DESC)::INT AS version
     FROM stored_cells GROUP BY rowkey, family, qualifier, ts QUALIFY version <= 3
 """
+
+UNDO_ONE_LOAD = f"SELECT * FROM {current(together('stored_cells', UPSERTED_UPDATES))}"
+
+_TIDIED = """(
+    SELECT rowkey, if(stray, 'd', family) AS family, if(stray, 'phone', qualifier) AS qualifier, value, ts
+    FROM (SELECT *, (family = 'D' AND qualifier = 'phone') OR (family = 'd' AND qualifier IN ('Phone', 'cellPhone'))
+                    AS stray FROM stored_cells))"""
+MERGE_STRAY_COLUMNS = f"SELECT * FROM {current(_TIDIED)}"

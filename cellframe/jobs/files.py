@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellframe.jobs.warehouse import UPDATE_COLUMNS, read_table
 from cellframe.jobs.workspace import Workspace
 from cellframe.model import WritePath
-from cellframe.sources.csv_files import FILE_COLUMN, read_csv_files, write_csv_files
+from cellframe.sources.csv_files import FILE_COLUMN, LATER_FILE_WINS, read_csv_files, write_csv_files
 
 
 def csv_read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,8 @@ def csv_read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the keyed lines of all files into a new target. Every header name is a column; later files win."""
     workspace = Workspace(spark)
-    keyed = read_csv_files(spark, [_lay_out(workspace, data_dir)], ["rowkey"]).rows_with("rowkey")
-    source = keyed.withColumn(FILE_COLUMN, file_id())
-    return workspace.load(source, path=WritePath.UPSERT, order_by=(FILE_COLUMN,), unstored=(FILE_COLUMN,)).versions()
+    read = read_csv_files(spark, [_lay_out(workspace, data_dir)], ["rowkey"]).identified_by(file_id())
+    return workspace.load(read.rows_with("rowkey"), path=WritePath.UPSERT, **LATER_FILE_WINS).versions()
 
 
 def file_id() -> Column:

@@ -23,6 +23,7 @@ from cellframe.storage.table import CellTable
 
 LAST_RESPLIT = date(2024, 4, 1)
 MAX_RANGE_SHARE = Fraction(1, 100)
+MAX_MERGED_SHARE = Fraction(5, 100)
 HISTORY_START = date(2024, 1, 1)
 HISTORY_DAYS = 182
 FORECAST_DAYS = 30
@@ -40,10 +41,11 @@ def create_presplit_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sorted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage a bulk load of the waiting updates without publishing it, and number the cells as the files hold them."""
     updates, mapping = keyed_updates(spark, data_dir)
-    winners = sort_by_key(winning_rows(updates, mapping, WritePath.BULK))
+    split_points = read_split_points(spark, data_dir)
     staging = StagingFolder(spark, Workspace(spark).folder("staging"))
-    cells = row_cells(winners, mapping, WritePath.BULK, F.lit(LOAD_TS))
-    staging.stage(cells, read_split_points(spark, data_dir), Layout.AS_GIVEN)
+    with materialize(winning_rows(updates, mapping, WritePath.BULK)) as winners:
+        cells = row_cells(sort_by_key(winners, len(split_points) + 1), mapping, WritePath.BULK, F.lit(LOAD_TS))
+        staging.stage(cells, split_points, Layout.AS_GIVEN)
     return staging.numbered_cells()
 
 
@@ -78,6 +80,15 @@ def split_oversized_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.halve_oversized_ranges(stored, read_split_points(spark, data_dir), MAX_RANGE_SHARE)
 
 
+def merge_small_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge neighbouring ranges that together hold at most 5% of what is stored, so that loads write fewer tiny
+    files. Reports what each old range brought into which new one."""
+    old_points = read_split_points(spark, data_dir)
+    target = Workspace(spark).seeded(data_dir, old_points)
+    maintenance.resplit(target, splits.merged_split_points(target.versions(), old_points, MAX_MERGED_SHARE))
+    return splits.range_origins(target.versions(with_range=True), old_points)
+
+
 def range_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each range's trend in daily writes over the first half of 2024, and the writes to expect in the next 30 days."""
     stored = read_table(spark, data_dir, "stored_cells")

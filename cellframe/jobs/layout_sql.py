@@ -48,6 +48,21 @@ SPLIT_OVERSIZED_RANGES = f"""
     FROM placed WHERE settled GROUP BY range_id, path
 """
 
+MERGE_SMALL_RANGES = f"""
+    WITH RECURSIVE routed AS MATERIALIZED {_ROUTED},
+    sizes AS (
+        SELECT range_id, count(rowkey) AS size
+        FROM (SELECT 0 AS range_id UNION ALL SELECT row_number() OVER ()::INT FROM split_points)
+        LEFT JOIN routed USING (range_id) GROUP BY range_id),
+    merged AS (
+        SELECT range_id, 0 AS new_range_id, size AS filled FROM sizes WHERE range_id = 0
+        UNION ALL
+        SELECT range_id, new_range_id + is_full::INT, if(is_full, 0, filled) + size
+        FROM (SELECT sizes.*, new_range_id, filled, 20 * (filled + size) > (SELECT count(*) FROM stored_cells) AS is_full
+              FROM merged JOIN sizes ON sizes.range_id = merged.range_id + 1))
+    SELECT range_id AS old_range_id, new_range_id, {_CONTENTS} FROM routed JOIN merged USING (range_id) GROUP BY 1, 2
+"""
+
 RANGE_GROWTH_FORECAST = f"""
     WITH daily AS (
         SELECT range_id, epoch_ms(ts)::DATE - DATE '2024-01-01' AS x, count(*) AS writes

@@ -31,6 +31,7 @@ from cellframe.operators.mapping import ColumnMapping
 from cellframe.plans import incremental
 from cellframe.plans.load import BadKeysError
 from cellframe.plans.settings import Mode
+from cellframe.storage.staging import Layout
 
 log = logging.getLogger(__name__)
 
@@ -127,13 +128,13 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's rows whose key fields are sound, quarantine the others, and account for every record."""
     feed = read_table(spark, data_dir, "segment_feed")
     workspace = Workspace(spark)
-    quarantine = str(workspace.name("quarantine"))
+    quarantine = workspace.name("quarantine")
     settings = workspace.settings(path=WritePath.UPSERT, order_by=FEED_ORDER, unstored=("record_id",))
     incremental.load_with_quarantine(feed, KEY_FIELDS, settings, quarantine)
     loaded = feed.where(key_defect(*KEY_FIELDS).isNull()).select(
         "record_id", F.lit("loaded").alias("outcome"), composite_key(*KEY_FIELDS).alias("rowkey")
     )
-    rejected = spark.table(quarantine).selectExpr("record_id", "reason AS outcome")
+    rejected = spark.table(str(quarantine)).selectExpr("record_id", "reason AS outcome")
     records = loaded.unionByName(rejected, allowMissingColumns=True)
     return records.groupBy("record_id", "outcome", "rowkey").agg(F.count("*").alias("copies"))
 
@@ -149,7 +150,7 @@ def load_second_family(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_with_source_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the updates stamped with the time of their change, so that a late one cannot hide a newer value."""
     target = Workspace(spark).seeded(data_dir)
-    target.append(update_cells(read_table(spark, data_dir, "contract_updates"), undated_ts=LOAD_TS))
+    target.append(update_cells(read_table(spark, data_dir, "contract_updates"), undated_ts=LOAD_TS), Layout.BY_RANGE)
     return target.current()
 
 

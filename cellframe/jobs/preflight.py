@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellframe.jobs.warehouse import (
     CONTRACT_KEY_SQL,
+    CUTOFF,
     FEED_ORDER,
     KEY_FIELDS,
+    LOAD_TS,
     keyed_feed,
     keyed_updates,
     read_table,
     register_tables,
 )
 from cellframe.jobs.workspace import Workspace
-from cellframe.operators import cells, source_checks
+from cellframe.operators import cells, comparison, source_checks
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.sources.local import report_rows
 
@@ -59,3 +61,9 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_write_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that would be stored differently if the load of the updates switched its write path."""
     return source_checks.write_path_differences(*keyed_updates(spark, data_dir))
+
+
+def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visible cells the waiting updates would add, change or remove in each mode and on each write path."""
+    stored = read_table(spark, data_dir, "stored_cells")
+    return comparison.load_effects(*keyed_updates(spark, data_dir), stored, LOAD_TS, CUTOFF)

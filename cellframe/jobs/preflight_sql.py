@@ -6,8 +6,12 @@ from cellframe.jobs.warehouse_sql import (
     KEYED_FEED,
     KEYED_UPDATES,
     NEWEST_FEED_ROW,
+    PURGE_SURVIVORS,
+    STORED_CURRENT,
     UPDATE_VALUES,
     UPSERTED_UPDATES,
+    current,
+    together,
 )
 
 SOURCE_COUNT_PREVIEW = f"""
@@ -47,3 +51,21 @@ COMPARE_WRITE_PATHS = f"""
     FROM {BULK_LOADED_UPDATES} AS bulk LEFT JOIN {UPSERTED_UPDATES} AS upsert USING (rowkey, qualifier)
     WHERE qualifier <> 'rowkey' AND upsert.value IS DISTINCT FROM bulk.value
 """
+
+
+def _effects(mode: str, kept: str, path: str, sent: str) -> str:
+    return f"""
+        SELECT '{mode}' AS mode, '{path}' AS path,
+               CASE WHEN earlier.value IS NULL THEN 'added' WHEN later.value IS NULL THEN 'removed'
+                    WHEN later.value <> earlier.value THEN 'changed'
+                    WHEN sent.value <> later.value THEN 'overruled' ELSE 'unchanged' END AS effect,
+               count(*) AS cells
+        FROM {STORED_CURRENT} AS earlier
+        FULL JOIN {current(together(kept, sent))} AS later USING (rowkey, family, qualifier)
+        LEFT JOIN {sent} AS sent USING (rowkey, family, qualifier)
+        GROUP BY ALL"""
+
+
+_KEPT = {"append": "stored_cells", "truncate": "(FROM stored_cells LIMIT 0)", "purge": PURGE_SURVIVORS}
+_SENT = {"upsert": UPSERTED_UPDATES, "bulk": BULK_LOADED_UPDATES}
+LOAD_DRY_RUN = " UNION ALL ".join(_effects(*mode, *path) for mode in _KEPT.items() for path in _SENT.items())

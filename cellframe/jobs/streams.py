@@ -34,7 +34,7 @@ from cellframe.plans.load import open_table
 from cellframe.sources.csv_files import write_csv_files
 from cellframe.sources.replay import Replay
 from cellframe.streaming import feeds, loads, monitors
-from cellframe.streaming.batch_table import BatchTable
+from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming.runner import catch_up
 
 DELIVERIES = 3

@@ -11,7 +11,9 @@ from cellframe.model import CELL_COLUMNS, DEFAULT_FAMILY
 from cellframe.operators.cells import encode_cells
 from cellframe.operators.nested import json_cells, nested_cells
 from cellframe.operators.versions import current_cells
+from cellframe.plans.load import open_table
 from cellframe.storage.connector import write_to_connector
+from cellframe.storage.staging import Layout
 
 SCALAR_ACCOUNT_COLUMNS = (
     "account_id", "holder", "active", "opened_on", "line_count", "balance", "value", "ts", "device_tag"
@@ -38,14 +40,21 @@ def load_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each account's address fields and services in cells of their own, such as ``services.0``."""
     accounts = read_table(spark, data_dir, "accounts")
-    cells = nested_cells(accounts, "account_id", ["address", "services"], DEFAULT_FAMILY, LOAD_TS)
-    return Workspace(spark).store(cells).versions().select("rowkey", "qualifier", "value")
+    return _upsert_spread(accounts, nested_cells(accounts, "account_id", ["address", "services"], DEFAULT_FAMILY, LOAD_TS))
 
 
 def load_json_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the members of each account's JSON attributes as sparse columns, whose names come from the data."""
-    cells = json_cells(read_table(spark, data_dir, "accounts"), "account_id", "attrs", DEFAULT_FAMILY, LOAD_TS)
-    return Workspace(spark).store(cells).versions().select("rowkey", "qualifier", "value")
+    accounts = read_table(spark, data_dir, "accounts")
+    return _upsert_spread(accounts, json_cells(accounts, "account_id", "attrs", DEFAULT_FAMILY, LOAD_TS))
+
+
+def _upsert_spread(accounts: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ranges come from the accounts' ids and the cells are not sampled, so each value is taken apart once."""
+    spark = accounts.sparkSession
+    target = open_table(spark, Workspace(spark).name(), accounts.selectExpr("STRING(account_id) AS rowkey"))
+    target.append(cells, Layout.BY_RANGE)
+    return target.versions().select("rowkey", "qualifier", "value")
 
 
 def load_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cellframe.model import TableName
 from cellframe.plans.load import open_table, run_load
 from cellframe.plans.settings import LoadSettings
 from cellframe.storage.folders import OwnFolder, shared_folder
+from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable
 
 TARGET = "segments"
@@ -44,15 +45,15 @@ class Workspace:
         run_load(self.spark, source, self.settings(**settings))
         return self.table()
 
-    def store(self, cells: DataFrame, split_points: Sequence[str] | None = None) -> CellTable:
-        """The target, created with the given split points or with five even ranges, holding these cells."""
+    def seeded(self, data_dir: str, split_points: Sequence[str] | None = None, table: str = TARGET) -> CellTable:
+        """A table as the warehouse's ``stored_cells`` describe it, with every version and repeat.
+
+        It has the given split points, which may be very uneven, or else five even ranges.
+        """
+        cells = read_table(self.spark, data_dir, "stored_cells")
         if split_points is None:
-            target = open_table(self.spark, self.name(), cells)
+            seeded, layout = open_table(self.spark, self.name(table), cells), Layout.BY_RANGE
         else:
-            target = CellTable.create(self.spark, self.name(), split_points)
-        target.append(cells)
-        return target
-
-    def seeded(self, data_dir: str, split_points: Sequence[str] | None = None) -> CellTable:
-        """The target as the warehouse's ``stored_cells`` describe it, with every version and repeat."""
-        return self.store(read_table(self.spark, data_dir, "stored_cells"), split_points)
+            seeded, layout = CellTable.create(self.spark, self.name(table), split_points), Layout.BY_CELL
+        seeded.append(cells, layout)
+        return seeded

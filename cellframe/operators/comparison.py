@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellframe.functions.times import is_expired
 from cellframe.model import CELL, WritePath
-from cellframe.operators.cells import winning_rows
+from cellframe.operators.cells import to_cells, winning_rows
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.rows import current_value
 from cellframe.operators.versions import current_cells
@@ -36,6 +37,32 @@ def reconcile(expected: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def load_effects(source: DataFrame, mapping: ColumnMapping, versions: DataFrame, ts: int, cutoff: int) -> DataFrame:
+    """For every ``mode`` and ``path`` of a load at ``ts``, the number of ``cells`` per ``effect``, in one pass.
+
+    A cell is 'added', 'changed', 'unchanged' or 'removed', or 'overruled' if it is sent a new value that would stay
+    hidden behind a stored one with a later time.
+    """
+    stored = current_cells(versions).withColumn(
+        "row_expired", F.bool_or(is_expired(cutoff)).over(Window.partitionBy("rowkey"))
+    )
+    sent = [to_cells(source, mapping, path, ts).selectExpr(*CELL, f"value AS {path}") for path in WritePath]
+    cells = sent[0].join(sent[1], list(CELL), "full").join(stored, list(CELL), "full")
+    survives = {"append": "true", "truncate": "false", "purge": "NOT row_expired"}
+    cases = [f"'{mode}', '{path}', {kept}, {path}" for mode, kept in survives.items() for path in WritePath]
+    effect = f"""CASE WHEN value IS NULL THEN 'added'
+                      WHEN sent = value OR (sent IS NULL AND kept) THEN 'unchanged'
+                      WHEN sent IS NULL THEN 'removed'
+                      WHEN kept AND (ts, value) > ({ts:d}L, sent) THEN 'overruled'
+                      ELSE 'changed' END AS effect"""
+    return (
+        cells.selectExpr("value", "ts", f"stack({len(cases)}, {', '.join(cases)}) AS (mode, path, kept, sent)")
+        .where("value IS NOT NULL OR sent IS NOT NULL")
+        .groupBy("mode", "path", F.expr(effect))
+        .agg(F.count("*").alias("cells"))
+    )
+
+
 def snapshot_actions(snapshot: DataFrame, mapping: ColumnMapping, versions: DataFrame) -> DataFrame:
     """Per key on either side, the ``action`` that makes the table match the snapshot: insert, update, delete or keep.
 

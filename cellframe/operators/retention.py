@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cellframe.functions.quoting import text_literal
 from cellframe.functions.times import DAY_MS, is_expired, retention_cutoff
 from cellframe.model import CELL
+from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import current_times
+from cellframe.storage.scratch import materialize
 
 _OLDEST = "min(ts) FILTER (WHERE ts >= 0) AS oldest_ts"
 
@@ -52,6 +54,19 @@ def columns_lost(versions: DataFrame, cutoff: int) -> DataFrame:
     return cells.where("touched").groupBy("rowkey").agg(F.count_if("lost").alias("columns_lost"))
 
 
+def unhonoured_deletes(versions: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The rows that are stored in spite of a delete (``rowkey``, ``ts``), judged by each key's last delete.
+
+    ``versions_left`` counts the versions that it should have removed, ``versions_since`` those written after it.
+    """
+    last = materialize(deletes.dropna().groupBy("rowkey").agg(F.max("ts").alias("deleted_at")))
+    return (
+        join_unique(versions.select("rowkey", "ts"), last.rows, ["rowkey"], other_size=last.size)
+        .groupBy("rowkey", "deleted_at")
+        .agg(F.expr("count_if(ts <= deleted_at) AS versions_left"), F.expr("count_if(ts > deleted_at) AS versions_since"))
+    )
+
+
 def purge_impact(versions: DataFrame, as_of: date, zones: Sequence[str], day_counts: Sequence[int]) -> DataFrame:
     """For every zone and day count, the cutoff and what a purge would delete, all from one pass over the table."""
     policies = [(zone, days, retention_cutoff(as_of, days, zone)) for zone, days in product(zones, day_counts)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
 from fractions import Fraction
@@ -108,6 +109,19 @@ def _key_span() -> list[Column]:
     return [F.expr("min(rowkey) AS first_key"), F.expr("max(rowkey) AS last_key"), F.expr("count(*) AS row_keys")]
 
 
+def merged_split_points(versions: DataFrame, split_points: Sequence[str], max_share: Fraction) -> list[str]:
+    """The split points that remain when, from the left, each range is merged with the next as long as the two
+    together hold at most ``max_share`` of the stored rows."""
+    sizes = Counter(dict(versions.groupBy(range_of(split_points)).count().collect()))
+    limit, kept, size = sizes.total() * max_share, [], sizes[0]
+    for range_id, point in enumerate(sorted(split_points), 1):
+        if size + sizes[range_id] > limit:
+            kept.append(point)
+            size = 0
+        size += sizes[range_id]
+    return kept
+
+
 def range_origins(versions: DataFrame, old_split_points: Sequence[str]) -> DataFrame:
     """For versions that carry their ``range_id``: what each range holds, by the old range that it came from."""
     keys = versions.groupBy("range_id", "rowkey").count()

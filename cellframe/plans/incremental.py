@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.keys import composite_key, key_defect
-from cellframe.model import WritePath
+from cellframe.model import TableName, WritePath
 from cellframe.operators.cells import row_cells, to_cells
 from cellframe.operators.comparison import in_columns, snapshot_actions, with_stored_value
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.plans.load import LoadReport, run_load
 from cellframe.plans.maintenance import stage_delete
 from cellframe.plans.settings import LoadSettings
+from cellframe.storage.batch_table import BatchTable
 from cellframe.storage.scratch import materialize
 from cellframe.storage.table import CellTable
 
@@ -44,14 +45,14 @@ def sync_to_snapshot(table: CellTable, snapshot: DataFrame, mapping: ColumnMappi
 
 
 def load_with_quarantine(
-    source: DataFrame, key_fields: Sequence[str], settings: LoadSettings, quarantine: str
+    source: DataFrame, key_fields: Sequence[str], settings: LoadSettings, quarantine: TableName
 ) -> LoadReport:
     """Load the rows whose key fields make an unambiguous key, under that key.
 
-    The others are saved whole, with a ``reason``, in the catalog table ``quarantine``, which then holds the
-    rejects of the latest load.
+    The others are added whole to the table ``quarantine``, with a ``reason`` and the load's time in ``load_ts``.
     """
-    defect = key_defect(*key_fields)
-    source.withColumn("reason", defect).where("reason IS NOT NULL").write.saveAsTable(quarantine, "parquet", "overwrite")
+    spark, defect = source.sparkSession, key_defect(*key_fields)
+    rejected = source.withColumn("reason", defect).where("reason IS NOT NULL")
+    BatchTable(spark, quarantine, rejected.schema.toDDL(), numbered_by="load_ts").write(rejected, settings.ts)
     accepted = source.where(defect.isNull()).withColumn(settings.key, composite_key(*key_fields))
-    return run_load(source.sparkSession, accepted, settings)
+    return run_load(spark, accepted, settings)

@@ -40,7 +40,8 @@ class ValueIndex:
             store = open_table(versions.sparkSession, name, entries.rows, entries.count)
             with store.change() as change:
                 change.clear()
-                change.add(sort_by_key(entries.rows), Layout.AS_GIVEN).check_file_limit()
+                in_key_order = sort_by_key(entries, len(store.split_points) + 1)
+                change.add(in_key_order, Layout.AS_GIVEN).check_file_limit()
         return cls(store, family, qualifier)
 
     def entries(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,17 +13,19 @@ from pyspark.sql import functions as F
 from cellframe.model import DEFAULT_FAMILY, DEFAULT_KEY, DEFAULT_NAMESPACE, NEW_TABLE_RANGES, TableName, WritePath
 from cellframe.operators.cells import row_cells, winning_rows
 from cellframe.operators.mapping import ColumnMapping
-from cellframe.operators.retention import expired_rows
 from cellframe.operators.splits import estimate_split_points
-from cellframe.plans.maintenance import stage_delete
-from cellframe.plans.settings import LoadSettings, Mode, parse_ingestion
+from cellframe.plans.maintenance import stage_purge
+from cellframe.plans.settings import InvalidSettingsError, LoadSettings, Mode, parse_ingestion
 from cellframe.storage.scratch import Materialized, materialize
-from cellframe.storage.staging import Layout
-from cellframe.storage.table import CellTable, StepListener
+from cellframe.storage.staging import MAX_FILES_PER_RANGE_AND_FAMILY, Layout
+from cellframe.storage.table import CellTable, Partition, StepListener
 
 log = logging.getLogger(__name__)
 
 _SAMPLE_KEYS_PER_RANGE = 1_000
+# Uncompressed bytes of rows: less is not worth a task and a file of its own, and more makes files unwieldy.
+_MIN_TASK_BYTES = 4 << 20
+_MAX_TASK_BYTES = 1 << 30
 
 
 class BadKeysError(ValueError):
@@ -45,6 +48,8 @@ class LoadReport:
     row_keys: int = 0
     cells_written: int = 0
     rows_purged: int = 0
+    partitions: tuple[Partition, ...] = ()
+    """The table's partitions that hold the new cells."""
     preview: tuple[Row, ...] = ()
     done_before: bool = False
 
@@ -95,10 +100,14 @@ def run_load(
     rows = spark.sql(source) if isinstance(source, str) else source
     mapping = ColumnMapping(rows.schema, settings.key, settings.family, settings.order_by, settings.unstored)
     columns = tuple(name for name in rows.columns if name in mapping.slots)
-    table = CellTable.find(spark, settings.table)
-    if table and settings.receipt and table.has_applied(settings.receipt, on_step):
-        log.info("%s already holds the load %s", settings.table, settings.receipt)
-        return LoadReport(settings, columns, done_before=True)
+    if not spark.catalog.databaseExists(settings.table.namespace):
+        raise InvalidSettingsError(f"there is no namespace {settings.table.namespace!r}")
+    if table := CellTable.find(spark, settings.table):
+        # The source may read this very table, so a change that was left half published is finished first.
+        table.recover(on_step)
+        if settings.receipt and table.has_applied(settings.receipt):
+            log.info("%s already holds the load %s", settings.table, settings.receipt)
+            return LoadReport(settings, columns, done_before=True)
 
     preview = tuple(rows.take(settings.preview_rows)) if settings.preview_rows else ()
     with _checked_winners(rows, mapping, settings.path) as winners:
@@ -106,20 +115,29 @@ def run_load(
         for row in preview:
             log.info("source row: %s", row.asDict())
         table = table or open_table(spark, settings.table, winners.rows, winners.count)
+        in_key_order = sort_by_key(winners, len(table.split_points) + 1, settings.partitions)
+        cells = row_cells(in_key_order, mapping, settings.path, F.lit(settings.ts))
         with table.change(settings.receipt, settings.staging_dir, on_step) as change:
             rows_purged = 0
             if settings.mode is Mode.TRUNCATE:
                 change.clear()
             elif settings.mode is Mode.PURGE:
-                rows_purged = stage_delete(change, expired_rows(table.versions(), settings.cutoff).select("rowkey"))
-            in_key_order = sort_by_key(winners.rows, settings.partitions)
-            staged = change.add(row_cells(in_key_order, mapping, settings.path, F.lit(settings.ts)), Layout.AS_GIVEN)
+                rows_purged = stage_purge(change, settings.cutoff)
+            staged = change.add(cells, Layout.AS_GIVEN)
             if settings.path is WritePath.BULK:
                 staged.check_file_limit()
 
-    measures = winners.measures
-    log.info("wrote %d cells to %s", measures["cells"], settings.table)
-    return LoadReport(settings, columns, measures["source_rows"], winners.count, measures["cells"], rows_purged, preview)
+    log.info("wrote %d cells to %s", winners.measures["cells"], settings.table)
+    return LoadReport(
+        settings,
+        columns,
+        source_rows=winners.measures["source_rows"],
+        row_keys=winners.count,
+        cells_written=winners.measures["cells"],
+        rows_purged=rows_purged,
+        partitions=tuple(Partition(staged.name, range_id) for range_id in sorted(staged.files_per_range)),
+        preview=preview,
+    )
 
 
 def open_table(spark: SparkSession, name: TableName, rows: DataFrame, key_count: int | None = None) -> CellTable:
@@ -130,9 +148,17 @@ def open_table(spark: SparkSession, name: TableName, rows: DataFrame, key_count:
     return CellTable.create(spark, name, (row.split_key for row in points.collect()))
 
 
-def sort_by_key(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give each task one slice of the key space, so that no key's cells are parted and no two files overlap."""
-    return rows.repartitionByRange(partitions, "rowkey") if partitions else rows.repartitionByRange("rowkey")
+def sort_by_key(keyed: Materialized, ranges: int, partitions: int | None = None) -> DataFrame:
+    """Give each task one slice of the key space, so that no key's cells are parted and no two files overlap.
+
+    Unless it is given, the number of tasks follows the size of the rows, up to half of what the limit on files
+    allows for a table of that many ``ranges``.
+    """
+    if partitions is None:
+        available = int(keyed.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(min(keyed.size // _MIN_TASK_BYTES, available), math.ceil(keyed.size / _MAX_TASK_BYTES), 1)
+        partitions = min(wanted, ranges * MAX_FILES_PER_RANGE_AND_FAMILY // 2)
+    return keyed.rows.repartitionByRange(partitions, "rowkey")
 
 
 def _checked_winners(rows: DataFrame, mapping: ColumnMapping, path: WritePath) -> Materialized:

@@ -5,23 +5,27 @@ Each operation is one change to the table, and rewrites only the key ranges that
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions.keys import key_prefix
+from cellframe.functions.quoting import text_literal
 from cellframe.functions.times import is_expired
 from cellframe.model import CELL, CELL_COLUMNS, CELL_SCHEMA
 from cellframe.operators.key_graphs import resolve_key_changes
+from cellframe.operators.profiles import range_checksums
 from cellframe.operators.retention import columns_lost, expired_rows
 from cellframe.operators.skew import fits_broadcast, join_unique
 from cellframe.operators.versions import newest_versions
+from cellframe.sources.local import report_rows
 from cellframe.storage import folders
 from cellframe.storage.scratch import Materialized, materialize
 from cellframe.storage.staging import Layout
-from cellframe.storage.table import CellTable, StepListener, TableChange
+from cellframe.storage.table import CellTable, Partition, StepListener, TableChange
 
 
 def delete_rows(table: CellTable, keys: DataFrame) -> None:
@@ -46,7 +50,7 @@ def delete_by_prefix(table: CellTable, prefixes: DataFrame, fields: int) -> Data
 def purge(table: CellTable, cutoff: int) -> int:
     """Remove every row that has a current cell from before ``cutoff``. Returns their number."""
     with table.change() as change:
-        return stage_delete(change, expired_rows(table.versions(), cutoff).select("rowkey"))
+        return stage_purge(change, cutoff)
 
 
 def purge_to_archive(
@@ -72,7 +76,7 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived versions with their ``archived_on`` date; no rows if nothing was ever archived."""
     schema = f"{CELL_SCHEMA}, archived_on DATE"
     if not folders.exists(spark, archive):
-        return spark.createDataFrame([], schema)
+        return report_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(archive).select(*CELL_COLUMNS, "archived_on")
 
 
@@ -105,6 +109,54 @@ def compact(
         change.add(newest_versions(table.versions(ranges), keep))
 
 
+def fragmented_ranges(table: CellTable, max_loads: int) -> list[int]:
+    """The ranges whose cells lie in more than ``max_loads`` loads, and that :func:`compact` would help most."""
+    loads = Counter(partition.range_id for partition in table.partitions())
+    return sorted(range_id for range_id, count in loads.items() if count > max_loads)
+
+
+def undo_load(table: CellTable, partitions: Iterable[Partition]) -> None:
+    """Take back the cells of one load by dropping its partitions. No cell is read, and later loads stay.
+
+    What a truncate or purge removed does not come back. Once a rewrite has mixed the load with others, only
+    :func:`restore` can undo it.
+    """
+    with table.change() as change:
+        partitions = set(partitions)
+        if rewritten := partitions.difference(table.partitions()):
+            raise ValueError(f"the ranges {sorted(p.range_id for p in rewritten)} were rewritten since that load")
+        change.drop(partitions)
+
+
+def rename_columns(table: CellTable, names: Mapping[tuple[str, str], tuple[str, str]]) -> None:
+    """Move all versions from one ``(family, qualifier)`` to another. Where cells meet, the newest is current."""
+    if not names:
+        return
+
+    def column(family: str, qualifier: str) -> str:
+        return f"struct({text_literal(family)} AS family, {text_literal(qualifier)} AS qualifier)"
+
+    cases = " ".join(f"WHEN {column(*old)} THEN {column(*new)}" for old, new in names.items())
+    renamed = F.expr(f"CASE struct(family, qualifier) {cases} END")
+    with table.change() as change:
+        hit = table.versions(with_range=True).where(renamed.isNotNull()).select("range_id").distinct()
+        ranges = [row.range_id for row in hit.collect()]
+        cells = table.versions(ranges).withColumn("column", F.coalesce(renamed, F.struct("family", "qualifier")))
+        change.replace(ranges, cells.select("rowkey", "column.*", "value", "ts"), Layout.AS_GIVEN)
+
+
+def repair_replica(primary: CellTable, replica: CellTable) -> list[int]:
+    """Copy from the primary those of the replica's ranges whose checksums differ, and return their ids."""
+    with replica.change() as change:
+        theirs, ours = (range_checksums(table.versions(), replica.split_points) for table in (primary, replica))
+        differing = sorted(row.range_id for row in theirs.subtract(ours).collect())
+        if primary.split_points == replica.split_points:
+            change.replace(differing, primary.versions(differing), Layout.AS_GIVEN)
+        else:
+            change.replace(differing, primary.versions().where(replica.range_of().isin(differing)))
+    return differing
+
+
 def resplit(table: CellTable, split_points: Iterable[str]) -> None:
     """Lay the table out by new split points, without changing any cell."""
     with table.change() as change:
@@ -124,6 +176,11 @@ def rekey(table: CellTable, key_changes: DataFrame) -> None:
         change.replace(ranges, stored.withColumn("rowkey", F.coalesce("final_key", "rowkey")))
 
 
+def stage_purge(change: TableChange, cutoff: int) -> int:
+    """Add to a change the removal of the rows that have expired, and return their number."""
+    return stage_delete(change, expired_rows(change.table.versions(), cutoff).select("rowkey"))
+
+
 def stage_delete(change: TableChange, doomed: DataFrame) -> int:
     """Add to a change the removal of all versions that match a row of ``doomed``, and return the rows of that.
 

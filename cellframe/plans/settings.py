@@ -60,7 +60,7 @@ class LoadSettings:
     zone: str = "UTC"
     """The time zone whose midnights end the days of a purge."""
     partitions: int | None = None
-    """The number of tasks that write the new cells. By default Spark decides."""
+    """The number of tasks that write the new cells. By default it follows the size of the load."""
     staging_dir: str | None = None
     """Where files are staged, on the table's file system. By default a hidden folder under the table."""
     receipt: Receipt | None = None

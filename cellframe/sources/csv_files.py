@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellframe.functions.quoting import text_literal
 from cellframe.operators.skew import join_unique
 from cellframe.sources.local import collect_bounded
-from cellframe.storage.scratch import materialize
+from cellframe.storage.scratch import Materialized, materialize
 
 FILE_COLUMN = "_file"
+LATER_FILE_WINS = {"order_by": (FILE_COLUMN,), "unstored": (FILE_COLUMN,)}
 MAX_COLUMNS = 2_000
 LINES_PER_PART = 1_000_000
 
@@ -23,13 +24,18 @@ _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "une
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The outcome of :func:`read_csv_files`. Both DataFrames have the file's path in :data:`FILE_COLUMN`."""
+    """The outcome of :func:`read_csv_files`. Headers and rows have the file's path in :data:`FILE_COLUMN`."""
 
-    files: DataFrame
-    """One row per file that has a header, even if it has nothing else."""
+    headers: Materialized
+    """One row per file that has a header, even if it has nothing else. Once discarded, ``rows`` cannot be read."""
     rows: DataFrame
     """One row per data line, with a text column per header name."""
 
+    def identified_by(self, file_id: Column) -> CsvFiles:
+        """The same with an expression on the path, such as a number in it, in the place of the path."""
+        headers = replace(self.headers, rows=self.headers.rows.withColumn(FILE_COLUMN, file_id))
+        return CsvFiles(headers, self.rows.withColumn(FILE_COLUMN, file_id))
+
     def rows_with(self, column: str) -> DataFrame:
         """The rows that have a value in the column of exactly this name, case included."""
         names = self.rows.columns
@@ -74,7 +80,7 @@ def read_csv_files(
     size = headers.size + headers.count * 4 * len(columns)
     picked = (f"get(fields, indexes[{n}])" for n in range(len(columns)))
     rows = join_unique(fields, layouts, [FILE_COLUMN], other_size=size).selectExpr(FILE_COLUMN, *picked)
-    return CsvFiles(headers.rows.select(FILE_COLUMN), rows.toDF(FILE_COLUMN, *columns))
+    return CsvFiles(headers, rows.toDF(FILE_COLUMN, *columns))
 
 
 def _header_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

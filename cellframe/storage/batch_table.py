@@ -1,4 +1,4 @@
-"""An ordinary catalog table that a stream writes one numbered partition at a time."""
+"""An ordinary catalog table that is written one numbered partition at a time, so that a write can be repeated."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.functions.quoting import quoted
 from cellframe.model import TableName
 
 
 class BatchTable:
-    """Rows with the given schema and a rising number, by default that of the batch that wrote them."""
+    """Rows with the given schema and a number, by default that of the stream's batch that wrote them."""
 
     def __init__(self, spark: SparkSession, name: TableName, schema: str, numbered_by: str = "batch_id"):
         self.spark = spark
@@ -25,18 +26,22 @@ class BatchTable:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows under this number, in the place of what an earlier attempt stored there."""
-        self.write_from(rows.withColumn(self.numbered_by, F.lit(number).cast("bigint")), number)
+        self._replace([number], rows.withColumn(self.numbered_by, F.lit(number).cast("bigint")))
 
     def write_from(self, rows: DataFrame, first: int) -> None:
         """Store rows that carry their own numbers in the place of everything from ``first`` on."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        stale = [f"PARTITION ({row.partition})" for row in listed if int(row.partition.split("=")[1]) >= first]
-        if stale:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(stale)}")
-        rows.selectExpr(*self._columns).write.insertInto(self.name, overwrite=True)
+        numbers = (int(row.partition.split("=")[1]) for row in listed)
+        self._replace([number for number in numbers if number >= first], rows)
+
+    def _replace(self, numbers: list[int], rows: DataFrame) -> None:
+        if numbers:
+            stale = ", ".join(f"PARTITION ({self.numbered_by} = {number})" for number in numbers)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {stale}")
+        rows.selectExpr(*map(quoted, self._columns)).write.insertInto(self.name, overwrite=True)
 
     def read(self) -> DataFrame:
-        # The stream writes through a session of its own, of which this one's file listings know nothing.
+        # A stream writes through a session of its own, of which this one's file listings know nothing.
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.ranges import range_of
 from cellframe.model import CELL, CELL_COLUMNS, CELL_SCHEMA
+from cellframe.operators.skew import join_unique
 from cellframe.storage.folders import OwnFolder
 
 MAX_FILES_PER_RANGE_AND_FAMILY = 2000
+_FILE_ENTRY_BYTES = 200
 
 
 class Layout(Enum):
@@ -52,7 +54,8 @@ class StagingFolder(OwnFolder):
         routed = cells.withColumn("range_id", range_of(split_points))
         if layout is Layout.BY_RANGE:
             # Each range has enough lanes to keep all tasks busy, and Spark cuts up any lane that is still too large.
-            lanes = math.ceil(int(self.spark.conf.get("spark.sql.shuffle.partitions")) / (len(split_points) + 1))
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            lanes = math.ceil(2 * tasks / (len(split_points) + 1))
             laned = routed.withColumn("lane", F.expr(f"pmod(xxhash64(rowkey, ts), {lanes})"))
             routed = laned.hint("rebalance", "range_id", "lane").drop("lane")
         (
@@ -110,4 +113,6 @@ class StagingFolder(OwnFolder):
         earlier = Window.partitionBy("range_id").orderBy("first_cell").rowsBetween(Window.unboundedPreceding, -1)
         offsets = files.select("file_path", F.coalesce(F.sum("cells").over(earlier), F.lit(0)).alias("offset"))
         cell_no = F.col("offset") + F.col("row_index") + 1
-        return cells.join(offsets, "file_path").select("range_id", cell_no.alias("cell_no"), *CELL_COLUMNS)
+        size = self.files_per_range.total() * (len(self.path) + _FILE_ENTRY_BYTES)
+        placed = join_unique(cells, offsets, ["file_path"], other_size=size)
+        return placed.select("range_id", cell_no.alias("cell_no"), *CELL_COLUMNS)

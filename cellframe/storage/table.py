@@ -35,6 +35,13 @@ class Receipt(NamedTuple):
     sequence: int = 0
 
 
+class Partition(NamedTuple):
+    """The cells that one change wrote into one key range."""
+
+    load_id: str
+    range_id: int
+
+
 class Step(StrEnum):
     """The milestones of a change, as reported to ``on_step``."""
 
@@ -55,6 +62,7 @@ class _Publication:
     moves: dict[str, str] = field(default_factory=dict)
     added: dict[str, list[int]] = field(default_factory=dict)
     replaced: list[int] = field(default_factory=list)
+    dropped: list[Partition] = field(default_factory=list)
     split_points: list[str] | None = None
     receipt: Receipt | None = None
 
@@ -99,11 +107,10 @@ class CellTable:
         """The current version of each cell."""
         return current_cells(self.versions(with_range=with_range))
 
-    def partitions(self) -> list[tuple[str, int]]:
-        """The ``(load_id, range_id)`` pairs that hold cells."""
+    def partitions(self) -> list[Partition]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         specs = (dict(part.split("=") for part in row.partition.split("/")) for row in listed)
-        return [(spec["load_id"], int(spec["range_id"])) for spec in specs]
+        return [Partition(spec["load_id"], int(spec["range_id"])) for spec in specs]
 
     def has_applied(self, receipt: Receipt, on_step: StepListener | None = None) -> bool:
         """Whether the change was made, after finishing one that a stopped run left behind."""
@@ -155,13 +162,14 @@ class CellTable:
     def _publish(self, publication: _Publication, on_step: StepListener | None) -> None:
         for source, destination in publication.moves.items():
             folders.move(self.spark, source, destination)
-        added = [(load, range_id) for load, ranges in publication.added.items() for range_id in ranges]
+        added = [Partition(load, range_id) for load, ranges in publication.added.items() for range_id in ranges]
         self._alter_partitions("ADD IF NOT EXISTS", added, " ")
         _report(Step.ATTACHED, on_step)
 
+        stale = [Partition(*partition) for partition in publication.dropped]
         if replaced := set(publication.replaced):
-            stale = [p for p in self.partitions() if p[0] not in publication.added and p[1] in replaced]
-            self._alter_partitions("DROP IF EXISTS", stale, ", ")
+            stale += [p for p in self.partitions() if p.range_id in replaced and p.load_id not in publication.added]
+        self._alter_partitions("DROP IF EXISTS", stale, ", ")
         finished: dict[str, Any] = {"unfinished": None}
         if publication.receipt:
             finished["receipts"] = self._properties["receipts"] | dict([publication.receipt])
@@ -170,7 +178,7 @@ class CellTable:
         self._set_properties(**finished)
         _report(Step.PUBLISHED, on_step)
 
-    def _alter_partitions(self, action: str, partitions: list[tuple[str, int]], separator: str) -> None:
+    def _alter_partitions(self, action: str, partitions: list[Partition], separator: str) -> None:
         if partitions:
             specs = (f"PARTITION (load_id = '{load}', range_id = {range_id})" for load, range_id in partitions)
             self.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(specs)}")
@@ -216,6 +224,9 @@ class TableChange:
             ranges = range(len(self.table.split_points) + 1)
         self.publication.replaced = sorted({*self.publication.replaced, *ranges})
 
+    def drop(self, partitions: Iterable[Partition]) -> None:
+        self.publication.dropped += partitions
+
     def replace(self, ranges: Iterable[int], cells: DataFrame, layout: Layout = Layout.BY_CELL) -> None:
         """Put the cells in the place of these ranges' contents. With no ranges nothing is written."""
         if ranges := list(ranges):

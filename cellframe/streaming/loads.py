@@ -18,11 +18,11 @@ from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.skew import join_unique
 from cellframe.plans.load import run_load
 from cellframe.plans.settings import LoadSettings
-from cellframe.sources.csv_files import FILE_COLUMN, CsvFiles, read_csv_files
+from cellframe.sources.csv_files import FILE_COLUMN, LATER_FILE_WINS, CsvFiles, read_csv_files
 from cellframe.storage.scratch import materialize
 from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable, Receipt
-from cellframe.streaming.batch_table import BatchTable
+from cellframe.storage.batch_table import BatchTable
 
 DELETE_MARK_SCHEMA = "rowkey STRING, ts BIGINT"
 FILE_COUNTS_SCHEMA = "data_rows BIGINT, skipped_rows BIGINT, row_keys BIGINT, supplied_values BIGINT"
@@ -109,13 +109,11 @@ def load_csv_drops(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Spark takes every path as a pattern, so the characters that patterns use are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]
-        read = read_csv_files(spark, paths, [settings.key])
-        drop = CsvFiles(read.files.withColumn(FILE_COLUMN, file_id), read.rows.withColumn(FILE_COLUMN, file_id))
-        load_log.write(_file_counts(drop, settings.key), batch_id)
-        this_batch = replace(
-            settings, order_by=[FILE_COLUMN], unstored=[FILE_COLUMN], run_at=clock(batch_id), receipt=Receipt(name, batch_id)
-        )
-        run_load(spark, drop.rows_with(settings.key), this_batch)
+        drop = read_csv_files(spark, paths, [settings.key]).identified_by(file_id)
+        with drop.headers:
+            load_log.write(_file_counts(drop, settings.key), batch_id)
+            this_batch = replace(settings, **LATER_FILE_WINS, run_at=clock(batch_id), receipt=Receipt(name, batch_id))
+            run_load(spark, drop.rows_with(settings.key), this_batch)
 
     # The stream carries only the names of new files, as each has to be read with its own header.
     files = spark.readStream.load(landing, "binaryFile", _FILE_LISTING_SCHEMA, recursiveFileLookup=True)
@@ -123,11 +121,11 @@ def load_csv_drops(
 
 
 def _file_counts(drop: CsvFiles, key: str) -> DataFrame:
-    mapping = ColumnMapping(drop.rows.schema, key, order_by=[FILE_COLUMN], unstored=[FILE_COLUMN])
+    mapping = ColumnMapping(drop.rows.schema, key, **LATER_FILE_WINS)
     supplied = " + ".join(f"INT({slot} IS NOT NULL)" for slot in mapping.slots.values()) or "0"
     lines = mapping.text_rows(drop.rows).selectExpr(f"{mapping.order_slots[0]} AS file_id", "rowkey", f"{supplied} AS supplied")
     return (
-        lines.unionByName(drop.files.toDF("file_id"), allowMissingColumns=True)
+        lines.unionByName(drop.headers.rows.selectExpr(f"{FILE_COLUMN} AS file_id"), allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
             F.expr("count(supplied) AS data_rows"),

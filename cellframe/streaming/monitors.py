@@ -14,7 +14,7 @@ from cellframe.operators.retention import row_ages
 from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import current_times
 from cellframe.storage.scratch import materialize
-from cellframe.streaming.batch_table import BatchTable
+from cellframe.storage.batch_table import BatchTable
 
 WRITE_RATE_SCHEMA = "range_id INT, hour_ms BIGINT, writes BIGINT, cells BIGINT"
 CELL_TIME_SCHEMA = "rowkey STRING, family STRING, qualifier STRING, ts BIGINT"

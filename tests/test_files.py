@@ -27,7 +27,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         ("002", " x ", 'p, "q"', None),
         ("003", None, "São", None),
     ]
-    assert read.files.count() == 3
+    assert read.headers.count == 3
 
 
 def test_a_long_file_is_written_and_read_by_several_tasks(spark, frame, tmp_path, either_size):

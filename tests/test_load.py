@@ -84,6 +84,7 @@ def test_too_many_files_refuse_a_bulk_load_before_any_change(spark, new_table, m
         ("SELECT 1 AS rowkey", {"ingestion": "merge"}),
         ("SELECT 1 AS rowkey", {"partitions": 0}),
         ("SELECT 1 AS rowkey", {"zone": "Atlantis"}),
+        ("SELECT 1 AS rowkey", {"namespace": "missing"}),
     ],
 )
 def test_bad_settings_do_not_even_create_the_table(spark, new_name, source, options):

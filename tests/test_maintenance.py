@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from cellframe import CellTable, ColumnMapping, LoadSettings
+from cellframe import CellTable, ColumnMapping, LoadSettings, run_load
 from cellframe.functions.times import DAY_MS
 from cellframe.plans import incremental, maintenance
 from cellframe.plans.index import ValueIndex
@@ -123,9 +123,11 @@ def test_after_a_sync_every_row_is_kept(frame, new_table):
 
 def test_rejected_rows_reach_the_quarantine_and_not_the_table(spark, frame, new_name):
     source = frame([("a", "1", 1), ("a", None, 2), ("a|b", "1", 3), ("a|b", "1", 3)], "x STRING, y STRING, n INT")
-    settings, quarantine = LoadSettings(new_name(), path="upsert"), str(new_name())
-    incremental.load_with_quarantine(source, ["x", "y"], settings, quarantine)
-    assert rows(spark.table(quarantine)) == [("a", None, 2, "null_field"), *[("a|b", "1", 3, "separator_in_field")] * 2]
+    settings, quarantine = LoadSettings(new_name(), path="upsert"), new_name()
+    for _ in range(2):
+        incremental.load_with_quarantine(source, ["x", "y"], settings, quarantine)
+    rejected = rows(spark.table(str(quarantine)).where(f"load_ts = {settings.ts}").drop("load_ts"))
+    assert rejected == [("a", None, 2, "null_field"), *[("a|b", "1", 3, "separator_in_field")] * 2]
     assert rows(CellTable(spark, settings.table).versions().select("rowkey").distinct()) == [("a|1",)]
 
 
@@ -146,3 +148,35 @@ def test_a_maintained_index_equals_a_rebuilt_one(frame, new_table, new_name, mon
     rebuilt = rows(ValueIndex.build(table.versions(), new_name(), "d", "phone").entries())
     assert rows(index.entries()) == rebuilt
     assert ("1", "A|B", "1|A|B", 1) in rebuilt and ("2", "B", "2|B", 9) in rebuilt
+
+
+def test_only_fragmented_ranges_are_compacted(frame, new_table):
+    table = new_table([("a", "d", "q", "", 1), ("z", "d", "q", "", 1)])
+    table.append(frame([("z", "d", "q", "", 2)]))
+    untouched = min(table.partitions(), key=lambda partition: partition.range_id)
+    maintenance.compact(table, ranges=maintenance.fragmented_ranges(table, max_loads=1))
+    assert untouched in table.partitions() and len(table.partitions()) == 2
+    assert rows(table.versions().select("rowkey", "ts")) == [("a", 1), ("z", 2)]
+
+
+def test_a_load_cannot_be_undone_once_it_is_rewritten(spark, new_table):
+    table = new_table(STAYING)
+    report = run_load(spark, "SELECT explode(array('a', 'z')) AS rowkey", LoadSettings(table.name))
+    maintenance.compact(table, keep=9, ranges=[1])
+    with pytest.raises(ValueError, match=r"ranges \[1\] were rewritten"):
+        maintenance.undo_load(table, report.partitions)
+    assert table.versions().count() == len(STAYING) + 2
+
+
+def test_columns_can_swap_their_names(new_table):
+    table = new_table([("k", "d", "a", "1", 1), ("k", "e", "b", "2", 1), ("z", "d", "b", "3", 1)])
+    maintenance.rename_columns(table, {("d", "a"): ("e", "b"), ("e", "b"): ("d", "a")})
+    assert rows(table.versions()) == [("k", "d", "a", "2", 1), ("k", "e", "b", "1", 1), ("z", "d", "b", "3", 1)]
+
+
+def test_a_replica_with_other_ranges_is_repaired(new_table):
+    primary = new_table([("a", "d", "q", "same", 1), ("p", "d", "q", "new", 2)], ["c"])
+    replica = new_table([("a", "d", "q", "same", 7), ("p", "d", "q", "old", 1), ("z", "d", "q", "", 1)], ["m", "x"])
+    assert maintenance.repair_replica(primary, replica) == [1, 2]
+    assert rows(replica.versions(with_range=True)) == [("a", "d", "q", "same", 7, 0), ("p", "d", "q", "new", 2, 1)]
+    assert maintenance.repair_replica(primary, replica) == []

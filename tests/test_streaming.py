@@ -12,7 +12,7 @@ from cellframe import CellTable, ColumnMapping, LoadSettings
 from cellframe.model import CELL_SCHEMA
 from cellframe.sources.csv_files import FILE_COLUMN
 from cellframe.streaming import feeds, loads, monitors
-from cellframe.streaming.batch_table import BatchTable
+from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming.runner import catch_up
 from tests.comparing import rows
 from tests.stopping import stop_after_call
@@ -52,7 +52,7 @@ def batch_table(spark, new_name):
 
 
 PUBLISHED = (CellTable, "_publish")
-WRITTEN = (BatchTable, "write_from")
+WRITTEN = (BatchTable, "_replace")
 
 
 def clock(batch_id: int) -> datetime:
