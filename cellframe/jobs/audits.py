@@ -64,5 +64,5 @@ def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     target, replica = (workspace.seeded(data_dir, split_points, table) for table in (TARGET, "replica"))
     maintenance.delete_rows(target, read_table(spark, data_dir, "delete_requests").where("reason = 'erasure'"))
     copied = maintenance.repair_replica(target, replica)
-    cells = current_times(replica.versions()).groupBy(replica.range_of().alias("range_id")).agg(F.count("*").alias("cells"))
-    return cells.withColumn("copied", F.col("range_id").isin(copied))
+    ranges = current_times(replica.versions()).groupBy(replica.range_of().alias("range_id"))
+    return ranges.agg(F.count("*").alias("cells")).withColumn("copied", F.col("range_id").isin(copied))

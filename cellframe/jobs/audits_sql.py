@@ -47,7 +47,8 @@ RECONCILE_SOURCE_TARGET = f"""
                 WHEN actual.value = expected.value THEN 'equal' ELSE 'different' END AS status,
            count(*) AS cells, min(rowkey) AS first_key
     FROM {_EXPECTED} AS expected
-    FULL JOIN (FROM {STORED_CURRENT} WHERE family = 'd' AND qualifier IN {_RECONCILED}) AS actual USING (rowkey, qualifier)
+    FULL JOIN (FROM {STORED_CURRENT} WHERE family = 'd' AND qualifier IN {_RECONCILED}) AS actual
+         USING (rowkey, qualifier)
     GROUP BY ALL
 """
 
@@ -55,7 +56,8 @@ UNHONOURED_DELETES = f"""
     SELECT rowkey, deleted_at, count(*) FILTER (ts <= deleted_at) AS versions_left,
            count(*) FILTER (ts > deleted_at) AS versions_since
     FROM stored_cells
-    JOIN (SELECT rowkey, max({millis("requested_at")}) AS deleted_at FROM delete_requests GROUP BY rowkey) USING (rowkey)
+    JOIN (SELECT rowkey, max({millis("requested_at")}) AS deleted_at FROM delete_requests GROUP BY rowkey)
+         USING (rowkey)
     GROUP BY rowkey, deleted_at
 """
 

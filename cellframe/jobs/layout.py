@@ -17,7 +17,7 @@ from cellframe.operators.cells import row_cells, winning_rows
 from cellframe.operators.versions import current_cells
 from cellframe.plans import maintenance
 from cellframe.plans.load import sort_by_key
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 from cellframe.storage.staging import Layout, StagingFolder
 from cellframe.storage.table import CellTable
 
@@ -91,5 +91,5 @@ def merge_small_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each range's trend in daily writes over the first half of 2024, and the writes to expect in the next 30 days."""
-    stored = read_table(spark, data_dir, "stored_cells")
-    return splits.growth_forecast(stored, read_split_points(spark, data_dir), HISTORY_START, HISTORY_DAYS, FORECAST_DAYS)
+    stored, split_points = read_table(spark, data_dir, "stored_cells"), read_split_points(spark, data_dir)
+    return splits.growth_forecast(stored, split_points, HISTORY_START, HISTORY_DAYS, FORECAST_DAYS)

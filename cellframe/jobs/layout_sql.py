@@ -7,7 +7,8 @@ _CONTENTS = "count(*) AS cells, count(DISTINCT rowkey) AS row_keys, min(rowkey)
 
 CREATE_PRESPLIT_TABLE = f"""
     WITH keys AS (
-        SELECT rowkey, count(*) AS key_rows, 5 * (row_number() OVER (ORDER BY rowkey) - 1) // count(*) OVER () AS range_id
+        SELECT rowkey, count(*) AS key_rows,
+               5 * (row_number() OVER (ORDER BY rowkey) - 1) // count(*) OVER () AS range_id
         FROM {KEYED_UPDATES} GROUP BY rowkey)
     SELECT range_id::INT AS range_id, min(rowkey) AS first_key, max(rowkey) AS last_key, count(*) AS row_keys,
            sum(key_rows)::BIGINT AS source_rows
@@ -58,7 +59,8 @@ MERGE_SMALL_RANGES = f"""
         SELECT range_id, 0 AS new_range_id, size AS filled FROM sizes WHERE range_id = 0
         UNION ALL
         SELECT range_id, new_range_id + is_full::INT, if(is_full, 0, filled) + size
-        FROM (SELECT sizes.*, new_range_id, filled, 20 * (filled + size) > (SELECT count(*) FROM stored_cells) AS is_full
+        FROM (SELECT sizes.*, new_range_id, filled,
+                     20 * (filled + size) > (SELECT count(*) FROM stored_cells) AS is_full
               FROM merged JOIN sizes ON sizes.range_id = merged.range_id + 1))
     SELECT range_id AS old_range_id, new_range_id, {_CONTENTS} FROM routed JOIN merged USING (range_id) GROUP BY 1, 2
 """

@@ -12,11 +12,11 @@ from cellframe.functions.keys import composite_key, key_defect
 from cellframe.jobs.warehouse import (
     ALL_UPDATES_SQL,
     CONTRACT_KEY_SQL,
-    FEED_ORDER,
     KEY_FIELDS,
     KEYED_UPDATES_SQL,
     LAST_UPDATE_WINS,
     LOAD_TS,
+    NEWEST_RECORD_WINS,
     RETENTION_DAYS,
     keyed_feed,
     keyed_updates,
@@ -129,7 +129,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "segment_feed")
     workspace = Workspace(spark)
     quarantine = workspace.name("quarantine")
-    settings = workspace.settings(path=WritePath.UPSERT, order_by=FEED_ORDER, unstored=("record_id",))
+    settings = workspace.settings(path=WritePath.UPSERT, **NEWEST_RECORD_WINS)
     incremental.load_with_quarantine(feed, KEY_FIELDS, settings, quarantine)
     loaded = feed.where(key_defect(*KEY_FIELDS).isNull()).select(
         "record_id", F.lit("loaded").alias("outcome"), composite_key(*KEY_FIELDS).alias("rowkey")
@@ -144,7 +144,7 @@ def load_second_family(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     workspace.seeded(data_dir)
     source = keyed_feed(spark, data_dir).select("rowkey", "record_id", "ref_date", "segment_code", "cluster_note")
-    return workspace.load(source, family="e", path=WritePath.UPSERT, order_by=FEED_ORDER, unstored=("record_id",)).current()
+    return workspace.load(source, family="e", path=WritePath.UPSERT, **NEWEST_RECORD_WINS).current()
 
 
 def backfill_with_source_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ SOURCE_COUNT_PREVIEW = f"""
 COLUMN_MAPPING = """
     SELECT source_column, if(source_column = 'rowkey', 'rowkey', 'd') AS cf, source_column AS col, 'string' AS type,
            filled_rows
-    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM contract_updates) ON COLUMNS(*) INTO NAME source_column VALUE filled_rows)
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM contract_updates)
+          ON COLUMNS(*) INTO NAME source_column VALUE filled_rows)
 """
 
 COMPOSITE_KEY_COLLISIONS = f"""

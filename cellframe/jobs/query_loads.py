@@ -118,6 +118,10 @@ LATEST_SEGMENTS_VIEW_SQL = """
     FROM segment_feed GROUP BY account_id
 """
 
+BILLED_MONTHS_SQL = """
+    SELECT DISTINCT date_format(due_on, "'billed_'yyyy_MM") FROM invoices WHERE due_on IS NOT NULL
+"""
+
 ACCOUNT_STATEMENTS_SQL = """
     WITH monthly AS (
         SELECT * FROM (
@@ -168,10 +172,11 @@ def load_any_sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
     register_tables(spark, data_dir, "segment_feed", "invoices")
     workspace = Workspace(spark)
     holders = str(workspace.name("holders"))
-    read_table(spark, data_dir, "accounts").select("account_id", "holder", "balance").write.saveAsTable(holders, "parquet")
+    accounts = read_table(spark, data_dir, "accounts")
+    accounts.select("account_id", "holder", "balance").write.saveAsTable(holders, "parquet")
     spark.sql(DEBT_BAND_FUNCTION_SQL)
     spark.sql(LATEST_SEGMENTS_VIEW_SQL)
-    billed = spark.sql("""SELECT DISTINCT date_format(due_on, "'billed_'yyyy_MM") FROM invoices WHERE due_on IS NOT NULL""")
+    billed = spark.sql(BILLED_MONTHS_SQL)
     months = sorted(f"'{month}'" for (month,) in collect_bounded(billed, MAX_PIVOT_MONTHS, "months with invoices"))
     source = ACCOUNT_STATEMENTS_SQL.format(holders=holders, months=", ".join(months) or "'billed'")
     return workspace.load(source, key="account_id", path=WritePath.UPSERT).versions()

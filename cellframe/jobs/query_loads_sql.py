@@ -7,7 +7,8 @@ _INVOICES = "(SELECT DISTINCT * FROM invoices)"
 LOAD_JOINED_SOURCE = f"""
     WITH contracts AS (
         SELECT * FROM {KEYED_FEED} QUALIFY row_number() OVER (PARTITION BY rowkey ORDER BY {NEWEST_FEED_ROW}) = 1),
-    unpaid AS (SELECT account_id, count(*) AS bills, sum(amount) AS owed FROM {_INVOICES} WHERE paid_at IS NULL GROUP BY 1)
+    unpaid AS (
+        SELECT account_id, count(*) AS bills, sum(amount) AS owed FROM {_INVOICES} WHERE paid_at IS NULL GROUP BY 1)
     SELECT rowkey, segment_code, holder, balance::VARCHAR AS balance, coalesce(bills, 0)::VARCHAR AS open_invoices,
            coalesce(owed, 0.00)::VARCHAR AS open_amount
     FROM contracts LEFT JOIN accounts USING (account_id) LEFT JOIN unpaid USING (account_id)
@@ -15,7 +16,8 @@ LOAD_JOINED_SOURCE = f"""
 
 LOAD_ROLLUP_SOURCE = """
     WITH coded AS (
-        SELECT *, coalesce(ref_date::VARCHAR, '?') AS d, coalesce(segment_code, '?') AS s, coalesce(cluster_code, '?') AS c
+        SELECT *, coalesce(ref_date::VARCHAR, '?') AS d, coalesce(segment_code, '?') AS s,
+               coalesce(cluster_code, '?') AS c
         FROM segment_feed)
     SELECT rowkey, count(DISTINCT record_id)::VARCHAR AS records, count(DISTINCT account_id)::VARCHAR AS contracts,
            count(DISTINCT tax_id)::VARCHAR AS taxpayers

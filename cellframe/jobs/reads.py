@@ -33,7 +33,8 @@ def latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main family as an ordinary table with one row per contract, and the time of its last write."""
-    return rows.to_rows(read_table(spark, data_dir, "stored_cells"), DEFAULT_FAMILY, CONTRACT_COLUMNS, last_ts=F.max("ts"))
+    stored = read_table(spark, data_dir, "stored_cells")
+    return rows.to_rows(stored, DEFAULT_FAMILY, CONTRACT_COLUMNS, last_ts=F.max("ts"))
 
 
 def typed_read_back(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ CELL_VALUE_HISTORY = """
                   - row_number() OVER (PARTITION BY rowkey, family, qualifier, value ORDER BY ts) AS island
         FROM timeline)
     SELECT rowkey, family, qualifier, value, min(ts) AS valid_from,
-           lead(min(ts)) OVER (PARTITION BY rowkey, family, qualifier ORDER BY min(ts)) AS valid_to, count(*) AS versions
+           lead(min(ts)) OVER (PARTITION BY rowkey, family, qualifier ORDER BY min(ts)) AS valid_to,
+           count(*) AS versions
     FROM islands GROUP BY rowkey, family, qualifier, value, island
 """
 
@@ -78,7 +79,8 @@ PREFIX_SCANS = f"""
 """
 
 RANGE_SCANS = f"""
-    SELECT lookup_id, count(rowkey) AS row_keys, min(rowkey) AS first_key, max(rowkey) AS last_key, max(row_ts) AS last_ts
+    SELECT lookup_id, count(rowkey) AS row_keys, min(rowkey) AS first_key, max(rowkey) AS last_key,
+           max(row_ts) AS last_ts
     FROM (FROM lookups WHERE kind = 'range') LEFT JOIN {_STORED_ROWS}
          ON rowkey >= coalesce(start_key, '') AND (coalesce(stop_key, '') = '' OR rowkey < stop_key)
     GROUP BY lookup_id

@@ -44,7 +44,8 @@ def linked_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("account_id AS member", f"stack(2, {', '.join(shared)}) AS link")
     )
     groups = key_graphs.linked_groups(links).withColumnRenamed("member", "account_id")
-    target = Workspace(spark).load(groups.withColumn("rowkey", composite_key("group_id", "account_id")), path=WritePath.UPSERT)
+    keyed = groups.withColumn("rowkey", composite_key("group_id", "account_id"))
+    target = Workspace(spark).load(keyed, path=WritePath.UPSERT)
     return to_typed_rows(target.versions(), DEFAULT_FAMILY, GROUP_COLUMNS).select(*GROUP_COLUMNS.names, "rowkey")
 
 

@@ -39,8 +39,9 @@ def load_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each of the scheduler's calls, on targets that start empty, and report what it did or that it was
     refused."""
     workspace = Workspace(spark)
-    reports = _run(workspace, _read_schedule(workspace, data_dir)[0])
-    return report_rows(spark, ({"run_id": run_id, **_describe(report)} for run_id, report in reports.items()), _REPORT_SCHEMA)
+    loads, _ = _read_schedule(workspace, data_dir)
+    described = ({"run_id": run_id, **_describe(report)} for run_id, report in _run(workspace, loads).items())
+    return report_rows(spark, described, _REPORT_SCHEMA)
 
 
 def load_schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +103,11 @@ def _table_for(target: str) -> str:
     return target if re.fullmatch("[a-z][a-z0-9]*", target) else f"target_{target.encode().hex()}"
 
 
-def _run(workspace: Workspace, loads: list[ScheduledLoad], on_step: StepListener | None = None) -> dict[int, LoadReport | None]:
-    return run_schedule(workspace.spark, loads, staging_dir=workspace.folder("staging"), on_step=on_step, **LAST_UPDATE_WINS)
+def _run(
+    workspace: Workspace, loads: list[ScheduledLoad], on_step: StepListener | None = None
+) -> dict[int, LoadReport | None]:
+    staging_dir = workspace.folder("staging")
+    return run_schedule(workspace.spark, loads, staging_dir=staging_dir, on_step=on_step, **LAST_UPDATE_WINS)
 
 
 def _describe(report: LoadReport | None) -> dict[str, object]:

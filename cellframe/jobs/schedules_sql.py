@@ -34,9 +34,13 @@ LOAD_ENTRY_POINT = f"""
     FROM load_runs LEFT JOIN loaded USING (run_id)
 """
 
+_IS_CURRENT = "row_number() OVER (PARTITION BY target, rowkey, family, qualifier ORDER BY ts DESC, value DESC) = 1"
+
+# Each step holds the state of all targets after one run. A row of nulls keeps the steps going when all are empty.
 LOAD_SCHEDULE_REPLAY = f"""
     WITH RECURSIVE runs AS (
-        SELECT *, row_number() OVER (ORDER BY run_at, run_id) AS step, epoch_ms((run_at::DATE - days + 1)::TIMESTAMP) AS cutoff
+        SELECT *, row_number() OVER (ORDER BY run_at, run_id) AS step,
+               epoch_ms((run_at::DATE - days + 1)::TIMESTAMP) AS cutoff
         FROM {_VALID_RUNS}),
     written AS (
         SELECT step, target, rowkey, family, qualifier, value, {millis("run_at")} AS ts
@@ -47,14 +51,14 @@ LOAD_SCHEDULE_REPLAY = f"""
         UNION ALL (
             WITH shown AS (
                 SELECT * FROM states
-                QUALIFY row_number() OVER (PARTITION BY target, rowkey, family, qualifier ORDER BY ts DESC, value DESC) = 1)
+                QUALIFY {_IS_CURRENT})
             (SELECT runs.step, shown.* EXCLUDE (step) FROM shown JOIN runs ON runs.step = shown.step + 1
              QUALIFY shown.target IS DISTINCT FROM runs.target OR mode = 'append' OR (mode = 'purge'
                  AND NOT bool_or(ts >= 0 AND ts < cutoff) OVER (PARTITION BY shown.target, rowkey)))
             UNION ALL
             SELECT * FROM written WHERE step = (SELECT max(step) + 1 FROM shown)))
     SELECT * EXCLUDE (step) FROM states WHERE step = (SELECT count(*) FROM runs) AND target IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY target, rowkey, family, qualifier ORDER BY ts DESC, value DESC) = 1
+    QUALIFY {_IS_CURRENT}
 """
 
 LOAD_RESTART_AFTER_STOP = f"""

@@ -12,7 +12,7 @@ from cellframe.jobs.warehouse import RUN_AT, read_table
 from cellframe.jobs.workspace import Workspace
 from cellframe.model import DEFAULT_FAMILY, WritePath
 from cellframe.operators.rows import to_typed_rows
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 
 HELD_OUT_EVERY = 5
 SCORE_COLUMNS = T.StructType().add("held_out", T.BooleanType()).add("score", T.DoubleType())

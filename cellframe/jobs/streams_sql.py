@@ -26,7 +26,8 @@ STREAM_CSV_DROPS = f"""
                count(value) FILTER (name <> 'rowkey') AS supplied
         FROM {CSV_FIELDS} GROUP BY file_id, line_no)
     SELECT file_id, count(line_no) AS data_rows, count(line_no) - count(rowkey) AS skipped_rows,
-           count(DISTINCT rowkey) AS row_keys, coalesce(sum(supplied) FILTER (rowkey IS NOT NULL), 0)::BIGINT AS supplied_values
+           count(DISTINCT rowkey) AS row_keys,
+           coalesce(sum(supplied) FILTER (rowkey IS NOT NULL), 0)::BIGINT AS supplied_values
     FROM (SELECT DISTINCT file_id FROM csv_lines) LEFT JOIN lines USING (file_id) GROUP BY file_id
 """
 
@@ -39,14 +40,16 @@ STREAM_INVOICE_TOTALS_LOAD = """
 """
 
 STREAM_DROP_REDELIVERIES = """
-    SELECT DISTINCT update_id, if(rowkey <> '', 'feed', 'quarantine') AS destination, run_id, rowkey, phone, segment_code
+    SELECT DISTINCT update_id, if(rowkey <> '', 'feed', 'quarantine') AS destination,
+           run_id, rowkey, phone, segment_code
     FROM contract_updates
 """
 
 STREAM_CHANGE_CAPTURE = f"""
     WITH steps AS (
         SELECT *, lag(segment_code) OVER (PARTITION BY rowkey ORDER BY run_id, update_id) AS old_code
-        FROM (SELECT DISTINCT rowkey, run_id, update_id, segment_code FROM {KEYED_UPDATES} WHERE segment_code IS NOT NULL))
+        FROM (SELECT DISTINCT rowkey, run_id, update_id, segment_code
+              FROM {KEYED_UPDATES} WHERE segment_code IS NOT NULL))
     SELECT update_id, rowkey, old_code, segment_code AS new_code,
            row_number() OVER (PARTITION BY rowkey ORDER BY run_id, update_id) AS change_no
     FROM steps WHERE old_code IS DISTINCT FROM segment_code

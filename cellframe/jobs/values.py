@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellframe.jobs.warehouse import LOAD_TS, keyed_updates, read_table, register_tables
 from cellframe.jobs.workspace import Workspace
@@ -40,7 +39,8 @@ def load_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each account's address fields and services in cells of their own, such as ``services.0``."""
     accounts = read_table(spark, data_dir, "accounts")
-    return _upsert_spread(accounts, nested_cells(accounts, "account_id", ["address", "services"], DEFAULT_FAMILY, LOAD_TS))
+    cells = nested_cells(accounts, "account_id", ["address", "services"], DEFAULT_FAMILY, LOAD_TS)
+    return _upsert_spread(accounts, cells)
 
 
 def load_json_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def encode_cells_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = CELL_COLUMNS[:-1]
     cell_bytes = " + ".join(f"BIGINT(length({name}))" for name in texts)
     written = spark.read.schema(encoded.schema).parquet(export)
-    return written.select(*(F.hex(name).alias(f"{name}_hex") for name in texts), "ts", F.expr(f"{cell_bytes} AS cell_bytes"))
+    return written.selectExpr(*(f"hex({name}) AS {name}_hex" for name in texts), "ts", f"{cell_bytes} AS cell_bytes")
 
 
 def connector_write(

@@ -57,6 +57,7 @@ CUTOFF = retention_cutoff(RUN_AT.date(), RETENTION_DAYS)
 KEY_FIELDS = ("origin", "tax_id", "operator_code", "account_id")
 CONTRACT_KEY_SQL = "concat(origin, '|', tax_id, '|', operator_code, '|', account_id)"
 FEED_ORDER = ("ref_date", "record_id")
+NEWEST_RECORD_WINS = {"order_by": FEED_ORDER, "unstored": ("record_id",)}
 
 UPDATE_COLUMNS = ("phone", "segment_code", "cluster_code", "credit_limit", "note")
 ALL_UPDATES_SQL = f"SELECT rowkey, update_id, {', '.join(UPDATE_COLUMNS)} FROM contract_updates"

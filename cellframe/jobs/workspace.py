@@ -7,11 +7,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellframe.folders import OwnFolder, shared_folder
 from cellframe.jobs.warehouse import RUN_AT, read_table
 from cellframe.model import TableName
 from cellframe.plans.load import open_table, run_load
 from cellframe.plans.settings import LoadSettings
-from cellframe.storage.folders import OwnFolder, shared_folder
 from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable
 

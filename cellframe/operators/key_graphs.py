@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.keys import has_key
 from cellframe.operators.skew import fits_broadcast, join_unique
-from cellframe.storage.scratch import Materialized, materialize
+from cellframe.scratch import Materialized, materialize
 
 
 def resolve_key_changes(changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellframe.operators.ordered import OrderedGroups
 from cellframe.operators.rows import current_value
 from cellframe.operators.skew import join_unique, narrow_to_keys
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 
 # No UTF-8 text holds the byte FF, so it sorts above every key and above every continuation of a prefix.
 _ABOVE_ALL_TEXT = "X'FF'"

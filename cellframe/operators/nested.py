@@ -58,23 +58,20 @@ def json_cells(source: DataFrame, key: str, column: str, family: str, ts: int) -
     unmarked object is put behind the text, which is read as the second of two only if nothing is amiss.
     """
     marked = F.regexp_replace(quoted(column), _STRING_OR_INTEGER, '"#$1$2"')
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(', {"end": ""}]')), "array<map<string,string>>", _STRICT_JSON)
-    members = (
+    framed = F.concat(F.lit("["), marked, F.lit(', {"end": ""}]'))
+    parsed = F.from_json(framed, "array<map<string,string>>", _STRICT_JSON)
+    last_of_each_name = """IF(size(array_distinct(names)) = size(names), members,
+        filter(members, (member, i) -> NOT array_contains(slice(names, i + 2, size(names)), member.key)))"""
+    scalar = """CASE WHEN startswith(value, '#') THEN substring(value, 2)
+                     WHEN value IN ('true', 'false') THEN value END"""
+    values = (
         source.select(_rowkey(source, key), parsed.alias("parsed"))
         .selectExpr("rowkey", "IF(size(parsed) = 2 AND get(parsed, 1)['end'] = '', parsed[0], NULL) AS object")
         .selectExpr("rowkey", "map_entries(object) AS members", "map_keys(object) AS names")
-        .selectExpr(
-            "rowkey",
-            """inline(IF(size(array_distinct(names)) = size(names), members,
-                filter(members, (member, i) -> NOT array_contains(slice(names, i + 2, size(names)), member.key))))""",
-        )
+        .selectExpr("rowkey", f"inline({last_of_each_name})")
+        .selectExpr("rowkey", "substring(key, 2) AS qualifier", f"{scalar} AS value")
     )
-    scalars = members.selectExpr(
-        "rowkey",
-        "substring(key, 2) AS qualifier",
-        "CASE WHEN startswith(value, '#') THEN substring(value, 2) WHEN value IN ('true', 'false') THEN value END AS value",
-    )
-    return _stamped(scalars, family, ts)
+    return _stamped(values, family, ts)
 
 
 def _rowkey(source: DataFrame, key: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellframe.storage.scratch import Materialized
+from cellframe.scratch import Materialized
 
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4

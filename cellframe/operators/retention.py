@@ -18,7 +18,7 @@ from cellframe.functions.times import DAY_MS, is_expired, retention_cutoff
 from cellframe.model import CELL
 from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import current_times
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 
 _OLDEST = "min(ts) FILTER (WHERE ts >= 0) AS oldest_ts"
 
@@ -63,7 +63,10 @@ def unhonoured_deletes(versions: DataFrame, deletes: DataFrame) -> DataFrame:
     return (
         join_unique(versions.select("rowkey", "ts"), last.rows, ["rowkey"], other_size=last.size)
         .groupBy("rowkey", "deleted_at")
-        .agg(F.expr("count_if(ts <= deleted_at) AS versions_left"), F.expr("count_if(ts > deleted_at) AS versions_since"))
+        .agg(
+            F.expr("count_if(ts <= deleted_at) AS versions_left"),
+            F.expr("count_if(ts > deleted_at) AS versions_since"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 100_000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellframe.functions.ranges import position_among, range_of
 from cellframe.functions.times import DAY_MS, to_millis
 from cellframe.operators.ordered import OrderedGroups, even_cuts
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 
 # With this many keys, the chance that any split point is off by 1% of all keys is below one in ten million.
 PRECISE_SAMPLE_KEYS = 100_000

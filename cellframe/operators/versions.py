@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellframe.model import CELL, CELL_COLUMNS
 from cellframe.operators.ordered import OrderedGroups
 from cellframe.operators.skew import join_unique
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 
 
 def current_cells(versions: DataFrame, /, **aggregates: Column) -> DataFrame:

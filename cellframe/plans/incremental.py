@@ -15,8 +15,8 @@ from cellframe.operators.mapping import ColumnMapping
 from cellframe.plans.load import LoadReport, run_load
 from cellframe.plans.maintenance import stage_delete
 from cellframe.plans.settings import LoadSettings
+from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
-from cellframe.storage.scratch import materialize
 from cellframe.storage.table import CellTable
 
 

@@ -13,7 +13,7 @@ from cellframe.operators.comparison import in_columns, with_stored_value
 from cellframe.operators.versions import current_cells
 from cellframe.plans.load import open_table, sort_by_key
 from cellframe.plans.maintenance import stage_delete
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable
 
@@ -73,5 +73,9 @@ class ValueIndex:
 
 def _entries(cells: DataFrame) -> DataFrame:
     return cells.where("value <> ''").selectExpr(
-        f"concat(value, '{SEPARATOR}', rowkey) AS rowkey", f"'{_INDEX_FAMILY}' AS family", "rowkey AS qualifier", "value", "ts"
+        f"concat(value, '{SEPARATOR}', rowkey) AS rowkey",
+        f"'{_INDEX_FAMILY}' AS family",
+        "rowkey AS qualifier",
+        "value",
+        "ts",
     )

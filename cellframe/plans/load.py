@@ -16,7 +16,7 @@ from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.splits import estimate_split_points
 from cellframe.plans.maintenance import stage_purge
 from cellframe.plans.settings import InvalidSettingsError, LoadSettings, Mode, parse_ingestion
-from cellframe.storage.scratch import Materialized, materialize
+from cellframe.scratch import Materialized, materialize
 from cellframe.storage.staging import MAX_FILES_PER_RANGE_AND_FAMILY, Layout
 from cellframe.storage.table import CellTable, Partition, StepListener
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe import folders
 from cellframe.functions.keys import key_prefix
 from cellframe.functions.quoting import text_literal
 from cellframe.functions.times import is_expired
@@ -21,9 +22,8 @@ from cellframe.operators.profiles import range_checksums
 from cellframe.operators.retention import columns_lost, expired_rows
 from cellframe.operators.skew import fits_broadcast, join_unique
 from cellframe.operators.versions import newest_versions
+from cellframe.scratch import Materialized, materialize
 from cellframe.sources.local import report_rows
-from cellframe.storage import folders
-from cellframe.storage.scratch import Materialized, materialize
 from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable, Partition, StepListener, TableChange
 
@@ -43,7 +43,9 @@ def delete_by_prefix(table: CellTable, prefixes: DataFrame, fields: int) -> Data
         matching = join_unique(stored, wanted.rows.select("prefix"), ["prefix"], "left_semi", wanted.size)
         doomed = _with_ranges(table, matching.groupBy("prefix", "rowkey").count())
         _stage_without(change, doomed, ["rowkey"])
-    deleted = doomed.rows.groupBy("prefix").agg(F.count("*").alias("rows_deleted"), F.sum("count").alias("cells_deleted"))
+    deleted = doomed.rows.groupBy("prefix").agg(
+        F.count("*").alias("rows_deleted"), F.sum("count").alias("cells_deleted")
+    )
     return wanted.rows.join(deleted, "prefix", "left").fillna(0, ["rows_deleted", "cells_deleted"])
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellframe.folders import OwnFolder, shared_folder
 from cellframe.functions.quoting import quoted
-from cellframe.storage.folders import OwnFolder, shared_folder
 
 # What a hash table spends on a row and on a field besides the field's contents, in bytes.
 _ROW_OVERHEAD = 40

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.quoting import text_literal
 from cellframe.operators.skew import join_unique
+from cellframe.scratch import Materialized, materialize
 from cellframe.sources.local import collect_bounded
-from cellframe.storage.scratch import Materialized, materialize
 
 FILE_COLUMN = "_file"
 LATER_FILE_WINS = {"order_by": (FILE_COLUMN,), "unstored": (FILE_COLUMN,)}
@@ -19,7 +19,7 @@ MAX_COLUMNS = 2_000
 LINES_PER_PART = 1_000_000
 
 # Fields are not trimmed, and inside double quotes a backslash escapes a quote.
-_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
 
 @dataclass(frozen=True)

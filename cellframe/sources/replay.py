@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cellframe.storage import folders
+from cellframe import folders
 
 
 class Replay:

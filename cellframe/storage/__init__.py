@@ -1 +1 @@
-"""Where results go: cell tables in the catalog, staged files, scratch data and external connectors."""
+"""Where results go: cell tables and batch tables in the catalog, staged files and external connectors."""

@@ -10,10 +10,10 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellframe.folders import OwnFolder
 from cellframe.functions.ranges import range_of
 from cellframe.model import CELL, CELL_COLUMNS, CELL_SCHEMA
 from cellframe.operators.skew import join_unique
-from cellframe.storage.folders import OwnFolder
 
 MAX_FILES_PER_RANGE_AND_FAMILY = 2000
 _FILE_ENTRY_BYTES = 200

@@ -17,10 +17,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cellframe import folders
 from cellframe.functions.ranges import range_of
 from cellframe.model import CELL_COLUMNS, CELL_SCHEMA, TableName
 from cellframe.operators.versions import current_cells
-from cellframe.storage import folders
 from cellframe.storage.staging import Layout, StagingFolder
 
 log = logging.getLogger(__name__)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.keys import has_key
 from cellframe.operators.ordered import OrderedGroups
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
 
 UPDATE_SCHEMA = "rowkey STRING, run_id BIGINT, update_id BIGINT, value STRING"

@@ -18,11 +18,11 @@ from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.skew import join_unique
 from cellframe.plans.load import run_load
 from cellframe.plans.settings import LoadSettings
+from cellframe.scratch import materialize
 from cellframe.sources.csv_files import FILE_COLUMN, LATER_FILE_WINS, CsvFiles, read_csv_files
-from cellframe.storage.scratch import materialize
+from cellframe.storage.batch_table import BatchTable
 from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable, Receipt
-from cellframe.storage.batch_table import BatchTable
 
 DELETE_MARK_SCHEMA = "rowkey STRING, ts BIGINT"
 FILE_COUNTS_SCHEMA = "data_rows BIGINT, skipped_rows BIGINT, row_keys BIGINT, supplied_values BIGINT"
@@ -76,7 +76,9 @@ def append_with_deletes(
         if table.has_applied(receipt):
             return
         marks.write(batch.where("is_delete").groupBy("rowkey").agg(F.max("ts").alias("ts")), batch_id)
-        latest = marks.read().groupBy("rowkey").agg(F.max("ts").alias("deleted_until"), F.max("batch_id").alias("batch_id"))
+        latest = marks.read().groupBy("rowkey").agg(
+            F.max("ts").alias("deleted_until"), F.max("batch_id").alias("batch_id")
+        )
         just_hit = F.collect_set(F.when(F.col("batch_id") == batch_id, table.range_of()))
         with materialize(latest, ranges=just_hit) as deleted, table.change(receipt) as change:
             ranges = deleted.measures["ranges"]
@@ -123,7 +125,9 @@ def load_csv_drops(
 def _file_counts(drop: CsvFiles, key: str) -> DataFrame:
     mapping = ColumnMapping(drop.rows.schema, key, **LATER_FILE_WINS)
     supplied = " + ".join(f"INT({slot} IS NOT NULL)" for slot in mapping.slots.values()) or "0"
-    lines = mapping.text_rows(drop.rows).selectExpr(f"{mapping.order_slots[0]} AS file_id", "rowkey", f"{supplied} AS supplied")
+    lines = mapping.text_rows(drop.rows).selectExpr(
+        f"{mapping.order_slots[0]} AS file_id", "rowkey", f"{supplied} AS supplied"
+    )
     return (
         lines.unionByName(drop.headers.rows.selectExpr(f"{FILE_COLUMN} AS file_id"), allowMissingColumns=True)
         .groupBy("file_id")

@@ -13,7 +13,7 @@ from cellframe.functions.times import HOUR_MS
 from cellframe.operators.retention import row_ages
 from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import current_times
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
 
 WRITE_RATE_SCHEMA = "range_id INT, hour_ms BIGINT, writes BIGINT, cells BIGINT"
@@ -43,6 +43,7 @@ def watch_expiry(cells: DataFrame, cutoff: int, times: BatchTable, ages: BatchTa
         times.write(current_times(batch), batch_id)
         known = times.read()
         with materialize(known.where(f"batch_id = {batch_id}").select("rowkey").distinct()) as touched:
-            ages.write(row_ages(join_unique(known, touched.rows, ["rowkey"], "left_semi", touched.size), cutoff), batch_id)
+            of_touched_rows = join_unique(known, touched.rows, ["rowkey"], "left_semi", touched.size)
+            ages.write(row_ages(of_touched_rows, cutoff), batch_id)
 
     return cells.select("rowkey", "family", "qualifier", "ts").writeStream.foreachBatch(apply)

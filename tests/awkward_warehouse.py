@@ -138,6 +138,9 @@ def _tables(dice: random.Random) -> dict[str, list[tuple]]:
         double, attrs = DOUBLES[account_id % len(DOUBLES)], ATTRS[account_id % len(ATTRS)]
         return account_id, *scalars, double, maybe(MOMENTS), *nested, attrs, maybe([0, 1, 2])
 
+    def invoice(invoice_id):
+        return invoice_id, maybe([0, 0, 0, 1, 2, 3, 99]), maybe(DAYS), maybe(AMOUNTS), pick([None, MOMENTS[2]])
+
     def order_line():
         numbers = pick([1, 2, 10]), maybe([9, 10]), maybe([9, 10]), maybe([1, 2])
         return *numbers, maybe(["", "R"]), maybe("FO"), maybe(MOMENTS)
@@ -161,9 +164,7 @@ def _tables(dice: random.Random) -> dict[str, list[tuple]]:
         "lookups": [(n, pick(kinds), any_key(), any_key(), pick(MOMENTS)) for n in range(200)],
         "key_changes": [(n, old, new, maybe(MOMENTS)) for n, (old, new) in enumerate(moves)],
         "accounts": [account(account_id) for account_id in range(-3, 30) if account_id != 2],
-        "invoices": redelivered(
-            [(n, maybe([0, 0, 0, 1, 2, 3, 99]), maybe(DAYS), maybe(AMOUNTS), pick([None, MOMENTS[2]])) for n in range(80)]
-        ),
+        "invoices": redelivered([invoice(n) for n in range(80)]),
         "load_runs": RUNS,
         "split_points": [(split_key, pick(DAYS)) for split_key in reversed(SPLIT_KEYS)],
         "documents": [(n, maybe([*TEXTS, "long\n" * 50_000]), maybe(TEXTS), maybe(TEXTS)) for n in range(20)],

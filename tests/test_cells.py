@@ -78,7 +78,8 @@ def test_cells_encode_as_utf8(frame):
 
 def test_nested_values_spread_to_any_depth(spark):
     source = spark.sql("""SELECT 1 AS id, named_struct(
-        'tags', array(array('a', NULL, 'c'), NULL), 'sizes', map(7, named_struct('w', 2E23)), 'none', INT(NULL)) AS x""")
+        'tags', array(array('a', NULL, 'c'), NULL),
+        'sizes', map(7, named_struct('w', 2E23)), 'none', INT(NULL)) AS x""")
     spread = rows(nested_cells(source, "id", ["x"], "d", 5).select("qualifier", "value"))
     assert spread == [("x.sizes.7.w", "2.0E23"), ("x.tags.0.0", "a"), ("x.tags.0.2", "c")]
 

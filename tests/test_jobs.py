@@ -125,7 +125,8 @@ def _no_stored_key_is_called_new(result: pa.Table, warehouse: Warehouse) -> None
 
 def _every_account_has_a_probability(result: pa.Table, warehouse: Warehouse) -> None:
     scores = sorted(records(result))
-    assert [row[:2] for row in scores] == warehouse.ask("SELECT account_id, account_id % 5 = 0 FROM accounts ORDER BY 1")
+    accounts = warehouse.ask("SELECT account_id, account_id % 5 = 0 FROM accounts ORDER BY account_id")
+    assert [row[:2] for row in scores] == accounts
     assert all(0 <= score <= 1 for _, _, score in scores)
 
 

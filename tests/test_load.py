@@ -51,7 +51,9 @@ def test_every_mode_on_both_paths(spark, frame, new_name, mode, days, path):
     assert report.rows_purged == (2 if days == 9 else 0)
 
 
-@pytest.mark.parametrize(("mode", "days", "left"), [(*mode, left) for mode, left in zip(MODES, (STORED, [], STORED[1:]))])
+@pytest.mark.parametrize(
+    ("mode", "days", "left"), [(Mode.APPEND, None, STORED), (Mode.TRUNCATE, None, []), (Mode.PURGE, 9, STORED[1:])]
+)
 def test_an_empty_source_only_applies_the_mode(spark, frame, new_table, mode, days, left):
     table = new_table(STORED)
     run_load(spark, frame([], PEOPLE), LoadSettings(table.name, mode=mode, retention_days=days))

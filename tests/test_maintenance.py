@@ -91,10 +91,10 @@ def test_a_resplit_stores_the_new_points_and_drops_every_old_range(spark, new_ta
 
 
 def test_rekeying_moves_all_versions_across_ranges(frame, new_table):
-    table = new_table([("a", "d", "q", "1", 1), ("a", "d", "q", "3", 3), ("b", "d", "q", "", 1), ("z", "d", "q", "2", 2)])
+    table = new_table([(key, "d", "q", str(ts), ts) for key, ts in [("a", 1), ("a", 3), ("b", 1), ("z", 2)]])
     maintenance.rekey(table, frame([(1, "a", "y"), (2, "y", "z")], "change_id INT, old_key STRING, new_key STRING"))
     assert rows(table.versions(with_range=True).select("rowkey", "value", "range_id")) == [
-        ("b", "", 0),
+        ("b", "1", 0),
         ("z", "1", 1),
         ("z", "2", 1),
         ("z", "3", 1),
@@ -134,9 +134,9 @@ def test_rejected_rows_reach_the_quarantine_and_not_the_table(spark, frame, new_
 @pytest.mark.parametrize("stopped_in_between", [False, True])
 def test_a_maintained_index_equals_a_rebuilt_one(frame, new_table, new_name, monkeypatch, stopped_in_between):
     # The phone numbers are made up. ('1|A', 'B') and ('1', 'A|B') have the same index key.
-    stored = {"B": ("1|A", 1), "A|B": ("1", 1), "same": ("5", 1), "emptied": ("5", 1), "ahead": ("6", 99), "blank": ("", 1)}
+    stored = {"B": "1|A", "A|B": "1", "same": "5", "emptied": "5", "ahead": "6", "blank": ""}
     loaded = {"B": "2", "same": "5", "emptied": "", "ahead": "7", "blank": "8", "new": "5"}
-    table = new_table([(key, "d", "phone", phone, ts) for key, (phone, ts) in stored.items()])
+    table = new_table([(key, "d", "phone", phone, 99 if key == "ahead" else 1) for key, phone in stored.items()])
     index = ValueIndex.build(table.versions(), new_name(), "d", "phone")
     cells = frame([(key, "d", "phone", phone, 9) for key, phone in loaded.items()])
     if stopped_in_between:

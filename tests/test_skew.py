@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellframe.operators.ordered import OrderedGroups
 from cellframe.operators.skew import join_unique
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 from tests.comparing import in_order, rows
 from tests.large_paths import large_paths
 

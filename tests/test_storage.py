@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cellframe import folders
 from cellframe.model import TableName
-from cellframe.storage import folders
-from cellframe.storage.scratch import materialize
+from cellframe.scratch import materialize
 from cellframe.storage.staging import Layout, StagingFolder, TooManyFilesError
 from cellframe.storage.table import CellTable, Receipt, Step
 from tests.comparing import records, rows

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cellframe import CellTable, ColumnMapping, LoadSettings
 from cellframe.model import CELL_SCHEMA
 from cellframe.sources.csv_files import FILE_COLUMN
-from cellframe.streaming import feeds, loads, monitors
 from cellframe.storage.batch_table import BatchTable
+from cellframe.streaming import feeds, loads, monitors
 from cellframe.streaming.runner import catch_up
 from tests.comparing import rows
 from tests.stopping import stop_after_call
@@ -77,13 +77,15 @@ def test_totals_survive_the_replay_of_a_batch(landing, run, new_table):
     run(writer, PUBLISHED)
     amounts.add(("k", -80))
     run(writer)
-    assert rows(table.versions().select("rowkey", "ts", "value")) == [("k", 0, "90"), ("k", 1000, "10"), ("other", 0, "1")]
+    stored = table.versions().select("rowkey", "ts", "value")
+    assert rows(stored) == [("k", 0, "90"), ("k", 1000, "10"), ("other", 0, "1")]
 
 
 @pytest.mark.parametrize("stop_after", [WRITTEN, PUBLISHED])
 def test_a_delete_removes_older_cells_whichever_comes_first(landing, run, new_table, batch_table, stop_after):
     cells, deletes, table = landing(), landing(loads.DELETE_MARK_SCHEMA, "deletes"), new_table([("a", "d", "q", "", 1)])
-    writer = loads.append_with_deletes(cells.stream, deletes.stream, table, batch_table(loads.DELETE_MARK_SCHEMA), "both")
+    marks = batch_table(loads.DELETE_MARK_SCHEMA)
+    writer = loads.append_with_deletes(cells.stream, deletes.stream, table, marks, "both")
     cells.add(("a", "d", "r", "later", 6))
     deletes.add(("a", 5), ("z", 5), (None, 9))
     run(writer, stop_after)
@@ -145,7 +147,8 @@ def test_late_writes_count_in_their_hour(landing, run, batch_table):
     run(writer, WRITTEN)
     writes.add(("b", 3_599_999, 3), ("b", -1, 0))
     run(writer)
-    assert rows(rates.latest(["range_id", "hour_ms"])) == [(0, -3_600_000, 1, 0), (0, 0, 2, 5), (1, 3_600_000_000, 1, 1)]
+    hours = rates.latest(["range_id", "hour_ms"])
+    assert rows(hours) == [(0, -3_600_000, 1, 0), (0, 0, 2, 5), (1, 3_600_000_000, 1, 1)]
 
 
 def test_a_newer_write_lifts_an_expiry_for_good(landing, run, batch_table):
@@ -155,4 +158,5 @@ def test_a_newer_write_lifts_an_expiry_for_good(landing, run, batch_table):
     run(writer, WRITTEN)
     cells.add(("lifted", "d", "q", "", 200), ("fresh", "d", "q", "", 2), ("fresh", "d", "r", "", 300))
     run(writer, (*WRITTEN, 2))
-    assert rows(ages.latest(["rowkey"])) == [("fresh", 2, 100, False), ("lifted", 1, 200, False), ("untouched", 1, 99, True)]
+    watched = ages.latest(["rowkey"])
+    assert rows(watched) == [("fresh", 2, 100, False), ("lifted", 1, 200, False), ("untouched", 1, 99, True)]
