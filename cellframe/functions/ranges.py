@@ -31,7 +31,8 @@ def range_of(split_points: Iterable[str], key: str = "rowkey") -> Column:
         below = f"{quoted(key)} < {text_literal(bounds[middle])}"
         return f"IF({below}, {search(low, middle)}, {search(middle + 1, high)})"
 
-    return F.expr(search(0, len(bounds)))
+    # A bare 0, for a table with one range, would be taken for a column position in groupBy and orderBy.
+    return F.expr(f"CAST({search(0, len(bounds))} AS INT)")
 
 
 def position_among(value: Column, bounds: Column, count: int) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.functions.times import is_expired
@@ -43,24 +44,32 @@ def load_effects(source: DataFrame, mapping: ColumnMapping, versions: DataFrame,
     A cell is 'added', 'changed', 'unchanged' or 'removed', or 'overruled' if it is sent a new value that would stay
     hidden behind a stored one with a later time.
     """
-    stored = current_cells(versions).withColumn(
-        "row_expired", F.bool_or(is_expired(cutoff)).over(Window.partitionBy("rowkey"))
+    upserted, bulk = (to_cells(source, mapping, path, ts).selectExpr(*CELL, f"value AS {path}") for path in WritePath)
+    cells = upserted.join(bulk, list(CELL), "full").join(current_cells(versions), list(CELL), "full")
+
+    def effect(sent: str, kept: bool) -> str:
+        return f"""CASE WHEN value IS NULL THEN IF({sent} IS NULL, NULL, 'added')
+                        WHEN {sent} IS NULL THEN IF({kept}, 'unchanged', 'removed')
+                        WHEN {sent} = value THEN 'unchanged'
+                        WHEN {kept} AND (ts, value) > ({ts:d}L, {sent}) THEN 'overruled' ELSE 'changed' END"""
+
+    # Each row is counted once as kept and once as cleared. A purge takes one or the other, by the row's expiry.
+    outcomes = list(product(WritePath, ("added", "changed", "unchanged", "removed", "overruled")))
+    rows = cells.groupBy("rowkey").agg(
+        F.bool_or(is_expired(cutoff)).alias("expired"),
+        *(F.expr(f"count_if({effect(path, True)} = '{name}') AS kept_{n}") for n, (path, name) in enumerate(outcomes)),
+        *(F.expr(f"count_if({effect(path, False)} = '{name}') AS gone_{n}") for n, (path, name) in enumerate(outcomes)),
     )
-    sent = [to_cells(source, mapping, path, ts).selectExpr(*CELL, f"value AS {path}") for path in WritePath]
-    cells = sent[0].join(sent[1], list(CELL), "full").join(stored, list(CELL), "full")
-    survives = {"append": "true", "truncate": "false", "purge": "NOT row_expired"}
-    cases = [f"'{mode}', '{path}', {kept}, {path}" for mode, kept in survives.items() for path in WritePath]
-    effect = f"""CASE WHEN value IS NULL THEN 'added'
-                      WHEN sent = value OR (sent IS NULL AND kept) THEN 'unchanged'
-                      WHEN sent IS NULL THEN 'removed'
-                      WHEN kept AND (ts, value) > ({ts:d}L, sent) THEN 'overruled'
-                      ELSE 'changed' END AS effect"""
-    return (
-        cells.selectExpr("value", "ts", f"stack({len(cases)}, {', '.join(cases)}) AS (mode, path, kept, sent)")
-        .where("value IS NOT NULL OR sent IS NOT NULL")
-        .groupBy("mode", "path", F.expr(effect))
-        .agg(F.count("*").alias("cells"))
+    totals = ", ".join(
+        f"struct('{mode}' AS mode, '{path}' AS path, '{name}' AS effect, sum({count}) AS cells)"
+        for n, (path, name) in enumerate(outcomes)
+        for mode, count in (
+            ("append", f"kept_{n}"),
+            ("truncate", f"gone_{n}"),
+            ("purge", f"IF(expired, gone_{n}, kept_{n})"),
+        )
     )
+    return rows.agg(F.expr(f"array({totals}) AS totals")).selectExpr("inline(totals)").where("cells > 0")
 
 
 def snapshot_actions(snapshot: DataFrame, mapping: ColumnMapping, versions: DataFrame) -> DataFrame:
