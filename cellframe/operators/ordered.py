@@ -90,22 +90,28 @@ def _sliced(saved: Materialized, group: Sequence[str], order: Sequence[str]) ->
     """
     partitions = int(saved.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-    place = f"struct({', '.join([*group, *order])})"
+    # The cuts become constants of the plan, so they name a group only by its hash. Groups that share a hash are
+    # cut at the same places, which does no harm.
     fingerprint = f"xxhash64({', '.join(group) or 0})"
+    place = f"struct({fingerprint} AS _fingerprint, {', '.join(order)})"
     sample = saved.rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(saved.count, 1)), seed=0)
-    cuts = even_cuts(sample, place, slices).select("cut.*")
-    found = cuts.selectExpr(f"to_json({place})", fingerprint).collect()
-    as_json = F.lit(f"[{','.join(cut for cut, _ in found)}]")
-    cut_groups = ", ".join(sorted({str(hashed) for _, hashed in found})) or "0"
-
-    # A binary search with one column per step. Unlike a loop over a lambda, it is compiled with the rest of the stage.
-    passed, steps = "0", []
+    cuts = even_cuts(sample, place, slices)
+    found = sorted(cuts.selectExpr("cut_no", "to_json(cut) AS text", "cut._fingerprint AS fingerprint").collect())
+    cut_groups = ", ".join(sorted({str(cut.fingerprint) for cut in found})) or "0"
+    cuts_type = T.ArrayType(cuts.schema["cut"].dataType)
+
+    # A binary search with one column per step, which unlike a loop over a lambda is compiled with the rest of the
+    # stage. Each step gets only the cuts that it can land on, and uses the step before as seldom as possible: the
+    # optimizer expands those uses into one expression, whose size is exponential in the number of steps.
+    node, levels, steps = "0", {}, []
     for bit in reversed(range(len(found).bit_length())):
-        beyond = f"_is_cut AND get(_cuts, {passed} + {(1 << bit) - 1}) <= _place"
-        steps.append(f"IF({beyond}, {passed} + {1 << bit}, {passed}) AS _passed_{bit}")
-        passed = f"_passed_{bit}"
+        stride = 1 << bit
+        level = ",".join(cut.text for cut in found[stride - 1 :: 2 * stride])
+        levels[f"_cuts_{bit}"] = F.from_json(F.lit(f"[{level}]"), cuts_type)
+        steps.append(f"2 * {node} + IF(_is_cut AND get(_cuts_{bit}, {node}) <= _place, 1, 0) AS _node_{bit}")
+        node = f"_node_{bit}"
     return (
-        saved.rows.withColumn("_cuts", F.sort_array(F.from_json(as_json, T.ArrayType(cuts.schema))))
+        saved.rows.withColumns(levels)
         .selectExpr("*", f"{place} AS _place", f"{fingerprint} IN ({cut_groups}) AS _is_cut", *steps)
-        .selectExpr(*saved.rows.columns, "_is_cut", f"{passed} AS _slice")
+        .selectExpr(*saved.rows.columns, "_is_cut", f"{node} AS _slice")
     )

@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Resume from the checkpoint, process all input that is there, and stop.
-
-    No row is ever too late for these streams, so their state only grows. Unless the session names a state
-    store, it is kept in RocksDB, on disk and off the executors' heaps.
-    """
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    """Resume from the checkpoint, process all input that is there, and stop."""
+    unset = {name: value for name, value in _state_defaults(spark).items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
     query.awaitTermination()
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """What a query starts with where the session says nothing.
+
+    No row is ever too late for these streams, so their state only grows and is kept on disk, in RocksDB. Spark never
+    merges partitions of state, so a single machine gets one per core and not the usual 200.
+    """
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults

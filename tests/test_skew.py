@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cellframe.operators.ordered import OrderedGroups
+from cellframe.operators.ordered import MAX_SLICES, OrderedGroups
 from cellframe.operators.skew import join_unique
 from cellframe.scratch import materialize
 from tests.comparing import in_order, rows
@@ -33,8 +33,10 @@ def test_the_copies_of_a_hot_key_never_meet_in_one_task(spark):
         assert [count for _, count in rows(per_task)] == [500] * 6
 
 
-@pytest.mark.parametrize("grouped", [True, False])
-def test_ordered_scans_match_a_loop(frame, grouped):
+@pytest.mark.parametrize(("grouped", "most_slices"), [(True, False), (False, False), (True, True)])
+def test_ordered_scans_match_a_loop(frame, monkeypatch, grouped, most_slices):
+    if most_slices:
+        monkeypatch.setattr("cellframe.operators.ordered._SLICES_PER_PARTITION", MAX_SLICES)
     dice = random.Random(11)
     data = [
         (dice.choice(["hot", "hot", None, f"g{n % 40}", f"g{n % 400}"]), dice.choice([None, 0, n % 50]), n, value)

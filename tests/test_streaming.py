@@ -122,6 +122,7 @@ def test_a_redelivery_is_dropped_across_restarts(spark, landing, run, tmp_path):
     updates.add((1, "k"), (3, " "), (2, ""))
     run(writer)
     assert rows(spark.read.parquet(output)) == [(1, "k", "feed"), (2, "", "quarantine"), (3, " ", "feed")]
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 @pytest.mark.parametrize("call", [1, 2])
