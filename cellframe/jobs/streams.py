@@ -35,6 +35,7 @@ from cellframe.sources.csv_files import write_csv_files
 from cellframe.sources.replay import Replay
 from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming import feeds, loads, monitors
+from cellframe.streaming.delete_marks import DeleteMarks
 from cellframe.streaming.runner import catch_up
 
 DELIVERIES = 3
@@ -81,8 +82,9 @@ def stream_upserts_and_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     target = open_table(spark, rehearsal.name(), keyed_updates(spark, data_dir)[0])
     cells = update_cells(rehearsal.stream("contract_updates"))
     deletes = rehearsal.stream("delete_requests").select("rowkey", epoch_millis("requested_at").alias("ts"))
-    marks = rehearsal.batch_table("delete_marks", loads.DELETE_MARK_SCHEMA)
+    marks = DeleteMarks(spark, rehearsal.name("delete_marks"))
     rehearsal.run(loads.append_with_deletes(cells, deletes, target, marks, "updates and deletes"))
+    marks.sweep(target)
     return target.current()
 
 

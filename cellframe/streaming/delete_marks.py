@@ -1,0 +1,58 @@
+"""Row deletes that are noted as they arrive and carried out later, many at a time.
+
+Removing a row from Parquet files means rewriting its key range, which is too much work for every batch of a stream.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellframe.model import TableName
+from cellframe.operators.skew import fits_broadcast, join_unique
+from cellframe.scratch import Materialized, materialize
+from cellframe.storage.batch_table import BatchTable
+from cellframe.storage.staging import Layout
+from cellframe.storage.table import CellTable
+
+_IS_DELETED = "ts <= deleted_until"
+_SURVIVES = f"({_IS_DELETED}) IS NOT TRUE"
+
+
+class DeleteMarks:
+    """A table of marks, each of which deletes the versions of one row up to and including a time.
+
+    Marks are kept after a sweep, because a version from before the delete may still be on its way.
+    """
+
+    def __init__(self, spark: SparkSession, name: TableName):
+        self._marks = BatchTable(spark, name, "rowkey STRING, deleted_until BIGINT")
+
+    def add(self, deletes: DataFrame, batch_id: int) -> None:
+        """Note a batch of ``rowkey`` and ``ts``."""
+        marks = deletes.select("rowkey", "ts").dropna().groupBy("rowkey").agg(F.max("ts").alias("deleted_until"))
+        self._marks.write(marks, batch_id)
+
+    @contextmanager
+    def survivors(self, versions: DataFrame) -> Iterator[DataFrame]:
+        """The versions that no mark deletes, for use inside the block. Between sweeps, read a table through this."""
+        with self._latest() as marks:
+            yield _marked(versions, marks).where(_SURVIVES).drop("deleted_until")
+
+    def sweep(self, table: CellTable) -> None:
+        """Remove the deleted versions from the table's files, rewriting only the ranges that hold any."""
+        with table.change() as change, self._latest() as marks:
+            hit = _marked(table.versions(with_range=True), marks).where(_IS_DELETED).select("range_id").distinct()
+            ranges = [row.range_id for row in hit.collect()]
+            layout = Layout.AS_GIVEN if fits_broadcast(marks.size) else Layout.BY_CELL
+            change.replace(ranges, _marked(table.versions(ranges), marks).where(_SURVIVES), layout)
+
+    def _latest(self) -> Materialized:
+        return materialize(self._marks.read().groupBy("rowkey").agg(F.max("deleted_until").alias("deleted_until")))
+
+
+def _marked(versions: DataFrame, marks: Materialized) -> DataFrame:
+    return join_unique(versions, marks.rows, ["rowkey"], "left", marks.size)

@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.times import to_millis
-from cellframe.model import CELL_COLUMNS, WritePath
+from cellframe.model import WritePath
 from cellframe.operators.cells import row_cells
 from cellframe.operators.mapping import ColumnMapping
-from cellframe.operators.skew import join_unique
 from cellframe.plans.load import run_load
 from cellframe.plans.settings import LoadSettings
-from cellframe.scratch import materialize
 from cellframe.sources.csv_files import FILE_COLUMN, LATER_FILE_WINS, CsvFiles, read_csv_files
 from cellframe.storage.batch_table import BatchTable
 from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable, Receipt
+from cellframe.streaming.delete_marks import DeleteMarks
 
-DELETE_MARK_SCHEMA = "rowkey STRING, ts BIGINT"
 FILE_COUNTS_SCHEMA = "data_rows BIGINT, skipped_rows BIGINT, row_keys BIGINT, supplied_values BIGINT"
 _FILE_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -63,32 +61,21 @@ def upsert_results(
 
 
 def append_with_deletes(
-    cells: DataFrame, deletes: DataFrame, table: CellTable, marks: BatchTable, name: str
+    cells: DataFrame, deletes: DataFrame, table: CellTable, marks: DeleteMarks, name: str
 ) -> DataStreamWriter:
     """Append a stream of cells while a stream of ``rowkey`` and ``ts`` deletes each row's cells up to that time.
 
-    A delete removes what is stored, by a rewrite of its key range, and leaves a mark in ``marks``
-    (:data:`DELETE_MARK_SCHEMA`) that keeps out older cells which arrive after it.
+    A batch never reads the table. Its deletes become marks, which keep out older cells from then on, hide stored
+    ones from :meth:`DeleteMarks.survivors`, and remove them for good at the next :meth:`DeleteMarks.sweep`.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        receipt = Receipt(name, batch_id)
-        if table.has_applied(receipt):
-            return
-        marks.write(batch.where("is_delete").groupBy("rowkey").agg(F.max("ts").alias("ts")), batch_id)
-        latest = marks.read().groupBy("rowkey").agg(
-            F.max("ts").alias("deleted_until"), F.max("batch_id").alias("batch_id")
-        )
-        just_hit = F.collect_set(F.when(F.col("batch_id") == batch_id, table.range_of()))
-        with materialize(latest, ranges=just_hit) as deleted, table.change(receipt) as change:
-            ranges = deleted.measures["ranges"]
-            candidates = batch.where("NOT is_delete").select(*CELL_COLUMNS).unionByName(table.versions(ranges))
-            marked = join_unique(candidates, deleted.rows, ["rowkey"], "left", deleted.size)
-            change.clear(ranges)
-            change.add(marked.where("deleted_until IS NULL OR ts > deleted_until"))
-
-    usable_deletes = deletes.select("rowkey", "ts").dropna().withColumn("is_delete", F.lit(True))
-    both = cells.withColumn("is_delete", F.lit(False)).unionByName(usable_deletes, allowMissingColumns=True)
+        marks.add(batch.where("is_delete"), batch_id)
+        with marks.survivors(batch.where("NOT is_delete")) as allowed:
+            table.append(allowed, Layout.BY_RANGE, Receipt(name, batch_id))
+
+    flagged = deletes.select("rowkey", "ts").withColumn("is_delete", F.lit(True))
+    both = cells.withColumn("is_delete", F.lit(False)).unionByName(flagged, allowMissingColumns=True)
     return both.writeStream.foreachBatch(apply)
 
 

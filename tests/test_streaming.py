@@ -13,6 +13,7 @@ from cellframe.model import CELL_SCHEMA
 from cellframe.sources.csv_files import FILE_COLUMN
 from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming import feeds, loads, monitors
+from cellframe.streaming.delete_marks import DeleteMarks
 from cellframe.streaming.runner import catch_up
 from tests.comparing import rows
 from tests.stopping import stop_after_call
@@ -82,17 +83,24 @@ def test_totals_survive_the_replay_of_a_batch(landing, run, new_table):
 
 
 @pytest.mark.parametrize("stop_after", [WRITTEN, PUBLISHED])
-def test_a_delete_removes_older_cells_whichever_comes_first(landing, run, new_table, batch_table, stop_after):
-    cells, deletes, table = landing(), landing(loads.DELETE_MARK_SCHEMA, "deletes"), new_table([("a", "d", "q", "", 1)])
-    marks = batch_table(loads.DELETE_MARK_SCHEMA)
+def test_a_delete_removes_older_cells_whichever_comes_first(spark, landing, run, new_table, new_name, stop_after):
+    cells, deletes = landing(), landing("rowkey STRING, ts BIGINT", "deletes")
+    table, marks = new_table([("a", "d", "q", "stored", 1)]), DeleteMarks(spark, new_name())
     writer = loads.append_with_deletes(cells.stream, deletes.stream, table, marks, "both")
     cells.add(("a", "d", "r", "later", 6))
     deletes.add(("a", 5), ("z", 5), (None, 9))
     run(writer, stop_after)
-    cells.add(("z", "d", "q", "at the delete", 5), ("z", "d", "r", "later", 6))
+    with marks.survivors(table.versions()) as visible:
+        assert rows(visible) == [("a", "d", "r", "later", 6)]
+
+    marks.sweep(table)
+    cells.add(("a", "d", "q", "late", 4), ("z", "d", "q", "at the delete", 5), ("z", "d", "r", "later", 6))
     deletes.add(("z", 2))
     run(writer)
     assert rows(table.versions()) == [("a", "d", "r", "later", 6), ("z", "d", "r", "later", 6)]
+    swept = table.partitions()
+    marks.sweep(table)
+    assert table.partitions() == swept
 
 
 @pytest.mark.parametrize("stop_after", [WRITTEN, PUBLISHED])
