@@ -9,6 +9,8 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+
 from cellframe.plans.load import ingest
 from cellframe.session import build_session
 from cellframe.storage.staging import TooManyFilesError
@@ -46,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cellframe").setLevel(logging.INFO)
     try:
         report = ingest(build_session(), **options)
-    except (ValueError, TooManyFilesError) as error:
+    except (ValueError, AnalysisException, TooManyFilesError) as error:
         print(f"load refused: {error}", file=sys.stderr)
         return 1
     counts = ("source_rows", "row_keys", "cells_written", "rows_purged", "done_before")

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellframe.functions.times import epoch_millis
 from cellframe.jobs.warehouse import FEED_ORDER, LOAD_TS, keyed_feed, read_split_points, read_table
-from cellframe.jobs.workspace import TARGET, Workspace
 from cellframe.model import WritePath
 from cellframe.operators import comparison, profiles, retention
 from cellframe.operators.cells import to_cells
 from cellframe.operators.mapping import ColumnMapping
-from cellframe.operators.versions import current_times
-from cellframe.plans import maintenance
 
 RECONCILED_COLUMNS = ("phone", "segment_code", "segment_name", "cluster_code", "cluster_desc")
 LARGEST_ROWS_SHOWN = 100
@@ -53,16 +49,3 @@ def unhonoured_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are still stored after a request to delete them, and whether loads have written to them since."""
     requests = read_table(spark, data_dir, "delete_requests").select("rowkey", epoch_millis("requested_at").alias("ts"))
     return retention.unhonoured_deletes(read_table(spark, data_dir, "stored_cells"), requests)
-
-
-def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase rows from the target, then bring a replica in line by copying only the ranges whose checksums differ.
-
-    Returns, per range of the replica, its visible cells afterwards and whether it had to be copied.
-    """
-    workspace, split_points = Workspace(spark), read_split_points(spark, data_dir)
-    target, replica = (workspace.seeded(data_dir, split_points, table) for table in (TARGET, "replica"))
-    maintenance.delete_rows(target, read_table(spark, data_dir, "delete_requests").where("reason = 'erasure'"))
-    copied = maintenance.repair_replica(target, replica)
-    ranges = current_times(replica.versions()).groupBy(replica.range_of().alias("range_id"))
-    return ranges.agg(F.count("*").alias("cells")).withColumn("copied", F.col("range_id").isin(copied))

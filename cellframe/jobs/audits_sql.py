@@ -60,11 +60,3 @@ UNHONOURED_DELETES = f"""
          USING (rowkey)
     GROUP BY rowkey, deleted_at
 """
-
-REPAIR_REPLICA = f"""
-    SELECT range_id, count(*) FILTER (NOT erased) AS cells, bool_or(erased) AS copied
-    FROM (SELECT {range_of()} AS range_id,
-                 EXISTS (FROM delete_requests AS d WHERE reason = 'erasure' AND d.rowkey = cell.rowkey) AS erased
-          FROM {STORED_CURRENT} AS cell)
-    GROUP BY range_id HAVING cells > 0
-"""

@@ -9,20 +9,11 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.keys import key_prefix
 from cellframe.functions.times import to_millis
-from cellframe.jobs.warehouse import (
-    CUTOFF,
-    KEYED_UPDATES_SQL,
-    LAST_UPDATE_WINS,
-    RETENTION_DAYS,
-    RUN_AT,
-    read_table,
-    register_tables,
-)
+from cellframe.jobs.warehouse import CUTOFF, RETENTION_DAYS, RUN_AT, read_table
 from cellframe.jobs.workspace import Workspace
-from cellframe.model import CELL, CELL_COLUMNS, DEFAULT_FAMILY, WritePath
+from cellframe.model import CELL, CELL_COLUMNS, DEFAULT_FAMILY
 from cellframe.operators import retention
 from cellframe.plans import maintenance
-from cellframe.plans.load import run_load
 
 CANDIDATE_ZONES = ("UTC", "America/Sao_Paulo", "America/New_York")
 CANDIDATE_DAYS = (0, 1, 30, 90, 124)
@@ -99,20 +90,6 @@ def rewrite_keeping_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.versions().select(*CELL_COLUMNS, version.alias("version"))
 
 
-def undo_one_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take back a bulk load of the updates, whose nulls blanked stored values, and keep the upsert that came after.
-
-    Unlike a restore, this reads and rewrites nothing. Returns what the target shows afterwards.
-    """
-    register_tables(spark, data_dir, "contract_updates")
-    workspace = Workspace(spark)
-    target = workspace.seeded(data_dir)
-    mistake = run_load(spark, KEYED_UPDATES_SQL, workspace.settings(path=WritePath.BULK, **LAST_UPDATE_WINS))
-    workspace.load(KEYED_UPDATES_SQL, path=WritePath.UPSERT, **LAST_UPDATE_WINS)
-    maintenance.undo_load(target, mistake.partitions)
-    return target.current()
-
-
 def merge_stray_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the phones that loads wrote under a wrong family or name into the proper column."""
     target = Workspace(spark).seeded(data_dir)

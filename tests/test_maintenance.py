@@ -159,6 +159,14 @@ def test_only_fragmented_ranges_are_compacted(frame, new_table):
     assert rows(table.versions().select("rowkey", "ts")) == [("a", 1), ("z", 2)]
 
 
+def test_undoing_a_load_keeps_the_loads_before_and_after_it(spark, frame, new_table):
+    table, later = new_table(STAYING), ("z", "d", "a", "later", 2**42)
+    report = run_load(spark, "SELECT explode(array('edge_out', 'z')) AS rowkey, 'wrong' AS a", LoadSettings(table.name))
+    table.append(frame([later]))
+    maintenance.undo_load(table, report.partitions)
+    assert rows(table.versions()) == [*STAYING, later]
+
+
 def test_a_load_cannot_be_undone_once_it_is_rewritten(spark, new_table):
     table = new_table(STAYING)
     report = run_load(spark, "SELECT explode(array('a', 'z')) AS rowkey", LoadSettings(table.name))
@@ -174,8 +182,9 @@ def test_columns_can_swap_their_names(new_table):
     assert rows(table.versions()) == [("k", "d", "a", "2", 1), ("k", "e", "b", "1", 1), ("z", "d", "b", "3", 1)]
 
 
-def test_a_replica_with_other_ranges_is_repaired(new_table):
-    primary = new_table([("a", "d", "q", "same", 1), ("p", "d", "q", "new", 2)], ["c"])
+@pytest.mark.parametrize("primary_points", [["m", "x"], ["c"]])
+def test_a_replica_is_repaired_where_it_differs(new_table, primary_points):
+    primary = new_table([("a", "d", "q", "same", 1), ("p", "d", "q", "new", 2)], primary_points)
     replica = new_table([("a", "d", "q", "same", 7), ("p", "d", "q", "old", 1), ("z", "d", "q", "", 1)], ["m", "x"])
     assert maintenance.repair_replica(primary, replica) == [1, 2]
     assert rows(replica.versions(with_range=True)) == [("a", "d", "q", "same", 7, 0), ("p", "d", "q", "new", 2, 1)]

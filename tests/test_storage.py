@@ -49,6 +49,15 @@ def test_a_table_of_another_kind_is_not_taken_over(spark, new_name):
         CellTable.create(spark, name)
 
 
+def test_a_table_may_lie_in_a_folder_with_any_name(spark, frame, new_name, tmp_path):
+    namespace, location = new_name().name, tmp_path / "it's 100% é=x"
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION :location", {"location": str(location)})
+    table = CellTable.create(spark, TableName(namespace, "t"), ["m"])
+    table.append(frame(OLD))
+    assert rows(table.versions()) == OLD
+    assert list(tmp_path.iterdir()) == [location]
+
+
 def test_an_append_leaves_stored_files_alone(frame, new_table):
     table = new_table(OLD)
     before = set(local(table.location).rglob("*.parquet"))
