@@ -12,6 +12,7 @@ from cellframe.model import TableName, WritePath
 from cellframe.operators.cells import row_cells, to_cells
 from cellframe.operators.comparison import in_columns, snapshot_actions, with_stored_value
 from cellframe.operators.mapping import ColumnMapping
+from cellframe.operators.skew import narrow_to_keys
 from cellframe.plans.load import LoadReport, run_load
 from cellframe.plans.maintenance import stage_delete
 from cellframe.plans.settings import LoadSettings
@@ -23,7 +24,8 @@ from cellframe.storage.table import CellTable
 def upsert_changes(table: CellTable, source: DataFrame, mapping: ColumnMapping, ts: int) -> DataFrame:
     """Upsert only the values that differ from what the table shows. Returns those cells with ``stored_value``."""
     with table.change() as change:
-        stored = in_columns(table.versions(), mapping.family, mapping.qualifiers)
+        columns = in_columns(table.versions(), mapping.family, mapping.qualifiers)
+        stored = narrow_to_keys(columns, mapping.text_rows(source))
         compared = with_stored_value(to_cells(source, mapping, WritePath.UPSERT, ts), stored)
         changed = materialize(compared.where("NOT value <=> stored_value")).rows
         change.add(changed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellframe.functions.keys import SEPARATOR
 from cellframe.model import TableName
 from cellframe.operators.comparison import in_columns, with_stored_value
+from cellframe.operators.skew import narrow_to_keys
 from cellframe.operators.versions import current_cells
 from cellframe.plans.load import open_table, sort_by_key
 from cellframe.plans.maintenance import stage_delete
@@ -55,9 +56,9 @@ class ValueIndex:
         is changed first: should the job stop in between, a rerun finds the same differences and completes both.
         """
         with table.change() as change:
-            written = change.add(cells).cells()
             column = (self.family, [self.qualifier])
-            compared = with_stored_value(in_columns(written, *column), in_columns(table.versions(), *column))
+            written = in_columns(change.add(cells).cells(), *column)
+            compared = with_stored_value(written, narrow_to_keys(in_columns(table.versions(), *column), written))
             wins = "stored_ts IS NULL OR (ts, value) > (stored_ts, stored_value)"
             shown = materialize(compared.where(wins).select("rowkey", "value", "ts", "stored_value")).rows
             replaced = shown.where("stored_value <> value").withColumn("value", F.col("stored_value"))

@@ -1,6 +1,6 @@
 """Changing what a table holds: deletes, retention, restores, compaction, new ranges and new keys.
 
-Each operation is one change to the table, and rewrites only the key ranges that it touches.
+Each operation is one change to the table, and rewrites only the partitions that hold something to change.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def delete_by_prefix(table: CellTable, prefixes: DataFrame, fields: int) -> Data
     wanted = materialize(prefixes)
     with table.change() as change:
         stored = table.versions().select("rowkey", key_prefix(fields).alias("prefix"))
-        matching = join_unique(stored, wanted.rows.select("prefix"), ["prefix"], "left_semi", wanted.size)
+        matching = _join(stored, wanted, ["prefix"], "left_semi")
         doomed = _with_ranges(table, matching.groupBy("prefix", "rowkey").count())
         _stage_without(change, doomed, ["rowkey"])
     deleted = doomed.rows.groupBy("prefix").agg(
@@ -67,8 +67,7 @@ def purge_to_archive(
         _with_ranges(table, expired_rows(table.versions(), cutoff).select("rowkey")) as doomed,
     ):
         if doomed.count:
-            stored = table.versions(doomed.measures["ranges"])
-            leaving = join_unique(stored, doomed.rows, ["rowkey"], "left_semi", doomed.size)
+            leaving = _join(table.versions(doomed.measures["ranges"]), doomed, ["rowkey"], "left_semi")
             change.set_aside(leaving.select(*CELL_COLUMNS), f"{archive}/archived_on={archived_on.isoformat()}")
             _stage_without(change, doomed, ["rowkey"])
     return doomed.count
@@ -86,7 +85,7 @@ def expire_cells(table: CellTable, cutoff: int) -> DataFrame:
     """Remove the versions from before ``cutoff`` and nothing else. Returns ``columns_lost`` per touched row."""
     with table.change() as change:
         losses = _with_ranges(table, columns_lost(table.versions(), cutoff))
-        _stage_filter(change, losses.measures["ranges"], ~is_expired(cutoff))
+        _stage_filter(change, losses.measures["ranges"], is_expired(cutoff))
     return losses.rows
 
 
@@ -95,7 +94,7 @@ def restore(table: CellTable, moment: int) -> DataFrame:
     with table.change() as change:
         later = table.versions().where(F.col("ts") >= moment)
         undone = _with_ranges(table, later.groupBy(*CELL).agg(F.count_distinct("ts").alias("versions_undone")))
-        _stage_filter(change, undone.measures["ranges"], F.col("ts") < moment)
+        _stage_filter(change, undone.measures["ranges"], F.col("ts") >= moment)
     return undone.rows
 
 
@@ -140,11 +139,14 @@ def rename_columns(table: CellTable, names: Mapping[tuple[str, str], tuple[str,
 
     cases = " ".join(f"WHEN {column(*old)} THEN {column(*new)}" for old, new in names.items())
     renamed = F.expr(f"CASE struct(family, qualifier) {cases} END")
+
+    def rename(cells: DataFrame) -> DataFrame:
+        moved = cells.withColumn("column", F.coalesce(renamed, F.struct("family", "qualifier")))
+        return moved.select("rowkey", "column.*", "value", "ts")
+
     with table.change() as change:
-        hit = table.versions(with_range=True).where(renamed.isNotNull()).select("range_id").distinct()
-        ranges = [row.range_id for row in hit.collect()]
-        cells = table.versions(ranges).withColumn("column", F.coalesce(renamed, F.struct("family", "qualifier")))
-        change.replace(ranges, cells.select("rowkey", "column.*", "value", "ts"), Layout.AS_GIVEN)
+        partitions = table.partitions_holding(lambda cells: cells.where(renamed.isNotNull()))
+        change.rewrite(partitions, rename, Layout.AS_GIVEN)
 
 
 def repair_replica(primary: CellTable, replica: CellTable) -> list[int]:
@@ -173,9 +175,11 @@ def rekey(table: CellTable, key_changes: DataFrame) -> None:
     """
     resolved = resolve_key_changes(key_changes).where("NOT endless").selectExpr("old_key AS rowkey", "final_key")
     with table.change() as change, _with_ranges(table, resolved) as moves:
-        ranges = moves.measures["ranges"]
-        stored = join_unique(table.versions(ranges), moves.rows, ["rowkey"], "left", moves.size)
-        change.replace(ranges, stored.withColumn("rowkey", F.coalesce("final_key", "rowkey")))
+
+        def move(cells: DataFrame) -> DataFrame:
+            return _join(cells, moves, ["rowkey"], "left").withColumn("rowkey", F.coalesce("final_key", "rowkey"))
+
+        change.rewrite(_partitions_matching(table, moves, ["rowkey"]), move)
 
 
 def stage_purge(change: TableChange, cutoff: int) -> int:
@@ -198,12 +202,21 @@ def _with_ranges(table: CellTable, keyed: DataFrame) -> Materialized:
     return materialize(keyed, ranges=F.collect_set(table.range_of()))
 
 
+def _join(cells: DataFrame, keyed: Materialized, on: list[str], how: str) -> DataFrame:
+    return join_unique(cells, keyed.rows, on, how, keyed.size)
+
+
+def _partitions_matching(table: CellTable, keyed: Materialized, on: list[str]) -> list[Partition]:
+    return table.partitions_holding(lambda cells: _join(cells, keyed, on, "left_semi"), keyed.measures["ranges"])
+
+
 def _stage_without(change: TableChange, doomed: Materialized, on: list[str]) -> None:
-    if ranges := doomed.measures["ranges"]:
-        survivors = join_unique(change.table.versions(ranges), doomed.rows.select(*on), on, "left_anti", doomed.size)
-        # After a broadcast join the cells still lie as they were stored, and the rewrite needs no shuffle at all.
-        change.replace(ranges, survivors, Layout.AS_GIVEN if fits_broadcast(doomed.size) else Layout.BY_CELL)
+    # After a broadcast join the cells still lie as they were stored, and the rewrite needs no shuffle at all.
+    layout = Layout.AS_GIVEN if fits_broadcast(doomed.size) else Layout.BY_CELL
+    partitions = _partitions_matching(change.table, doomed, on)
+    change.rewrite(partitions, lambda cells: _join(cells, doomed, on, "left_anti"), layout)
 
 
-def _stage_filter(change: TableChange, ranges: list[int], keep: Column) -> None:
-    change.replace(ranges, change.table.versions(ranges).where(keep), Layout.AS_GIVEN)
+def _stage_filter(change: TableChange, ranges: list[int], doomed: Column) -> None:
+    partitions = change.table.partitions_holding(lambda cells: cells.where(doomed), ranges)
+    change.rewrite(partitions, lambda cells: cells.where(~doomed), Layout.AS_GIVEN)

@@ -2,13 +2,14 @@
 
 A change never writes over what it reads. It stages new files, moves them under the table, adds them as
 partitions and only then drops the partitions that they replace. So an append copies no stored cell, a rewrite
-touches only its own ranges, and a stop at any point loses nothing. One writer at a time is assumed.
+touches only the partitions that it must, and a stop at any point loses nothing. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -18,6 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cellframe import folders
+from cellframe.functions.quoting import text_literal
 from cellframe.functions.ranges import range_of
 from cellframe.model import CELL_COLUMNS, CELL_SCHEMA, TableName
 from cellframe.operators.versions import current_cells
@@ -53,6 +55,7 @@ class Step(StrEnum):
 
 
 StepListener = Callable[[Step], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -61,8 +64,10 @@ class _Publication:
 
     moves: dict[str, str] = field(default_factory=dict)
     added: dict[str, list[int]] = field(default_factory=dict)
-    replaced: list[int] = field(default_factory=list)
-    dropped: list[Partition] = field(default_factory=list)
+    """Per load, the ranges of its new partitions."""
+    dropped: dict[str, list[int]] = field(default_factory=dict)
+    cleared: list[int] = field(default_factory=list)
+    """The ranges in which every partition but the new ones is dropped."""
     split_points: list[str] | None = None
     receipt: Receipt | None = None
 
@@ -98,10 +103,15 @@ class CellTable:
 
     def versions(self, ranges: Iterable[int] | None = None, *, with_range: bool = False) -> DataFrame:
         """Every stored version, repeats included. Naming ``ranges`` keeps the others from being read."""
-        stored = self.spark.table(str(self.name))
-        if ranges is not None:
-            stored = stored.where(f"range_id IN ({', '.join(map(str, ranges)) or 'NULL'})")
-        return stored.selectExpr(*CELL_COLUMNS, *(["range_id"] if with_range else []))
+        return self._stored(ranges).selectExpr(*CELL_COLUMNS, *(["range_id"] if with_range else []))
+
+    def scan(self, start_key: str = "", stop_key: str | None = None) -> DataFrame:
+        """The versions with ``start_key <= rowkey < stop_key``, read from the ranges that can hold them."""
+        points = self.split_points
+        last = len(points) if stop_key is None else bisect_left(points, stop_key)
+        found = self.versions(range(bisect_right(points, start_key), last + 1))
+        below_stop = "true" if stop_key is None else f"rowkey < {text_literal(stop_key)}"
+        return found.where(f"rowkey >= {text_literal(start_key)} AND {below_stop}")
 
     def current(self, *, with_range: bool = False) -> DataFrame:
         """The current version of each cell."""
@@ -112,9 +122,27 @@ class CellTable:
         specs = (dict(part.split("=") for part in row.partition.split("/")) for row in listed)
         return [Partition(spec["load_id"], int(spec["range_id"])) for spec in specs]
 
-    def has_applied(self, receipt: Receipt, on_step: StepListener | None = None) -> bool:
+    def partitions_holding(self, select: Transform, ranges: Iterable[int] | None = None) -> list[Partition]:
+        """The partitions that hold a version which ``select`` lets through.
+
+        ``ranges`` names those that are expected to hold some. If each is a single partition, nothing is read.
+        """
+        if ranges is not None:
+            ranges = set(ranges)
+            candidates = [partition for partition in self.partitions() if partition.range_id in ranges]
+            if len(candidates) == len({partition.range_id for partition in candidates}):
+                return candidates
+        return [Partition(*row) for row in select(self._stored(ranges)).select(*Partition._fields).distinct().collect()]
+
+    def versions_in(self, partitions: Iterable[Partition]) -> DataFrame:
+        partitions = list(partitions)
+        names = ", ".join(f"'{load}/{range_id}'" for load, range_id in partitions) or "NULL"
+        stored = self._stored({partition.range_id for partition in partitions})
+        return stored.where(f"concat(load_id, '/', range_id) IN ({names})").selectExpr(*CELL_COLUMNS)
+
+    def has_applied(self, receipt: Receipt) -> bool:
         """Whether the change was made, after finishing one that a stopped run left behind."""
-        self.recover(on_step)
+        self.recover()
         return self._properties["receipts"].get(receipt.writer, -1) >= receipt.sequence
 
     def append(self, cells: DataFrame, layout: Layout = Layout.BY_CELL, receipt: Receipt | None = None) -> None:
@@ -159,16 +187,19 @@ class CellTable:
             log.warning("the staged files of an unfinished change to %s are gone; forgetting it", self.name)
             self._set_properties(unfinished=None)
 
+    def _stored(self, ranges: Iterable[int] | None) -> DataFrame:
+        stored = self.spark.table(str(self.name))
+        return stored if ranges is None else stored.where(f"range_id IN ({', '.join(map(str, ranges)) or 'NULL'})")
+
     def _publish(self, publication: _Publication, on_step: StepListener | None) -> None:
         for source, destination in publication.moves.items():
             folders.move(self.spark, source, destination)
-        added = [Partition(load, range_id) for load, ranges in publication.added.items() for range_id in ranges]
-        self._alter_partitions("ADD IF NOT EXISTS", added, " ")
+        self._alter_partitions("ADD IF NOT EXISTS", _listed(publication.added), " ")
         _report(Step.ATTACHED, on_step)
 
-        stale = [Partition(*partition) for partition in publication.dropped]
-        if replaced := set(publication.replaced):
-            stale += [p for p in self.partitions() if p.range_id in replaced and p.load_id not in publication.added]
+        stale = _listed(publication.dropped)
+        if cleared := set(publication.cleared):
+            stale |= {p for p in self.partitions() if p.range_id in cleared and p.load_id not in publication.added}
         self._alter_partitions("DROP IF EXISTS", stale, ", ")
         finished: dict[str, Any] = {"unfinished": None}
         if publication.receipt:
@@ -178,7 +209,7 @@ class CellTable:
         self._set_properties(**finished)
         _report(Step.PUBLISHED, on_step)
 
-    def _alter_partitions(self, action: str, partitions: list[Partition], separator: str) -> None:
+    def _alter_partitions(self, action: str, partitions: set[Partition], separator: str) -> None:
         if partitions:
             specs = (f"PARTITION (load_id = '{load}', range_id = {range_id})" for load, range_id in partitions)
             self.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(specs)}")
@@ -222,10 +253,17 @@ class TableChange:
         """Drop what the table now holds in these ranges, or in all. Cells added by this change stay."""
         if ranges is None:
             ranges = range(len(self.table.split_points) + 1)
-        self.publication.replaced = sorted({*self.publication.replaced, *ranges})
+        self.publication.cleared = sorted({*self.publication.cleared, *ranges})
 
     def drop(self, partitions: Iterable[Partition]) -> None:
-        self.publication.dropped += partitions
+        for load, range_id in partitions:
+            self.publication.dropped.setdefault(load, []).append(range_id)
+
+    def rewrite(self, partitions: list[Partition], transform: Transform, layout: Layout = Layout.BY_CELL) -> None:
+        """Put what ``transform`` makes of the partitions' versions in their place."""
+        if partitions:
+            self.drop(partitions)
+            self.add(transform(self.table.versions_in(partitions)), layout)
 
     def replace(self, ranges: Iterable[int], cells: DataFrame, layout: Layout = Layout.BY_CELL) -> None:
         """Put the cells in the place of these ranges' contents. With no ranges nothing is written."""
@@ -252,6 +290,10 @@ class TableChange:
             folder.remove()
 
 
+def _listed(ranges_by_load: dict[str, list[int]]) -> set[Partition]:
+    return {Partition(load, range_id) for load, ranges in ranges_by_load.items() for range_id in ranges}
+
+
 def _properties_sql(**values: Any) -> str:
     """Values are JSON in hex: Spark hides any property in which it sees a word like 'url' or 'token'."""
     return ", ".join(

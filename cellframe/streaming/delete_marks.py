@@ -1,6 +1,6 @@
 """Row deletes that are noted as they arrive and carried out later, many at a time.
 
-Removing a row from Parquet files means rewriting its key range, which is too much work for every batch of a stream.
+Removing a row from Parquet files means rewriting them, which is too much work for every batch of a stream.
 """
 
 from __future__ import annotations
@@ -43,12 +43,11 @@ class DeleteMarks:
             yield _marked(versions, marks).where(_SURVIVES).drop("deleted_until")
 
     def sweep(self, table: CellTable) -> None:
-        """Remove the deleted versions from the table's files, rewriting only the ranges that hold any."""
+        """Remove the deleted versions from the table's files, rewriting only the partitions that hold any."""
         with table.change() as change, self._latest() as marks:
-            hit = _marked(table.versions(with_range=True), marks).where(_IS_DELETED).select("range_id").distinct()
-            ranges = [row.range_id for row in hit.collect()]
+            partitions = table.partitions_holding(lambda cells: _marked(cells, marks).where(_IS_DELETED))
             layout = Layout.AS_GIVEN if fits_broadcast(marks.size) else Layout.BY_CELL
-            change.replace(ranges, _marked(table.versions(ranges), marks).where(_SURVIVES), layout)
+            change.rewrite(partitions, lambda cells: _marked(cells, marks).where(_SURVIVES), layout)
 
     def _latest(self) -> Materialized:
         return materialize(self._marks.read().groupBy("rowkey").agg(F.max("deleted_until").alias("deleted_until")))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.keys import has_key
 from cellframe.operators.ordered import OrderedGroups
+from cellframe.operators.skew import join_unique
 from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
 
@@ -48,16 +49,17 @@ def capture_changes(updates: DataFrame, inbox: BatchTable, changes: BatchTable)
             return
 
         due = inbox.read().where(f"run_id >= {first_run}").drop("batch_id")
-        last_events = (
-            changes.read()
-            .where(f"run_id < {first_run}")
-            .groupBy("rowkey")
-            .agg(F.expr("max(struct(change_no, run_id, update_id, value)) AS last"))
-            .join(due.select("rowkey").distinct(), "rowkey", "left_semi")
-            .select("rowkey", "last.*")
-        )
-        with materialize(due.unionByName(last_events, allowMissingColumns=True)) as saved:
-            changes.write_from(_events(OrderedGroups(saved, ["rowkey"], ["run_id", "update_id"])), first_run)
+        with materialize(due.select("rowkey").distinct()) as keys:
+            recorded = changes.read().where(f"run_id < {first_run}")
+            last_events = (
+                join_unique(recorded, keys.rows, ["rowkey"], "left_semi", keys.size)
+                .groupBy("rowkey")
+                .agg(F.expr("max(struct(change_no, run_id, update_id, value)) AS last"))
+                .select("rowkey", "last.*")
+            )
+            timelines = materialize(due.unionByName(last_events, allowMissingColumns=True))
+        with timelines:
+            changes.write_from(_events(OrderedGroups(timelines, ["rowkey"], ["run_id", "update_id"])), first_run)
 
     return updates.writeStream.foreachBatch(apply)
 

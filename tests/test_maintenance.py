@@ -66,6 +66,27 @@ def test_expiring_cells_and_restoring_remove_only_versions(new_table):
     assert rows(table.versions()) == sorted(cell for cell in LEAVING + STAYING if cell[4] < CUTOFF)
 
 
+@pytest.mark.parametrize("operation", ["delete", "restore", "rekey", "rename"])
+def test_loads_without_an_affected_cell_are_not_rewritten(frame, new_table, either_size, operation):
+    first = [("a", "d", "q", "first", 1), ("z", "d", "q", "first", 1)]
+    table = new_table(first)
+    untouched = set(table.partitions())
+    table.append(frame([("b", "d", "r", "second", 9), ("c", "d", "q", "second", 2)]))
+    left = []
+    if operation == "delete":
+        maintenance.delete_rows(table, frame([("b",)], "rowkey STRING"))
+    elif operation == "restore":
+        maintenance.restore(table, 9)
+    elif operation == "rekey":
+        maintenance.rekey(table, frame([(1, "b", "z")], "change_id INT, old_key STRING, new_key STRING"))
+        left = [("z", "d", "r", "second", 9)]
+    else:
+        maintenance.rename_columns(table, {("d", "r"): ("e", "s")})
+        left = [("b", "e", "s", "second", 9)]
+    assert rows(table.versions()) == sorted([*first, ("c", "d", "q", "second", 2), *left])
+    assert untouched < set(table.partitions())
+
+
 def test_a_prefix_has_no_wildcards(frame, new_table, either_size):
     table = new_table([(key, "d", "q", "", 1) for key in ("a|%|1", "a|%|", "a|%", "a|b|1", "a|%b|1")])
     maintenance.delete_by_prefix(table, frame([("a|%|",), ("a|_|",)], "prefix STRING"), fields=2)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from cellframe.jobs import audits, cleanup, query_loads, reads
 from cellframe.jobs.warehouse import CUTOFF, read_table, register_tables
 from cellframe.operators.versions import newest_versions
+from cellframe.storage.table import Partition
 from tests.large_paths import large_paths, session_settings
 
 
@@ -52,6 +53,16 @@ def test_naming_ranges_prunes_partitions(new_table):
     assert re.search(r"PartitionFilters: \[range_id#\d+ IN \(0,2\)\]", plan(new_table().versions([0, 2])))
 
 
+def test_a_scan_prunes_partitions_and_pushes_its_bounds_down(new_table):
+    scanned = plan(new_table(split_points=["f", "m"]).scan("g", "m"))
+    assert re.search(r"PartitionFilters: \[.*\(range_id#\d+ = 1\)\]", scanned)
+    assert "GreaterThanOrEqual(rowkey,g), LessThan(rowkey,m)" in scanned
+
+
+def test_a_rewrite_reads_only_its_own_partitions(new_table):
+    assert re.search(r"PartitionFilters: \[[^]]*concat\(load_id", plan(new_table().versions_in([Partition("x", 0)])))
+
+
 def test_ranks_are_limited_before_the_shuffle(spark, data_dir):
     register_tables(spark, data_dir, "invoices")
     for ranked in (

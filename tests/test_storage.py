@@ -66,6 +66,14 @@ def test_an_append_leaves_stored_files_alone(frame, new_table):
     assert rows(table.versions([0])) == [OLD[0], NEW[0]]
 
 
+def test_a_scan_returns_a_half_open_range_of_keys(new_table):
+    keys = ["", "a", "f", "g", "m", "n", "z"]
+    table = new_table([(key, "d", "q", "", 1) for key in keys], ["f", "m"])
+    for start, stop in [("", None), ("f", "m"), ("a", "g"), ("g", "n"), ("m", None), ("n", "a"), ("", "")]:
+        expected = [(key,) for key in keys if start <= key and (stop is None or key < stop)]
+        assert rows(table.scan(start, stop).select("rowkey")) == expected
+
+
 def test_a_receipt_is_applied_once(frame, new_table):
     table = new_table()
     for receipt in (Receipt("a", 1), Receipt("a", 1), Receipt("a", 0), Receipt("b", 0)):
