@@ -46,6 +46,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def file_names(spark: SparkSession, *locations: str) -> set[str]:
+    """The data files at any depth under those of the folders that exist, each by its path below its folder."""
+    names = set()
+    for location in locations:
+        if exists(spark, location):
+            own_name = location.rsplit("/", 1)[1]
+            listed = spark.read.load(location, "binaryFile", recursiveFileLookup=True).inputFiles()
+            names.update(path.rsplit(f"{own_name}/", 1)[1] for path in listed)
+    return names
+
+
 def make(spark: SparkSession, location: str) -> None:
     files, path = _resolve(spark, location)
     files.mkdirs(path)

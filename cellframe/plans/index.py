@@ -55,9 +55,10 @@ class ValueIndex:
         Returns ``rowkey``, ``action`` ('delete' or 'put') and ``value`` for each entry that went or came. The index
         is changed first: should the job stop in between, a rerun finds the same differences and completes both.
         """
-        with table.change() as change:
+        with table.change() as change, materialize(cells) as saved:
+            change.add(saved.rows)
             column = (self.family, [self.qualifier])
-            written = in_columns(change.add(cells).cells(), *column)
+            written = in_columns(saved.rows, *column)
             compared = with_stored_value(written, narrow_to_keys(in_columns(table.versions(), *column), written))
             wins = "stored_ts IS NULL OR (ts, value) > (stored_ts, stored_value)"
             shown = materialize(compared.where(wins).select("rowkey", "value", "ts", "stored_value")).rows

@@ -31,7 +31,7 @@ from cellframe.storage.table import CellTable, Partition, StepListener, TableCha
 def delete_rows(table: CellTable, keys: DataFrame) -> None:
     """Remove every version of every cell of the rows whose ``rowkey`` is listed."""
     with table.change() as change:
-        stage_delete(change, keys.select("rowkey").dropna().distinct())
+        stage_delete(change, keys.selectExpr("STRING(rowkey) AS rowkey").dropna().distinct())
 
 
 def delete_by_prefix(table: CellTable, prefixes: DataFrame, fields: int) -> DataFrame:

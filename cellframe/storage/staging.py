@@ -47,7 +47,7 @@ class StagingFolder(OwnFolder):
 
     def stage(self, cells: DataFrame, split_points: Sequence[str], layout: Layout = Layout.BY_CELL) -> None:
         """Clear the folder, then write the cells in the order of rowkey, family and qualifier."""
-        cells = cells.selectExpr(*CELL_COLUMNS)
+        cells = cells.selectExpr(*map(_checked_field, CELL_COLUMNS))
         if layout is Layout.BY_CELL:
             # The input partition breaks the last tie, so that even exact copies spread over many tasks.
             cells = cells.repartitionByRange(*CELL, F.desc("ts"), F.spark_partition_id())
@@ -116,3 +116,9 @@ class StagingFolder(OwnFolder):
         size = self.files_per_range.total() * (len(self.path) + _FILE_ENTRY_BYTES)
         placed = join_unique(cells, offsets, ["file_path"], other_size=size)
         return placed.select("range_id", cell_no.alias("cell_no"), *CELL_COLUMNS)
+
+
+def _checked_field(name: str) -> str:
+    """Staged files join a table without passing through it, so nothing else checks their types and nulls."""
+    typed = f"CAST({name} AS {'BIGINT' if name == 'ts' else 'STRING'})"
+    return f"coalesce({typed}, raise_error('the {name} of a cell must not be null')) AS {name}"

@@ -58,11 +58,17 @@ StepListener = Callable[[Step], None]
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class _Move(NamedTuple):
+    source: str
+    destination: str
+    files: int
+
+
 @dataclass
 class _Publication:
     """What remains to be done once a change is staged. Each part can be repeated without harm."""
 
-    moves: dict[str, str] = field(default_factory=dict)
+    moves: list[_Move] = field(default_factory=list)
     added: dict[str, list[int]] = field(default_factory=dict)
     """Per load, the ranges of its new partitions."""
     dropped: dict[str, list[int]] = field(default_factory=dict)
@@ -180,11 +186,11 @@ class CellTable:
         if self._properties["unfinished"] is None:
             return
         publication = _Publication(**self._properties["unfinished"])
-        if all(any(folders.exists(self.spark, side) for side in move) for move in publication.moves.items()):
+        if all(len(folders.file_names(self.spark, *sides)) == files for *sides, files in publication.moves):
             self._publish(publication, on_step)
         else:
             # Partitions change only after all moves, so the table is still as it was before that run.
-            log.warning("the staged files of an unfinished change to %s are gone; forgetting it", self.name)
+            log.warning("staged files of an unfinished change to %s are gone; forgetting the change", self.name)
             self._set_properties(unfinished=None)
 
     def _stored(self, ranges: Iterable[int] | None) -> DataFrame:
@@ -192,7 +198,7 @@ class CellTable:
         return stored if ranges is None else stored.where(f"range_id IN ({', '.join(map(str, ranges)) or 'NULL'})")
 
     def _publish(self, publication: _Publication, on_step: StepListener | None) -> None:
-        for source, destination in publication.moves.items():
+        for source, destination, _ in publication.moves:
             folders.move(self.spark, source, destination)
         self._alter_partitions("ADD IF NOT EXISTS", _listed(publication.added), " ")
         _report(Step.ATTACHED, on_step)
@@ -245,8 +251,12 @@ class TableChange:
         self._folders.append(folder)
         new_points = self.publication.split_points
         folder.stage(cells, self.table.split_points if new_points is None else new_points, layout)
-        self.publication.moves[folder.path] = f"{self.table.location}/load_id={folder.name}"
-        self.publication.added[folder.name] = sorted(folder.files_per_range)
+        if folder.files_per_range:
+            destination = f"{self.table.location}/load_id={folder.name}"
+            self.publication.moves.append(_Move(folder.path, destination, folder.files_per_range.total()))
+            self.publication.added[folder.name] = sorted(folder.files_per_range)
+        else:
+            folder.remove()
         return folder
 
     def clear(self, ranges: Iterable[int] | None = None) -> None:
@@ -283,7 +293,8 @@ class TableChange:
         staged = folders.OwnFolder(self.table.spark, self._staging_root, "load")
         self._folders.append(staged)
         rows.write.parquet(staged.path)
-        self.publication.moves = {staged.path: f"{folder}/load_id={staged.name}", **self.publication.moves}
+        files = len(folders.file_names(self.table.spark, staged.path))
+        self.publication.moves.append(_Move(staged.path, f"{folder}/load_id={staged.name}", files))
 
     def abandon(self) -> None:
         for folder in self._folders:

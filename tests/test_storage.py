@@ -107,16 +107,28 @@ def test_a_stopped_change_loses_nothing_and_is_finished_by_the_next_writer(spark
     assert rows(reopened.versions()) == [OLD[0], *NEW]
 
 
-def test_a_change_whose_staged_files_are_gone_is_forgotten(frame, new_table, tmp_path):
+@pytest.mark.parametrize("lost", ["the folder", "one file"])
+def test_a_change_whose_staged_files_are_gone_is_forgotten(frame, new_table, tmp_path, lost):
     table = new_table(OLD)
     with pytest.raises(Stopped), table.change(Receipt("job"), str(tmp_path), stop_at(Step.STAGED)) as change:
         change.clear()
         staged = change.add(frame(NEW))
-    staged.remove()
+    if lost == "the folder":
+        staged.remove()
+    else:
+        next(tmp_path.rglob("*.parquet")).unlink()
     assert not table.has_applied(Receipt("job"))
     assert rows(table.versions()) == OLD
 
 
+def test_appended_cells_get_the_types_of_the_table_and_may_not_be_null(frame, new_table):
+    table, schema = new_table(), "rowkey INT, family STRING, qualifier STRING, value DOUBLE, ts INT"
+    table.append(frame([(1, "d", "q", 0.5, 2)], schema))
+    with pytest.raises(Exception, match="the value of a cell must not be null"):
+        table.append(frame([(1, "d", "q", None, 2)], schema))
+    assert rows(table.versions()) == [("1", "d", "q", "0.5", 2)]
+
+
 def test_a_half_moved_folder_is_moved_to_the_end(spark, tmp_path):
     for name in ("from/a/1", "from/a/2", "from/b/3", "to/a/1"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
