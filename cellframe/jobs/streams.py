@@ -160,7 +160,7 @@ def stream_range_write_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expiry_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the target's writes and keep track of which rows the next purge would delete."""
     rehearsal = _Rehearsal(spark, data_dir)
-    times = rehearsal.batch_table("cell_times", monitors.CELL_TIME_SCHEMA)
+    times = open_table(spark, rehearsal.name("cell_times"), read_table(spark, data_dir, "stored_cells"))
     ages = rehearsal.batch_table("row_ages", monitors.ROW_AGE_SCHEMA)
     rehearsal.run(monitors.watch_expiry(rehearsal.stream("stored_cells"), CUTOFF, times, ages))
     return ages.latest(["rowkey"])

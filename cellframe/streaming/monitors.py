@@ -10,14 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.ranges import range_of
 from cellframe.functions.times import HOUR_MS
+from cellframe.model import CELL
 from cellframe.operators.retention import row_ages
 from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import current_times
+from cellframe.plans.maintenance import compact, fragmented_ranges
 from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
+from cellframe.storage.staging import Layout
+from cellframe.storage.table import CellTable
 
 WRITE_RATE_SCHEMA = "range_id INT, hour_ms BIGINT, writes BIGINT, cells BIGINT"
-CELL_TIME_SCHEMA = "rowkey STRING, family STRING, qualifier STRING, ts BIGINT"
 ROW_AGE_SCHEMA = "rowkey STRING, column_count BIGINT, oldest_ts BIGINT, expired BOOLEAN"
 
 
@@ -32,18 +35,24 @@ def count_range_writes(writes: DataFrame, split_points: Sequence[str], rates: Ba
     return counts.writeStream.outputMode("update").foreachBatch(rates.write)
 
 
-def watch_expiry(cells: DataFrame, cutoff: int, times: BatchTable, ages: BatchTable) -> DataStreamWriter:
+def watch_expiry(
+    cells: DataFrame, cutoff: int, times: CellTable, ages: BatchTable, max_loads: int = 8
+) -> DataStreamWriter:
     """Track which rows a purge at ``cutoff`` would delete.
 
-    ``times`` (:data:`CELL_TIME_SCHEMA`) collects the newest write of each cell per batch, without values. The rows
-    that a batch touches are judged again from it and added to ``ages`` (:data:`ROW_AGE_SCHEMA`).
+    ``times`` mirrors the write times of the cells, without their values. The rows that a batch touches are judged
+    again from it and added to ``ages`` (:data:`ROW_AGE_SCHEMA`). A range that has taken more than ``max_loads``
+    batches is compacted, so the mirror grows with the number of cells and not with the number of writes.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        times.write(current_times(batch), batch_id)
-        known = times.read()
-        with materialize(known.where(f"batch_id = {batch_id}").select("rowkey").distinct()) as touched:
+        # Only the greatest time of a cell counts, so a batch that is appended twice does no harm.
+        times.append(current_times(batch).withColumn("value", F.lit("")), Layout.BY_RANGE)
+        with materialize(batch.select("rowkey").distinct(), ranges=F.collect_set(times.range_of())) as touched:
+            known = times.versions(touched.measures["ranges"])
             of_touched_rows = join_unique(known, touched.rows, ["rowkey"], "left_semi", touched.size)
             ages.write(row_ages(of_touched_rows, cutoff), batch_id)
+        if crowded := fragmented_ranges(times, max_loads):
+            compact(times, ranges=crowded)
 
-    return cells.select("rowkey", "family", "qualifier", "ts").writeStream.foreachBatch(apply)
+    return cells.select(*CELL, "ts").writeStream.foreachBatch(apply)

@@ -160,12 +160,13 @@ def test_late_writes_count_in_their_hour(landing, run, batch_table):
     assert rows(hours) == [(0, -3_600_000, 1, 0), (0, 0, 2, 5), (1, 3_600_000_000, 1, 1)]
 
 
-def test_a_newer_write_lifts_an_expiry_for_good(landing, run, batch_table):
-    cells, ages = landing(), batch_table(monitors.ROW_AGE_SCHEMA)
-    writer = monitors.watch_expiry(cells.stream, 100, batch_table(monitors.CELL_TIME_SCHEMA), ages)
+def test_a_newer_write_lifts_an_expiry_for_good(landing, run, new_table, batch_table):
+    cells, times, ages = landing(), new_table(), batch_table(monitors.ROW_AGE_SCHEMA)
+    writer = monitors.watch_expiry(cells.stream, 100, times, ages, max_loads=1)
     cells.add(("lifted", "d", "q", "", 1), ("fresh", "d", "q", "", 100), ("untouched", "d", "q", "", 99))
-    run(writer, WRITTEN)
+    run(writer, PUBLISHED)
     cells.add(("lifted", "d", "q", "", 200), ("fresh", "d", "q", "", 2), ("fresh", "d", "r", "", 300))
-    run(writer, (*WRITTEN, 2))
+    run(writer, WRITTEN)
     watched = ages.latest(["rowkey"])
     assert rows(watched) == [("fresh", 2, 100, False), ("lifted", 1, 200, False), ("untouched", 1, 99, True)]
+    assert times.versions().count() == 4
