@@ -21,9 +21,13 @@ def drop_redeliveries(updates: DataFrame, update_id: str, folder: str) -> DataSt
 
     There is no watermark, because a copy may come at any distance from the first. Read the result through
     ``folder`` itself, where Spark lists the files of finished batches only.
+
+    A stream's ``dropDuplicates`` shrinks nothing before its shuffle, so it runs twice: first on the copies that one
+    task has read, which spreads a flood of one update over many tasks, and then on the one copy left from each.
     """
+    thinned = updates.withColumn("_task", F.spark_partition_id()).dropDuplicates([update_id, "_task"]).drop("_task")
     destination = F.when(has_key(), "feed").otherwise("quarantine")
-    once = updates.dropDuplicates([update_id]).withColumn("destination", destination)
+    once = thinned.dropDuplicates([update_id]).withColumn("destination", destination)
     return once.writeStream.format("parquet").partitionBy("destination").option("path", folder)
 
 

@@ -133,6 +133,18 @@ def test_a_redelivery_is_dropped_across_restarts(spark, landing, run, tmp_path):
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
+def test_a_flood_of_one_update_is_thinned_before_its_copies_meet(spark, tmp_path):
+    folder, output, files = str(tmp_path / "landing"), str(tmp_path / "output"), 4
+    flood = spark.range(0, 3000, numPartitions=files).selectExpr("if(id % 3 = 0, -1, id) AS id", "'k' AS rowkey")
+    flood.write.parquet(folder)
+    writer = feeds.drop_redeliveries(spark.readStream.schema(flood.schema).parquet(folder), "id", output)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    last_step = query.recentProgress[0].stateOperators[0]
+    assert last_step.customMetrics["numDroppedDuplicateRows"] < files
+    assert rows(spark.read.parquet(output).drop("destination")) == rows(flood.distinct())
+
+
 @pytest.mark.parametrize("call", [1, 2])
 def test_changes_do_not_depend_on_how_runs_are_cut_into_batches(landing, run, batch_table, call):
     updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
