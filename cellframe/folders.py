@@ -62,6 +62,16 @@ def make(spark: SparkSession, location: str) -> None:
     files.mkdirs(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file; an existing one is an error."""
+    files, path = _resolve(spark, location)
+    stream = files.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def same_file_system(spark: SparkSession, first: str, second: str) -> bool:
     """Whether a folder can move from one location to the other without its bytes passing through Spark."""
     return _resolve(spark, first)[0].getUri().equals(_resolve(spark, second)[0].getUri())

@@ -57,21 +57,12 @@ def linked_groups(links: DataFrame) -> DataFrame:
     """Group the values of ``member`` that share a ``link``, directly or through others; a null links nothing.
 
     Returns ``member``, ``group_id`` (the group's smallest member) and ``group_size``. Members of one link are
-    tied to its smallest, never to each other, so a link with millions of members stays linear. The edges are then
-    flattened by the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond".
+    tied to its smallest, never to each other, so a link with millions of members stays linear.
     """
     pairs = materialize(links.select("member", "link").distinct())
     linked = pairs.rows.where("link IS NOT NULL")
     smallest = linked.groupBy("link").agg(F.min("member").alias("parent"))
-    ties = join_unique(linked, smallest, ["link"], other_size=pairs.size).where("member <> parent")
-    edges = materialize(ties.select("member", "parent").distinct())
-
-    steps, quiet_steps = cycle((_skip_to_grandparent, _keep_smallest_parent)), 0
-    while quiet_steps < 2:
-        with edges:
-            rewired = next(steps)(edges).groupBy("member", "parent").agg(F.bool_or("moved").alias("moved"))
-            edges = materialize(rewired, moved=F.count_if("moved"))
-        quiet_steps = 0 if edges.measures["moved"] else quiet_steps + 1
+    edges = flatten_graph(join_unique(linked, smallest, ["link"], other_size=pairs.size))
 
     members = pairs.rows.select("member").distinct().join(edges.rows, "member", "left")
     grouped = members.selectExpr("member", "coalesce(parent, member) AS group_id")
@@ -80,6 +71,23 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return sized.selectExpr("member", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
+def flatten_graph(ties: DataFrame) -> Materialized:
+    """Turn undirected edges between ``member`` and ``parent`` into one edge from each node to its component's smallest.
+
+    The smallest nodes themselves get no row. This is the alternating algorithm of Kiveris et al., "Connected
+    Components in MapReduce and Beyond".
+    """
+    downward = ties.selectExpr("greatest(member, parent) AS member", "least(member, parent) AS parent")
+    edges = materialize(downward.where("member <> parent").distinct())
+    steps, quiet_steps = cycle((_skip_to_grandparent, _keep_smallest_parent)), 0
+    while edges.count and quiet_steps < 2:
+        with edges:
+            rewired = next(steps)(edges).groupBy("member", "parent").agg(F.bool_or("moved").alias("moved"))
+            edges = materialize(rewired, moved=F.count_if("moved"))
+        quiet_steps = 0 if edges.measures["moved"] else quiet_steps + 1
+    return edges
+
+
 def _skip_to_grandparent(edges: Materialized) -> DataFrame:
     above = _smallest_parents(edges).withColumnRenamed("member", "parent")
     return join_unique(edges.rows, above, ["parent"], "left", edges.size).selectExpr(

@@ -60,6 +60,11 @@ def materialize(rows: DataFrame, **measures: Column) -> Materialized:
 def _row_size(schema: T.StructType) -> str:
     terms = [f"{_ROW_OVERHEAD + _FIELD_OVERHEAD * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
-            terms.append(f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)")
+        name, kind = quoted(field.name), field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            terms.append(f"coalesce({_FIELD_OVERHEAD}L * array_size({name}), 0)")
+        elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+            terms.append(f"coalesce(octet_length(CAST({name} AS STRING)), 0)")
     return " + ".join(terms)
