@@ -9,18 +9,24 @@ from pyspark.sql import types as T
 from cellframe.functions.quoting import quoted
 
 # Before version 19 the JVM prints surplus digits for some very large and very small doubles (2.0E23 comes out
-# as 1.9999999999999998E23). Those are printed again with the fewest digits that read back equal.
+# as 1.9999999999999998E23). Its digits are cut to ever greater lengths until the nearer or the farther of the two
+# neighbours at that length reads back equal.
 _SHORTEST_DOUBLE = """
     CASE WHEN abs({x}) BETWEEN 1E16 AND 1.7976931348623157E308 OR ({x} <> 0 AND abs({x}) < 1E-3)
-    THEN regexp_replace(
-        aggregate(
-            sequence(IF(abs({x}) < 2.3E-308, 1, 14), 15),
-            CAST(NULL AS STRING),
-            (_found, _decimals) -> coalesce(_found, IF(
-                CAST(format_string(concat('%.', _decimals, 'E'), {x}) AS DOUBLE) = {x},
-                format_string(concat('%.', _decimals, 'E'), {x}), NULL)),
-            _found -> coalesce(_found, format_string('%.16E', {x}))),
-        '([.][0-9]+?)0*E[+]?(-?)0*', '$1E$2')
+    THEN transform(array(format_string('%.16E', abs({x}))), _long -> aggregate(
+        sequence(IF(abs({x}) < 2.3E-308, 15, 2), 0),
+        CAST(NULL AS STRING),
+        (_found, _cut) -> coalesce(_found, get(filter(
+            transform(
+                transform(array(0, -1, 1), _step -> STRING(
+                    (BIGINT(replace(left(_long, 18), '.')) + BIGINT(pow(10, _cut)) DIV 2) DIV BIGINT(pow(10, _cut))
+                    + _step)),
+                _digits -> concat(
+                    IF({x} < 0, '-', ''), left(_digits, 1), '.',
+                    coalesce(nullif(trim(TRAILING '0' FROM substring(_digits, 2)), ''), '0'),
+                    'E', INT(substring(_long, 20)) - 17 + _cut + length(_digits))),
+            _text -> DOUBLE(_text) = {x}), 0)),
+        _found -> coalesce(_found, STRING({x}))))[0]
     ELSE CAST({x} AS STRING) END
 """
 

@@ -12,9 +12,6 @@ from cellframe.jobs.workspace import Workspace
 from cellframe.model import DEFAULT_FAMILY, WritePath
 from cellframe.operators.rows import to_rows
 from cellframe.plans.load import run_load
-from cellframe.sources.local import collect_bounded
-
-MAX_PIVOT_MONTHS = 1_200
 
 # The two sides that are unique per account meet first. What is then joined to the contracts is no aggregate on
 # the join key, so Spark's skew handling can split an account that has very many of them.
@@ -119,13 +116,13 @@ LATEST_SEGMENTS_VIEW_SQL = """
 """
 
 BILLED_MONTHS_SQL = """
-    SELECT DISTINCT date_format(due_on, "'billed_'yyyy_MM") FROM invoices WHERE due_on IS NOT NULL
+    SELECT DISTINCT date_format(due_on, "'billed_'MM") FROM invoices WHERE due_on IS NOT NULL
 """
 
 ACCOUNT_STATEMENTS_SQL = """
     WITH monthly AS (
         SELECT * FROM (
-            SELECT account_id, date_format(due_on, "'billed_'yyyy_MM") AS month, amount
+            SELECT account_id, date_format(due_on, "'billed_'MM") AS month, amount
             FROM (SELECT DISTINCT invoice_id, account_id, due_on, amount FROM invoices))
         PIVOT (sum(amount) FOR month IN ({months})))
     SELECT account_id, holder, debt_band(balance) AS debt_band, segment_code, monthly.* EXCEPT (account_id)
@@ -166,8 +163,8 @@ def load_asof_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_any_sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load account statements from a query over a catalog table, a view and a function of the caller's.
 
-    The query has a column for each month in which anything was billed, so only the data tells which qualifiers
-    the load will write. Returns the target's cells.
+    The query has a column for each of the twelve months in which anything was billed, so only the data tells which
+    qualifiers the load will write. Returns the target's cells.
     """
     register_tables(spark, data_dir, "segment_feed", "invoices")
     workspace = Workspace(spark)
@@ -177,7 +174,7 @@ def load_any_sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(DEBT_BAND_FUNCTION_SQL)
     spark.sql(LATEST_SEGMENTS_VIEW_SQL)
     billed = spark.sql(BILLED_MONTHS_SQL)
-    months = sorted(f"'{month}'" for (month,) in collect_bounded(billed, MAX_PIVOT_MONTHS, "months with invoices"))
+    months = sorted(f"'{month}'" for (month,) in billed.collect())
     source = ACCOUNT_STATEMENTS_SQL.format(holders=holders, months=", ".join(months) or "'billed'")
     return workspace.load(source, key="account_id", path=WritePath.UPSERT).versions()
 

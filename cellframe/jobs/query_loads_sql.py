@@ -70,7 +70,7 @@ LOAD_ANY_SQL_SOURCE = f"""
         (SELECT account_id, 'segment_code', segment_code FROM segment_feed
          QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY {NEWEST_FEED_ROW}) = 1)
         UNION ALL
-        SELECT account_id, strftime(due_on, 'billed_%Y_%m'), sum(amount)::VARCHAR FROM {_INVOICES} GROUP BY 1, 2)
+        SELECT account_id, strftime(due_on, 'billed_%m'), sum(amount)::VARCHAR FROM {_INVOICES} GROUP BY 1, 2)
     SELECT account_id::VARCHAR AS rowkey, 'd' AS family, qualifier, value, {LOAD_TS} AS ts
     FROM facts SEMI JOIN accounts USING (account_id) WHERE qualifier IS NOT NULL AND value IS NOT NULL
 """

@@ -16,6 +16,7 @@ from cellframe.operators.rows import to_typed_rows
 from cellframe.operators.skew import join_unique
 from cellframe.plans import maintenance
 from cellframe.plans.index import ValueIndex
+from cellframe.scratch import materialize
 
 GROUP_COLUMNS = T.StructType([T.StructField(name, T.LongType()) for name in ("account_id", "group_id", "group_size")])
 
@@ -54,7 +55,8 @@ def build_phone_index(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_cells")
     index = ValueIndex.build(stored, Workspace(spark).name("phone_index"), DEFAULT_FAMILY, "phone")
     entries = index.entries().withColumnRenamed("value", "phone")
-    return join_unique(entries, entries.groupBy("phone").agg(F.count("*").alias("contracts")), ["phone"])
+    counts = materialize(entries.groupBy("phone").agg(F.count("*").alias("contracts")))
+    return join_unique(entries, counts.rows, ["phone"], other_size=counts.size)
 
 
 def maintain_phone_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ _ABOVE_ALL_TEXT = "X'FF'"
 def get_rows(versions: DataFrame, requests: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:
     """For requests of ``lookup_id`` and ``rowkey``: whether the row exists in any family, and its current values."""
     values = (current_value(family, qualifier) for qualifier in qualifiers)
-    rows = narrow_to_keys(versions, requests).groupBy("rowkey").agg(F.lit(True).alias("found"), *values)
-    answers = join_unique(requests.select("lookup_id", "rowkey"), rows, ["rowkey"], "left")
+    rows = materialize(narrow_to_keys(versions, requests).groupBy("rowkey").agg(F.lit(True).alias("found"), *values))
+    answers = join_unique(requests.select("lookup_id", "rowkey"), rows.rows, ["rowkey"], "left", rows.size)
     return answers.drop("rowkey").fillna(False, ["found"])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellframe.functions.ranges import range_of
 from cellframe.model import CELL_COLUMNS
+from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import current_cells
 
 
@@ -77,7 +78,6 @@ def audit_sample(versions: DataFrame, split_points: Sequence[str], rows_per_rang
     by_digest = Window.partitionBy("range_id").orderBy(F.md5("rowkey"), "rowkey")
     drawn = keys.withColumn("draw", F.row_number().over(by_digest)).where(F.col("draw") <= rows_per_range)
     sizes = keys.groupBy("range_id").agg(F.count("*").alias("range_keys"))
-    # Both broadcasts are bounded by the number of ranges, not by the data.
-    chosen = drawn.drop("draw").join(F.broadcast(sizes), "range_id")
-    cells = current_cells(versions.select(*CELL_COLUMNS).join(F.broadcast(chosen), "rowkey"))
+    chosen = drawn.drop("draw").join(sizes, "range_id")
+    cells = current_cells(join_unique(versions.select(*CELL_COLUMNS), chosen, ["rowkey"]))
     return cells.select("range_id", *CELL_COLUMNS, "range_keys")

@@ -53,8 +53,8 @@ def scan_time_range(versions: DataFrame, start: int, stop: int) -> DataFrame:
 def scan_with_currency(versions: DataFrame, start: int, stop: int) -> DataFrame:
     """:func:`scan_time_range`, with ``is_current`` telling whether a version is still its cell's current one."""
     still_current = scan_time_range(current_cells(versions.where(f"ts >= {start:d}")), start, stop)
-    winners = still_current.selectExpr(*CELL, "struct(ts, value) AS winner")
-    scanned = join_unique(scan_time_range(versions, start, stop), winners, CELL, "left")
+    winners = materialize(still_current.selectExpr(*CELL, "struct(ts, value) AS winner"))
+    scanned = join_unique(scan_time_range(versions, start, stop), winners.rows, CELL, "left", winners.size)
     return scanned.selectExpr(*CELL_COLUMNS, "struct(ts, value) <=> winner AS is_current")
 
 
