@@ -37,13 +37,17 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--run-at", type=datetime.fromisoformat, help="the time of the load (default: now)")
     parser.add_argument("--zone", help="the time zone in which a purge counts days (default: UTC)")
     parser.add_argument("--load-id", dest="receipt", type=Receipt, help="a name that makes a rerun safe")
-    parser.add_argument("--preview-rows", type=int, help="how many source rows to log")
+    parser.add_argument("--preview-rows", type=int, help="how many rows to show on standard error (default: 10)")
+    parser.add_argument("--ranges", type=int, help="the number of key ranges of a new table (default: 5)")
+    parser.add_argument("--format", dest="output_format", help="write through this Spark data source instead")
+    parser.add_argument("--option", nargs=2, action="append", metavar=("NAME", "VALUE"), help="an option for it")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one load and print its counts as a line of JSON. A refused load ends with status 1."""
     options = vars(_parser().parse_args(arguments))
+    options["output_options"] = dict(options.pop("option", ()))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellframe").setLevel(logging.INFO)
     try:

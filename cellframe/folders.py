@@ -57,6 +57,13 @@ def file_names(spark: SparkSession, *locations: str) -> set[str]:
     return names
 
 
+def names_in(spark: SparkSession, location: str) -> set[str]:
+    """The names of the data files in one folder; none if it is gone."""
+    files, path = _resolve(spark, location)
+    names = (child.getPath().getName() for child in files.listStatus(path)) if files.exists(path) else ()
+    return {name for name in names if not name.startswith((".", "_"))}
+
+
 def make(spark: SparkSession, location: str) -> None:
     files, path = _resolve(spark, location)
     files.mkdirs(path)

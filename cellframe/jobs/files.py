@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from cellframe.jobs.warehouse import UPDATE_COLUMNS, read_table
 from cellframe.jobs.workspace import Workspace
 from cellframe.model import WritePath
-from cellframe.sources.csv_files import FILE_COLUMN, LATER_FILE_WINS, read_csv_files, write_csv_files
+from cellframe.plans.file_loads import upsert_csv
+from cellframe.sources.csv_files import FILE_COLUMN, read_csv_files, write_csv_files
 
 
 def csv_read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of all files as text columns, matched by each file's own header."""
-    columns = ["rowkey", *UPDATE_COLUMNS]
-    read = read_csv_files(spark, [_lay_out(Workspace(spark), data_dir)], columns, other_columns=False)
-    return read.rows.select(file_id().alias("file_id"), *columns)
+    read = read_csv_files(spark, [_lay_out(Workspace(spark), data_dir)], file_id())
+    return read.columns(["rowkey", *UPDATE_COLUMNS]).withColumnRenamed("file", "file_id")
 
 
 def csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the keyed lines of all files into a new target. Every header name is a column; later files win."""
     workspace = Workspace(spark)
-    read = read_csv_files(spark, [_lay_out(workspace, data_dir)], ["rowkey"]).identified_by(file_id())
-    return workspace.load(read.rows_with("rowkey"), path=WritePath.UPSERT, **LATER_FILE_WINS).versions()
+    with read_csv_files(spark, [_lay_out(workspace, data_dir)], file_id()) as read:
+        return upsert_csv(read, workspace.settings(path=WritePath.UPSERT)).versions()
 
 
 def file_id() -> Column:

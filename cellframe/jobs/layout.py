@@ -44,7 +44,7 @@ def export_sorted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     split_points = read_split_points(spark, data_dir)
     staging = StagingFolder(spark, Workspace(spark).folder("staging"))
     with materialize(winning_rows(updates, mapping, WritePath.BULK)) as winners:
-        cells = row_cells(sort_by_key(winners, len(split_points) + 1), mapping, WritePath.BULK, F.lit(LOAD_TS))
+        cells = row_cells(sort_by_key(winners, split_points), mapping, WritePath.BULK, F.lit(LOAD_TS))
         staging.stage(cells, split_points, Layout.AS_GIVEN)
     return staging.numbered_cells()
 

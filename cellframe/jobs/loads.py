@@ -58,7 +58,6 @@ def segment_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         path=WritePath.UPSERT,
         order_by=("datReferenc", "record_id"),
         unstored=("record_id",),
-        preview_rows=10,
     )
     return target.versions()
 

@@ -35,7 +35,6 @@ from cellframe.sources.csv_files import write_csv_files
 from cellframe.sources.replay import Replay
 from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming import feeds, loads, monitors
-from cellframe.streaming.delete_marks import DeleteMarks
 from cellframe.streaming.runner import catch_up
 
 DELIVERIES = 3
@@ -82,9 +81,7 @@ def stream_upserts_and_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     target = open_table(spark, rehearsal.name(), keyed_updates(spark, data_dir)[0])
     cells = update_cells(rehearsal.stream("contract_updates"))
     deletes = rehearsal.stream("delete_requests").select("rowkey", epoch_millis("requested_at").alias("ts"))
-    marks = DeleteMarks(spark, rehearsal.name("delete_marks"))
-    rehearsal.run(loads.append_with_deletes(cells, deletes, target, marks, "updates and deletes"))
-    marks.sweep(target)
+    rehearsal.run(loads.append_with_deletes(cells, deletes, target, "updates and deletes"))
     return target.current()
 
 
@@ -93,7 +90,8 @@ def stream_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = _Rehearsal(spark, data_dir)
     replay = rehearsal.replay()
     lines = read_table(spark, data_dir, "csv_lines")
-    write_csv_files(lines.select(_in_order_of("file_id", lines).alias("delivery"), "*"), replay.waiting)
+    # A file lands whole, so that no batch ends in the middle of it.
+    write_csv_files(lines.select(_in_order_of("file_id", lines).alias("delivery"), "*"), replay.waiting, 1 << 31)
     load_log = rehearsal.batch_table("load_log", f"file_id BIGINT, {loads.FILE_COUNTS_SCHEMA}")
     settings = rehearsal.settings(path=WritePath.UPSERT)
     rehearsal.run(loads.load_csv_drops(spark, replay.landing, settings, file_id(), load_log, "drops", _batch_time))
@@ -105,9 +103,7 @@ def stream_invoice_totals_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearsal = _Rehearsal(spark, data_dir)
     holders = read_table(spark, data_dir, "accounts").selectExpr("STRING(account_id) AS rowkey", "holder")
     totals = (
-        rehearsal.stream("invoices")
-        .where("account_id IS NOT NULL")
-        .dropDuplicates(["invoice_id"])
+        feeds.each_once(rehearsal.stream("invoices").where("account_id IS NOT NULL"), "invoice_id")
         .groupBy(F.expr("STRING(account_id) AS rowkey"))
         .agg(
             F.expr("count(*) AS invoice_count"),
@@ -160,7 +156,7 @@ def stream_range_write_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expiry_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the target's writes and keep track of which rows the next purge would delete."""
     rehearsal = _Rehearsal(spark, data_dir)
-    times = open_table(spark, rehearsal.name("cell_times"), read_table(spark, data_dir, "stored_cells"))
+    times = monitors.create_time_mirror(spark, rehearsal.name("cell_times"), 2 * spark.sparkContext.defaultParallelism)
     ages = rehearsal.batch_table("row_ages", monitors.ROW_AGE_SCHEMA)
     rehearsal.run(monitors.watch_expiry(rehearsal.stream("stored_cells"), CUTOFF, times, ages))
     return ages.latest(["rowkey"])

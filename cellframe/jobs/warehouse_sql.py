@@ -17,9 +17,9 @@ UPDATE_VALUES = """('phone', phone), ('segment_code', segment_code), ('cluster_c
 CSV_FIELDS = r"""(
     WITH split AS (
         SELECT file_id, line_no, list_transform(
-            regexp_extract_all(',' || line, ',("(?:[^"\\]|\\.)*"?|[^,]*)', 1),
-            lambda field: nullif(CASE WHEN field LIKE '"%'
-                THEN replace(regexp_extract(field, '^"((?:[^"\\]|\\.)*)', 1), '\"', '"') ELSE field END, '')) AS fields
+            regexp_extract_all(',' || line, ',((?:"(?:\\"|[^"])*"?)?[^,]*)', 1),
+            lambda field: nullif(replace(regexp_extract(field, '^"((?:\\"|[^"])*)', 1), '\"', '"')
+                || regexp_replace(field, '^"(?:\\"|[^"])*"?', ''), '')) AS fields
         FROM csv_lines WHERE trim(line, ' ') <> ''),
     names AS (
         SELECT file_id, name, min(place) AS place

@@ -41,7 +41,7 @@ class ValueIndex:
             store = open_table(versions.sparkSession, name, entries.rows, entries.count)
             with store.change() as change:
                 change.clear()
-                in_key_order = sort_by_key(entries, len(store.split_points) + 1)
+                in_key_order = sort_by_key(entries, None)
                 change.add(in_key_order, Layout.AS_GIVEN).check_file_limit()
         return cls(store, family, qualifier)
 

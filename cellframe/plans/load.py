@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.functions.ranges import range_of
 from cellframe.model import DEFAULT_FAMILY, DEFAULT_KEY, DEFAULT_NAMESPACE, NEW_TABLE_RANGES, TableName, WritePath
 from cellframe.operators.cells import row_cells, winning_rows
 from cellframe.operators.mapping import ColumnMapping
@@ -17,6 +20,7 @@ from cellframe.operators.splits import estimate_split_points
 from cellframe.plans.maintenance import stage_purge
 from cellframe.plans.settings import InvalidSettingsError, LoadSettings, Mode, parse_ingestion
 from cellframe.scratch import Materialized, materialize
+from cellframe.storage.connector import write_to_connector
 from cellframe.storage.staging import MAX_FILES_PER_RANGE_AND_FAMILY, Layout
 from cellframe.storage.table import CellTable, Partition, StepListener
 
@@ -26,6 +30,7 @@ _SAMPLE_KEYS_PER_RANGE = 1_000
 # Uncompressed bytes of rows: less is not worth a task and a file of its own, and more makes files unwieldy.
 _MIN_TASK_BYTES = 4 << 20
 _MAX_TASK_BYTES = 1 << 30
+_SHOWN_CHARS = 60
 
 
 class BadKeysError(ValueError):
@@ -51,6 +56,7 @@ class LoadReport:
     partitions: tuple[Partition, ...] = ()
     """The table's partitions that hold the new cells."""
     preview: tuple[Row, ...] = ()
+    """The rows that were shown, as the text that is written."""
     done_before: bool = False
 
 
@@ -100,6 +106,8 @@ def run_load(
     rows = spark.sql(source) if isinstance(source, str) else source
     mapping = ColumnMapping(rows.schema, settings.key, settings.family, settings.order_by, settings.unstored)
     columns = tuple(name for name in rows.columns if name in mapping.slots)
+    if settings.output_format:
+        return _load_through_connector(rows, mapping, columns, settings)
     if not spark.catalog.databaseExists(settings.table.namespace):
         raise InvalidSettingsError(f"there is no namespace {settings.table.namespace!r}")
     if table := CellTable.find(spark, settings.table):
@@ -109,13 +117,12 @@ def run_load(
             log.info("%s already holds the load %s", settings.table, settings.receipt)
             return LoadReport(settings, columns, done_before=True)
 
-    preview = tuple(rows.take(settings.preview_rows)) if settings.preview_rows else ()
     with _checked_winners(rows, mapping, settings.path) as winners:
-        log.info("the source has %d rows and %d keys", winners.measures["source_rows"], winners.count)
-        for row in preview:
-            log.info("source row: %s", row.asDict())
-        table = table or open_table(spark, settings.table, winners.rows, winners.count)
-        in_key_order = sort_by_key(winners, len(table.split_points) + 1, settings.partitions)
+        named = winners.rows.select("rowkey", *(mapping.slots[name] for name in columns)).toDF(mapping.key, *columns)
+        preview = _show(named, winners.measures["source_rows"], mapping, settings)
+        table = table or open_table(spark, settings.table, winners.rows, winners.count, settings.ranges)
+        limited_ranges = table.split_points if settings.path is WritePath.BULK else None
+        in_key_order = sort_by_key(winners, limited_ranges, settings.partitions)
         cells = row_cells(in_key_order, mapping, settings.path, F.lit(settings.ts))
         with table.change(settings.receipt, settings.staging_dir, on_step) as change:
             rows_purged = 0
@@ -140,27 +147,70 @@ def run_load(
     )
 
 
-def open_table(spark: SparkSession, name: TableName, rows: DataFrame, key_count: int | None = None) -> CellTable:
-    """The table; if it is missing, it is created with five ranges that share the keys of ``rows`` about evenly."""
+def open_table(
+    spark: SparkSession, name: TableName, rows: DataFrame, key_count: int | None = None, ranges: int = NEW_TABLE_RANGES
+) -> CellTable:
+    """The table; if it is missing, it is created with ranges that share the keys of ``rows`` about evenly."""
     if table := CellTable.find(spark, name):
         return table
-    points = estimate_split_points(rows, NEW_TABLE_RANGES, NEW_TABLE_RANGES * _SAMPLE_KEYS_PER_RANGE, key_count)
+    if ranges == 1:
+        return CellTable.create(spark, name)
+    points = estimate_split_points(rows, ranges, ranges * _SAMPLE_KEYS_PER_RANGE, key_count)
     return CellTable.create(spark, name, (row.split_key for row in points.collect()))
 
 
-def sort_by_key(keyed: Materialized, ranges: int, partitions: int | None = None) -> DataFrame:
+def sort_by_key(keyed: Materialized, split_points: Sequence[str] | None, partitions: int | None = None) -> DataFrame:
     """Give each task one slice of the key space, so that no key's cells are parted and no two files overlap.
 
-    Unless it is given, the number of tasks follows the size of the rows, up to half of what the limit on files
-    allows for a table of that many ``ranges``.
+    Unless it is given, the number of tasks follows the size of the rows. A range gets tasks, and so files, by its
+    share of the rows. Where the limit on files holds, ``split_points`` are given, and the fullest range is measured
+    and held to half of that limit.
     """
     if partitions is None:
         available = int(keyed.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(min(keyed.size // _MIN_TASK_BYTES, available), math.ceil(keyed.size / _MAX_TASK_BYTES), 1)
-        partitions = min(wanted, ranges * MAX_FILES_PER_RANGE_AND_FAMILY // 2)
+        partitions = max(min(keyed.size // _MIN_TASK_BYTES, available), math.ceil(keyed.size / _MAX_TASK_BYTES), 1)
+        per_range = max(MAX_FILES_PER_RANGE_AND_FAMILY // 2, 1)
+        if split_points is not None and partitions > per_range:
+            fullest = keyed.rows.groupBy(range_of(split_points)).count().agg(F.max("count")).first()[0]
+            partitions = min(partitions, per_range * keyed.count // fullest)
     return keyed.rows.repartitionByRange(partitions, "rowkey")
 
 
+def _load_through_connector(
+    rows: DataFrame, mapping: ColumnMapping, columns: tuple[str, ...], settings: LoadSettings
+) -> LoadReport:
+    """Every row goes to the sink, which applies them one by one. They are saved and checked before it changes."""
+    text = mapping.stored_text(rows)
+    by_position = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
+    key = F.col(f"_{text.columns.index(mapping.key)}")
+    with materialize(by_position, null_keys=F.count_if(key.isNull()), empty_keys=F.count_if(key == "")) as saved:
+        if saved.measures["null_keys"] or saved.measures["empty_keys"]:
+            raise BadKeysError(mapping.key, saved.measures["null_keys"], saved.measures["empty_keys"])
+        source = saved.rows.toDF(*text.columns)
+        preview = _show(source, saved.count, mapping, settings)
+        write_to_connector(
+            source,
+            ColumnMapping(source.schema, mapping.key, mapping.family),
+            settings.table,
+            settings.output_format,
+            settings.partitions,
+            truncate=settings.mode is Mode.TRUNCATE,
+            **{"newtable": str(settings.ranges), **settings.output_options},
+        )
+    return LoadReport(settings, columns, source_rows=saved.count, preview=preview)
+
+
+def _show(rows: DataFrame, count: int, mapping: ColumnMapping, settings: LoadSettings) -> tuple[Row, ...]:
+    """Print what is about to be loaded to standard error, which leaves standard output to the caller's results."""
+    if not settings.preview_rows:
+        return ()
+    preview = tuple(rows.take(settings.preview_rows))
+    lines = [f"source rows: {count}", f"column mapping: {mapping.to_json(settings.table)}"]
+    lines += (" | ".join(repr(value)[:_SHOWN_CHARS] for value in row) for row in (rows.columns, *preview))
+    print("\n".join(lines), file=sys.stderr)
+    return preview
+
+
 def _checked_winners(rows: DataFrame, mapping: ColumnMapping, path: WritePath) -> Materialized:
     if path is WritePath.BULK:
         cells = f"count(*) * {len(mapping.slots) + 1}"

@@ -1,10 +1,11 @@
 """Changing what a table holds: deletes, retention, restores, compaction, new ranges and new keys.
 
-Each operation is one change to the table, and rewrites only the partitions that hold something to change.
+Each operation is one change to the table, and rewrites only the files that hold something to change.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -20,12 +21,12 @@ from cellframe.model import CELL, CELL_COLUMNS, CELL_SCHEMA
 from cellframe.operators.key_graphs import resolve_key_changes
 from cellframe.operators.profiles import range_checksums
 from cellframe.operators.retention import columns_lost, expired_rows
-from cellframe.operators.skew import fits_broadcast, join_unique
+from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import newest_versions
 from cellframe.scratch import Materialized, materialize
 from cellframe.sources.local import report_rows
 from cellframe.storage.staging import Layout
-from cellframe.storage.table import CellTable, Partition, StepListener, TableChange
+from cellframe.storage.table import CellTable, Partition, StepListener, StoredFile, TableChange, Transform
 
 
 def delete_rows(table: CellTable, keys: DataFrame) -> None:
@@ -145,8 +146,7 @@ def rename_columns(table: CellTable, names: Mapping[tuple[str, str], tuple[str,
         return moved.select("rowkey", "column.*", "value", "ts")
 
     with table.change() as change:
-        partitions = table.partitions_holding(lambda cells: cells.where(renamed.isNotNull()))
-        change.rewrite(partitions, rename, Layout.AS_GIVEN)
+        change.rewrite(table.files_holding(lambda cells: cells.where(renamed.isNotNull())), rename, Layout.AS_GIVEN)
 
 
 def repair_replica(primary: CellTable, replica: CellTable) -> list[int]:
@@ -161,11 +161,31 @@ def repair_replica(primary: CellTable, replica: CellTable) -> list[int]:
     return differing
 
 
-def resplit(table: CellTable, split_points: Iterable[str]) -> None:
-    """Lay the table out by new split points, without changing any cell."""
+def resplit(table: CellTable, split_points: Iterable[str], on_step: StepListener | None = None) -> None:
+    """Lay the table out by new split points, without changing any cell.
+
+    Only ranges that a new point cuts are sorted again. The files of all others move as they are, so merging
+    neighbours reads no cell.
+    """
+    with table.change(on_step=on_step) as change:
+        old, new = table.split_points, sorted(set(split_points))
+        cut = {bisect_right(old, point) for point in set(new).difference(old)}
+        change.resplit(new)
+        if cut:
+            change.add(table.versions(cut))
+        for partition in table.partitions():
+            if partition.range_id not in cut:
+                change.carry(partition, bisect_right(new, old[partition.range_id - 1]) if partition.range_id else 0)
+
+
+def import_cell_files(table: CellTable, folder: str) -> None:
+    """Add the cells of Parquet files made elsewhere, with their own families and times. The files stay as they are.
+
+    They may overlap and cross range boundaries: the cells are sorted again into files that each lie in one range.
+    """
+    cells = table.spark.read.schema(CELL_SCHEMA).parquet(folder, recursiveFileLookup=True)
     with table.change() as change:
-        change.resplit(split_points)
-        change.add(table.versions())
+        change.add(cells).check_file_limit()
 
 
 def rekey(table: CellTable, key_changes: DataFrame) -> None:
@@ -179,7 +199,7 @@ def rekey(table: CellTable, key_changes: DataFrame) -> None:
         def move(cells: DataFrame) -> DataFrame:
             return _join(cells, moves, ["rowkey"], "left").withColumn("rowkey", F.coalesce("final_key", "rowkey"))
 
-        change.rewrite(_partitions_matching(table, moves, ["rowkey"]), move)
+        change.rewrite(_files_matching(table, moves, ["rowkey"]), move)
 
 
 def stage_purge(change: TableChange, cutoff: int) -> int:
@@ -197,6 +217,17 @@ def stage_delete(change: TableChange, doomed: DataFrame) -> int:
     return saved.count
 
 
+def stage_delete_until(change: TableChange, deletes: DataFrame) -> None:
+    """Add to a change the removal of each distinct ``rowkey``'s versions up to and including ``deleted_until``."""
+    with _with_ranges(change.table, deletes) as marks:
+
+        def keep(deleted: bool) -> Transform:
+            is_deleted = F.expr("(ts <= deleted_until) IS TRUE")
+            return lambda cells: _join(cells, marks, ["rowkey"], "left").where(is_deleted == deleted)
+
+        change.rewrite(change.table.files_holding(keep(deleted=True), marks.measures["ranges"]), keep(deleted=False))
+
+
 def _with_ranges(table: CellTable, keyed: DataFrame) -> Materialized:
     """The rows, saved before the table changes under them, with the ``ranges`` in which their keys lie."""
     return materialize(keyed, ranges=F.collect_set(table.range_of()))
@@ -206,17 +237,14 @@ def _join(cells: DataFrame, keyed: Materialized, on: list[str], how: str) -> Dat
     return join_unique(cells, keyed.rows, on, how, keyed.size)
 
 
-def _partitions_matching(table: CellTable, keyed: Materialized, on: list[str]) -> list[Partition]:
-    return table.partitions_holding(lambda cells: _join(cells, keyed, on, "left_semi"), keyed.measures["ranges"])
+def _files_matching(table: CellTable, keyed: Materialized, on: list[str]) -> list[StoredFile]:
+    return table.files_holding(lambda cells: _join(cells, keyed, on, "left_semi"), keyed.measures["ranges"])
 
 
 def _stage_without(change: TableChange, doomed: Materialized, on: list[str]) -> None:
-    # After a broadcast join the cells still lie as they were stored, and the rewrite needs no shuffle at all.
-    layout = Layout.AS_GIVEN if fits_broadcast(doomed.size) else Layout.BY_CELL
-    partitions = _partitions_matching(change.table, doomed, on)
-    change.rewrite(partitions, lambda cells: _join(cells, doomed, on, "left_anti"), layout)
+    change.rewrite(_files_matching(change.table, doomed, on), lambda cells: _join(cells, doomed, on, "left_anti"))
 
 
 def _stage_filter(change: TableChange, ranges: list[int], doomed: Column) -> None:
-    partitions = change.table.partitions_holding(lambda cells: cells.where(doomed), ranges)
-    change.rewrite(partitions, lambda cells: cells.where(~doomed), Layout.AS_GIVEN)
+    files = change.table.files_holding(lambda cells: cells.where(doomed), ranges)
+    change.rewrite(files, lambda cells: cells.where(~doomed), Layout.AS_GIVEN)

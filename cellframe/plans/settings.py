@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import StrEnum
 from zoneinfo import ZoneInfo, available_timezones
 
 from cellframe.functions.times import retention_cutoff, to_millis
-from cellframe.model import DEFAULT_FAMILY, DEFAULT_KEY, TableName, WritePath
+from cellframe.model import DEFAULT_FAMILY, DEFAULT_KEY, NEW_TABLE_RANGES, TableName, WritePath
 from cellframe.storage.table import Receipt
 
 # How schedulers spell the mode, in any letter case; "expurgo|N" is a purge that keeps N days.
@@ -65,8 +65,13 @@ class LoadSettings:
     """Where files are staged, on the table's file system. By default a hidden folder under the table."""
     receipt: Receipt | None = None
     """With a receipt, starting the load again finishes it or, if it is finished, does nothing."""
-    preview_rows: int = 0
-    """How many source rows to log and report. Showing any costs one more evaluation of the source."""
+    preview_rows: int = 10
+    """How many rows to show with the source's row count and the column mapping; with 0 nothing is shown."""
+    ranges: int = NEW_TABLE_RANGES
+    """The number of even key ranges that a missing table is created with."""
+    output_format: str | None = None
+    """A Spark data source to write through, in the place of a cell table."""
+    output_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         try:
@@ -80,6 +85,12 @@ class LoadSettings:
             raise InvalidSettingsError(f"retention_days must not be negative, got {self.retention_days}")
         if self.partitions is not None and self.partitions < 1:
             raise InvalidSettingsError(f"partitions must be at least 1, got {self.partitions}")
+        if self.ranges < 1 or self.preview_rows < 0:
+            raise InvalidSettingsError("ranges must be at least 1, and preview_rows must not be negative")
+        if self.output_format and (self.mode is Mode.PURGE or self.receipt):
+            raise InvalidSettingsError("a connector has no cell times to purge by and keeps no receipts")
+        if self.output_options and not self.output_format:
+            raise InvalidSettingsError("output_options need an output_format")
         if self.zone != "UTC" and self.zone not in available_timezones():
             raise InvalidSettingsError(f"unknown time zone {self.zone!r}")
 

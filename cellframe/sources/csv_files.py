@@ -1,97 +1,105 @@
-"""Comma-separated files whose headers may differ, read as text without guessing types."""
+"""Comma-separated files whose headers may differ, read as text without guessing types.
+
+Fields are not trimmed. A field that begins with a double quote runs to the next quote or the end of the line; in
+there commas are text, and a backslash before a quote makes it text too. Any other backslash is text. Empty and
+missing fields are null; surplus fields and lines of nothing but spaces are dropped.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.functions.quoting import text_literal
+from cellframe.model import CELL_COLUMNS
 from cellframe.operators.skew import join_unique
 from cellframe.scratch import Materialized, materialize
-from cellframe.sources.local import collect_bounded
 
 FILE_COLUMN = "_file"
-LATER_FILE_WINS = {"order_by": (FILE_COLUMN,), "unstored": (FILE_COLUMN,)}
-MAX_COLUMNS = 2_000
 LINES_PER_PART = 1_000_000
 
-# Fields are not trimmed, and inside double quotes a backslash escapes a quote.
-_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# After a comma: what a field has inside quotes, and what it has outside.
+_FIELD = r',(?:"((?:\\"|[^"])*+)"?)?([^,]*)'
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The outcome of :func:`read_csv_files`. Headers and rows have the file's path in :data:`FILE_COLUMN`."""
-
-    headers: Materialized
-    """One row per file that has a header, even if it has nothing else. Once discarded, ``rows`` cannot be read."""
-    rows: DataFrame
-    """One row per data line, with a text column per header name."""
-
-    def identified_by(self, file_id: Column) -> CsvFiles:
-        """The same with an expression on the path, such as a number in it, in the place of the path."""
-        headers = replace(self.headers, rows=self.headers.rows.withColumn(FILE_COLUMN, file_id))
-        return CsvFiles(headers, self.rows.withColumn(FILE_COLUMN, file_id))
-
-    def rows_with(self, column: str) -> DataFrame:
-        """The rows that have a value in the column of exactly this name, case included."""
-        names = self.rows.columns
-        by_position = self.rows.toDF(*(f"_{index}" for index in range(len(names))))
-        return by_position.where(f"_{names.index(column)} IS NOT NULL").toDF(*names)
-
-
-def read_csv_files(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] = (), other_columns: bool = True
-) -> CsvFiles:
-    """Read files or folders, matching fields to columns by each file's own header.
-
-    Spark alone would apply one header to all files by position. So the fields are read by position, in splits
-    of any file size, and each line is then joined with its file's header. The result has ``columns`` and, if
-    ``other_columns`` is set, every other name that occurs in a header. Of equal names in a header the first counts.
-    Empty and missing fields are null; surplus fields and blank lines are dropped.
+    """The outcome of :func:`read_csv_files`. Used in a ``with`` block, it is discarded when that ends.
+
+    Names stay data and never become Spark columns, so files may have any number of them, spelled in any way.
     """
-    with materialize(_header_lines(spark, paths), commas=F.max(F.regexp_count("line", F.lit(",")))) as lines:
-        width = (lines.measures["commas"] or 0) + 1
-        if width > MAX_COLUMNS:
-            raise ValueError(f"a header has more than {MAX_COLUMNS} columns")
-        positions = [f"_c{index}" for index in range(width)]
-        schema = ", ".join(f"{position} STRING" for position in positions)
-        headers = materialize(
-            lines.rows.select(FILE_COLUMN, F.from_csv("line", schema, _DIALECT).alias("header")).selectExpr(
-                FILE_COLUMN, f"array({', '.join(f'header.{position}' for position in positions)}) AS names"
-            )
-        )
-    if other_columns:
-        names = headers.rows.selectExpr("explode(names) AS name").dropna().distinct()
-        found = {row.name for row in collect_bounded(names, MAX_COLUMNS, "column names in the headers")}
-        columns = [*columns, *sorted(found.difference(columns))]
-
-    fields = (
-        spark.read.options(header=True, recursiveFileLookup=True, **_DIALECT)
-        .schema(schema)
-        .csv(list(paths))
-        .selectExpr(f"_metadata.file_path AS {FILE_COLUMN}", f"array({', '.join(positions)}) AS fields")
-    )
-    indexes = ", ".join(f"INT(array_position(names, {text_literal(name)})) - 1" for name in columns)
-    layouts = headers.rows.selectExpr(FILE_COLUMN, f"array({indexes or '-1'}) AS indexes")
-    size = headers.size + headers.count * 4 * len(columns)
-    picked = (f"get(fields, indexes[{n}])" for n in range(len(columns)))
-    rows = join_unique(fields, layouts, [FILE_COLUMN], other_size=size).selectExpr(FILE_COLUMN, *picked)
-    return CsvFiles(headers, rows.toDF(FILE_COLUMN, *columns))
-
-
-def _header_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file's first line that is not blank. A split is read by one task in order, so rising ids find it."""
-    return (
-        spark.read.text(list(paths), recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND value RLIKE '[^\\\\x00-\\\\x20]'")
-        .selectExpr(f"_metadata.file_path AS {FILE_COLUMN}", "value", "monotonically_increasing_id() AS place")
-        .groupBy(FILE_COLUMN)
-        .agg(F.min_by("value", "place").alias("line"))
+
+    _headers: Materialized
+    _lines: Materialized
+
+    @property
+    def files(self) -> DataFrame:
+        """``file`` for each file that has a header, even if it has nothing else."""
+        return self._headers.rows.select("file")
+
+    @property
+    def lines(self) -> DataFrame:
+        """Per data line its ``file``, its header's ``names`` and its ``fields``. Of equal names the first counts."""
+        headers = self._headers.rows.drop("file")
+        joined = join_unique(self._lines.rows, headers, [FILE_COLUMN], other_size=self._headers.size)
+        return joined.where("place <> header_place AND NOT is_blank").select("file", "names", "fields")
+
+    def columns(self, names: Sequence[str]) -> DataFrame:
+        """Per data line its ``file`` and the fields of exactly these names."""
+        return self.lines.select("file", *map(field, names)).toDF("file", *names)
+
+    def keyed_lines(self, key: str) -> DataFrame:
+        """Per data line its ``file``, its ``rowkey`` and the ``supplied`` values of its other named fields."""
+        pairs = F.expr("zip_with(names, fields, (qualifier, value) -> struct(qualifier AS qualifier, value AS value))")
+        supplied = F.filter(pairs, lambda pair: (pair["qualifier"] != key) & pair["value"].isNotNull())
+        return self.lines.select("file", field(key).alias("rowkey"), supplied.alias("supplied"))
+
+    def cells(self, key: str, family: str, ts: int) -> DataFrame:
+        """The upsert of the lines that have a key: per cell the value of the greatest file, then the greatest."""
+        values = self.keyed_lines(key).where("rowkey IS NOT NULL").select("file", "rowkey", F.inline("supplied"))
+        winners = values.groupBy("rowkey", "qualifier").agg(F.expr("max(struct(file, value)).value AS value"))
+        return winners.withColumns({"family": F.lit(family), "ts": F.lit(ts).cast("bigint")}).select(*CELL_COLUMNS)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._headers.discard()
+        self._lines.discard()
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], file_id: Column | None = None) -> CsvFiles:
+    """Read files or folders, in splits of any file size, matching fields to names by each file's first line.
+
+    A file is known by ``file_id``, an expression on its path in :data:`FILE_COLUMN`, or else by that path.
+    """
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias(FILE_COLUMN),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.expr("_metadata.file_block_start = 0 AS in_first_split"),
+        # A split is read by one task in order, so rising ids find its first line.
+        F.monotonically_increasing_id().alias("place"),
     )
+    inside, outside = (F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD), part) for part in (1, 2))
+    fields = F.zip_with(inside, outside, lambda a, b: F.concat(F.replace(a, F.lit('\\"'), F.lit('"')), b))
+    described = {
+        "file": F.col(FILE_COLUMN) if file_id is None else file_id,
+        "fields": F.transform(fields, lambda value: F.when(value != "", value)),
+        "is_blank": F.trim("line") == "",
+    }
+    lines = materialize(text.withColumns(described).drop("line"))
+    first = lines.rows.where("in_first_split").groupBy(FILE_COLUMN, "file")
+    headers = first.agg(F.min("place").alias("header_place"), F.min_by("fields", "place").alias("names"))
+    once = F.expr("transform(names, (name, place) -> IF(array_position(names, name) = place + 1, name, NULL))")
+    return CsvFiles(materialize(headers.withColumn("names", once)), lines)
+
+
+def field(name: str) -> Column:
+    """In :attr:`CsvFiles.lines`, the field that the header names exactly so."""
+    return F.get("fields", F.array_position("names", name).cast("int") - 1)
 
 
 def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

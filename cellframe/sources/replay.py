@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cellframe import folders
 
+BYTES_PER_BATCH = 16 << 30
+
 
 class Replay:
     """Files that wait in ``delivery=N`` folders and enter the landing folder one whole delivery at a time."""
@@ -20,7 +22,8 @@ class Replay:
     def of_rows(self, rows: DataFrame, delivery: Column) -> DataFrame:
         """Share the rows among the deliveries, numbered from 0, and return the stream in which they will arrive."""
         rows.withColumn("delivery", delivery).write.parquet(self.waiting, partitionBy="delivery")
-        return self.spark.readStream.schema(rows.schema).parquet(self.landing, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.parquet(self.landing, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
         delivery = f"{self.waiting}/delivery={number}"

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cellframe.functions.quoting import quoted
 from cellframe.model import TableName
 
+_OWNER = "cellframe.writer"
+
 
 class BatchTable:
     """Rows with the given schema and a number, by default that of the stream's batch that wrote them."""
@@ -24,6 +26,14 @@ class BatchTable:
         )
         self._columns = spark.table(self.name).columns
 
+    def claim(self, owner: str) -> None:
+        """Reserve the table's numbers for one writer; any other is refused from then on."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if _OWNER not in properties:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_OWNER}' = '{owner.encode().hex()}')")
+        elif properties[_OWNER] != owner.encode().hex():
+            raise ValueError(f"{self.name} holds the batches of another stream: resume that one or use a new table")
+
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows under this number, in the place of what an earlier attempt stored there."""
         self._replace([number], rows.withColumn(self.numbered_by, F.lit(number).cast("bigint")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from cellframe.functions.quoting import quoted
 from cellframe.model import NEW_TABLE_RANGES, TableName
 from cellframe.operators.mapping import ColumnMapping
 
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+
 
 def write_to_connector(
     source: DataFrame,
@@ -16,6 +20,8 @@ def write_to_connector(
     table: TableName,
     output_format: str,
     partitions: int | None = None,
+    *,
+    truncate: bool = False,
     **options: str,
 ) -> None:
     """Hand every source row, as text, to the data source ``output_format``, in key-sorted partitions.
@@ -23,14 +29,30 @@ def write_to_connector(
     The connector gets the column mapping in the option ``catalog`` and the number of ranges for a missing table
     in ``newtable``. Rows are not deduplicated: the store applies them one by one. Each task writes one slice of
     the key space and so talks to few servers, while a key with very many rows is still shared by several tasks.
+
+    A file format writes to the folder in the option ``path``, or else to the catalog's ``table``. Truncating is
+    left to the connector or the catalog, and is refused for a folder, which may hold what is not ours to delete.
     """
-    rows = mapping.stored_text(source)
+    rows, spark = mapping.stored_text(source), source.sparkSession
+    has_path = "path" in map(str.lower, options)
+    if truncate and has_path:
+        raise ValueError("a folder cannot be truncated: leave out the path to write to a table of the catalog")
     key = F.col(quoted(mapping.key))
     count = [partitions] if partitions else []
-    (
+    writer = (
         rows.repartitionByRange(*count, key, F.spark_partition_id())
         .sortWithinPartitions(key)
         .write.format(output_format)
         .options(**{"catalog": mapping.to_json(table), "newtable": str(NEW_TABLE_RANGES), **options})
-        .save(mode="append")
     )
+    if has_path or output_format.lower() not in _FILE_FORMATS:
+        writer.save(mode="overwrite" if truncate else "append")
+        return
+    if spark.catalog.tableExists(str(table)):
+        described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+        same_format = described.get("provider", "").lower() == output_format.lower()
+        if not same_format or sorted(spark.table(str(table)).dtypes) != sorted(rows.dtypes):
+            raise ValueError(f"{table} exists with another format or other columns")
+        if truncate:
+            spark.sql(f"TRUNCATE TABLE {table}")
+    writer.saveAsTable(str(table), mode="append")

@@ -41,8 +41,8 @@ class StagingFolder(OwnFolder):
     taken for a part of this load.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "load")
+    def __init__(self, spark: SparkSession, root: str, label: str = "load"):
+        super().__init__(spark, root, label)
         self.files_per_range: Counter[int] = Counter()
 
     def stage(self, cells: DataFrame, split_points: Sequence[str], layout: Layout = Layout.BY_CELL) -> None:

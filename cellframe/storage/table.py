@@ -2,13 +2,14 @@
 
 A change never writes over what it reads. It stages new files, moves them under the table, adds them as
 partitions and only then drops the partitions that they replace. So an append copies no stored cell, a rewrite
-touches only the partitions that it must, and a stop at any point loses nothing. One writer at a time is assumed.
+writes only the files that it must, and a stop at any point loses nothing. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from cellframe.storage.staging import Layout, StagingFolder
 log = logging.getLogger(__name__)
 
 _PROPERTY_PREFIX = "cellframe."
+# Receipts guard against reruns, which follow soon, so those of the writers heard of longest ago are let go.
+KEPT_RECEIPTS = 1_000
 
 
 class Receipt(NamedTuple):
@@ -44,6 +47,16 @@ class Partition(NamedTuple):
     range_id: int
 
 
+class StoredFile(NamedTuple):
+    load_id: str
+    range_id: int
+    file_name: str
+
+    @property
+    def partition(self) -> Partition:
+        return Partition(self.load_id, self.range_id)
+
+
 class Step(StrEnum):
     """The milestones of a change, as reported to ``on_step``."""
 
@@ -64,6 +77,14 @@ class _Move(NamedTuple):
     files: int
 
 
+class _Carry(NamedTuple):
+    """The files of a partition that go on unread in a new one."""
+
+    source: str
+    destination: str
+    left_behind: list[str]
+
+
 @dataclass
 class _Publication:
     """What remains to be done once a change is staged. Each part can be repeated without harm."""
@@ -71,11 +92,13 @@ class _Publication:
     moves: list[_Move] = field(default_factory=list)
     added: dict[str, list[int]] = field(default_factory=dict)
     """Per load, the ranges of its new partitions."""
+    carried: list[_Carry] = field(default_factory=list)
     dropped: dict[str, list[int]] = field(default_factory=dict)
     cleared: list[int] = field(default_factory=list)
     """The ranges in which every partition but the new ones is dropped."""
     split_points: list[str] | None = None
     receipt: Receipt | None = None
+    marks: dict[str, int] = field(default_factory=dict)
 
 
 class CellTable:
@@ -128,23 +151,25 @@ class CellTable:
         specs = (dict(part.split("=") for part in row.partition.split("/")) for row in listed)
         return [Partition(spec["load_id"], int(spec["range_id"])) for spec in specs]
 
-    def partitions_holding(self, select: Transform, ranges: Iterable[int] | None = None) -> list[Partition]:
-        """The partitions that hold a version which ``select`` lets through.
+    def files_holding(self, select: Transform, ranges: Iterable[int] | None = None) -> list[StoredFile]:
+        """The files, in these ranges or in all, that hold a version which ``select`` lets through."""
+        located = self._stored(ranges).select("*", "_metadata.file_name")
+        return [StoredFile(*row) for row in select(located).select(*StoredFile._fields).distinct().collect()]
 
-        ``ranges`` names those that are expected to hold some. If each is a single partition, nothing is read.
-        """
-        if ranges is not None:
-            ranges = set(ranges)
-            candidates = [partition for partition in self.partitions() if partition.range_id in ranges]
-            if len(candidates) == len({partition.range_id for partition in candidates}):
-                return candidates
-        return [Partition(*row) for row in select(self._stored(ranges)).select(*Partition._fields).distinct().collect()]
+    def versions_in_files(self, files: list[StoredFile]) -> DataFrame:
+        # A task gives its files in several ranges one name, so names prune the scan and only whole paths decide.
+        names = ", ".join({text_literal(file.file_name) for file in files})
+        paths = ", ".join(text_literal("/".join(map(str, file))) for file in files)
+        path = "concat_ws('/', load_id, range_id, _metadata.file_name)"
+        chosen = f"_metadata.file_name IN ({names}) AND {path} IN ({paths})"
+        return self._partitions({file.partition for file in files}).where(chosen).selectExpr(*CELL_COLUMNS)
 
     def versions_in(self, partitions: Iterable[Partition]) -> DataFrame:
-        partitions = list(partitions)
-        names = ", ".join(f"'{load}/{range_id}'" for load, range_id in partitions) or "NULL"
-        stored = self._stored({partition.range_id for partition in partitions})
-        return stored.where(f"concat(load_id, '/', range_id) IN ({names})").selectExpr(*CELL_COLUMNS)
+        return self._partitions(set(partitions)).selectExpr(*CELL_COLUMNS)
+
+    def mark(self, name: str) -> int | None:
+        """The number that the last finished change saved under this name."""
+        return self._properties.get("marks", {}).get(name)
 
     def has_applied(self, receipt: Receipt) -> bool:
         """Whether the change was made, after finishing one that a stopped run left behind."""
@@ -197,19 +222,31 @@ class CellTable:
         stored = self.spark.table(str(self.name))
         return stored if ranges is None else stored.where(f"range_id IN ({', '.join(map(str, ranges)) or 'NULL'})")
 
+    def _partitions(self, partitions: set[Partition]) -> DataFrame:
+        names = ", ".join(f"'{load}/{range_id}'" for load, range_id in partitions) or "NULL"
+        stored = self._stored({partition.range_id for partition in partitions})
+        return stored.where(f"concat(load_id, '/', range_id) IN ({names})")
+
     def _publish(self, publication: _Publication, on_step: StepListener | None) -> None:
         for source, destination, _ in publication.moves:
             folders.move(self.spark, source, destination)
         self._alter_partitions("ADD IF NOT EXISTS", _listed(publication.added), " ")
         _report(Step.ATTACHED, on_step)
 
+        # Both partitions are attached now, so a file is part of the table before its move and after it.
+        for source, destination, left_behind in publication.carried:
+            for name in folders.names_in(self.spark, source).difference(left_behind):
+                folders.move(self.spark, f"{source}/{name}", f"{destination}/{name}")
         stale = _listed(publication.dropped)
         if cleared := set(publication.cleared):
             stale |= {p for p in self.partitions() if p.range_id in cleared and p.load_id not in publication.added}
         self._alter_partitions("DROP IF EXISTS", stale, ", ")
         finished: dict[str, Any] = {"unfinished": None}
         if publication.receipt:
-            finished["receipts"] = self._properties["receipts"] | dict([publication.receipt])
+            others = [entry for entry in self._properties["receipts"].items() if entry[0] != publication.receipt[0]]
+            finished["receipts"] = dict([*others, publication.receipt][-KEPT_RECEIPTS:])
+        if publication.marks:
+            finished["marks"] = self._properties.get("marks", {}) | publication.marks
         if publication.split_points is not None:
             finished["split_points"] = publication.split_points
         self._set_properties(**finished)
@@ -245,9 +282,9 @@ class TableChange:
         self._staging_root = staging_root
         self._folders: list[folders.OwnFolder] = []
 
-    def add(self, cells: DataFrame, layout: Layout = Layout.BY_CELL) -> StagingFolder:
-        """Stage cells to be added."""
-        folder = StagingFolder(self.table.spark, self._staging_root)
+    def add(self, cells: DataFrame, layout: Layout = Layout.BY_CELL, label: str = "load") -> StagingFolder:
+        """Stage cells to be added, as a load whose id begins with ``label``."""
+        folder = StagingFolder(self.table.spark, self._staging_root, label)
         self._folders.append(folder)
         new_points = self.publication.split_points
         folder.stage(cells, self.table.split_points if new_points is None else new_points, layout)
@@ -269,11 +306,30 @@ class TableChange:
         for load, range_id in partitions:
             self.publication.dropped.setdefault(load, []).append(range_id)
 
-    def rewrite(self, partitions: list[Partition], transform: Transform, layout: Layout = Layout.BY_CELL) -> None:
-        """Put what ``transform`` makes of the partitions' versions in their place."""
-        if partitions:
-            self.drop(partitions)
-            self.add(transform(self.table.versions_in(partitions)), layout)
+    def rewrite(self, files: list[StoredFile], transform: Transform, layout: Layout = Layout.BY_CELL) -> None:
+        """Put what ``transform`` makes of the files' versions in their place. No other file is read or written."""
+        if not files:
+            return
+        self.add(transform(self.table.versions_in_files(files)), layout)
+        rewritten: dict[Partition, list[str]] = {}
+        for file in files:
+            rewritten.setdefault(file.partition, []).append(file.file_name)
+        for partition, names in rewritten.items():
+            if folders.names_in(self.table.spark, self._folder_of(partition)).difference(names):
+                self.carry(partition, partition.range_id, names)
+            else:
+                self.drop([partition])
+
+    def carry(self, partition: Partition, range_id: int, left_behind: Iterable[str] = ()) -> None:
+        """Drop a partition after moving its files, but for those named, into a new one in the given range."""
+        heir = Partition(f"kept_{uuid.uuid4().hex}", range_id)
+        self.publication.added[heir.load_id] = [range_id]
+        self.publication.carried.append(_Carry(self._folder_of(partition), self._folder_of(heir), list(left_behind)))
+        self.drop([partition])
+
+    def save_mark(self, name: str, value: int) -> None:
+        """Keep a number with the table if, and only if, this change is published."""
+        self.publication.marks[name] = value
 
     def replace(self, ranges: Iterable[int], cells: DataFrame, layout: Layout = Layout.BY_CELL) -> None:
         """Put the cells in the place of these ranges' contents. With no ranges nothing is written."""
@@ -300,6 +356,9 @@ class TableChange:
         for folder in self._folders:
             folder.remove()
 
+    def _folder_of(self, partition: Partition) -> str:
+        return f"{self.table.location}/load_id={partition.load_id}/range_id={partition.range_id}"
+
 
 def _listed(ranges_by_load: dict[str, list[int]]) -> set[Partition]:
     return {Partition(load, range_id) for load, ranges in ranges_by_load.items() for range_id in ranges}

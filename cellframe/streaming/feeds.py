@@ -11,23 +11,30 @@ from cellframe.operators.ordered import OrderedGroups
 from cellframe.operators.skew import join_unique
 from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
+from cellframe.streaming.batches import write_batch
 
 UPDATE_SCHEMA = "rowkey STRING, run_id BIGINT, update_id BIGINT, value STRING"
 CHANGE_SCHEMA = "rowkey STRING, update_id BIGINT, old_value STRING, value STRING, change_no BIGINT"
 
 
+def each_once(stream: DataFrame, identity: str) -> DataFrame:
+    """The first row with each value of ``identity``.
+
+    A stream's ``dropDuplicates`` shrinks nothing before its shuffle, so it runs twice: first on the copies that one
+    task has read, which spreads a flood of one row over many tasks, and then on the one copy left from each.
+    """
+    thinned = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([identity, "_task"]).drop("_task")
+    return thinned.dropDuplicates([identity])
+
+
 def drop_redeliveries(updates: DataFrame, update_id: str, folder: str) -> DataStreamWriter:
     """Write each update once: to ``folder/destination=feed``, or to ``destination=quarantine`` if it has no key.
 
     There is no watermark, because a copy may come at any distance from the first. Read the result through
     ``folder`` itself, where Spark lists the files of finished batches only.
-
-    A stream's ``dropDuplicates`` shrinks nothing before its shuffle, so it runs twice: first on the copies that one
-    task has read, which spreads a flood of one update over many tasks, and then on the one copy left from each.
     """
-    thinned = updates.withColumn("_task", F.spark_partition_id()).dropDuplicates([update_id, "_task"]).drop("_task")
     destination = F.when(has_key(), "feed").otherwise("quarantine")
-    once = thinned.dropDuplicates([update_id]).withColumn("destination", destination)
+    once = each_once(updates, update_id).withColumn("destination", destination)
     return once.writeStream.format("parquet").partitionBy("destination").option("path", folder)
 
 
@@ -48,7 +55,7 @@ def capture_changes(updates: DataFrame, inbox: BatchTable, changes: BatchTable)
         seen = inbox.read().where(f"batch_id < {batch_id} AND run_id >= {oldest_run}")
         news = Observation()
         unseen = batch.distinct().join(seen, "update_id", "left_anti")
-        inbox.write(unseen.observe(news, F.min("run_id").alias("first_run")), batch_id)
+        write_batch(inbox, unseen.observe(news, F.min("run_id").alias("first_run")), batch_id)
         if (first_run := news.get["first_run"]) is None:
             return
 

@@ -15,15 +15,19 @@ from cellframe.functions.times import to_millis
 from cellframe.model import WritePath
 from cellframe.operators.cells import row_cells
 from cellframe.operators.mapping import ColumnMapping
-from cellframe.plans.load import run_load
+from cellframe.operators.skew import join_unique
+from cellframe.plans.file_loads import upsert_csv
+from cellframe.plans.maintenance import stage_delete_until
 from cellframe.plans.settings import LoadSettings
-from cellframe.sources.csv_files import FILE_COLUMN, LATER_FILE_WINS, CsvFiles, read_csv_files
+from cellframe.scratch import materialize
+from cellframe.sources.csv_files import CsvFiles, read_csv_files
 from cellframe.storage.batch_table import BatchTable
 from cellframe.storage.staging import Layout
-from cellframe.storage.table import CellTable, Receipt
-from cellframe.streaming.delete_marks import DeleteMarks
+from cellframe.storage.table import CellTable
+from cellframe.streaming.batches import FIRST_TIER, batch_receipt, merge_batches, write_batch
 
 FILE_COUNTS_SCHEMA = "data_rows BIGINT, skipped_rows BIGINT, row_keys BIGINT, supplied_values BIGINT"
+FILES_PER_BATCH = 1_000
 _FILE_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 BatchClock = Callable[[int], datetime]
@@ -37,7 +41,11 @@ def append_cells(cells: DataFrame, table: CellTable, name: str) -> DataStreamWri
     """Append a stream of cells that carry their own times. Neither order nor lateness affects what is current."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, Layout.BY_RANGE, Receipt(name, batch_id))
+        receipt = batch_receipt(name, batch, batch_id)
+        if not table.has_applied(receipt):
+            with table.change(receipt) as change:
+                change.add(batch, Layout.BY_RANGE, FIRST_TIER)
+        merge_batches(table)
 
     return cells.writeStream.foreachBatch(apply)
 
@@ -48,35 +56,48 @@ def upsert_results(
     """Upsert the rows of a streaming aggregation as they change. ``clock`` must rise from batch to batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        receipt = Receipt(name, batch_id)
+        receipt = batch_receipt(name, batch, batch_id)
         if table.has_applied(receipt):
             # Spark saves the aggregation's state only if the batch is read to its end.
             batch.write.save(format="noop", mode="append")
             return
         cells = row_cells(mapping.text_rows(batch), mapping, WritePath.UPSERT, F.lit(to_millis(clock(batch_id))))
         with table.change(receipt) as change:
-            change.add(cells, Layout.BY_RANGE)
+            change.add(cells, Layout.BY_RANGE, FIRST_TIER)
+        merge_batches(table)
 
     return results.writeStream.outputMode("update").foreachBatch(apply)
 
 
-def append_with_deletes(
-    cells: DataFrame, deletes: DataFrame, table: CellTable, marks: DeleteMarks, name: str
-) -> DataStreamWriter:
+def append_with_deletes(cells: DataFrame, deletes: DataFrame, table: CellTable, name: str) -> DataStreamWriter:
     """Append a stream of cells while a stream of ``rowkey`` and ``ts`` deletes each row's cells up to that time.
 
-    A batch never reads the table. Its deletes become marks, which keep out older cells from then on, hide stored
-    ones from :meth:`DeleteMarks.survivors`, and remove them for good at the next :meth:`DeleteMarks.sweep`.
+    A batch's deletes leave the table with that batch, by a rewrite of the files that hold deleted cells. The time of
+    each row's latest delete stays in the stream's state, to keep out older cells that are still on their way. Every
+    batch gets that state for just its own keys.
     """
+    requests = deletes.select("rowkey", F.col("ts").alias("deleted_until")).dropna()
+    touched = cells.select("rowkey").unionByName(requests, allowMissingColumns=True)
+    latest = touched.groupBy("rowkey").agg(F.max("deleted_until").alias("deleted_until"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marks.add(batch.where("is_delete"), batch_id)
-        with marks.survivors(batch.where("NOT is_delete")) as allowed:
-            table.append(allowed, Layout.BY_RANGE, Receipt(name, batch_id))
-
-    flagged = deletes.select("rowkey", "ts").withColumn("is_delete", F.lit(True))
-    both = cells.withColumn("is_delete", F.lit(False)).unionByName(flagged, allowMissingColumns=True)
-    return both.writeStream.foreachBatch(apply)
+        receipt = batch_receipt(name, batch, batch_id)
+        with materialize(batch) as saved:
+            if table.has_applied(receipt):
+                return
+            new_cells = saved.rows.where("kind = 'cell'").drop("deleted_until")
+            marks = saved.rows.where("kind = 'mark' AND deleted_until IS NOT NULL").select("rowkey", "deleted_until")
+            marked = join_unique(new_cells, marks, ["rowkey"], "left", saved.size)
+            requested = saved.rows.where("kind = 'delete'").groupBy("rowkey")
+            with table.change(receipt) as change:
+                stage_delete_until(change, requested.agg(F.max("deleted_until").alias("deleted_until")))
+                change.add(marked.where("(ts <= deleted_until) IS NOT TRUE"), Layout.BY_RANGE, FIRST_TIER)
+        merge_batches(table)
+
+    everything = cells.withColumn("kind", F.lit("cell"))
+    for kind, rows in (("delete", requests), ("mark", latest)):
+        everything = everything.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return everything.writeStream.outputMode("update").foreachBatch(apply)
 
 
 def load_csv_drops(
@@ -91,33 +112,28 @@ def load_csv_drops(
     """Load each CSV file that lands in the folder once, skipping the lines that have no key.
 
     ``file_id`` is an expression on the column ``_file``, the path. Within a batch the greatest id wins. ``load_log``
-    takes ``file_id`` and :data:`FILE_COUNTS_SCHEMA`. Files must be moved into the folder when complete, and the
-    parts of one file together.
+    takes ``file_id`` and :data:`FILE_COUNTS_SCHEMA`. Files must be moved into the folder when complete. A
+    backlog is taken in batches of :data:`FILES_PER_BATCH`, oldest first.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Spark takes every path as a pattern, so the characters that patterns use are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]
-        drop = read_csv_files(spark, paths, [settings.key]).identified_by(file_id)
-        with drop.headers:
-            load_log.write(_file_counts(drop, settings.key), batch_id)
-            this_batch = replace(settings, **LATER_FILE_WINS, run_at=clock(batch_id), receipt=Receipt(name, batch_id))
-            run_load(spark, drop.rows_with(settings.key), this_batch)
+        with read_csv_files(spark, paths, file_id) as drop:
+            write_batch(load_log, _file_counts(drop, settings.key), batch_id)
+            this_batch = replace(settings, run_at=clock(batch_id), receipt=batch_receipt(name, batch, batch_id))
+            merge_batches(upsert_csv(drop, this_batch, FIRST_TIER))
 
     # The stream carries only the names of new files, as each has to be read with its own header.
-    files = spark.readStream.load(landing, "binaryFile", _FILE_LISTING_SCHEMA, recursiveFileLookup=True)
-    return files.select("path").writeStream.foreachBatch(apply)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    return reader.load(landing, "binaryFile", _FILE_LISTING_SCHEMA).select("path").writeStream.foreachBatch(apply)
 
 
 def _file_counts(drop: CsvFiles, key: str) -> DataFrame:
-    mapping = ColumnMapping(drop.rows.schema, key, **LATER_FILE_WINS)
-    supplied = " + ".join(f"INT({slot} IS NOT NULL)" for slot in mapping.slots.values()) or "0"
-    lines = mapping.text_rows(drop.rows).selectExpr(
-        f"{mapping.order_slots[0]} AS file_id", "rowkey", f"{supplied} AS supplied"
-    )
+    lines = drop.keyed_lines(key).selectExpr("file", "rowkey", "size(supplied) AS supplied")
     return (
-        lines.unionByName(drop.headers.rows.selectExpr(f"{FILE_COLUMN} AS file_id"), allowMissingColumns=True)
-        .groupBy("file_id")
+        lines.unionByName(drop.files, allowMissingColumns=True)
+        .groupBy(F.col("file").alias("file_id"))
         .agg(
             F.expr("count(supplied) AS data_rows"),
             F.expr("count(supplied) - count(rowkey) AS skipped_rows"),

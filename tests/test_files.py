@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from cellframe import ColumnMapping, TableName
+from cellframe import ColumnMapping, LoadSettings, TableName, ingest
+from cellframe.cli import main
 from cellframe.jobs.values import connector_write
+from cellframe.plans.file_loads import upsert_csv
 from cellframe.sources.csv_files import FILE_COLUMN, read_csv_files, write_csv_files
 from cellframe.sources.local import collect_bounded
 from cellframe.storage.connector import write_to_connector
@@ -17,17 +19,48 @@ from tests.large_paths import session_settings
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text('rowkey,a,b,a\n001,,"",surplus\n002, x ,"p, \\"q\\""\n')
-    (tmp_path / "two words.csv").write_bytes('﻿b,rowkey\r\nSão,003\r\n\r\nonly b\r\n'.encode())
+    (tmp_path / "two words.csv").write_bytes("\ufeffb,rowkey\r\nSão,003\r\n\r\nonly b\r\n".encode())
     (tmp_path / "header only.csv").write_text("c\n")
-    read = read_csv_files(spark, [str(tmp_path)], ["rowkey"])
-    assert read.rows.columns == [FILE_COLUMN, "rowkey", "a", "b", "c"]
-    assert rows(read.rows.drop(FILE_COLUMN)) == [
+    read = read_csv_files(spark, [str(tmp_path)])
+    assert rows(read.columns(["rowkey", "a", "b", "c"]).drop("file")) == [
         (None, None, "only b", None),
         ("001", None, None, None),
         ("002", " x ", 'p, "q"', None),
         ("003", None, "São", None),
     ]
-    assert read.headers.count == 3
+    assert read.files.count() == 3
+
+
+def test_backslashes_open_quotes_and_tabs_are_text(spark, tmp_path):
+    # These lines are broken on purpose.
+    lines = ["k,note", 'k8,"', r'k1,"C:\\dir\x"', 'k5,"open \\', "\t", "  ", 'k9,"' + 'a\\"' * 50_000]
+    (tmp_path / "odd.csv").write_text("\n".join(lines))
+    read = read_csv_files(spark, [str(tmp_path)]).columns(["k", "note"]).drop("file")
+    assert rows(read) == [("\t", None), ("k1", r"C:\\dir\x"), ("k5", "open \\"), ("k8", None), ("k9", 'a"' * 50_000)]
+
+
+def test_headers_may_have_any_names_and_any_number_of_them(spark, tmp_path, new_name):
+    names = [[f"c{file}_{n}" for n in range(100)] + [FILE_COLUMN] for file in range(21)]
+    for file, own in enumerate(names):
+        (tmp_path / f"{file:02}.csv").write_text(f"rowkey,{','.join(own)}\nk{f',{file}' * len(own)}\n")
+    table = upsert_csv(read_csv_files(spark, [str(tmp_path)]), LoadSettings(new_name(), path="upsert"))
+    expected = {name: str(file) for file, own in enumerate(names) for name in own}
+    assert dict(table.versions().select("qualifier", "value").collect()) == expected
+
+
+def test_the_load_job_writes_through_a_connector_and_refuses_before_any_change(spark, new_name, tmp_path):
+    name, source = new_name().name, "SELECT * FROM VALUES ('b', 1), ('a', NULL), ('b', 1) AS t(rowkey, n)"
+    ingest(spark, "SELECT 'old' AS rowkey, 0 AS n", name, output_format="orc")
+    assert main(["--source", source, "--table", name, "--format", "orc", "--ingestion", "truncate"]) == 0
+    for query, settings in [
+        ("SELECT '' AS rowkey, 1 AS n", {"ingestion": "truncate"}),
+        ("SELECT 'k' AS rowkey, 1 AS other", {"ingestion": "truncate"}),
+        (source, {"ingestion": "expurgo|1"}),
+        (source, {"ingestion": "truncate", "output_options": {"path": str(tmp_path)}}),
+    ]:
+        with pytest.raises(ValueError):
+            ingest(spark, query, name, output_format="orc", **settings)
+    assert rows(spark.table(name)) == [("a", None), ("b", "1"), ("b", "1")]
 
 
 def test_a_long_file_is_written_and_read_by_several_tasks(spark, frame, tmp_path, either_size):
@@ -35,7 +68,7 @@ def test_a_long_file_is_written_and_read_by_several_tasks(spark, frame, tmp_path
     write_csv_files(frame(lines[::-1], "file INT, line_no INT, line STRING"), str(tmp_path / "out"), lines_per_part=400)
     assert len(list(tmp_path.glob("out/file=1/*/*.txt"))) == 3
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = rows(read_csv_files(spark, [str(tmp_path / "out")]).rows.select("a", "b"))
+        read = rows(read_csv_files(spark, [str(tmp_path / "out")]).columns(["a", "b"]).drop("file"))
     assert read == in_order([*((str(-n), str(n)) for n in range(2, 900)), ("x", "y")])
 
 

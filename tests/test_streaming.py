@@ -12,8 +12,7 @@ from cellframe import CellTable, ColumnMapping, LoadSettings
 from cellframe.model import CELL_SCHEMA
 from cellframe.sources.csv_files import FILE_COLUMN
 from cellframe.storage.batch_table import BatchTable
-from cellframe.streaming import feeds, loads, monitors
-from cellframe.streaming.delete_marks import DeleteMarks
+from cellframe.streaming import batches, feeds, loads, monitors
 from cellframe.streaming.runner import catch_up
 from tests.comparing import rows
 from tests.stopping import stop_after_call
@@ -82,25 +81,47 @@ def test_totals_survive_the_replay_of_a_batch(landing, run, new_table):
     assert rows(stored) == [("k", 0, "90"), ("k", 1000, "10"), ("other", 0, "1")]
 
 
-@pytest.mark.parametrize("stop_after", [WRITTEN, PUBLISHED])
-def test_a_delete_removes_older_cells_whichever_comes_first(spark, landing, run, new_table, new_name, stop_after):
+def test_a_new_checkpoint_under_an_old_name_loses_nothing(spark, landing, new_table, batch_table, tmp_path):
+    table, rates = new_table(), batch_table(monitors.WRITE_RATE_SCHEMA)
+    for key in ("k0", "k1"):
+        cells = landing(name=key)
+        cells.add((key, "d", "q", "v", 1))
+        catch_up(spark, loads.append_cells(cells.stream, table, "same"), str(tmp_path / f"checkpoint_{key}"))
+    assert rows(table.versions().select("rowkey")) == [("k0",), ("k1",)]
+    writer = monitors.count_range_writes(cells.stream.withColumn("cells", F.lit(1)), [], rates)
+    catch_up(spark, writer, str(tmp_path / "first"))
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        catch_up(spark, writer, str(tmp_path / "second"))
+
+
+def test_a_backlog_comes_in_bounded_batches_that_merge(spark, run, new_name, batch_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(batches, "LOADS_PER_TIER", 2)
+    drops, settings = tmp_path / "drops", LoadSettings(new_name(), path="upsert", ranges=1)
+    drops.mkdir()
+    for file in range(4):
+        (drops / str(file)).write_text(f"rowkey,x\nk{file},1\n")
+    load_log = batch_table(f"file_id STRING, {loads.FILE_COUNTS_SCHEMA}")
+    run(loads.load_csv_drops(spark, str(drops), settings, F.col(FILE_COLUMN), load_log, "drops", clock))
+    table = CellTable(spark, settings.table)
+    assert rows(load_log.read().select("batch_id")) == [(0,), (1,), (2,), (3,)]
+    assert table.versions().count() == 4 and len(table.partitions()) == 1
+
+
+def test_a_delete_removes_older_cells_with_its_batch_whichever_comes_first(landing, run, new_table):
     cells, deletes = landing(), landing("rowkey STRING, ts BIGINT", "deletes")
-    table, marks = new_table([("a", "d", "q", "stored", 1)]), DeleteMarks(spark, new_name())
-    writer = loads.append_with_deletes(cells.stream, deletes.stream, table, marks, "both")
+    table = new_table([("a", "d", "q", "stored", 1)])
+    writer = loads.append_with_deletes(cells.stream, deletes.stream, table, "both")
     cells.add(("a", "d", "r", "later", 6))
     deletes.add(("a", 5), ("z", 5), (None, 9))
-    run(writer, stop_after)
-    with marks.survivors(table.versions()) as visible:
-        assert rows(visible) == [("a", "d", "r", "later", 6)]
-
-    marks.sweep(table)
+    run(writer, PUBLISHED)
+    assert rows(table.versions()) == [("a", "d", "r", "later", 6)]
+    untouched = table.partitions()
     cells.add(("a", "d", "q", "late", 4), ("z", "d", "q", "at the delete", 5), ("z", "d", "r", "later", 6))
     deletes.add(("z", 2))
     run(writer)
     assert rows(table.versions()) == [("a", "d", "r", "later", 6), ("z", "d", "r", "later", 6)]
-    swept = table.partitions()
-    marks.sweep(table)
-    assert table.partitions() == swept
+    assert set(untouched) < set(table.partitions())
 
 
 @pytest.mark.parametrize("stop_after", [WRITTEN, PUBLISHED])
@@ -172,8 +193,9 @@ def test_late_writes_count_in_their_hour(landing, run, batch_table):
     assert rows(hours) == [(0, -3_600_000, 1, 0), (0, 0, 2, 5), (1, 3_600_000_000, 1, 1)]
 
 
-def test_a_newer_write_lifts_an_expiry_for_good(landing, run, new_table, batch_table):
-    cells, times, ages = landing(), new_table(), batch_table(monitors.ROW_AGE_SCHEMA)
+def test_a_newer_write_lifts_an_expiry_for_good(spark, landing, run, new_name, batch_table):
+    cells, ages = landing(), batch_table(monitors.ROW_AGE_SCHEMA)
+    times = monitors.create_time_mirror(spark, new_name(), buckets=1)
     writer = monitors.watch_expiry(cells.stream, 100, times, ages, max_loads=1)
     cells.add(("lifted", "d", "q", "", 1), ("fresh", "d", "q", "", 100), ("untouched", "d", "q", "", 99))
     run(writer, PUBLISHED)
