@@ -41,6 +41,10 @@ SCHEMAS = {
         address STRUCT<city: STRING, zone: INT>, attrs STRING, defaulted INT""",
     # Monthly bills, delivered at least once.
     "invoices": "invoice_id BIGINT, account_id BIGINT, due_on DATE, amount DECIMAL(12, 2), paid_at TIMESTAMP_NTZ",
+    # A second copy of the stored cells, kept at another site, that has drifted.
+    "replica_cells": CELL_SCHEMA,
+    # Amounts for the monthly counters, delivered at least once.
+    "counter_increments": "increment_id BIGINT, rowkey STRING, qualifier STRING, amount BIGINT",
     # The scheduler's calls of the load job, with their settings as typed.
     "load_runs": "run_id BIGINT, run_at TIMESTAMP_NTZ, target STRING, ingestion STRING, use_api BOOLEAN, family STRING",
     # The boundaries of the segment table's key ranges.

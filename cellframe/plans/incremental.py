@@ -1,24 +1,29 @@
-"""Loads that write less than their source: only the changes, or only the rows with a sound key."""
+"""Loads that write less than their source: only the changes, only what is new, or only the rows with a sound key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellframe.functions.keys import composite_key, key_defect
-from cellframe.model import TableName, WritePath
-from cellframe.operators.cells import row_cells, to_cells
+from cellframe.functions.quoting import quoted
+from cellframe.functions.times import epoch_millis
+from cellframe.model import CELL_COLUMNS, DEFAULT_FAMILY, DEFAULT_KEY, TableName, WritePath
+from cellframe.operators.cells import row_cells, timed_cells, to_cells
 from cellframe.operators.comparison import in_columns, snapshot_actions, with_stored_value
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.skew import narrow_to_keys
-from cellframe.plans.load import LoadReport, run_load
+from cellframe.plans.load import BadKeysError, LoadReport, run_load
 from cellframe.plans.maintenance import stage_delete
 from cellframe.plans.settings import LoadSettings
 from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
-from cellframe.storage.table import CellTable
+from cellframe.storage.staging import Layout
+from cellframe.storage.table import CellTable, StepListener
 
 
 def upsert_changes(table: CellTable, source: DataFrame, mapping: ColumnMapping, ts: int) -> DataFrame:
@@ -32,6 +37,43 @@ def upsert_changes(table: CellTable, source: DataFrame, mapping: ColumnMapping,
     return changed
 
 
+def load_since_mark(
+    table: CellTable,
+    source: str | DataFrame,
+    time_column: str,
+    overlap: timedelta,
+    *,
+    key: str = DEFAULT_KEY,
+    family: str = DEFAULT_FAMILY,
+    mark: str = "high water",
+    on_step: StepListener | None = None,
+) -> None:
+    """Load the rows from ``overlap`` before the latest time that earlier runs took, each stamped with its own time.
+
+    Rows without a time are never taken. A version that is stored already is not stored again, and the mark moves
+    together with the cells, so a run may be stopped and repeated.
+    """
+    rows = table.spark.sql(source) if isinstance(source, str) else source
+    has_zone = isinstance(rows.schema[time_column].dataType, T.TimestampType)
+    timed = rows.withColumn(time_column, F.unix_millis(quoted(time_column)) if has_zone else epoch_millis(time_column))
+    time, row_key = F.col(quoted(time_column)), F.col(quoted(key)).cast("string")
+    with table.change(on_step=on_step) as change:
+        reached, stored = table.mark(mark), table.versions()
+        due = timed.where(time.isNotNull())
+        if reached is not None:
+            earliest = reached - overlap // timedelta(milliseconds=1)
+            due, stored = due.where(time >= earliest), stored.where(F.col("ts") >= earliest)
+        measures = {"latest": F.max(time), "null": F.count_if(row_key.isNull()), "empty": F.count_if(row_key == "")}
+        with materialize(due, **measures) as taken:
+            if taken.measures["null"] or taken.measures["empty"]:
+                raise BadKeysError(key, taken.measures["null"], taken.measures["empty"])
+            if taken.count:
+                cells = timed_cells(taken.rows, family, key, time_column).distinct()
+                change.add(cells.join(stored.distinct(), list(CELL_COLUMNS), "left_anti"), Layout.BY_RANGE)
+                latest = taken.measures["latest"]
+                change.save_mark(mark, latest if reached is None else max(reached, latest))
+
+
 def sync_to_snapshot(table: CellTable, snapshot: DataFrame, mapping: ColumnMapping, ts: int) -> DataFrame:
     """Make the table show exactly the snapshot's keys and values, leaving rows that already do untouched.
 

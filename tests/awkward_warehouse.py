@@ -170,4 +170,8 @@ def _tables(dice: random.Random) -> dict[str, list[tuple]]:
         "documents": [(n, maybe([*TEXTS, "long\n" * 50_000]), maybe(TEXTS), maybe(TEXTS)) for n in range(20)],
         "labels": [(n, maybe([0, 1]), maybe([0, 1])) for n in range(10, 25)],
         "lineitem": [order_line() for _ in range(60)],
+        "replica_cells": redelivered([cell(key()) for _ in range(200)]),
+        "counter_increments": redelivered(
+            [(n, any_key(), maybe(["", "phone", "calls"]), maybe([0, -7, 7, 2**62])) for n in range(200)]
+        ),
     }
