@@ -27,7 +27,7 @@ from cellframe.llm.tasks import block_slices, send_package, sums_between, text_b
 from cellframe.llm.words import spaced_words
 from cellframe.scratch import materialize
 
-BUNDLE_BYTES = 32 << 20
+BUNDLE_BYTES = 16 << 20
 # Ends every text and stands before its first byte; UTF-8 never uses it.
 _BOUNDARY = 0xFF
 # The token that ends every text, spelled so that no word can equal it.
@@ -81,6 +81,7 @@ def score_texts(documents: DataFrame, held_out: Column, depth: int = 3, smoothin
             base_score = sums_between(np.log10((counts + smoothing) / total)[ids], bounds)
             scores = [np.full(len(block), train_tokens), base_score, -bits * math.log10(2), bits / np.diff(byte_bounds)]
             results.append(pa.record_batch(columns + scores, schema))
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(results, schema)
 
     schema = to_arrow_schema(DataType.fromDDL(_SCORES))
@@ -122,6 +123,8 @@ def _take_inventory(batches: Iterator[pa.RecordBatch], depth: int, bundle_bytes:
         for key, tables in found.items():
             summed = pa.concat_tables(tables).group_by(key, use_threads=False).aggregate([("count", "sum")])
             yield from rows(bundle, summed.rename_columns({"count_sum": "count"}))
+            # A worker outlives its task, and Arrow would keep what the largest bundle took.
+            pa.default_memory_pool().release_unused()
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 from cellframe.folders import OwnFolder, shared_folder, write_file
 
 # Arrays derived from a block are some tens of times its size, which then still fits the processor's caches.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _ARCHIVE = "cellframe_code.zip"
 
 
