@@ -56,9 +56,11 @@ def test_matches_equal_brute_force_in_several_passes(documents, frame, monkeypat
 
 def test_odd_rows_formatting_and_halves_in_neighbouring_texts(documents, frame):
     item = "Which élan gives the old river its name in the tale?"
-    benchmark = frame([(1, item), (1, item), (2, None), (3, ""), (4, "No id here."), (None, "一二三四五六七八九")], ITEMS)
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "No id here."), (None, "一二三四五六七八九")]
+    benchmark = frame(items, ITEMS)
     clean = [*odd_rows(), (6, item[:26]), (7, item[26:])]
-    dirty = [(8, clean[3][1] + " WHICH “ÉLAN”\ngives, the old  river its name in the tale"), (9, "〇一二三四五六七八九")]
+    reformatted = " WHICH “ÉLAN”\ngives, the old  river its name in the tale"
+    dirty = [(8, clean[3][1] + reformatted), (9, "〇一二三四五六七八九")]
     corpus = documents(clean + dirty)
     found = {row.doc_id: row.matches for row in find_contamination(corpus, benchmark).collect() if row.contaminated}
     assert found == {8: [(1, 0)], 9: [(None, 0)]}

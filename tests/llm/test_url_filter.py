@@ -55,7 +55,8 @@ def test_many_rules_in_several_cascades_equal_brute_force(frame, monkeypatch):
 def test_odd_urls_and_rules(frame):
     urls = [
         *(None, "", "example.org/es/", "://", "https://example.org", "https://notexample.org/es/", "x://org/"),
-        *("HTTP://WWW.Example.ORG/es/É?a#b", "https://example.org/ES/", "https://example.org?x=/es/", "a://Ä.com/de/\n"),
+        *("HTTP://WWW.Example.ORG/es/É?a#b", "https://example.org/ES/", "https://example.org?x=/es/"),
+        "a://Ä.com/de/\n",
         *("https://example.org:80/es/", "https://a.com/fr/://b.com/de/", "https://example.org/en/1" + "x" * 300_000),
     ]
     pages = [*enumerate(urls), (0, None), (None, "https://a.com/de/")]
