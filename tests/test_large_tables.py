@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import struct
 from decimal import Decimal
 
@@ -11,11 +12,13 @@ from pyspark.sql import types as T
 
 from cellframe import CellTable, Receipt, folders, ingest
 from cellframe.functions.text import as_text
+from cellframe.operators.versions import scan_with_currency
 from cellframe.plans import load, maintenance
 from cellframe.storage import table as table_module
 from cellframe.storage.staging import Layout, StagingFolder, TooManyFilesError
 from cellframe.storage.table import Step
 from tests.comparing import rows
+from tests.large_paths import large_paths
 from tests.stopping import Stopped, stop_after_call, stop_at
 
 RISING_KEYS = "SELECT concat('z', id) AS rowkey, id AS n FROM range(400)"
@@ -104,3 +107,12 @@ def test_doubles_have_as_few_digits_as_pythons(frame):
     for value, text in frame([(v,) for v in values], "x DOUBLE").select("x", as_text("x", T.DoubleType())).collect():
         digits, fewest = (len(Decimal(form).normalize().as_tuple().digits) for form in (text, repr(value)))
         assert (float(text), digits) == (value, fewest), text
+
+
+def test_a_scan_with_currency_does_not_work_out_its_winners_again(frame, spark, tmp_path):
+    frame([("hot", "d", "q", str(ts), ts) for ts in range(50)]).write.parquet(str(tmp_path / "stored"))
+    with large_paths(spark):
+        scanned = scan_with_currency(spark.read.parquet(str(tmp_path / "stored")), 0, 99)
+        plan = scanned._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the hot keys, which stay where they are, and once for all others.
+    assert len(re.findall(r"Relation \[rowkey#\d+,family#\d+,qualifier#\d+,value#", plan)) == 2
