@@ -2,6 +2,6 @@
 
 Each function returns a configured ``DataStreamWriter``, to which the caller adds a checkpoint and a trigger.
 Every sink tolerates the replay of a batch, so a query that is stopped at any point resumes from its checkpoint
-with nothing lost or applied twice. A checkpoint belongs to its sinks and its writer's name: a query that starts
-from a new checkpoint counts its batches from 0 again and needs new ones.
+with nothing lost or applied twice. A query that starts from a new checkpoint is a new writer: a cell table takes
+all its batches, and a table that is numbered by batches refuses them rather than overwrite earlier ones.
 """
