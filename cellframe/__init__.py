@@ -5,6 +5,7 @@ from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.rows import to_rows, to_typed_rows
 from cellframe.plans.load import BadKeysError, LoadReport, ingest, run_load
 from cellframe.plans.settings import InvalidSettingsError, LoadSettings, Mode
+from cellframe.scratch import scratch_scope
 from cellframe.storage.table import CellTable, Receipt
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "WritePath",
     "ingest",
     "run_load",
+    "scratch_scope",
     "to_rows",
     "to_typed_rows",
 ]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -15,6 +18,7 @@ from cellframe.functions.quoting import quoted
 # What a hash table spends on a row and on a field besides the field's contents, in bytes.
 _ROW_OVERHEAD = 40
 _FIELD_OVERHEAD = 16
+_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_in_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -38,15 +42,34 @@ class Materialized:
         self.discard()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block or the decorated call ends, delete whatever this thread has materialized inside it.
+
+    A DataFrame that an operator returns may read intermediate results, so the operator cannot delete them. A session
+    that lives long puts each job, up to the writing of its result, into a scope.
+    """
+    written: list[OwnFolder] = []
+    outer = _in_scope.set(written)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+        for folder in written:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, **measures: Column) -> Materialized:
     """Write the rows as Parquet and read them back, taking the given aggregates in the same pass.
 
     This cuts the lineage as ``checkpoint()`` does, but later reads can skip columns, and the planner sees true
-    sizes instead of estimates that grow with every join of a loop. The files last until they are discarded
-    or the application ends.
+    sizes instead of estimates that grow with every join of a loop. The files last until they are discarded,
+    their :func:`scratch_scope` ends or the application does.
     """
     spark, schema = rows.sparkSession, rows.schema
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    if (written := _in_scope.get()) is not None:
+        written.append(folder)
     observation = Observation()
     totals = [F.expr("count(*) AS _count"), F.expr(f"coalesce(sum({_row_size(schema)}), 0) AS _size")]
     named = [measure.alias(name) for name, measure in measures.items()]
