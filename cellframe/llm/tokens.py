@@ -17,6 +17,8 @@ from cellframe.llm.tasks import bounds_of, cut_bytes, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_CHUNKS = 600_000
+# In scripts without spaces a chunk is a whole line, which seldom comes again and would fill the memory.
+LARGEST_REMEMBERED = 256
 _CHUNKS_PER_CALL = 256
 
 
@@ -75,9 +77,14 @@ class ChunkTable:
             # Frequent words are met early, so the latest are forgotten.
             for chunk in list(islice(reversed(known), len(known) - REMEMBERED_CHUNKS * 4 // 5)):
                 del known[chunk]
-        new = [chunk for chunk in chunks if chunk not in known]
-        known.update(zip(new, self._compute(new)))
-        return [known[chunk] for chunk in chunks]
+        found = list(map(known.get, chunks))
+        places = [place for place, numbers in enumerate(found) if numbers is None]
+        new = chunks[places].tolist()
+        for place, chunk, numbers in zip(places, new, self._compute(new)):
+            found[place] = numbers
+            if len(chunk) + len(numbers) <= LARGEST_REMEMBERED:
+                known[chunk] = numbers
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -45,6 +45,19 @@ def test_forgetting_chunks_changes_nothing(monkeypatch):
         assert table.numbers(pa.array(["a bb ccc d e f g hh"]))[0].tolist() == [1, 3, 4, 2, 2, 2, 2, 3]
 
 
+def test_words_are_remembered_and_lines_without_spaces_are_not():
+    computed = []
+
+    def lengths(chunks):
+        computed.extend(chunks)
+        return [len(chunk).to_bytes(4, "little") for chunk in chunks]
+
+    table, line = tokens.ChunkTable(lengths), "日本語" * 100
+    for _ in range(2):
+        assert table.numbers(pa.array(["word", line, line]))[0].tolist() == [4, 300, 300]
+    assert computed == ["word", line, line]
+
+
 def test_counts_of_odd_rows(documents, tokenizer):
     rows = [*odd_rows(), (6, "one two three"), (7, "one two three four"), (8, "x" * 50_000)]
     counts = [len(tokenizer.encode(text or "").ids) for _, text in rows]
