@@ -7,13 +7,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.llm.numbering import number_rows
 from cellframe.llm.tasks import send_package, whole_text
 from cellframe.operators.skew import join_unique
-from cellframe.scratch import Materialized, materialize
+from cellframe.scratch import Materialized, materialize, scratch_scope
 
 GROUPS_PER_TASK = 40_000
 
@@ -25,25 +25,37 @@ def shard_documents(documents: DataFrame, shards: int, row_overhead: int = 0) ->
     a group larger than a shard's share fills a shard of its own. A null text is empty. Repeated rows and rows without
     an id each get a slot, groups of equal size are ordered by their hash, and an empty table gives an empty result.
     """
+    checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
+    with materialize(_described(documents, row_overhead, checksum)) as described:
+        return _placed(described.rows, shards)
+
+
+def write_shards(documents: DataFrame, folder: str, shards: int, row_overhead: int = 0) -> None:
+    """Write every row once to a new folder: where ``shard_documents`` puts it, in order of slots.
+
+    Each shard is a subfolder. The rows keep their columns, except that ``shard`` and ``slot`` are replaced. Repeated
+    rows and rows without an id are written like any other, and an empty table leaves a folder without shards.
+    """
+    whole_row = F.struct("*").alias("row")
+    with scratch_scope():
+        placed = _placed(_described(documents.drop("shard", "slot"), row_overhead, whole_row), shards)
+        placed.select("row.*", "shard", "slot").orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _described(documents: DataFrame, row_overhead: int, carried: Column) -> DataFrame:
+    size = F.octet_length(whole_text()).cast("long") + row_overhead
+    return documents.select("doc_id", size.alias("size"), carried, F.xxhash64(whole_text()).alias("item"))
+
+
+def _placed(described: DataFrame, shards: int) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    send_package(documents.sparkSession)
-    described = documents.select("doc_id", whole_text().alias("text")).select(
-        "doc_id",
-        (F.octet_length("text").cast("long") + row_overhead).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("item"),
+    send_package(described.sparkSession)
+    with materialize(_item_sizes(described, "item")) as groups, balance(groups, shards) as homes:
+        placed = materialize(join_unique(described, homes.rows, ["item"], other_size=homes.size))
+    return number_rows(placed.rows, "shard", ["doc_id", "item"], "slot").select(
+        *described.drop("item").columns, "shard", "slot"
     )
-    with materialize(described) as rows, materialize(_item_sizes(rows.rows, "item")) as groups:
-        with balance(groups, shards) as homes:
-            placed = materialize(join_unique(rows.rows, homes.rows, ["item"], other_size=homes.size))
-    return number_rows(placed.rows, "shard", ["doc_id", "item"], "slot").drop("item")
-
-
-def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write documents with distinct ids to a new folder, in one subfolder for each shard and in order of slots."""
-    placed = documents.drop("shard", "slot").join(assignment.select("doc_id", "shard", "slot"), "doc_id")
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def balance(items: Materialized, shards: int) -> Materialized:

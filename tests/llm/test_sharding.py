@@ -5,12 +5,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cellframe.llm import sharding
 from cellframe.scratch import materialize
-from tests.llm.samples import odd_rows
+from tests.llm.samples import odd_rows, rows_of
 
 
 def spread(sizes, homes, shards):
@@ -55,9 +56,19 @@ def test_an_empty_table_has_no_shards(documents):
     assert sharding.shard_documents(documents([]), 3).count() == 0
 
 
-def test_written_shards_hold_their_documents_in_order(spark, documents, tmp_path):
-    corpus = documents([(i, "y" * i) for i in range(30)])
-    assignment = sharding.shard_documents(corpus, 3)
-    sharding.write_shards(corpus, assignment, str(tmp_path / "shards"))
-    written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "shard", "slot", "text").collect()
-    assert sorted(written) == sorted((r.doc_id, r.shard, r.slot, "y" * r.doc_id) for r in assignment.collect())
+def test_every_row_is_written_once_to_its_shard_and_slot(spark, documents, tmp_path, either_size):
+    rows, folder = odd_rows(1000) + [(i, "y" * i) for i in range(5, 40)], str(tmp_path / "shards")
+    corpus = documents(rows)
+    sharding.write_shards(corpus, folder, 3)
+    written = spark.read.parquet(folder)
+    assert sorted(written.columns) == sorted(corpus.columns)
+    assert rows_of(written, "doc_id", "text", "size", "row") == Counter((*row, "extra", "extra") for row in rows)
+    places = ("doc_id", "shard", "slot")
+    assert rows_of(written, *places) == rows_of(sharding.shard_documents(corpus, 3), *places)
+    for part in (tmp_path / "shards").glob("shard=*/*.parquet"):
+        assert set(np.diff(pq.ParquetFile(part).read()["slot"])) <= {1}
+
+
+def test_an_empty_table_is_written_as_no_shards(documents, tmp_path):
+    sharding.write_shards(documents([]), str(tmp_path / "shards"), 3)
+    assert not list((tmp_path / "shards").glob("shard=*"))
