@@ -36,6 +36,7 @@ from cellframe.sources.replay import Replay
 from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming import feeds, loads, monitors
 from cellframe.streaming.runner import catch_up
+from cellframe.streaming.state import BucketedState
 
 DELIVERIES = 3
 
@@ -60,6 +61,9 @@ class _Rehearsal(Workspace):
     def batch_table(self, name: str, schema: str, numbered_by: str = "batch_id") -> BatchTable:
         return BatchTable(self.spark, self.name(name), schema, numbered_by)
 
+    def state(self, name: str) -> BucketedState:
+        return BucketedState(self.spark, self.name(name), 2 * self.spark.sparkContext.defaultParallelism)
+
     def run(self, writer: DataStreamWriter) -> None:
         for number in range(DELIVERIES):
             for replay in self.replays:
@@ -99,18 +103,24 @@ def stream_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_invoice_totals_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each account's holder and running invoice totals loaded, counting a redelivered invoice once."""
+    """Keep each account's holder and running invoice totals loaded, counting a redelivered invoice once.
+
+    The holders are read once, into the state of the totals. A join with their table would scan it in every batch.
+    """
     rehearsal = _Rehearsal(spark, data_dir)
     holders = read_table(spark, data_dir, "accounts").selectExpr("STRING(account_id) AS rowkey", "holder")
+    invoices = feeds.each_once(rehearsal.stream("invoices").where("account_id IS NOT NULL"), "invoice_id")
     totals = (
-        feeds.each_once(rehearsal.stream("invoices").where("account_id IS NOT NULL"), "invoice_id")
-        .groupBy(F.expr("STRING(account_id) AS rowkey"))
+        invoices.selectExpr("STRING(account_id) AS rowkey", "true AS is_invoice", "amount", "paid_at")
+        .unionByName(rehearsal.replay().of_rows(holders, F.lit(0)), allowMissingColumns=True)
+        .groupBy("rowkey")
         .agg(
-            F.expr("count(*) AS invoice_count"),
+            F.expr("count(is_invoice) AS invoice_count"),
             F.expr("coalesce(sum(amount), 0.00) AS billed"),
             F.expr("coalesce(sum(IF(paid_at IS NULL, amount, NULL)), 0.00) AS unpaid"),
+            F.expr("max(holder) AS holder"),
         )
-        .join(holders, "rowkey", "left")
+        .where("invoice_count > 0")
     )
     target = open_table(spark, rehearsal.name("invoice_totals"), holders)
     rehearsal.run(loads.upsert_results(totals, target, ColumnMapping(totals.schema), "totals", _batch_time))
@@ -136,7 +146,8 @@ def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("rowkey", "run_id", "update_id", "segment_code AS value")
     )
     changes = rehearsal.batch_table("segment_changes", feeds.CHANGE_SCHEMA, numbered_by="run_id")
-    rehearsal.run(feeds.capture_changes(segments, rehearsal.batch_table("inbox", feeds.UPDATE_SCHEMA), changes))
+    inbox = rehearsal.batch_table("inbox", feeds.UPDATE_SCHEMA)
+    rehearsal.run(feeds.capture_changes(segments, inbox, changes, rehearsal.state("last_events")))
     return changes.read().selectExpr("update_id", "rowkey", "old_value AS old_code", "value AS new_code", "change_no")
 
 
@@ -156,7 +167,7 @@ def stream_range_write_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expiry_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the target's writes and keep track of which rows the next purge would delete."""
     rehearsal = _Rehearsal(spark, data_dir)
-    times = monitors.create_time_mirror(spark, rehearsal.name("cell_times"), 2 * spark.sparkContext.defaultParallelism)
+    times = rehearsal.state("cell_times")
     ages = rehearsal.batch_table("row_ages", monitors.ROW_AGE_SCHEMA)
     rehearsal.run(monitors.watch_expiry(rehearsal.stream("stored_cells"), CUTOFF, times, ages))
     return ages.latest(["rowkey"])

@@ -8,13 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.keys import has_key
 from cellframe.operators.ordered import OrderedGroups
-from cellframe.operators.skew import join_unique
-from cellframe.scratch import materialize
+from cellframe.operators.versions import current_cells
+from cellframe.scratch import materialize, scratch_scope
 from cellframe.storage.batch_table import BatchTable
+from cellframe.storage.staging import Layout
 from cellframe.streaming.batches import write_batch
+from cellframe.streaming.state import BucketedState
 
 UPDATE_SCHEMA = "rowkey STRING, run_id BIGINT, update_id BIGINT, value STRING"
 CHANGE_SCHEMA = "rowkey STRING, update_id BIGINT, old_value STRING, value STRING, change_no BIGINT"
+_SETTLED_BEFORE = "settled_before_run"
 
 
 def each_once(stream: DataFrame, identity: str) -> DataFrame:
@@ -38,16 +41,20 @@ def drop_redeliveries(updates: DataFrame, update_id: str, folder: str) -> DataSt
     return once.writeStream.format("parquet").partitionBy("destination").option("path", folder)
 
 
-def capture_changes(updates: DataFrame, inbox: BatchTable, changes: BatchTable) -> DataStreamWriter:
+def capture_changes(
+    updates: DataFrame, inbox: BatchTable, changes: BatchTable, last_events: BucketedState
+) -> DataStreamWriter:
     """Record each update whose value differs from its key's previous one, in the order of run and update.
 
     The stream and ``inbox`` have :data:`UPDATE_SCHEMA`; ``changes`` has :data:`CHANGE_SCHEMA` and is numbered by
     ``run_id``. A batch of new runs only appends to it. If more of an earlier run arrives, the events from that run
     on are worked out again, so the result does not depend on how the stream is cut into batches.
 
-    A key's state is its last event. Unlike a stateful function per key, this never sends a hot key to one task.
+    A key's state is its last event of the earlier runs. While runs arrive in order, each event is read back once to
+    move it there. Unlike a stateful function per key, this never sends a hot key to one task.
     """
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         oldest_run = batch.agg(F.min("run_id")).collect()[0][0]
         if oldest_run is None:
@@ -59,22 +66,34 @@ def capture_changes(updates: DataFrame, inbox: BatchTable, changes: BatchTable)
         if (first_run := news.get["first_run"]) is None:
             return
 
+        _settle_runs_before(first_run, changes, last_events)
         due = inbox.read().where(f"run_id >= {first_run}").drop("batch_id")
-        with materialize(due.select("rowkey").distinct()) as keys:
-            recorded = changes.read().where(f"run_id < {first_run}")
-            last_events = (
-                join_unique(recorded, keys.rows, ["rowkey"], "left_semi", keys.size)
-                .groupBy("rowkey")
-                .agg(F.expr("max(struct(change_no, run_id, update_id, value)) AS last"))
-                .select("rowkey", "last.*")
-            )
-            timelines = materialize(due.unionByName(last_events, allowMissingColumns=True))
-        with timelines:
-            changes.write_from(_events(OrderedGroups(timelines, ["rowkey"], ["run_id", "update_id"])), first_run)
+        # Without a run, a key's last event comes first on its timeline.
+        beginnings = current_cells(last_events.versions_of(due)).selectExpr("rowkey", "value", "ts AS change_no")
+        timelines = materialize(due.unionByName(beginnings, allowMissingColumns=True))
+        changes.write_from(_events(OrderedGroups(timelines, ["rowkey"], ["run_id", "update_id"])), first_run)
 
     return updates.writeStream.foreachBatch(apply)
 
 
+def _settle_runs_before(run_id: int, changes: BatchTable, last_events: BucketedState) -> None:
+    """Bring the state to each key's last event before this run: a cell whose version is the event's number."""
+    last_events.table.recover()
+    settled = last_events.table.mark(_SETTLED_BEFORE)
+    if settled == run_id:
+        return
+    events = changes.read().where(f"run_id < {run_id}")
+    with last_events.table.change() as change:
+        if settled is not None and settled < run_id:
+            events = events.where(f"run_id >= {settled}")
+        else:
+            change.clear()
+        cells = events.selectExpr("rowkey", "'' AS family", "'' AS qualifier", "value", "change_no AS ts")
+        change.add(last_events.hashed(current_cells(cells)), Layout.BY_RANGE)
+        change.save_mark(_SETTLED_BEFORE, run_id)
+    last_events.compact()
+
+
 def _events(timeline: OrderedGroups) -> DataFrame:
     """The changes on timelines that begin with the key's last recorded event, the only row with a ``change_no``."""
     changed = timeline.scan(timeline.rows, previous={"old_value": "value"}).where("NOT old_value <=> value")

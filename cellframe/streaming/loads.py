@@ -19,7 +19,7 @@ from cellframe.operators.skew import join_unique
 from cellframe.plans.file_loads import upsert_csv
 from cellframe.plans.maintenance import stage_delete_until
 from cellframe.plans.settings import LoadSettings
-from cellframe.scratch import materialize
+from cellframe.scratch import materialize, scratch_scope
 from cellframe.sources.csv_files import CsvFiles, read_csv_files
 from cellframe.storage.batch_table import BatchTable
 from cellframe.storage.staging import Layout
@@ -40,6 +40,7 @@ def wall_clock(_batch_id: int) -> datetime:
 def append_cells(cells: DataFrame, table: CellTable, name: str) -> DataStreamWriter:
     """Append a stream of cells that carry their own times. Neither order nor lateness affects what is current."""
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         receipt = batch_receipt(name, batch, batch_id)
         if not table.has_applied(receipt):
@@ -55,6 +56,7 @@ def upsert_results(
 ) -> DataStreamWriter:
     """Upsert the rows of a streaming aggregation as they change. ``clock`` must rise from batch to batch."""
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         receipt = batch_receipt(name, batch, batch_id)
         if table.has_applied(receipt):
@@ -80,6 +82,7 @@ def append_with_deletes(cells: DataFrame, deletes: DataFrame, table: CellTable,
     touched = cells.select("rowkey").unionByName(requests, allowMissingColumns=True)
     latest = touched.groupBy("rowkey").agg(F.max("deleted_until").alias("deleted_until"))
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         receipt = batch_receipt(name, batch, batch_id)
         with materialize(batch) as saved:
@@ -116,6 +119,7 @@ def load_csv_drops(
     backlog is taken in batches of :data:`FILES_PER_BATCH`, oldest first.
     """
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Spark takes every path as a pattern, so the characters that patterns use are escaped.
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]

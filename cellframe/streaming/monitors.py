@@ -5,26 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.ranges import range_of
 from cellframe.functions.times import HOUR_MS
-from cellframe.model import CELL, TableName
+from cellframe.model import CELL
 from cellframe.operators.retention import row_ages
-from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import current_times
-from cellframe.plans.maintenance import compact, fragmented_ranges
-from cellframe.scratch import materialize
+from cellframe.scratch import scratch_scope
 from cellframe.storage.batch_table import BatchTable
 from cellframe.storage.staging import Layout
-from cellframe.storage.table import CellTable
 from cellframe.streaming.batches import write_batch
+from cellframe.streaming.state import BucketedState
 
 WRITE_RATE_SCHEMA = "range_id INT, hour_ms BIGINT, writes BIGINT, cells BIGINT"
 ROW_AGE_SCHEMA = "rowkey STRING, column_count BIGINT, oldest_ts BIGINT, expired BOOLEAN"
-_HASH_DIGITS = 6
 
 
 def count_range_writes(writes: DataFrame, split_points: Sequence[str], rates: BatchTable) -> DataStreamWriter:
@@ -38,32 +35,18 @@ def count_range_writes(writes: DataFrame, split_points: Sequence[str], rates: Ba
     return counts.writeStream.outputMode("update").foreachBatch(partial(write_batch, rates))
 
 
-def create_time_mirror(spark: SparkSession, name: TableName, buckets: int) -> CellTable:
-    """A table for :func:`watch_expiry`. Its ranges are even buckets of the keys' hashes, so no key need be known."""
-    points = (f"{bucket * 16**_HASH_DIGITS // buckets:0{_HASH_DIGITS}x}" for bucket in range(1, buckets))
-    return CellTable.create(spark, name, points)
-
-
-def watch_expiry(
-    cells: DataFrame, cutoff: int, times: CellTable, ages: BatchTable, max_loads: int = 8
-) -> DataStreamWriter:
+def watch_expiry(cells: DataFrame, cutoff: int, times: BucketedState, ages: BatchTable) -> DataStreamWriter:
     """Track which rows a purge at ``cutoff`` would delete.
 
-    ``times`` mirrors the write times of the cells, without their values and under hashed keys. The rows that a
-    batch touches are judged again from their buckets and added to ``ages`` (:data:`ROW_AGE_SCHEMA`). A bucket that has
-    taken more than ``max_loads`` batches is compacted, so the mirror grows with the cells and not with the writes.
+    ``times`` mirrors the write times of the cells, without their values. The rows that a batch touches are judged
+    again from it and added to ``ages`` (:data:`ROW_AGE_SCHEMA`).
     """
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Only the greatest time of a cell counts, so a batch that is appended twice does no harm.
-        times.append(current_times(batch).withColumn("value", F.lit("")), Layout.BY_RANGE)
-        with materialize(batch.select("rowkey").distinct(), ranges=F.collect_set(times.range_of())) as touched:
-            known = times.versions(touched.measures["ranges"])
-            of_touched_rows = join_unique(known, touched.rows, ["rowkey"], "left_semi", touched.size)
-            judged = row_ages(of_touched_rows, cutoff).withColumn("rowkey", F.substr("rowkey", F.lit(_HASH_DIGITS + 1)))
-            write_batch(ages, judged, batch_id)
-        if crowded := fragmented_ranges(times, max_loads):
-            compact(times, ranges=crowded)
+        times.table.append(times.hashed(current_times(batch)).withColumn("value", F.lit("")), Layout.BY_RANGE)
+        write_batch(ages, row_ages(times.versions_of(batch), cutoff), batch_id)
+        times.compact()
 
-    hashed = cells.select(*CELL, "ts").withColumn("rowkey", F.expr(f"left(md5(rowkey), {_HASH_DIGITS}) || rowkey"))
-    return hashed.writeStream.foreachBatch(apply)
+    return cells.select(*CELL, "ts").writeStream.foreachBatch(apply)

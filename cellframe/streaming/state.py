@@ -1,0 +1,40 @@
+"""What a stream remembers about each key, in a table of which a batch reads only its own keys' buckets."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellframe.model import TableName
+from cellframe.operators.skew import join_unique
+from cellframe.plans.maintenance import compact, fragmented_ranges
+from cellframe.scratch import materialize
+from cellframe.storage.table import CellTable
+
+_HASH_DIGITS = 6
+
+
+class BucketedState:
+    """A cell table under hashed keys. Its ranges are even buckets, so no key need be known in advance."""
+
+    def __init__(self, spark: SparkSession, name: TableName, buckets: int, max_loads: int = 8):
+        points = (f"{bucket * 16**_HASH_DIGITS // buckets:0{_HASH_DIGITS}x}" for bucket in range(1, buckets))
+        self.table = CellTable.create(spark, name, points)
+        self._max_loads = max_loads
+
+    @staticmethod
+    def hashed(rows: DataFrame) -> DataFrame:
+        """The rows under the keys that ``table`` stores."""
+        return rows.withColumn("rowkey", F.expr(f"left(md5(rowkey), {_HASH_DIGITS}) || rowkey"))
+
+    def versions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored versions for every ``rowkey`` among the rows, under their plain keys."""
+        keys = materialize(self.hashed(rows.select("rowkey").distinct()), buckets=F.collect_set(self.table.range_of()))
+        in_buckets = self.table.versions(keys.measures["buckets"])
+        known = join_unique(in_buckets, keys.rows, ["rowkey"], "left_semi", keys.size)
+        return known.withColumn("rowkey", F.substr("rowkey", F.lit(_HASH_DIGITS + 1)))
+
+    def compact(self) -> None:
+        """Drop the old versions of buckets with over ``max_loads`` loads: the state grows with cells, not writes."""
+        if crowded := fragmented_ranges(self.table, self._max_loads):
+            compact(self.table, ranges=crowded)

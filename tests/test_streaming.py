@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,6 +15,7 @@ from cellframe.sources.csv_files import FILE_COLUMN
 from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming import batches, feeds, loads, monitors
 from cellframe.streaming.runner import catch_up
+from cellframe.streaming.state import BucketedState
 from tests.comparing import rows
 from tests.stopping import stop_after_call
 
@@ -51,6 +53,11 @@ def batch_table(spark, new_name):
     return lambda *definition: BatchTable(spark, new_name(), *definition)
 
 
+@pytest.fixture
+def state(spark, new_name):
+    return lambda buckets=2, max_loads=8: BucketedState(spark, new_name(), buckets, max_loads)
+
+
 PUBLISHED = (CellTable, "_publish")
 WRITTEN = (BatchTable, "_replace")
 
@@ -166,14 +173,14 @@ def test_a_flood_of_one_update_is_thinned_before_its_copies_meet(spark, tmp_path
     assert rows(spark.read.parquet(output).drop("destination")) == rows(flood.distinct())
 
 
-@pytest.mark.parametrize("call", [1, 2])
-def test_changes_do_not_depend_on_how_runs_are_cut_into_batches(landing, run, batch_table, call):
+@pytest.mark.parametrize("stop", [(*WRITTEN, 1), (*WRITTEN, 2), (CellTable, "_set_properties"), PUBLISHED])
+def test_changes_do_not_depend_on_how_runs_are_cut_into_batches(landing, run, batch_table, state, stop):
     updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
-    writer = feeds.capture_changes(updates.stream, batch_table(feeds.UPDATE_SCHEMA), changes)
+    writer = feeds.capture_changes(updates.stream, batch_table(feeds.UPDATE_SCHEMA), changes, state())
     updates.add(("k", 1, 10, "a"), ("k", 2, 5, "b"), ("other", 1, 11, "a"))
     run(writer)
     updates.add(("k", 2, 4, "b"), ("k", 1, 10, "a"), ("k", 3, 1, "a"), ("other", 3, 2, "a"))
-    run(writer, (*WRITTEN, call))
+    run(writer, stop)
     assert rows(changes.read()) == [
         ("k", 1, "b", "a", 3, 3),
         ("k", 4, "a", "b", 2, 2),
@@ -182,6 +189,40 @@ def test_changes_do_not_depend_on_how_runs_are_cut_into_batches(landing, run, ba
     ]
 
 
+def test_a_new_run_is_judged_without_the_events_of_settled_runs(spark, landing, run, batch_table, state):
+    updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
+    last_events = state(buckets=1, max_loads=1)
+    writer = feeds.capture_changes(updates.stream, batch_table(feeds.UPDATE_SCHEMA), changes, last_events)
+    updates.add(("k", 1, 1, "a"), ("k", 1, 2, "b"), ("quiet", 1, 3, ""))
+    run(writer)
+    updates.add(("k", 2, 4, "c"))
+    run(writer)
+    spark.sql(f"ALTER TABLE {changes.name} DROP PARTITION (run_id = 1)")
+    updates.add(("k", 3, 5, "c"), ("k", 3, 6, "a"), ("quiet", 3, 7, ""), ("quiet", 3, 8, "z"))
+    run(writer)
+    assert rows(changes.read().where("run_id = 3")) == [("k", 6, "c", "a", 4, 3), ("quiet", 8, "", "z", 2, 3)]
+    assert last_events.table.versions().count() == 2
+
+
+def test_a_late_update_of_a_settled_run_takes_the_state_back(landing, run, batch_table, state):
+    updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
+    writer = feeds.capture_changes(updates.stream, batch_table(feeds.UPDATE_SCHEMA), changes, state())
+    for arrived in ([("k", 1, 1, "a"), ("k", 2, 3, "b")], [("k", 3, 4, "c")], [("k", 2, 2, "c")]):
+        updates.add(*arrived)
+        run(writer)
+    events = rows(changes.read().select("change_no", "update_id", "old_value", "value"))
+    assert events == [(1, 1, None, "a"), (2, 2, "a", "c"), (3, 3, "c", "b"), (4, 4, "b", "c")]
+
+
+def test_state_is_read_from_the_buckets_of_the_wanted_keys_only(frame, state, capsys):
+    remembered = state(buckets=8)
+    remembered.table.append(remembered.hashed(frame([(f"k{i}", "d", "q", "v", i) for i in range(100)])))
+    found = remembered.versions_of(frame([("k7",), ("k7",)], "rowkey STRING"))
+    assert rows(found) == [("k7", "d", "q", "v", 7)]
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[[^]]*range_id#\d+ = \d", capsys.readouterr().out)
+
+
 def test_late_writes_count_in_their_hour(landing, run, batch_table):
     writes, rates = landing("rowkey STRING, ts BIGINT, cells INT"), batch_table(monitors.WRITE_RATE_SCHEMA)
     writer = monitors.count_range_writes(writes.stream, ["m"], rates)
@@ -193,14 +234,14 @@ def test_late_writes_count_in_their_hour(landing, run, batch_table):
     assert rows(hours) == [(0, -3_600_000, 1, 0), (0, 0, 2, 5), (1, 3_600_000_000, 1, 1)]
 
 
-def test_a_newer_write_lifts_an_expiry_for_good(spark, landing, run, new_name, batch_table):
+def test_a_newer_write_lifts_an_expiry_for_good(landing, run, state, batch_table):
     cells, ages = landing(), batch_table(monitors.ROW_AGE_SCHEMA)
-    times = monitors.create_time_mirror(spark, new_name(), buckets=1)
-    writer = monitors.watch_expiry(cells.stream, 100, times, ages, max_loads=1)
+    times = state(buckets=1, max_loads=1)
+    writer = monitors.watch_expiry(cells.stream, 100, times, ages)
     cells.add(("lifted", "d", "q", "", 1), ("fresh", "d", "q", "", 100), ("untouched", "d", "q", "", 99))
     run(writer, PUBLISHED)
     cells.add(("lifted", "d", "q", "", 200), ("fresh", "d", "q", "", 2), ("fresh", "d", "r", "", 300))
     run(writer, WRITTEN)
     watched = ages.latest(["rowkey"])
     assert rows(watched) == [("fresh", 2, 100, False), ("lifted", 1, 200, False), ("untouched", 1, 99, True)]
-    assert times.versions().count() == 4
+    assert times.table.versions().count() == 4
