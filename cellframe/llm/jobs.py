@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellframe.llm.alignment import align_tokens, rate_links
 from cellframe.llm.bottom_k import Similarity
 from cellframe.llm.decontamination import find_contamination
 from cellframe.llm.language_model import score_texts
 from cellframe.llm.near_duplicates import find_near_duplicates
 from cellframe.llm.packing import pack_pieces, token_pieces
 from cellframe.llm.personal_data import find_personal_data
+from cellframe.llm.quality import score_quality, train_quality
 from cellframe.llm.sharding import shard_documents
 from cellframe.llm.token_counts import count_tokens
 from cellframe.llm.top_k import quantize, top_inner_products
@@ -36,9 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out(folds: int) -> Column:
-    """True for one document in ``folds``, by the checksum of its id, and for rows without an id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(True))
+def fold(folds: int) -> Column:
+    """A document's fold from 0, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def is_held_out(folds: int, held_out: int = 0) -> Column:
+    """True for the documents of one fold, and for rows without an id."""
+    return F.coalesce(fold(folds) == held_out, F.lit(True))
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -114,3 +121,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (dict(zip(("verdict", "host", "path"), rule)) for rule in URL_RULES)
     rules = report_rows(spark, records, "verdict string, host string, path string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are in the whole corpus."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"))
+    rated = rate_links(aligned.withColumn("groups", F.expr("IF(n_groups = 0, '', sha2(groups, 256))")))
+    return rated.select(*rated.drop("groups").columns, F.col("groups").alias("groups_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with the labels of two in three, and mark those that the model never saw."""
+    documents, held_out = read_table(spark, data_dir, "documents"), is_held_out(3, 1)
+    model = train_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

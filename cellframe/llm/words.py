@@ -39,16 +39,25 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.ids]
 
 
+def split_words(texts: pa.Array) -> Words:
+    """What stands between ASCII white space, as it is written."""
+    lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    parts = lists.flatten()
+    is_word = pc.binary_length(parts).to_numpy() > 0
+    encoded = parts.filter(is_word).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(is_word)[lists.offsets.to_numpy()])
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A to Z in lower case."""
-    return _split(pc.ascii_lower(texts))
+    return split_words(pc.ascii_lower(texts))
 
 
 def bare_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case. Every Chinese or Japanese character is a word of its own."""
     content, bounds = text_bytes(pc.replace_substring_regex(texts, _WIDE_SEPARATOR_OR_IDEOGRAPH, r" \1 "))
     blanked = content.tobytes().translate(_ASCII_PUNCTUATION_TO_SPACE)
-    return _split(pc.utf8_lower(cut_bytes(blanked, bounds, pa.string())))
+    return split_words(pc.utf8_lower(cut_bytes(blanked, bounds, pa.string())))
 
 
 def extend_runs(runs: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
@@ -58,11 +67,3 @@ def extend_runs(runs: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
-
-
-def _split(texts: pa.Array) -> Words:
-    lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
-    parts = lists.flatten()
-    is_word = pc.binary_length(parts).to_numpy() > 0
-    encoded = parts.filter(is_word).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(is_word)[lists.offsets.to_numpy()])

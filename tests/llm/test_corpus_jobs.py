@@ -14,7 +14,14 @@ import pytest
 
 import corpus_pipeline
 from cellframe.llm import jobs
-from tests.llm import test_language_model, test_near_duplicates, test_personal_data, test_top_k, test_url_filter
+from tests.llm import (
+    test_alignment,
+    test_language_model,
+    test_near_duplicates,
+    test_personal_data,
+    test_top_k,
+    test_url_filter,
+)
 from tests.llm.samples import odd_rows, prose, rows_of
 
 
@@ -40,6 +47,22 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
+def test_quality_on_held_out_documents(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    labels, scored = dict(read(data_dir, "labels", "doc_id", "quality")), jobs.quality_scores(spark, data_dir).collect()
+    assert all(row.held_out == (fold(row.doc_id, 3) == 1) for row in scored)
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels)
+    assert outcomes[0, 1] <= 0.03 * outcomes[0, 0] and outcomes[1, 0] <= 0.01 * outcomes[1, 1]
+
+
+def test_token_alignments(spark, data_dir):
+    expected = Counter(
+        (*row[:5], *row[6:], row[5] and hashlib.sha256(row[5].encode()).hexdigest())
+        for row in test_alignment.brute_force(read(data_dir, "documents", "doc_id", "text"))
+    )
+    assert rows_of(jobs.token_alignments(spark, data_dir)) == expected
+
+
 def test_near_duplicate_groups(spark, data_dir):
     expected = test_near_duplicates.brute_force(read(data_dir, "documents", "doc_id", "text"), 2)
     assert rows_of(jobs.near_duplicates(spark, data_dir)) == expected
