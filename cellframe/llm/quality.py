@@ -2,7 +2,7 @@
 
 Every word is read in two ways: as it is spelled, and as its shape, in which a run of capitals, other letters or digits
 is one mark. The shapes of ``Today,`` and ``BUY!!`` are ``Aa,`` and ``A!!``, and a word that repeats one just before it
-has a shape of its own. So what is learned about shouting, markup or stuffing carries over to words that no label covers.
+has a shape of its own. So what is learned about shouting, markup or stuffing carries over to words without labels.
 """
 
 from __future__ import annotations

@@ -42,8 +42,8 @@ def libraries():
         return [(i, bytes(byte_of[letter] for letter in first.id_to_token(i))) for i in ids]
 
     def b(text):
-        pieces = ((i, second.id_to_piece(i)) for i in second.encode(text))
-        return [(i, bytes([int(p[1:-1], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()) for i, p in pieces]
+        pieces = ((i, second.id_to_piece(i).replace("▁", " ")) for i in second.encode(text))
+        return [(i, bytes([int(piece[1:-1], 16)]) if second.is_byte(i) else piece.encode()) for i, piece in pieces]
 
     return a, b
 
