@@ -3,7 +3,9 @@
 from cellframe.model import TableName, WritePath
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.rows import to_rows, to_typed_rows
-from cellframe.plans.load import BadKeysError, LoadReport, ingest, run_load
+from cellframe.plans.ledger import LoadLedger
+from cellframe.plans.load import BadKeysError, ingest, run_load
+from cellframe.plans.reports import LoadReport
 from cellframe.plans.settings import InvalidSettingsError, LoadSettings, Mode
 from cellframe.scratch import scratch_scope
 from cellframe.storage.table import CellTable, Receipt
@@ -13,6 +15,7 @@ __all__ = [
     "CellTable",
     "ColumnMapping",
     "InvalidSettingsError",
+    "LoadLedger",
     "LoadReport",
     "LoadSettings",
     "Mode",

@@ -14,7 +14,6 @@ from pyspark.errors import AnalysisException
 from cellframe.plans.load import ingest
 from cellframe.session import build_session
 from cellframe.storage.staging import TooManyFilesError
-from cellframe.storage.table import Receipt
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--staging-dir", help="where to stage files, on the table's file system")
     parser.add_argument("--run-at", type=datetime.fromisoformat, help="the time of the load (default: now)")
     parser.add_argument("--zone", help="the time zone in which a purge counts days (default: UTC)")
-    parser.add_argument("--load-id", dest="receipt", type=Receipt, help="a name that makes a rerun safe")
+    parser.add_argument("--load-id", help="a name that makes a rerun safe")
     parser.add_argument("--preview-rows", type=int, help="how many rows to show on standard error (default: 10)")
     parser.add_argument("--ranges", type=int, help="the number of key ranges of a new table (default: 5)")
     parser.add_argument("--format", dest="output_format", help="write through this Spark data source instead")

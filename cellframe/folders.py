@@ -79,6 +79,18 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The contents of a small file."""
+    files, path = _resolve(spark, location)
+    if not files.exists(path):
+        raise FileNotFoundError(location)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def same_file_system(spark: SparkSession, first: str, second: str) -> bool:
     """Whether a folder can move from one location to the other without its bytes passing through Spark."""
     return _resolve(spark, first)[0].getUri().equals(_resolve(spark, second)[0].getUri())

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellframe.functions.quoting import quoted
 
@@ -21,6 +23,43 @@ def epoch_millis(name: str) -> Column:
     return F.expr(f"CAST(floor(CAST({since_epoch} AS DECIMAL(20, 6)) * 1000) AS BIGINT)")
 
 
+@dataclass(frozen=True)
+class SourceTime:
+    """A source's column of timestamps, dates or epoch milliseconds. What has no zone is taken as UTC."""
+
+    name: str
+    kind: T.DataType
+
+    def __post_init__(self) -> None:
+        if not isinstance(self.kind, (T.TimestampType, T.TimestampNTZType, T.DateType, T.IntegralType)):
+            raise ValueError(f"a time must be a timestamp, a date or a whole number, not {self.kind.simpleString()}")
+
+    def millis(self) -> Column:
+        column = F.col(quoted(self.name))
+        match self.kind:
+            case T.TimestampType():
+                return F.unix_millis(column)
+            case T.TimestampNTZType():
+                return epoch_millis(self.name)
+            case T.DateType():
+                return F.unix_date(column).cast("bigint") * DAY_MS
+        return column.cast("bigint")
+
+    def at_or_after(self, ts: int) -> Column:
+        """``millis() >= ts`` as a comparison of the bare column with a constant, which a data source can apply."""
+        days, rest = divmod(ts, DAY_MS)
+        match self.kind:
+            case T.TimestampType():
+                bound = f"timestamp_millis({ts:d}L)"
+            case T.TimestampNTZType():
+                bound = f"CAST(date_from_unix_date({days}) AS TIMESTAMP_NTZ) + INTERVAL {rest} MILLISECONDS"
+            case T.DateType():
+                bound = f"date_from_unix_date({days + (rest > 0)})"
+            case _:
+                bound = f"{ts:d}L"
+        return F.expr(f"{quoted(self.name)} >= {bound}")
+
+
 def to_millis(moment: datetime) -> int:
     """The moment as a cell time. A moment without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -20,15 +20,12 @@ from cellframe.jobs.warehouse import (
 from cellframe.jobs.workspace import Workspace
 from cellframe.model import CELL, CELL_COLUMNS
 from cellframe.operators.versions import current_cells
-from cellframe.plans import maintenance
+from cellframe.plans import imports
 from cellframe.plans.counters import Counters
 from cellframe.plans.incremental import load_since_mark
 from cellframe.plans.load import ingest, open_table
-from cellframe.sources.local import collect_bounded
 from cellframe.storage.table import Step
 
-MAX_RUNS = 10_000
-
 SEGMENT_SQL = f"""
     SELECT {CONTRACT_KEY_SQL} AS rowkey, phone AS cellPhone, segment_code AS codDefault, segment_name AS dscDefault,
            account_id AS contractNumber, ref_date AS datReferenc, tax_id AS numCpf, operator_code AS operatorCode,
@@ -51,7 +48,7 @@ def import_cell_files(spark: SparkSession, data_dir: str) -> DataFrame:
     target, folder = workspace.seeded(data_dir, read_split_points(spark, data_dir)), workspace.folder("export")
     files = max(spark.sparkContext.defaultParallelism, 2)
     read_table(spark, data_dir, "replica_cells").repartition(files).sortWithinPartitions(*CELL).write.parquet(folder)
-    maintenance.import_cell_files(target, folder)
+    imports.import_cell_files(target, folder)
     before = current_cells(read_table(spark, data_dir, "stored_cells")).selectExpr(*CELL, "value AS old")
     effect = "CASE WHEN old IS NULL THEN 'added' WHEN old <> value THEN 'changed' ELSE 'kept' END AS effect"
     compared = target.current(with_range=True).join(before, list(CELL), "left")
@@ -74,10 +71,10 @@ def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, load what changed since a day before the high-water mark. One run is stopped midway."""
     register_tables(spark, data_dir, "contract_updates")
     target = open_table(spark, Workspace(spark).name(), keyed_updates(spark, data_dir)[0])
-    runs = collect_bounded(spark.sql("SELECT DISTINCT run_id FROM contract_updates"), MAX_RUNS, "runs")
-    for number, (run_id,) in enumerate(sorted(runs)):
+    runs = spark.sql("SELECT DISTINCT run_id FROM contract_updates ORDER BY run_id")
+    for number, (run_id,) in enumerate(runs.toLocalIterator()):
         arguments = target, DELIVERED_UPDATES_SQL.format(run_id=run_id), "changed_at", timedelta(days=1)
-        if number == len(runs) // 2:
+        if number == 1:
             with suppress(_StoppedError):
                 load_since_mark(*arguments, on_step=_stop_when_attached)
         load_since_mark(*arguments)

@@ -52,7 +52,7 @@ def export_sorted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all stored versions by key range, check the limit on files, and report what each range received."""
     staging = StagingFolder(spark, Workspace(spark).folder("staging"))
-    staging.stage(read_table(spark, data_dir, "stored_cells"), read_split_points(spark, data_dir))
+    staging.stage(read_table(spark, data_dir, "stored_cells"), read_split_points(spark, data_dir), bulk=True)
     staging.check_file_limit()
     return staging.layout_report()
 
@@ -70,7 +70,7 @@ def load_salted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     target = CellTable.create(spark, Workspace(spark).name("salted"), SALT_DIGITS[1:])
     salted = current_cells(read_table(spark, data_dir, "stored_cells")).withColumn("rowkey", salted_key())
     with target.change() as change:
-        change.add(salted).check_file_limit()
+        change.add(salted, bulk=True)
     return target.versions(with_range=True).withColumnRenamed("rowkey", "salted_key")
 
 

@@ -19,13 +19,13 @@ from cellframe.jobs.warehouse import (
     register_tables,
 )
 from cellframe.jobs.workspace import TARGET, Workspace
-from cellframe.plans.load import LoadReport, run_load
+from cellframe.plans.ledger import ENTRY_SCHEMA, LoadLedger
+from cellframe.plans.load import run_load
+from cellframe.plans.reports import LoadReport
 from cellframe.plans.schedule import ScheduledLoad, run_schedule
 from cellframe.plans.settings import Mode
-from cellframe.sources.local import collect_bounded, report_rows
-from cellframe.storage.table import CellTable, Receipt, Step, StepListener
-
-MAX_SCHEDULED_RUNS = 10_000
+from cellframe.sources.local import report_rows
+from cellframe.storage.table import CellTable, Step, StepListener
 
 _REPORT_SCHEMA = """run_id BIGINT, status STRING, mode STRING, retention_days INT, path STRING, family STRING,
     source_rows BIGINT, row_keys BIGINT, cells_written BIGINT"""
@@ -60,6 +60,21 @@ def load_schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, shown)
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit a schedule that was stopped in the middle of publishing a run and then started again: what the targets'
+    ledgers list, which is every valid run exactly once, with its settings and counts."""
+    workspace = Workspace(spark)
+    loads, tables = _read_schedule(workspace, data_dir)
+    with suppress(_Stopped):
+        _run(workspace, loads, _stop_at(Step.ATTACHED, after=len(loads) // 2))
+    _run(workspace, loads)
+    history = report_rows(spark, [], f"target STRING, {ENTRY_SCHEMA}")
+    for target, name in tables.items():
+        if table := CellTable.find(spark, workspace.name(name)):
+            history = history.unionByName(LoadLedger(table).entries().withColumn("target", F.lit(target)))
+    return history.drop("rows_purged", "stored_as", "staged_at")
+
+
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill for a purging bulk load: stop it once it is staged, again while it publishes, let it finish,
     and start it once more. Returns each row's stored cells, counted by whether this load wrote them."""
@@ -67,7 +82,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     target = workspace.seeded(data_dir)
     settings = workspace.settings(
-        mode=Mode.PURGE, retention_days=RETENTION_DAYS, receipt=Receipt("purge and load"), **LAST_UPDATE_WINS
+        mode=Mode.PURGE, retention_days=RETENTION_DAYS, load_id="purge and load", **LAST_UPDATE_WINS
     )
     for on_step in (_stop_at(Step.STAGED), _stop_at(Step.ATTACHED), None, None):
         with suppress(_Stopped):
@@ -81,7 +96,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_schedule(workspace: Workspace, data_dir: str) -> tuple[list[ScheduledLoad], dict[str, str]]:
     """The scheduled loads, each of its own run's updates, and the table that stands for each target."""
     register_tables(workspace.spark, data_dir, "contract_updates")
-    runs = collect_bounded(read_table(workspace.spark, data_dir, "load_runs"), MAX_SCHEDULED_RUNS, "scheduled runs")
+    runs = list(read_table(workspace.spark, data_dir, "load_runs").toLocalIterator())
     tables = {target: _table_for(target) for target in (TARGET, *(run.target for run in runs))}
     loads = [
         ScheduledLoad(

@@ -34,6 +34,11 @@ LOAD_ENTRY_POINT = f"""
     FROM load_runs LEFT JOIN loaded USING (run_id)
 """
 
+LOAD_HISTORY = f"""
+    SELECT target, 'run ' || run_id AS load_id, {millis("run_at")} AS ts, calls.* EXCLUDE (run_id, status)
+    FROM ({LOAD_ENTRY_POINT}) AS calls JOIN load_runs USING (run_id) WHERE status = 'loaded'
+"""
+
 _IS_CURRENT = "row_number() OVER (PARTITION BY target, rowkey, family, qualifier ORDER BY ts DESC, value DESC) = 1"
 
 # Each step holds the state of all targets after one run. A row of nulls keeps the steps going when all are empty.

@@ -12,7 +12,6 @@ from cellframe.jobs.warehouse import RUN_AT, read_table
 from cellframe.model import TableName
 from cellframe.plans.load import open_table, run_load
 from cellframe.plans.settings import LoadSettings
-from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable
 
 TARGET = "segments"
@@ -52,8 +51,8 @@ class Workspace:
         """
         cells = read_table(self.spark, data_dir, "stored_cells")
         if split_points is None:
-            seeded, layout = open_table(self.spark, self.name(table), cells), Layout.BY_RANGE
+            seeded = open_table(self.spark, self.name(table), cells)
         else:
-            seeded, layout = CellTable.create(self.spark, self.name(table), split_points), Layout.BY_CELL
-        seeded.append(cells, layout)
+            seeded = CellTable.create(self.spark, self.name(table), split_points)
+        seeded.append(cells)
         return seeded

@@ -16,24 +16,34 @@ from cellframe.model import CELL_COLUMNS, WritePath
 from cellframe.operators.mapping import ColumnMapping
 
 
-def dedup_by_key(rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:
+def dedup_by_key(rows: DataFrame, key: str | Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """One whole row per key, the greatest by ``order_by`` with nulls lowest, and the count ``source_rows``."""
-    others = [name for name in rows.columns if name != key]
+    keys = [key] if isinstance(key, str) else key
+    others = [name for name in rows.columns if name not in keys]
     ranking = ", ".join(map(quoted, dict.fromkeys([*order_by, *others]))) or "NULL"
     return (
-        rows.groupBy(quoted(key))
+        rows.groupBy(*map(quoted, keys))
         .agg(F.expr(f"max(struct({ranking})) AS _winner"), F.expr("count(*) AS source_rows"))
-        .selectExpr(quoted(key), *(f"_winner.{quoted(name)}" for name in others), "source_rows")
+        .selectExpr(*map(quoted, keys), *(f"_winner.{quoted(name)}" for name in others), "source_rows")
     )
 
 
-def winning_rows(source: DataFrame, mapping: ColumnMapping, path: WritePath) -> DataFrame:
-    """Per ``rowkey``, the text that the write path stores in each of the mapping's slots, and ``source_rows``."""
-    rows = mapping.text_rows(source)
+def winning_rows(source: DataFrame, mapping: ColumnMapping, path: WritePath, sample: int | None = None) -> DataFrame:
+    """Per ``rowkey``, the text that the write path stores in each of the mapping's slots, and ``source_rows``.
+
+    With ``sample``, that many of the first rows of every input task also come through unmerged. They ride along in
+    the same pass as groups of their own, and are the only rows with a ``sample_no``.
+    """
+    rows, keys = mapping.text_rows(source), ["rowkey"]
+    if sample is not None:
+        # The low 33 bits of the id count the rows of a task.
+        copies = f"explode(IF(sample_no % {1 << 33} < {sample:d}, array(NULL, sample_no), array(NULL)))"
+        rows = rows.withColumn("sample_no", F.monotonically_increasing_id()).withColumn("sample_no", F.expr(copies))
+        keys.append("sample_no")
     if path is WritePath.BULK:
-        return dedup_by_key(rows, "rowkey", mapping.order_slots).drop(*mapping.order_slots)
+        return dedup_by_key(rows, keys, mapping.order_slots).drop(*mapping.order_slots)
     supplied = (last_supplied(slot, mapping.order_slots).alias(slot) for slot in mapping.slots.values())
-    return rows.groupBy("rowkey").agg(*supplied, F.expr("count(*) AS source_rows"))
+    return rows.groupBy(*keys).agg(*supplied, F.expr("count(*) AS source_rows"))
 
 
 def last_supplied(value: str, order_by: Sequence[str]) -> Column:

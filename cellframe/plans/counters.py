@@ -41,8 +41,11 @@ class Counters:
         """
         sound = increments.where(has_key() & has_key("qualifier") & F.col("amount").isNotNull())
         once = sound.selectExpr("BIGINT(increment_id)", *_COUNTER, "BIGINT(amount)").distinct()
+        first, last = once.agg(F.min("increment_id"), F.max("increment_id")).first()
         with self.table.change(on_step=on_step) as change:
-            new = once.join(self.taken().select("increment_id"), "increment_id", "left_anti")
+            # Ids mostly rise from batch to batch, so these bounds let Parquet skip the ledger's earlier files.
+            seen = self.taken().select("increment_id").where(F.col("increment_id").between(first, last))
+            new = once.join(seen, "increment_id", "left_anti")
             with materialize(new, ranges=F.collect_set(self.table.range_of())) as pending:
                 if not pending.count:
                     return

@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Row
+from pyspark.sql import types as T
+
 from cellframe.model import WritePath
+from cellframe.operators.mapping import ColumnMapping
+from cellframe.plans.ledger import LoadLedger
 from cellframe.plans.load import open_table
+from cellframe.plans.reports import LoadReport, show_rows
 from cellframe.plans.settings import InvalidSettingsError, LoadSettings, Mode
 from cellframe.scratch import materialize
 from cellframe.sources.csv_files import CsvFiles
 from cellframe.storage.table import CellTable
 
+# The shown mapping lists the names of the shown lines and so many others. All names are loaded.
+SHOWN_NAMES = 200
+
 
 def upsert_csv(files: CsvFiles, settings: LoadSettings, label: str = "load") -> CellTable:
     """Upsert the lines that have a key, creating the table if it is missing. Every header name is a qualifier."""
     if (settings.mode, settings.path) != (Mode.APPEND, WritePath.UPSERT) or settings.output_format:
         raise InvalidSettingsError("files are loaded by upserts in append mode, into a cell table")
+    spark = files.files.sparkSession
+    table = CellTable.find(spark, settings.table)
+    if table and LoadLedger(table).has_applied(settings):
+        return table
+    if settings.preview_rows:
+        _show(files, settings)
     with materialize(files.cells(settings.key, settings.family, settings.ts)) as cells:
-        table = open_table(cells.rows.sparkSession, settings.table, cells.rows, ranges=settings.ranges)
-        if not (settings.receipt and table.has_applied(settings.receipt)):
-            with table.change(settings.receipt, settings.staging_dir) as change:
-                change.add(cells.rows, label=label)
-    return table
+        ledger = LoadLedger(table or open_table(spark, settings.table, cells.rows, ranges=settings.ranges))
+        with ledger.change(settings) as change:
+            change.add(cells, label=label)
+            written = {"cells_written": cells.count, "partitions": tuple(change.publication.added)}
+            ledger.record(change, LoadReport(settings, (), files.line_count, **written))
+    return ledger.table
+
+
+def _show(files: CsvFiles, settings: LoadSettings) -> None:
+    lines = [dict(zip(line.names, line.fields)) for line in files.lines.take(settings.preview_rows)]
+    known = {name for (name,) in files.names.orderBy("name").take(SHOWN_NAMES)}.union(*lines)
+    names = [settings.key, *sorted(known - {None, settings.key})]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    preview = [Row(*names)(*map(line.get, names)) for line in lines]
+    show_rows(names, preview, files.line_count, ColumnMapping(schema, settings.key, settings.family), settings)

@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellframe.functions.keys import composite_key, key_defect
-from cellframe.functions.quoting import quoted
-from cellframe.functions.times import epoch_millis
-from cellframe.model import CELL_COLUMNS, DEFAULT_FAMILY, DEFAULT_KEY, TableName, WritePath
-from cellframe.operators.cells import row_cells, timed_cells, to_cells
+from cellframe.functions.times import SourceTime
+from cellframe.model import CELL_COLUMNS, TableName, WritePath
+from cellframe.operators.cells import row_cells, to_cells
 from cellframe.operators.comparison import in_columns, snapshot_actions, with_stored_value
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.skew import narrow_to_keys
-from cellframe.plans.load import BadKeysError, LoadReport, run_load
+from cellframe.plans.ledger import LoadLedger
+from cellframe.plans.load import refuse_bad_keys, run_load
 from cellframe.plans.maintenance import stage_delete
-from cellframe.plans.settings import LoadSettings
+from cellframe.plans.reports import LoadReport, show_source
+from cellframe.plans.settings import LoadSettings, Mode
 from cellframe.scratch import materialize
 from cellframe.storage.batch_table import BatchTable
-from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable, StepListener
 
 
@@ -32,9 +32,9 @@ def upsert_changes(table: CellTable, source: DataFrame, mapping: ColumnMapping,
         columns = in_columns(table.versions(), mapping.family, mapping.qualifiers)
         stored = narrow_to_keys(columns, mapping.text_rows(source))
         compared = with_stored_value(to_cells(source, mapping, WritePath.UPSERT, ts), stored)
-        changed = materialize(compared.where("NOT value <=> stored_value")).rows
+        changed = materialize(compared.where("NOT value <=> stored_value"))
         change.add(changed)
-    return changed
+    return changed.rows
 
 
 def load_since_mark(
@@ -43,35 +43,49 @@ def load_since_mark(
     time_column: str,
     overlap: timedelta,
     *,
-    key: str = DEFAULT_KEY,
-    family: str = DEFAULT_FAMILY,
     mark: str = "high water",
     on_step: StepListener | None = None,
-) -> None:
+    **further: Any,
+) -> LoadReport:
     """Load the rows from ``overlap`` before the latest time that earlier runs took, each stamped with its own time.
 
-    Rows without a time are never taken. A version that is stored already is not stored again, and the mark moves
-    together with the cells, so a run may be stopped and repeated.
+    The time column holds timestamps, dates or epoch milliseconds. It is compared as it is, so the source can skip all
+    that is older. Rows without a time are never taken. A version that is stored already is not stored again, and the
+    mark moves together with the cells, so a run may be stopped and repeated. ``further`` takes the ``key``, ``family``,
+    ``preview_rows``, ``staging_dir`` and ``load_id`` of :class:`LoadSettings`.
     """
+    settings, ledger = LoadSettings(table.name, mode=Mode.APPEND, path=WritePath.UPSERT, **further), LoadLedger(table)
     rows = table.spark.sql(source) if isinstance(source, str) else source
-    has_zone = isinstance(rows.schema[time_column].dataType, T.TimestampType)
-    timed = rows.withColumn(time_column, F.unix_millis(quoted(time_column)) if has_zone else epoch_millis(time_column))
-    time, row_key = F.col(quoted(time_column)), F.col(quoted(key)).cast("string")
-    with table.change(on_step=on_step) as change:
-        reached, stored = table.mark(mark), table.versions()
-        due = timed.where(time.isNotNull())
-        if reached is not None:
-            earliest = reached - overlap // timedelta(milliseconds=1)
-            due, stored = due.where(time >= earliest), stored.where(F.col("ts") >= earliest)
-        measures = {"latest": F.max(time), "null": F.count_if(row_key.isNull()), "empty": F.count_if(row_key == "")}
-        with materialize(due, **measures) as taken:
-            if taken.measures["null"] or taken.measures["empty"]:
-                raise BadKeysError(key, taken.measures["null"], taken.measures["empty"])
+    mapping = ColumnMapping(rows.schema, settings.key, settings.family, [time_column], [time_column])
+    columns = tuple(name for name in rows.columns if name in mapping.slots)
+    if ledger.has_applied(settings, on_step):
+        return LoadReport(settings, columns, done_before=True)
+
+    reached, stored = table.mark(mark), table.versions()
+    earliest = None if reached is None else reached - overlap // timedelta(milliseconds=1)
+    bad_keys = {"null_keys": F.expr("count_if(rowkey IS NULL)"), "empty_keys": F.expr("count_if(rowkey = '')")}
+    with materialize(rows_since(rows, mapping, earliest), latest=F.max("ts"), **bad_keys) as taken:
+        named = taken.rows.select("rowkey", *map(mapping.slots.get, columns)).toDF(mapping.key, *columns)
+        preview = show_source(named, taken.count, mapping, settings)
+        refuse_bad_keys(mapping.key, taken)
+        cells = row_cells(taken.rows, mapping, WritePath.UPSERT, F.col("ts")).distinct()
+        known = (stored if earliest is None else stored.where(F.col("ts") >= earliest)).distinct()
+        unknown = cells.join(known, list(CELL_COLUMNS), "left_anti")
+        with materialize(unknown) as new, ledger.change(settings, on_step) as change:
+            change.add(new)
             if taken.count:
-                cells = timed_cells(taken.rows, family, key, time_column).distinct()
-                change.add(cells.join(stored.distinct(), list(CELL_COLUMNS), "left_anti"), Layout.BY_RANGE)
                 latest = taken.measures["latest"]
                 change.save_mark(mark, latest if reached is None else max(reached, latest))
+            written = {"cells_written": new.count, "partitions": tuple(change.publication.added)}
+            return ledger.record(change, LoadReport(settings, columns, taken.count, preview=preview, **written))
+
+
+def rows_since(source: DataFrame, mapping: ColumnMapping, earliest: int | None) -> DataFrame:
+    """The mapping's text rows whose time, which is its one ordering column, is ``earliest`` or later, as ``ts``."""
+    (name,), (slot,) = mapping.order_by, mapping.order_slots
+    time = SourceTime(slot, source.schema[name].dataType)
+    due = F.col(slot).isNotNull() if earliest is None else time.at_or_after(earliest)
+    return mapping.text_rows(source).where(due).withColumn("ts", time.millis()).drop(slot)
 
 
 def sync_to_snapshot(table: CellTable, snapshot: DataFrame, mapping: ColumnMapping, ts: int) -> DataFrame:

@@ -12,10 +12,9 @@ from cellframe.model import TableName
 from cellframe.operators.comparison import in_columns, with_stored_value
 from cellframe.operators.skew import narrow_to_keys
 from cellframe.operators.versions import current_cells
-from cellframe.plans.load import open_table, sort_by_key
+from cellframe.plans.load import open_table
 from cellframe.plans.maintenance import stage_delete
 from cellframe.scratch import materialize
-from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable
 
 _INDEX_FAMILY = "i"
@@ -41,8 +40,7 @@ class ValueIndex:
             store = open_table(versions.sparkSession, name, entries.rows, entries.count)
             with store.change() as change:
                 change.clear()
-                in_key_order = sort_by_key(entries, None)
-                change.add(in_key_order, Layout.AS_GIVEN).check_file_limit()
+                change.add(entries, bulk=True)
         return cls(store, family, qualifier)
 
     def entries(self) -> DataFrame:

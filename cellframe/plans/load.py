@@ -3,34 +3,30 @@
 from __future__ import annotations
 
 import logging
-import math
-import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.functions.ranges import range_of
 from cellframe.model import DEFAULT_FAMILY, DEFAULT_KEY, DEFAULT_NAMESPACE, NEW_TABLE_RANGES, TableName, WritePath
 from cellframe.operators.cells import row_cells, winning_rows
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.operators.splits import estimate_split_points
+from cellframe.plans.ledger import LoadLedger
 from cellframe.plans.maintenance import stage_purge
+from cellframe.plans.reports import LoadReport, show_source
 from cellframe.plans.settings import InvalidSettingsError, LoadSettings, Mode, parse_ingestion
 from cellframe.scratch import Materialized, materialize
 from cellframe.storage.connector import write_to_connector
-from cellframe.storage.staging import MAX_FILES_PER_RANGE_AND_FAMILY, Layout
-from cellframe.storage.table import CellTable, Partition, StepListener
+from cellframe.storage.spreading import spread
+from cellframe.storage.staging import Layout, own_files_per_range
+from cellframe.storage.table import CellTable, StepListener
 
 log = logging.getLogger(__name__)
 
 _SAMPLE_KEYS_PER_RANGE = 1_000
-# Uncompressed bytes of rows: less is not worth a task and a file of its own, and more makes files unwieldy.
-_MIN_TASK_BYTES = 4 << 20
-_MAX_TASK_BYTES = 1 << 30
-_SHOWN_CHARS = 60
 
 
 class BadKeysError(ValueError):
@@ -42,24 +38,6 @@ class BadKeysError(ValueError):
         self.empty_keys = empty_keys
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What one start of a load did. The counts are zero if an earlier start had done the work."""
-
-    settings: LoadSettings
-    columns: tuple[str, ...]
-    """The value columns, in the source's order."""
-    source_rows: int = 0
-    row_keys: int = 0
-    cells_written: int = 0
-    rows_purged: int = 0
-    partitions: tuple[Partition, ...] = ()
-    """The table's partitions that hold the new cells."""
-    preview: tuple[Row, ...] = ()
-    """The rows that were shown, as the text that is written."""
-    done_before: bool = False
-
-
 def ingest(
     spark: SparkSession,
     source: str | DataFrame,
@@ -100,8 +78,9 @@ def run_load(
 ) -> LoadReport:
     """Load the result of a SQL query, or a DataFrame, creating the table if it is missing.
 
-    The source is evaluated once, into one row per key, so the keys that are checked are the keys that are written.
-    The table changes only after everything is staged, and a load that fails leaves it as it was.
+    The source is evaluated once, into one row per key and a sample of its own rows, so the rows that are shown and the
+    keys that are checked are those that are written. The table changes only after everything is staged, together with
+    its ledger, and a load that fails leaves both as they were.
     """
     rows = spark.sql(source) if isinstance(source, str) else source
     mapping = ColumnMapping(rows.schema, settings.key, settings.family, settings.order_by, settings.unstored)
@@ -110,41 +89,31 @@ def run_load(
         return _load_through_connector(rows, mapping, columns, settings)
     if not spark.catalog.databaseExists(settings.table.namespace):
         raise InvalidSettingsError(f"there is no namespace {settings.table.namespace!r}")
-    if table := CellTable.find(spark, settings.table):
-        # The source may read this very table, so a change that was left half published is finished first.
-        table.recover(on_step)
-        if settings.receipt and table.has_applied(settings.receipt):
-            log.info("%s already holds the load %s", settings.table, settings.receipt)
-            return LoadReport(settings, columns, done_before=True)
-
-    with _checked_winners(rows, mapping, settings.path) as winners:
-        named = winners.rows.select("rowkey", *(mapping.slots[name] for name in columns)).toDF(mapping.key, *columns)
-        preview = _show(named, winners.measures["source_rows"], mapping, settings)
+    # The source may read this very table, so a change that was left half published is finished first.
+    table = CellTable.find(spark, settings.table)
+    if table and LoadLedger(table).has_applied(settings, on_step):
+        log.info("%s already holds the load %s", settings.table, settings.load_id or settings.receipt)
+        return LoadReport(settings, columns, done_before=True)
+
+    winners, sample = _evaluate(rows, mapping, settings)
+    with winners:
+        named = sample.select("rowkey", *(mapping.slots[name] for name in columns)).toDF(mapping.key, *columns)
+        preview = show_source(named, winners.measures["source_rows"], mapping, settings)
+        refuse_bad_keys(mapping.key, winners)
         table = table or open_table(spark, settings.table, winners.rows, winners.count, settings.ranges)
-        limited_ranges = table.split_points if settings.path is WritePath.BULK else None
-        in_key_order = sort_by_key(winners, limited_ranges, settings.partitions)
+        bulk, ledger = settings.path is WritePath.BULK, LoadLedger(table)
+        in_key_order = sort_by_key(winners, table.split_points, bulk, settings.partitions)
         cells = row_cells(in_key_order, mapping, settings.path, F.lit(settings.ts))
-        with table.change(settings.receipt, settings.staging_dir, on_step) as change:
-            rows_purged = 0
+        with ledger.change(settings, on_step) as change:
+            purged = stage_purge(change, settings.cutoff) if settings.mode is Mode.PURGE else 0
             if settings.mode is Mode.TRUNCATE:
                 change.clear()
-            elif settings.mode is Mode.PURGE:
-                rows_purged = stage_purge(change, settings.cutoff)
-            staged = change.add(cells, Layout.AS_GIVEN)
-            if settings.path is WritePath.BULK:
-                staged.check_file_limit()
-
-    log.info("wrote %d cells to %s", winners.measures["cells"], settings.table)
-    return LoadReport(
-        settings,
-        columns,
-        source_rows=winners.measures["source_rows"],
-        row_keys=winners.count,
-        cells_written=winners.measures["cells"],
-        rows_purged=rows_purged,
-        partitions=tuple(Partition(staged.name, range_id) for range_id in sorted(staged.files_per_range)),
-        preview=preview,
-    )
+            staged = change.add(cells, Layout.AS_GIVEN, bulk=bulk)
+            own = tuple(partition for partition in change.publication.added if partition.load_id == staged.name)
+            counts = winners.measures["source_rows"], winners.count, winners.measures["cells"], purged
+            report = ledger.record(change, LoadReport(settings, columns, *counts, partitions=own, preview=preview))
+    log.info("wrote %d cells to %s", report.cells_written, settings.table)
+    return report
 
 
 def open_table(
@@ -159,21 +128,23 @@ def open_table(
     return CellTable.create(spark, name, (row.split_key for row in points.collect()))
 
 
-def sort_by_key(keyed: Materialized, split_points: Sequence[str] | None, partitions: int | None = None) -> DataFrame:
+def sort_by_key(
+    keyed: Materialized, split_points: Sequence[str], bulk: bool = True, partitions: int | None = None
+) -> DataFrame:
     """Give each task one slice of the key space, so that no key's cells are parted and no two files overlap.
 
-    Unless it is given, the number of tasks follows the size of the rows. A range gets tasks, and so files, by its
-    share of the rows. Where the limit on files holds, ``split_points`` are given, and the fullest range is measured
-    and held to half of that limit.
+    Unless the number of ``partitions`` is given, each range gets tasks, and so files, by its bytes; for a ``bulk``
+    load no more than the limit on files allows.
     """
-    if partitions is None:
-        available = int(keyed.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(min(keyed.size // _MIN_TASK_BYTES, available), math.ceil(keyed.size / _MAX_TASK_BYTES), 1)
-        per_range = max(MAX_FILES_PER_RANGE_AND_FAMILY // 2, 1)
-        if split_points is not None and partitions > per_range:
-            fullest = keyed.rows.groupBy(range_of(split_points)).count().agg(F.max("count")).first()[0]
-            partitions = min(partitions, per_range * keyed.count // fullest)
-    return keyed.rows.repartitionByRange(partitions, "rowkey")
+    if partitions is not None:
+        return keyed.rows.repartitionByRange(partitions, "rowkey")
+    return spread(keyed.rows, F.col("rowkey"), split_points, keyed.size, own_files_per_range() if bulk else None)
+
+
+def refuse_bad_keys(key: str, saved: Materialized) -> None:
+    """Raise if ``null_keys`` or ``empty_keys`` were counted while the rows were saved."""
+    if saved.measures["null_keys"] or saved.measures["empty_keys"]:
+        raise BadKeysError(key, saved.measures["null_keys"], saved.measures["empty_keys"])
 
 
 def _load_through_connector(
@@ -184,10 +155,9 @@ def _load_through_connector(
     by_position = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
     key = F.col(f"_{text.columns.index(mapping.key)}")
     with materialize(by_position, null_keys=F.count_if(key.isNull()), empty_keys=F.count_if(key == "")) as saved:
-        if saved.measures["null_keys"] or saved.measures["empty_keys"]:
-            raise BadKeysError(mapping.key, saved.measures["null_keys"], saved.measures["empty_keys"])
         source = saved.rows.toDF(*text.columns)
-        preview = _show(source, saved.count, mapping, settings)
+        preview = show_source(source, saved.count, mapping, settings)
+        refuse_bad_keys(mapping.key, saved)
         write_to_connector(
             source,
             ColumnMapping(source.schema, mapping.key, mapping.family),
@@ -195,35 +165,28 @@ def _load_through_connector(
             settings.output_format,
             settings.partitions,
             truncate=settings.mode is Mode.TRUNCATE,
+            source_size=saved.size,
             **{"newtable": str(settings.ranges), **settings.output_options},
         )
     return LoadReport(settings, columns, source_rows=saved.count, preview=preview)
 
 
-def _show(rows: DataFrame, count: int, mapping: ColumnMapping, settings: LoadSettings) -> tuple[Row, ...]:
-    """Print what is about to be loaded to standard error, which leaves standard output to the caller's results."""
-    if not settings.preview_rows:
-        return ()
-    preview = tuple(rows.take(settings.preview_rows))
-    lines = [f"source rows: {count}", f"column mapping: {mapping.to_json(settings.table)}"]
-    lines += (" | ".join(repr(value)[:_SHOWN_CHARS] for value in row) for row in (rows.columns, *preview))
-    print("\n".join(lines), file=sys.stderr)
-    return preview
-
-
-def _checked_winners(rows: DataFrame, mapping: ColumnMapping, path: WritePath) -> Materialized:
-    if path is WritePath.BULK:
-        cells = f"count(*) * {len(mapping.slots) + 1}"
+def _evaluate(rows: DataFrame, mapping: ColumnMapping, settings: LoadSettings) -> tuple[Materialized, DataFrame]:
+    """The one pass over the source: its winners with their counts, and a sample of its rows from the same files."""
+    if settings.path is WritePath.BULK:
+        cells = str(len(mapping.slots) + 1)
     else:
-        cells = " + ".join(f"count({slot})" for slot in mapping.slots.values()) or "0"
-    winners = materialize(
-        winning_rows(rows, mapping, path),
-        source_rows=F.expr("coalesce(sum(source_rows), 0)"),
-        null_keys=F.expr("coalesce(sum(IF(rowkey IS NULL, source_rows, 0)), 0)"),
-        empty_keys=F.expr("coalesce(sum(IF(rowkey = '', source_rows, 0)), 0)"),
-        cells=F.expr(cells),
+        cells = " + ".join(f"INT({slot} IS NOT NULL)" for slot in mapping.slots.values()) or "0"
+    counted = {
+        "row_keys": "1",
+        "cells": cells,
+        "source_rows": "source_rows",
+        "null_keys": "IF(rowkey IS NULL, source_rows, 0)",
+        "empty_keys": "IF(rowkey = '', source_rows, 0)",
+    }
+    saved = materialize(
+        winning_rows(rows, mapping, settings.path, settings.preview_rows),
+        **{name: F.expr(f"coalesce(sum(IF(sample_no IS NULL, {value}, 0)), 0)") for name, value in counted.items()},
     )
-    if winners.measures["null_keys"] or winners.measures["empty_keys"]:
-        winners.discard()
-        raise BadKeysError(mapping.key, winners.measures["null_keys"], winners.measures["empty_keys"])
-    return winners
+    winners = saved.rows.where("sample_no IS NULL").drop("sample_no")
+    return replace(saved, rows=winners, count=saved.measures["row_keys"]), saved.rows.where("sample_no IS NOT NULL")

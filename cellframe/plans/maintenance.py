@@ -1,6 +1,6 @@
 """Changing what a table holds: deletes, retention, restores, compaction, new ranges and new keys.
 
-Each operation is one change to the table, and rewrites only the files that hold something to change.
+Each operation is one change to the table, and rewrites only the partitions that hold something to change.
 """
 
 from __future__ import annotations
@@ -23,15 +23,17 @@ from cellframe.operators.profiles import range_checksums
 from cellframe.operators.retention import columns_lost, expired_rows
 from cellframe.operators.skew import join_unique
 from cellframe.operators.versions import newest_versions
-from cellframe.scratch import Materialized, materialize
+from cellframe.plans.row_keys import RowKeys
+from cellframe.scratch import materialize
 from cellframe.sources.local import report_rows
+from cellframe.storage.partitions import Partition, may_hold
 from cellframe.storage.staging import Layout
-from cellframe.storage.table import CellTable, Partition, StepListener, StoredFile, TableChange, Transform
+from cellframe.storage.table import CellTable, StepListener, TableChange
 
 
-def delete_rows(table: CellTable, keys: DataFrame) -> None:
+def delete_rows(table: CellTable, keys: DataFrame, on_step: StepListener | None = None) -> None:
     """Remove every version of every cell of the rows whose ``rowkey`` is listed."""
-    with table.change() as change:
+    with table.change(on_step=on_step) as change:
         stage_delete(change, keys.selectExpr("STRING(rowkey) AS rowkey").dropna().distinct())
 
 
@@ -40,10 +42,11 @@ def delete_by_prefix(table: CellTable, prefixes: DataFrame, fields: int) -> Data
     separators. Returns the prefixes with ``rows_deleted`` and ``cells_deleted``."""
     wanted = materialize(prefixes)
     with table.change() as change:
-        stored = table.versions().select("rowkey", key_prefix(fields).alias("prefix"))
-        matching = _join(stored, wanted, ["prefix"], "left_semi")
-        doomed = _with_ranges(table, matching.groupBy("prefix", "rowkey").count())
-        _stage_without(change, doomed, ["rowkey"])
+        nearby = table.versions_in(may_hold(table.partitions(), wanted.rows, "prefix", as_prefix=True))
+        stored = nearby.select("rowkey", key_prefix(fields).alias("prefix"))
+        matching = join_unique(stored, wanted.rows, ["prefix"], "left_semi", wanted.size)
+        doomed = RowKeys(table, matching.groupBy("prefix", "rowkey").count())
+        doomed.stage_removal(change)
     deleted = doomed.rows.groupBy("prefix").agg(
         F.count("*").alias("rows_deleted"), F.sum("count").alias("cells_deleted")
     )
@@ -63,14 +66,10 @@ def purge_to_archive(
 
     The archived files are a part of the table's change, so no stop or rerun can lose a row or save it twice.
     """
-    with (
-        table.change(on_step=on_step) as change,
-        _with_ranges(table, expired_rows(table.versions(), cutoff).select("rowkey")) as doomed,
-    ):
+    with table.change(on_step=on_step) as change, _expired_keys(table, cutoff) as doomed:
         if doomed.count:
-            leaving = _join(table.versions(doomed.measures["ranges"]), doomed, ["rowkey"], "left_semi")
-            change.set_aside(leaving.select(*CELL_COLUMNS), f"{archive}/archived_on={archived_on.isoformat()}")
-            _stage_without(change, doomed, ["rowkey"])
+            change.set_aside(doomed.versions(), f"{archive}/archived_on={archived_on.isoformat()}")
+            doomed.stage_removal(change)
     return doomed.count
 
 
@@ -84,9 +83,9 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def expire_cells(table: CellTable, cutoff: int) -> DataFrame:
     """Remove the versions from before ``cutoff`` and nothing else. Returns ``columns_lost`` per touched row."""
-    with table.change() as change:
-        losses = _with_ranges(table, columns_lost(table.versions(), cutoff))
-        _stage_filter(change, losses.measures["ranges"], is_expired(cutoff))
+    with table.change() as change, _keys_with_old_versions(table, cutoff) as touched:
+        losses = materialize(columns_lost(touched.versions(), cutoff))
+        _stage_filter(change, touched.candidates, is_expired(cutoff))
     return losses.rows
 
 
@@ -94,8 +93,8 @@ def restore(table: CellTable, moment: int) -> DataFrame:
     """Remove the versions written at or after ``moment``. Returns ``versions_undone`` per touched cell."""
     with table.change() as change:
         later = table.versions().where(F.col("ts") >= moment)
-        undone = _with_ranges(table, later.groupBy(*CELL).agg(F.count_distinct("ts").alias("versions_undone")))
-        _stage_filter(change, undone.measures["ranges"], F.col("ts") >= moment)
+        undone = RowKeys(table, later.groupBy(*CELL).agg(F.count_distinct("ts").alias("versions_undone")), CELL)
+        _stage_filter(change, undone.candidates, F.col("ts") >= moment)
     return undone.rows
 
 
@@ -108,12 +107,13 @@ def compact(
     ranges = None if ranges is None else list(ranges)
     with table.change(on_step=on_step) as change:
         change.clear(ranges)
-        change.add(newest_versions(table.versions(ranges), keep))
+        with materialize(newest_versions(table.versions(ranges), keep).select(*CELL_COLUMNS)) as kept:
+            change.add(kept)
 
 
 def fragmented_ranges(table: CellTable, max_loads: int) -> list[int]:
     """The ranges whose cells lie in more than ``max_loads`` loads, and that :func:`compact` would help most."""
-    loads = Counter(partition.range_id for partition in table.partitions())
+    loads = Counter(range_id for _, range_id in {(p.load_id, p.range_id) for p in table.partitions()})
     return sorted(range_id for range_id, count in loads.items() if count > max_loads)
 
 
@@ -126,7 +126,7 @@ def undo_load(table: CellTable, partitions: Iterable[Partition]) -> None:
     with table.change() as change:
         partitions = set(partitions)
         if rewritten := partitions.difference(table.partitions()):
-            raise ValueError(f"the ranges {sorted(p.range_id for p in rewritten)} were rewritten since that load")
+            raise ValueError(f"the ranges {sorted({p.range_id for p in rewritten})} were rewritten since that load")
         change.drop(partitions)
 
 
@@ -143,10 +143,11 @@ def rename_columns(table: CellTable, names: Mapping[tuple[str, str], tuple[str,
 
     def rename(cells: DataFrame) -> DataFrame:
         moved = cells.withColumn("column", F.coalesce(renamed, F.struct("family", "qualifier")))
-        return moved.select("rowkey", "column.*", "value", "ts")
+        return moved.select("rowkey", "column.*", "value", "ts", "slice_id")
 
     with table.change() as change:
-        change.rewrite(table.files_holding(lambda cells: cells.where(renamed.isNotNull())), rename, Layout.AS_GIVEN)
+        affected = table.partitions_holding(lambda cells: cells.where(renamed.isNotNull()), table.partitions())
+        change.rewrite(affected, rename)
 
 
 def repair_replica(primary: CellTable, replica: CellTable) -> list[int]:
@@ -178,33 +179,23 @@ def resplit(table: CellTable, split_points: Iterable[str], on_step: StepListener
                 change.carry(partition, bisect_right(new, old[partition.range_id - 1]) if partition.range_id else 0)
 
 
-def import_cell_files(table: CellTable, folder: str) -> None:
-    """Add the cells of Parquet files made elsewhere, with their own families and times. The files stay as they are.
-
-    They may overlap and cross range boundaries: the cells are sorted again into files that each lie in one range.
-    """
-    cells = table.spark.read.schema(CELL_SCHEMA).parquet(folder, recursiveFileLookup=True)
-    with table.change() as change:
-        change.add(cells).check_file_limit()
-
-
 def rekey(table: CellTable, key_changes: DataFrame) -> None:
     """Move each row to the key at the end of its chain of changes; rows that meet merge cell by cell.
 
     Rows whose chain never ends stay where they are.
     """
     resolved = resolve_key_changes(key_changes).where("NOT endless").selectExpr("old_key AS rowkey", "final_key")
-    with table.change() as change, _with_ranges(table, resolved) as moves:
-
-        def move(cells: DataFrame) -> DataFrame:
-            return _join(cells, moves, ["rowkey"], "left").withColumn("rowkey", F.coalesce("final_key", "rowkey"))
-
-        change.rewrite(_files_matching(table, moves, ["rowkey"]), move)
+    with table.change() as change, RowKeys(table, resolved) as moves:
+        with materialize(moves.versions("final_key").withColumn("rowkey", F.col("final_key"))) as moved:
+            change.add(moved)
+        moves.stage_removal(change)
 
 
 def stage_purge(change: TableChange, cutoff: int) -> int:
     """Add to a change the removal of the rows that have expired, and return their number."""
-    return stage_delete(change, expired_rows(change.table.versions(), cutoff).select("rowkey"))
+    with _expired_keys(change.table, cutoff) as doomed:
+        doomed.stage_removal(change)
+    return doomed.count
 
 
 def stage_delete(change: TableChange, doomed: DataFrame) -> int:
@@ -212,39 +203,31 @@ def stage_delete(change: TableChange, doomed: DataFrame) -> int:
 
     ``doomed`` is distinct and has ``rowkey``; with ``family`` or ``qualifier`` too, it names parts of rows.
     """
-    with _with_ranges(change.table, doomed) as saved:
-        _stage_without(change, saved, doomed.columns)
-    return saved.count
+    with RowKeys(change.table, doomed, doomed.columns) as keys:
+        keys.stage_removal(change)
+    return keys.count
 
 
 def stage_delete_until(change: TableChange, deletes: DataFrame) -> None:
     """Add to a change the removal of each distinct ``rowkey``'s versions up to and including ``deleted_until``."""
-    with _with_ranges(change.table, deletes) as marks:
-
-        def keep(deleted: bool) -> Transform:
-            is_deleted = F.expr("(ts <= deleted_until) IS TRUE")
-            return lambda cells: _join(cells, marks, ["rowkey"], "left").where(is_deleted == deleted)
-
-        change.rewrite(change.table.files_holding(keep(deleted=True), marks.measures["ranges"]), keep(deleted=False))
-
-
-def _with_ranges(table: CellTable, keyed: DataFrame) -> Materialized:
-    """The rows, saved before the table changes under them, with the ``ranges`` in which their keys lie."""
-    return materialize(keyed, ranges=F.collect_set(table.range_of()))
-
-
-def _join(cells: DataFrame, keyed: Materialized, on: list[str], how: str) -> DataFrame:
-    return join_unique(cells, keyed.rows, on, how, keyed.size)
+    with RowKeys(change.table, deletes) as keys:
+        keys.stage_removal(change, only=F.expr("ts <= deleted_until"))
 
 
-def _files_matching(table: CellTable, keyed: Materialized, on: list[str]) -> list[StoredFile]:
-    return table.files_holding(lambda cells: _join(cells, keyed, on, "left_semi"), keyed.measures["ranges"])
+def _keys_with_old_versions(table: CellTable, cutoff: int) -> RowKeys:
+    """The time range reaches the Parquet reader, which skips the row groups that were written since the cutoff."""
+    return RowKeys(table, table.versions().where(is_expired(cutoff)).select("rowkey").distinct())
 
 
-def _stage_without(change: TableChange, doomed: Materialized, on: list[str]) -> None:
-    change.rewrite(_files_matching(change.table, doomed, on), lambda cells: _join(cells, doomed, on, "left_anti"))
+def _expired_keys(table: CellTable, cutoff: int) -> RowKeys:
+    """Only a row with an old version can have expired, so the current cells of no other row are worked out."""
+    suspects = _keys_with_old_versions(table, cutoff)
+    if not suspects.count:
+        return suspects
+    with suspects:
+        return RowKeys(table, expired_rows(suspects.versions(), cutoff).select("rowkey"))
 
 
-def _stage_filter(change: TableChange, ranges: list[int], doomed: Column) -> None:
-    files = change.table.files_holding(lambda cells: cells.where(doomed), ranges)
-    change.rewrite(files, lambda cells: cells.where(~doomed), Layout.AS_GIVEN)
+def _stage_filter(change: TableChange, among: list[Partition], doomed: Column) -> None:
+    affected = change.table.partitions_holding(lambda cells: cells.where(doomed), among)
+    change.rewrite(affected, lambda cells: cells.where(~doomed))

@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from cellframe.plans.load import LoadReport, ingest
 from cellframe.plans.settings import InvalidSettingsError
-from cellframe.storage.table import Receipt
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +29,13 @@ class ScheduledLoad:
     family: str | None = None
 
 
-def run_schedule(spark: SparkSession, loads: Iterable[ScheduledLoad], **shared: Any) -> dict[int, LoadReport | None]:
+def run_schedule(
+    spark: SparkSession, loads: Iterable[ScheduledLoad], name: str = "run", **shared: Any
+) -> dict[int, LoadReport | None]:
     """Run the loads by ``run_at``, then ``run_id``, and return the report of each, or None for invalid settings.
 
-    A finished run is recorded with its table in the same step that publishes it, so none is applied twice.
+    A run enters its table's ledger, as ``name`` and its id, in the same step that publishes it. So none is applied
+    twice, however long the schedule. Two schedules that share a table and run ids need different names.
     ``shared`` holds the arguments of ``ingest`` that all loads have in common.
     """
     reports: dict[int, LoadReport | None] = {}
@@ -47,7 +49,7 @@ def run_schedule(spark: SparkSession, loads: Iterable[ScheduledLoad], **shared:
                 use_api=load.use_api,
                 family=load.family,
                 run_at=load.run_at,
-                receipt=Receipt(f"run {load.run_id}"),
+                load_id=f"{name} {load.run_id}",
                 **shared,
             )
         except InvalidSettingsError as error:

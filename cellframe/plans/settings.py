@@ -63,8 +63,10 @@ class LoadSettings:
     """The number of tasks that write the new cells. By default it follows the size of the load."""
     staging_dir: str | None = None
     """Where files are staged, on the table's file system. By default a hidden folder under the table."""
+    load_id: str | None = None
+    """With an id, starting the load again finishes it or, if the table's ledger lists it, does nothing."""
     receipt: Receipt | None = None
-    """With a receipt, starting the load again finishes it or, if it is finished, does nothing."""
+    """Does the same for the numbered batches of a stream."""
     preview_rows: int = 10
     """How many rows to show with the source's row count and the column mapping; with 0 nothing is shown."""
     ranges: int = NEW_TABLE_RANGES
@@ -87,8 +89,8 @@ class LoadSettings:
             raise InvalidSettingsError(f"partitions must be at least 1, got {self.partitions}")
         if self.ranges < 1 or self.preview_rows < 0:
             raise InvalidSettingsError("ranges must be at least 1, and preview_rows must not be negative")
-        if self.output_format and (self.mode is Mode.PURGE or self.receipt):
-            raise InvalidSettingsError("a connector has no cell times to purge by and keeps no receipts")
+        if self.output_format and (self.mode is Mode.PURGE or self.receipt or self.load_id is not None):
+            raise InvalidSettingsError("a connector has no cell times to purge by and keeps no ledger")
         if self.output_options and not self.output_format:
             raise InvalidSettingsError("output_options need an output_format")
         if self.zone != "UTC" and self.zone not in available_timezones():

@@ -71,7 +71,7 @@ def materialize(rows: DataFrame, **measures: Column) -> Materialized:
     if (written := _in_scope.get()) is not None:
         written.append(folder)
     observation = Observation()
-    totals = [F.expr("count(*) AS _count"), F.expr(f"coalesce(sum({_row_size(schema)}), 0) AS _size")]
+    totals = [F.expr("count(*) AS _count"), F.coalesce(F.sum(row_size(rows)), F.lit(0)).alias("_size")]
     named = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, *totals, *named).write.parquet(folder.path)
     folder.remove_at_exit()
@@ -80,9 +80,10 @@ def materialize(rows: DataFrame, **measures: Column) -> Materialized:
     return Materialized(saved, taken.pop("_count"), taken.pop("_size"), taken, folder)
 
 
-def _row_size(schema: T.StructType) -> str:
-    terms = [f"{_ROW_OVERHEAD + _FIELD_OVERHEAD * len(schema)}L"]
-    for field in schema:
+def row_size(rows: DataFrame) -> Column:
+    """The bytes that a row would take in memory."""
+    terms = [f"{_ROW_OVERHEAD + _FIELD_OVERHEAD * len(rows.schema)}L"]
+    for field in rows.schema:
         name, kind = quoted(field.name), field.dataType
         if isinstance(kind, (T.StringType, T.BinaryType)):
             terms.append(f"coalesce(octet_length({name}), 0)")
@@ -90,4 +91,4 @@ def _row_size(schema: T.StructType) -> str:
             terms.append(f"coalesce({_FIELD_OVERHEAD}L * array_size({name}), 0)")
         elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
             terms.append(f"coalesce(octet_length(CAST({name} AS STRING)), 0)")
-    return " + ".join(terms)
+    return F.expr(" + ".join(terms))

@@ -40,10 +40,20 @@ class CsvFiles:
         """``file`` for each file that has a header, even if it has nothing else."""
         return self._headers.rows.select("file")
 
+    @property
+    def names(self) -> DataFrame:
+        """Each distinct ``name`` in the headers."""
+        return self._headers.rows.select(F.explode("names").alias("name")).dropna().distinct()
+
+    @property
+    def line_count(self) -> int:
+        """The number of :attr:`lines`, which was taken while the files were read."""
+        return self._lines.measures["filled"] - self._headers.measures["filled"]
+
     @property
     def lines(self) -> DataFrame:
         """Per data line its ``file``, its header's ``names`` and its ``fields``. Of equal names the first counts."""
-        headers = self._headers.rows.drop("file")
+        headers = self._headers.rows.drop("file", "is_blank")
         joined = join_unique(self._lines.rows, headers, [FILE_COLUMN], other_size=self._headers.size)
         return joined.where("place <> header_place AND NOT is_blank").select("file", "names", "fields")
 
@@ -90,11 +100,13 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], file_id: Column |
         "fields": F.transform(fields, lambda value: F.when(value != "", value)),
         "is_blank": F.trim("line") == "",
     }
-    lines = materialize(text.withColumns(described).drop("line"))
+    filled = F.count_if(~F.col("is_blank"))
+    lines = materialize(text.withColumns(described).drop("line"), filled=filled)
     first = lines.rows.where("in_first_split").groupBy(FILE_COLUMN, "file")
-    headers = first.agg(F.min("place").alias("header_place"), F.min_by("fields", "place").alias("names"))
+    header = ("min(place) AS header_place", "min_by(fields, place) AS names", "min_by(is_blank, place) AS is_blank")
+    headers = first.agg(*map(F.expr, header))
     once = F.expr("transform(names, (name, place) -> IF(array_position(names, name) = place + 1, name, NULL))")
-    return CsvFiles(materialize(headers.withColumn("names", once)), lines)
+    return CsvFiles(materialize(headers.withColumn("names", once), filled=filled), lines)
 
 
 def field(name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cellframe.functions.quoting import quoted
 from cellframe.model import NEW_TABLE_RANGES, TableName
 from cellframe.operators.mapping import ColumnMapping
-
-_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+from cellframe.storage.sink_table import FILE_FORMATS, MAPPING_OPTION, SinkTable
+from cellframe.storage.spreading import spread
 
 
 def write_to_connector(
@@ -22,6 +22,7 @@ def write_to_connector(
     partitions: int | None = None,
     *,
     truncate: bool = False,
+    source_size: int | None = None,
     **options: str,
 ) -> None:
     """Hand every source row, as text, to the data source ``output_format``, in key-sorted partitions.
@@ -29,30 +30,26 @@ def write_to_connector(
     The connector gets the column mapping in the option ``catalog`` and the number of ranges for a missing table
     in ``newtable``. Rows are not deduplicated: the store applies them one by one. Each task writes one slice of
     the key space and so talks to few servers, while a key with very many rows is still shared by several tasks.
+    Unless ``partitions`` is given, their number follows the bytes of the rows, which ``source_size`` may state.
 
-    A file format writes to the folder in the option ``path``, or else to the catalog's ``table``. Truncating is
-    left to the connector or the catalog, and is refused for a folder, which may hold what is not ours to delete.
+    A file format writes to the folder in the option ``path``, or else to the catalog's ``table``, as a
+    :class:`SinkTable`. Any other data source truncates in its own way. Truncating is refused for a folder, which may
+    hold what is not ours to delete.
     """
-    rows, spark = mapping.stored_text(source), source.sparkSession
+    rows, catalog = mapping.stored_text(source), mapping.to_json(table)
     has_path = "path" in map(str.lower, options)
     if truncate and has_path:
         raise ValueError("a folder cannot be truncated: leave out the path to write to a table of the catalog")
-    key = F.col(quoted(mapping.key))
-    count = [partitions] if partitions else []
-    writer = (
-        rows.repartitionByRange(*count, key, F.spark_partition_id())
-        .sortWithinPartitions(key)
-        .write.format(output_format)
-        .options(**{"catalog": mapping.to_json(table), "newtable": str(NEW_TABLE_RANGES), **options})
-    )
-    if has_path or output_format.lower() not in _FILE_FORMATS:
-        writer.save(mode="overwrite" if truncate else "append")
+    keyed = rows.toDF(*("rowkey" if name == mapping.key else f"_{place}" for place, name in enumerate(rows.columns)))
+    if partitions:
+        keyed = keyed.repartitionByRange(partitions, "rowkey", F.spark_partition_id())
+    else:
+        keyed = spread(keyed, F.expr("concat_ws(chr(0), rowkey, spark_partition_id())"), (), source_size)
+    in_order = keyed.sortWithinPartitions("rowkey").toDF(*rows.columns)
+    options = {"catalog": catalog, "newtable": str(NEW_TABLE_RANGES), **options}
+    if has_path or output_format.lower() not in FILE_FORMATS:
+        in_order.write.format(output_format).options(**options).save(mode="overwrite" if truncate else "append")
         return
-    if spark.catalog.tableExists(str(table)):
-        described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
-        same_format = described.get("provider", "").lower() == output_format.lower()
-        if not same_format or sorted(spark.table(str(table)).dtypes) != sorted(rows.dtypes):
-            raise ValueError(f"{table} exists with another format or other columns")
-        if truncate:
-            spark.sql(f"TRUNCATE TABLE {table}")
-    writer.saveAsTable(str(table), mode="append")
+    # The catalog hides an option in which it sees a word like 'url', so mappings are compared by their digests.
+    digest = hashlib.sha256(options["catalog"].encode()).hexdigest()
+    SinkTable(source.sparkSession, table, output_format).write(in_order, options | {MAPPING_OPTION: digest}, truncate)

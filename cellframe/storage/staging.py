@@ -1,8 +1,9 @@
-"""Staging: writing cells as sorted files, one folder per key range, where no reader sees them yet."""
+"""Staging: writing cells as sorted files, in a folder per key range and slice, where no reader sees them yet."""
 
 from __future__ import annotations
 
 import math
+import secrets
 from collections import Counter
 from collections.abc import Sequence
 from enum import Enum, auto
@@ -14,20 +15,28 @@ from cellframe.folders import OwnFolder
 from cellframe.functions.ranges import range_of
 from cellframe.model import CELL, CELL_COLUMNS, CELL_SCHEMA
 from cellframe.operators.skew import join_unique
+from cellframe.storage.partitions import Partition, key_marks, range_marks
+from cellframe.storage.spreading import spread
 
 MAX_FILES_PER_RANGE_AND_FAMILY = 2000
+# A load's slices in a range with no more than these get the bounds of the range, which spares reading their keys.
+UNMEASURED_SLICES = 3
 _FILE_ENTRY_BYTES = 200
+# The order of cells as text, newest first. The input partition comes last, so that even exact copies can be parted.
+_CELL_ORDER = f"concat_ws(chr(0), {', '.join(CELL)}, lpad(hex(ts ^ {2**63 - 1}), 16, '0'), spark_partition_id())"
 
 
 class Layout(Enum):
     """How cells are shared out among the tasks that write them. Every file is sorted in any case."""
 
     BY_CELL = auto()
-    """A global sort, for even tasks and files that do not overlap. It costs a sampling pass over the input."""
+    """Tasks by the bytes of each range, and files that do not overlap. It costs a sampling pass over the input."""
     BY_RANGE = auto()
-    """One shuffle and no sampling, for input that is to be read only once. A range's files may overlap."""
+    """No sampling, for input that is read only once. Spark sizes the tasks, and a range's files may overlap."""
     AS_GIVEN = auto()
     """No shuffle, for cells that already lie in key order."""
+    BY_SLICE = auto()
+    """No shuffle, for cells from sorted files. Those with different values in ``slice_id`` stay apart."""
 
 
 class TooManyFilesError(RuntimeError):
@@ -44,13 +53,23 @@ class StagingFolder(OwnFolder):
     def __init__(self, spark: SparkSession, root: str, label: str = "load"):
         super().__init__(spark, root, label)
         self.files_per_range: Counter[int] = Counter()
-
-    def stage(self, cells: DataFrame, split_points: Sequence[str], layout: Layout = Layout.BY_CELL) -> None:
-        """Clear the folder, then write the cells in the order of rowkey, family and qualifier."""
-        cells = cells.selectExpr(*map(_checked_field, CELL_COLUMNS))
+        self.slices: set[tuple[int, int]] = set()
+
+    def stage(
+        self,
+        cells: DataFrame,
+        split_points: Sequence[str],
+        layout: Layout = Layout.BY_CELL,
+        size: int | None = None,
+        bulk: bool = False,
+    ) -> None:
+        """Clear the folder, then write the cells in the order of rowkey, family and qualifier.
+
+        ``size`` is their bytes, if measured. For a ``bulk`` load no range is given tasks beyond the limit on files.
+        """
+        cells = cells.selectExpr(*map(_checked_field, CELL_COLUMNS), *["slice_id"] * (layout is Layout.BY_SLICE))
         if layout is Layout.BY_CELL:
-            # The input partition breaks the last tie, so that even exact copies spread over many tasks.
-            cells = cells.repartitionByRange(*CELL, F.desc("ts"), F.spark_partition_id())
+            cells = spread(cells, F.expr(_CELL_ORDER), split_points, size, own_files_per_range() if bulk else None)
         routed = cells.withColumn("range_id", range_of(split_points))
         if layout is Layout.BY_RANGE:
             # Each range has enough lanes to keep all tasks busy, and Spark cuts up any lane that is still too large.
@@ -58,36 +77,36 @@ class StagingFolder(OwnFolder):
             lanes = math.ceil(2 * tasks / (len(split_points) + 1))
             laned = routed.withColumn("lane", F.expr(f"pmod(xxhash64(rowkey, ts), {lanes})"))
             routed = laned.hint("rebalance", "range_id", "lane").drop("lane")
+        if layout is not Layout.BY_SLICE:
+            # Tasks count on from a random number, so that no two loads have a slice of the same id.
+            routed = routed.withColumn("slice_id", F.expr(f"{secrets.randbits(62)}L + spark_partition_id()"))
         (
-            routed.sortWithinPartitions("range_id", *CELL, F.desc("ts"))
+            routed.sortWithinPartitions("range_id", "slice_id", *CELL, F.desc("ts"))
             .write.options(compression="snappy", partitionOverwriteMode="static")
-            .parquet(self.path, mode="overwrite", partitionBy="range_id")
+            .parquet(self.path, mode="overwrite", partitionBy=["range_id", "slice_id"])
         )
-        range_folders = (path.rsplit("/", 2)[1] for path in self.cells().inputFiles())
-        self.files_per_range = Counter(int(name.removeprefix("range_id=")) for name in range_folders)
+        parents = (path.split("/")[-3:-1] for path in self._read().inputFiles())
+        placed = [tuple(int(name.split("=")[1]) for name in names) for names in parents]
+        self.files_per_range, self.slices = Counter(range_id for range_id, _ in placed), set(placed)
 
     def cells(self) -> DataFrame:
         """The staged cells with their ``range_id``."""
-        return self.spark.read.schema(f"{CELL_SCHEMA}, range_id INT").parquet(self.path)
-
-    def check_file_limit(self, limit: int = MAX_FILES_PER_RANGE_AND_FAMILY) -> None:
+        return self._read().drop("slice_id")
+
+    def partitions(self, split_points: Sequence[str]) -> list[Partition]:
+        """The staged slices as the partitions of a new load."""
+        bounds = {placed: range_marks(split_points, placed[0]) for placed in self.slices}
+        if divided := [range_id for range_id, files in self.files_per_range.items() if files > UNMEASURED_SLICES]:
+            keys = self._read().where(F.col("range_id").isin(divided)).groupBy("slice_id", "range_id")
+            measured = keys.agg(key_marks(F.min("rowkey")), key_marks(F.max("rowkey"))).collect()
+            bounds |= {(range_id, slice_id): marks for slice_id, range_id, *marks in measured}
+        return sorted(Partition(self.name, *placed, self.name, *marks) for placed, marks in bounds.items())
+
+    def check_file_limit(self, limit: int | None = None) -> None:
         """Refuse more than ``limit`` files for any range and family. Only crowded ranges are read."""
-        crowded = [range_id for range_id, files in self.files_per_range.items() if files > limit]
-        if not crowded:
-            return
-        worst = (
-            self.cells()
-            .where(F.col("range_id").isin(crowded))
-            .groupBy("range_id", "family")
-            .agg(F.count_distinct("_metadata.file_path").alias("files"))
-            .orderBy(F.desc("files"))
-            .first()
-        )
-        if worst.files > limit:
-            raise TooManyFilesError(
-                f"range {worst.range_id}, family {worst.family!r} has {worst.files} staged files, "
-                f"more than {limit}: use fewer partitions or split the range"
-            )
+        limit = MAX_FILES_PER_RANGE_AND_FAMILY if limit is None else limit
+        if crowded := [range_id for range_id, files in self.files_per_range.items() if files > limit]:
+            refuse_crowded(self._read(), crowded, "_metadata.file_path", limit)
 
     def layout_report(self) -> DataFrame:
         """Per range and family: the cells, distinct keys, extreme keys and the files that hold them."""
@@ -117,6 +136,26 @@ class StagingFolder(OwnFolder):
         placed = join_unique(cells, offsets, ["file_path"], other_size=size)
         return placed.select("range_id", cell_no.alias("cell_no"), *CELL_COLUMNS)
 
+    def _read(self) -> DataFrame:
+        return self.spark.read.schema(f"{CELL_SCHEMA}, range_id INT, slice_id BIGINT").parquet(self.path)
+
+
+def own_files_per_range() -> int:
+    """The most files that the library chooses to give a range in one write, well below what it would refuse."""
+    return max(MAX_FILES_PER_RANGE_AND_FAMILY // 2, 1)
+
+
+def refuse_crowded(cells: DataFrame, ranges: list[int], file: str, limit: int | None = None) -> None:
+    """Raise if the cells of one family in one of these ranges have over ``limit`` values in the column ``file``."""
+    limit = MAX_FILES_PER_RANGE_AND_FAMILY if limit is None else limit
+    groups = cells.where(F.col("range_id").isin(ranges)).groupBy("range_id", "family")
+    worst = groups.agg(F.count_distinct(file).alias("files")).orderBy(F.desc("files")).first()
+    if worst and worst.files > limit:
+        raise TooManyFilesError(
+            f"range {worst.range_id}, family {worst.family!r} has {worst.files} staged files, "
+            f"more than {limit}: use fewer partitions or split the range"
+        )
+
 
 def _checked_field(name: str) -> str:
     """Staged files join a table without passing through it, so nothing else checks their types and nulls."""

@@ -1,17 +1,18 @@
-"""Cell tables: managed Parquet tables in the session's catalog, partitioned by load and key range.
+"""Cell tables: managed Parquet tables in the session's catalog, partitioned by load, key range and slice.
 
 A change never writes over what it reads. It stages new files, moves them under the table, adds them as
 partitions and only then drops the partitions that they replace. So an append copies no stored cell, a rewrite
-writes only the files that it must, and a stop at any point loses nothing. One writer at a time is assumed.
+touches only the slices that it must, and a stop at any point loses nothing. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import secrets
 import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
@@ -24,39 +25,28 @@ from cellframe.functions.quoting import text_literal
 from cellframe.functions.ranges import range_of
 from cellframe.model import CELL_COLUMNS, CELL_SCHEMA, TableName
 from cellframe.operators.versions import current_cells
+from cellframe.scratch import Materialized
+from cellframe.storage.partitions import PARTITION_SCHEMA, Partition, key_mark
+from cellframe.storage.properties import describe, properties_sql, set_properties
 from cellframe.storage.staging import Layout, StagingFolder
 
 log = logging.getLogger(__name__)
 
-_PROPERTY_PREFIX = "cellframe."
-# Receipts guard against reruns, which follow soon, so those of the writers heard of longest ago are let go.
-KEPT_RECEIPTS = 1_000
+PARTITIONS_PER_STATEMENT = 1_000
+# The partitions of so many ranges are asked for one by one, and those of more all at once.
+_RANGES_LISTED_APART = 3
 
 
 class Receipt(NamedTuple):
-    """Names a change so that it is applied once. The table keeps each writer's highest sequence number."""
+    """Numbers the changes of a long-lived writer, such as a stream, so that each is applied once.
+
+    The table keeps every writer's highest sequence number for good. Single loads are named in its ledger instead.
+    """
 
     writer: str
     sequence: int = 0
 
 
-class Partition(NamedTuple):
-    """The cells that one change wrote into one key range."""
-
-    load_id: str
-    range_id: int
-
-
-class StoredFile(NamedTuple):
-    load_id: str
-    range_id: int
-    file_name: str
-
-    @property
-    def partition(self) -> Partition:
-        return Partition(self.load_id, self.range_id)
-
-
 class Step(StrEnum):
     """The milestones of a change, as reported to ``on_step``."""
 
@@ -77,29 +67,24 @@ class _Move(NamedTuple):
     files: int
 
 
-class _Carry(NamedTuple):
-    """The files of a partition that go on unread in a new one."""
-
-    source: str
-    destination: str
-    left_behind: list[str]
-
-
 @dataclass
 class _Publication:
     """What remains to be done once a change is staged. Each part can be repeated without harm."""
 
     moves: list[_Move] = field(default_factory=list)
-    added: dict[str, list[int]] = field(default_factory=dict)
-    """Per load, the ranges of its new partitions."""
-    carried: list[_Carry] = field(default_factory=list)
-    dropped: dict[str, list[int]] = field(default_factory=dict)
+    added: list[Partition] = field(default_factory=list)
+    carried: list[tuple[str, str]] = field(default_factory=list)
+    """The paths of partitions whose files go on unread in a new one, each with the path of that."""
+    dropped: list[Partition] = field(default_factory=list)
     cleared: list[int] = field(default_factory=list)
     """The ranges in which every partition but the new ones is dropped."""
     split_points: list[str] | None = None
     receipt: Receipt | None = None
     marks: dict[str, int] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.added, self.dropped = list(map(Partition._make, self.added)), list(map(Partition._make, self.dropped))
+
 
 class CellTable:
     """An existing cell table. Its split points and receipts are kept in its table properties."""
@@ -116,10 +101,10 @@ class CellTable:
     @classmethod
     def create(cls, spark: SparkSession, name: TableName, split_points: Iterable[str] = ()) -> CellTable:
         """Create the table with these split points. A table that exists already is left as it is."""
-        properties = _properties_sql(split_points=sorted(set(split_points)), receipts={}, unfinished=None)
+        properties = properties_sql(split_points=sorted(set(split_points)), receipts={}, unfinished=None)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({CELL_SCHEMA}, load_id STRING, range_id INT) "
-            f"USING parquet PARTITIONED BY (load_id, range_id) TBLPROPERTIES ({properties})"
+            f"CREATE TABLE IF NOT EXISTS {name} ({CELL_SCHEMA}) "
+            f"USING parquet PARTITIONED BY ({PARTITION_SCHEMA}) TBLPROPERTIES ({properties})"
         )
         return cls(spark, name)
 
@@ -135,37 +120,35 @@ class CellTable:
         return self._stored(ranges).selectExpr(*CELL_COLUMNS, *(["range_id"] if with_range else []))
 
     def scan(self, start_key: str = "", stop_key: str | None = None) -> DataFrame:
-        """The versions with ``start_key <= rowkey < stop_key``, read from the ranges that can hold them."""
+        """The versions with ``start_key <= rowkey < stop_key``, read from the partitions that can hold them."""
         points = self.split_points
         last = len(points) if stop_key is None else bisect_left(points, stop_key)
-        found = self.versions(range(bisect_right(points, start_key), last + 1))
-        below_stop = "true" if stop_key is None else f"rowkey < {text_literal(stop_key)}"
-        return found.where(f"rowkey >= {text_literal(start_key)} AND {below_stop}")
+        found = self._stored(range(bisect_right(points, start_key), last + 1))
+        found = found.where(f"max_key >= '{key_mark(start_key)}' AND rowkey >= {text_literal(start_key)}")
+        if stop_key is not None:
+            found = found.where(f"min_key <= '{key_mark(stop_key)}' AND rowkey < {text_literal(stop_key)}")
+        return found.selectExpr(*CELL_COLUMNS)
 
     def current(self, *, with_range: bool = False) -> DataFrame:
         """The current version of each cell."""
         return current_cells(self.versions(with_range=with_range))
 
-    def partitions(self) -> list[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        specs = (dict(part.split("=") for part in row.partition.split("/")) for row in listed)
-        return [Partition(spec["load_id"], int(spec["range_id"])) for spec in specs]
-
-    def files_holding(self, select: Transform, ranges: Iterable[int] | None = None) -> list[StoredFile]:
-        """The files, in these ranges or in all, that hold a version which ``select`` lets through."""
-        located = self._stored(ranges).select("*", "_metadata.file_name")
-        return [StoredFile(*row) for row in select(located).select(*StoredFile._fields).distinct().collect()]
+    def partitions(self, ranges: Iterable[int] | None = None) -> list[Partition]:
+        """The partitions of these ranges, or all, as the catalog lists them."""
+        wanted, specs = None if ranges is None else set(ranges), [""]
+        if wanted is not None and len(wanted) <= _RANGES_LISTED_APART:
+            specs = [f"PARTITION (range_id = {range_id:d})" for range_id in wanted]
+        listed = (self.spark.sql(f"SHOW PARTITIONS {self.name} {spec}").collect() for spec in specs)
+        found = (Partition.parse(row.partition) for rows in listed for row in rows)
+        return sorted(partition for partition in found if wanted is None or partition.range_id in wanted)
 
-    def versions_in_files(self, files: list[StoredFile]) -> DataFrame:
-        # A task gives its files in several ranges one name, so names prune the scan and only whole paths decide.
-        names = ", ".join({text_literal(file.file_name) for file in files})
-        paths = ", ".join(text_literal("/".join(map(str, file))) for file in files)
-        path = "concat_ws('/', load_id, range_id, _metadata.file_name)"
-        chosen = f"_metadata.file_name IN ({names}) AND {path} IN ({paths})"
-        return self._partitions({file.partition for file in files}).where(chosen).selectExpr(*CELL_COLUMNS)
+    def partitions_holding(self, select: Transform, among: Sequence[Partition]) -> list[Partition]:
+        """Those of the partitions that hold a version which ``select`` lets through."""
+        found = set(select(self._within(among)).select("range_id", "slice_id").distinct().collect())
+        return [partition for partition in among if (partition.range_id, partition.slice_id) in found]
 
-    def versions_in(self, partitions: Iterable[Partition]) -> DataFrame:
-        return self._partitions(set(partitions)).selectExpr(*CELL_COLUMNS)
+    def versions_in(self, partitions: Sequence[Partition], *partition_columns: str) -> DataFrame:
+        return self._within(partitions).selectExpr(*CELL_COLUMNS, *partition_columns)
 
     def mark(self, name: str) -> int | None:
         """The number that the last finished change saved under this name."""
@@ -201,16 +184,21 @@ class CellTable:
         except BaseException:
             change.abandon()
             raise
-        self._set_properties(unfinished=asdict(change.publication))
+        # The lists of partitions may be too long for a table property, which therefore only names their file.
+        note = folders.OwnFolder(self.spark, self.location, "_unfinished")
+        folders.write_file(self.spark, f"{note.path}/change.json", json.dumps(asdict(change.publication)).encode())
+        self._set_properties(unfinished=f"{note.name}/change.json")
         _report(Step.STAGED, on_step)
         self._publish(change.publication, on_step)
+        note.remove()
 
     def recover(self, on_step: StepListener | None = None) -> None:
         """Finish the change that a stopped run had staged, if there is one."""
         self._describe()
         if self._properties["unfinished"] is None:
             return
-        publication = _Publication(**self._properties["unfinished"])
+        note = folders.read_file(self.spark, f"{self.location}/{self._properties['unfinished']}")
+        publication = _Publication(**json.loads(note))
         if all(len(folders.file_names(self.spark, *sides)) == files for *sides, files in publication.moves):
             self._publish(publication, on_step)
         else:
@@ -222,29 +210,25 @@ class CellTable:
         stored = self.spark.table(str(self.name))
         return stored if ranges is None else stored.where(f"range_id IN ({', '.join(map(str, ranges)) or 'NULL'})")
 
-    def _partitions(self, partitions: set[Partition]) -> DataFrame:
-        names = ", ".join(f"'{load}/{range_id}'" for load, range_id in partitions) or "NULL"
+    def _within(self, partitions: Sequence[Partition]) -> DataFrame:
+        names = ", ".join(f"'{p.folder}/{p.range_id}/{p.slice_id}'" for p in partitions) or "NULL"
         stored = self._stored({partition.range_id for partition in partitions})
-        return stored.where(f"concat(load_id, '/', range_id) IN ({names})")
+        return stored.where(f"concat_ws('/', folder, range_id, slice_id) IN ({names})")
 
     def _publish(self, publication: _Publication, on_step: StepListener | None) -> None:
         for source, destination, _ in publication.moves:
             folders.move(self.spark, source, destination)
-        self._alter_partitions("ADD IF NOT EXISTS", _listed(publication.added), " ")
+        self._alter_partitions("ADD IF NOT EXISTS", [f"{p.spec} LOCATION '{p.path}'" for p in publication.added], " ")
         _report(Step.ATTACHED, on_step)
 
         # Both partitions are attached now, so a file is part of the table before its move and after it.
-        for source, destination, left_behind in publication.carried:
-            for name in folders.names_in(self.spark, source).difference(left_behind):
-                folders.move(self.spark, f"{source}/{name}", f"{destination}/{name}")
-        stale = _listed(publication.dropped)
-        if cleared := set(publication.cleared):
-            stale |= {p for p in self.partitions() if p.range_id in cleared and p.load_id not in publication.added}
-        self._alter_partitions("DROP IF EXISTS", stale, ", ")
+        for source, destination in publication.carried:
+            folders.move(self.spark, f"{self.location}/{source}", f"{self.location}/{destination}")
+        stale = {*publication.dropped, *self.partitions(publication.cleared)}.difference(publication.added)
+        self._alter_partitions("DROP IF EXISTS", [partition.spec for partition in stale], ", ")
         finished: dict[str, Any] = {"unfinished": None}
         if publication.receipt:
-            others = [entry for entry in self._properties["receipts"].items() if entry[0] != publication.receipt[0]]
-            finished["receipts"] = dict([*others, publication.receipt][-KEPT_RECEIPTS:])
+            finished["receipts"] = self._properties["receipts"] | dict([publication.receipt])
         if publication.marks:
             finished["marks"] = self._properties.get("marks", {}) | publication.marks
         if publication.split_points is not None:
@@ -252,24 +236,19 @@ class CellTable:
         self._set_properties(**finished)
         _report(Step.PUBLISHED, on_step)
 
-    def _alter_partitions(self, action: str, partitions: set[Partition], separator: str) -> None:
-        if partitions:
-            specs = (f"PARTITION (load_id = '{load}', range_id = {range_id})" for load, range_id in partitions)
-            self.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(specs)}")
+    def _alter_partitions(self, action: str, specs: list[str], separator: str) -> None:
+        for start in range(0, len(specs), PARTITIONS_PER_STATEMENT):
+            some = separator.join(specs[start : start + PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {some}")
 
     def _describe(self) -> None:
-        described = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
+        described, self._properties = describe(self.spark, self.name)
         self.location: str = described["location"]
-        self._properties: dict[str, Any] = {
-            name.removeprefix(_PROPERTY_PREFIX): json.loads(bytes.fromhex(value))
-            for name, value in described.get("table_properties", {}).items()
-            if name.startswith(_PROPERTY_PREFIX)
-        }
-        if "split_points" not in self._properties:
+        if "split_points" not in self._properties or described.get("partition_columns") != list(Partition._fields):
             raise ValueError(f"{self.name} exists but is not a cell table")
 
     def _set_properties(self, **values: Any) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_properties_sql(**values)})")
+        set_properties(self.spark, self.name, **values)
         self._properties.update(values)
 
 
@@ -282,18 +261,14 @@ class TableChange:
         self._staging_root = staging_root
         self._folders: list[folders.OwnFolder] = []
 
-    def add(self, cells: DataFrame, layout: Layout = Layout.BY_CELL, label: str = "load") -> StagingFolder:
-        """Stage cells to be added, as a load whose id begins with ``label``."""
-        folder = StagingFolder(self.table.spark, self._staging_root, label)
-        self._folders.append(folder)
-        new_points = self.publication.split_points
-        folder.stage(cells, self.table.split_points if new_points is None else new_points, layout)
-        if folder.files_per_range:
-            destination = f"{self.table.location}/load_id={folder.name}"
-            self.publication.moves.append(_Move(folder.path, destination, folder.files_per_range.total()))
-            self.publication.added[folder.name] = sorted(folder.files_per_range)
-        else:
-            folder.remove()
+    def add(
+        self, cells: DataFrame | Materialized, layout: Layout = Layout.BY_CELL, label: str = "load", bulk: bool = False
+    ) -> StagingFolder:
+        """Stage cells to be added, as a load whose id begins with ``label``. The limit on files holds if ``bulk``."""
+        folder = self._stage(cells, layout, label, bulk)
+        if bulk:
+            folder.check_file_limit()
+        self.publication.added += folder.partitions(self._split_points)
         return folder
 
     def clear(self, ranges: Iterable[int] | None = None) -> None:
@@ -303,28 +278,29 @@ class TableChange:
         self.publication.cleared = sorted({*self.publication.cleared, *ranges})
 
     def drop(self, partitions: Iterable[Partition]) -> None:
-        for load, range_id in partitions:
-            self.publication.dropped.setdefault(load, []).append(range_id)
+        self.publication.dropped += partitions
+
+    def rewrite(self, partitions: Sequence[Partition], transform: Transform, shuffles: bool = False) -> None:
+        """Put what ``transform`` leaves of each partition in its place. No other file is read, written or moved.
 
-    def rewrite(self, files: list[StoredFile], transform: Transform, layout: Layout = Layout.BY_CELL) -> None:
-        """Put what ``transform`` makes of the files' versions in their place. No other file is read or written."""
-        if not files:
+        The transform keeps ``rowkey`` and ``slice_id`` as they are, so a partition keeps its load and its bounds and
+        never grows. Only if the transform ``shuffles`` is each partition gathered again, in a task of its own.
+        """
+        if not partitions:
             return
-        self.add(transform(self.table.versions_in_files(files)), layout)
-        rewritten: dict[Partition, list[str]] = {}
-        for file in files:
-            rewritten.setdefault(file.partition, []).append(file.file_name)
-        for partition, names in rewritten.items():
-            if folders.names_in(self.table.spark, self._folder_of(partition)).difference(names):
-                self.carry(partition, partition.range_id, names)
-            else:
-                self.drop([partition])
-
-    def carry(self, partition: Partition, range_id: int, left_behind: Iterable[str] = ()) -> None:
-        """Drop a partition after moving its files, but for those named, into a new one in the given range."""
-        heir = Partition(f"kept_{uuid.uuid4().hex}", range_id)
-        self.publication.added[heir.load_id] = [range_id]
-        self.publication.carried.append(_Carry(self._folder_of(partition), self._folder_of(heir), list(left_behind)))
+        left = transform(self.table.versions_in(partitions, "slice_id"))
+        if shuffles:
+            left = left.repartition(2 * len(partitions), self.table.range_of(), "slice_id")
+        folder = self._stage(left, Layout.BY_SLICE, "rewrite")
+        heirs = (partition._replace(folder=folder.name) for partition in partitions)
+        self.publication.added += (heir for heir in heirs if (heir.range_id, heir.slice_id) in folder.slices)
+        self.drop(partitions)
+
+    def carry(self, partition: Partition, range_id: int) -> None:
+        """Drop a partition after moving its files into a new one in the given range."""
+        heir = partition._replace(range_id=range_id, slice_id=secrets.randbits(62), folder=f"kept_{uuid.uuid4().hex}")
+        self.publication.added.append(heir)
+        self.publication.carried.append((partition.path, heir.path))
         self.drop([partition])
 
     def save_mark(self, name: str, value: int) -> None:
@@ -352,23 +328,32 @@ class TableChange:
         files = len(folders.file_names(self.table.spark, staged.path))
         self.publication.moves.append(_Move(staged.path, f"{folder}/load_id={staged.name}", files))
 
+    def deliver_file(self, content: bytes, folder: str, name: str) -> None:
+        """Make a new folder with one small file, after all that was added so far is safely under the table."""
+        staged = folders.OwnFolder(self.table.spark, self._staging_root, "file")
+        self._folders.append(staged)
+        folders.write_file(self.table.spark, f"{staged.path}/{name}", content)
+        self.publication.moves.append(_Move(staged.path, folder, 1))
+
     def abandon(self) -> None:
         for folder in self._folders:
             folder.remove()
 
-    def _folder_of(self, partition: Partition) -> str:
-        return f"{self.table.location}/load_id={partition.load_id}/range_id={partition.range_id}"
-
-
-def _listed(ranges_by_load: dict[str, list[int]]) -> set[Partition]:
-    return {Partition(load, range_id) for load, ranges in ranges_by_load.items() for range_id in ranges}
-
+    @property
+    def _split_points(self) -> list[str]:
+        return self.table.split_points if self.publication.split_points is None else self.publication.split_points
 
-def _properties_sql(**values: Any) -> str:
-    """Values are JSON in hex: Spark hides any property in which it sees a word like 'url' or 'token'."""
-    return ", ".join(
-        f"'{_PROPERTY_PREFIX}{name}' = '{json.dumps(value).encode().hex()}'" for name, value in values.items()
-    )
+    def _stage(self, cells: DataFrame | Materialized, layout: Layout, label: str, bulk: bool = False) -> StagingFolder:
+        folder = StagingFolder(self.table.spark, self._staging_root, label)
+        self._folders.append(folder)
+        rows, size = (cells.rows, cells.size) if isinstance(cells, Materialized) else (cells, None)
+        folder.stage(rows, self._split_points, layout, size, bulk)
+        if folder.slices:
+            destination = f"{self.table.location}/{folder.name}"
+            self.publication.moves.append(_Move(folder.path, destination, folder.files_per_range.total()))
+        else:
+            folder.remove()
+        return folder
 
 
 def _report(step: Step, on_step: StepListener | None) -> None:

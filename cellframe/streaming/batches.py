@@ -8,7 +8,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from cellframe.storage.batch_table import BatchTable
-from cellframe.storage.table import CellTable, Partition, Receipt
+from cellframe.storage.partitions import Partition
+from cellframe.storage.table import CellTable, Receipt
 
 LOADS_PER_TIER = 16
 FIRST_TIER = "tier0"
@@ -28,7 +29,8 @@ def write_batch(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
 def merge_batches(table: CellTable) -> None:
     """Whenever a range has a full tier of loads, merge them into one of the next tier, keeping every version.
 
-    A cell is thus rewritten once for each tier, and the partitions grow with the logarithm of the batches.
+    A cell is thus rewritten once for each tier, and the partitions grow with the logarithm of the batches. A delete
+    leaves every partition in its load, and so in its tier.
     """
     while full := _lowest_full_tier(table):
         tier, partitions = full
@@ -43,7 +45,7 @@ def _lowest_full_tier(table: CellTable) -> tuple[int, list[Partition]] | None:
         if tier := re.match(r"tier([0-9]+)_", partition.load_id):
             loads[int(tier[1]), partition.range_id].append(partition)
     for (tier, _), partitions in loads.items():
-        if len(partitions) >= LOADS_PER_TIER:
+        if len({partition.load_id for partition in partitions}) >= LOADS_PER_TIER:
             full[tier] += partitions
     return min(full.items(), default=None)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cellframe.operators import skew
+from cellframe.storage import spreading
 
 
 @contextmanager
@@ -25,10 +26,11 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 @contextmanager
 def large_paths(spark: SparkSession) -> Iterator[None]:
-    """Nothing fits a broadcast, a key with five rows is hot, and Spark does not merge small partitions."""
+    """Nothing fits a broadcast, a key with five rows is hot, a few rows fill a task, and no partitions are merged."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
         patch.setattr(skew, "BROADCAST_BYTES", -1)
         patch.setattr(skew, "HOT_KEY_ROWS", 5)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(spreading, "MIN_TASK_BYTES", 2_000)
         yield

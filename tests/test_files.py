@@ -48,6 +48,15 @@ def test_headers_may_have_any_names_and_any_number_of_them(spark, tmp_path, new_
     assert dict(table.versions().select("qualifier", "value").collect()) == expected
 
 
+def test_a_load_of_files_shows_their_lines_count_and_mapping(spark, tmp_path, new_table, capsys):
+    (tmp_path / "one.csv").write_text("rowkey,a\nk,1\n\nk,2\n")
+    (tmp_path / "two.csv").write_text("b,rowkey\nno key\n")
+    upsert_csv(read_csv_files(spark, [str(tmp_path)]), LoadSettings(new_table().name, path="upsert"))
+    count, mapping, header, *shown = capsys.readouterr().err.splitlines()[-6:]
+    assert (count, header) == ("source rows: 3", "'rowkey' | 'a' | 'b'") and '"col": "b"' in mapping
+    assert sorted(shown) == ["'k' | '1' | None", "'k' | '2' | None", "None | None | 'no key'"]
+
+
 def test_the_load_job_writes_through_a_connector_and_refuses_before_any_change(spark, new_name, tmp_path):
     name, source = new_name().name, "SELECT * FROM VALUES ('b', 1), ('a', NULL), ('b', 1) AS t(rowkey, n)"
     ingest(spark, "SELECT 'old' AS rowkey, 0 AS n", name, output_format="orc")

@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 from cellframe import CellTable, Receipt, folders, ingest
 from cellframe.functions.text import as_text
 from cellframe.operators.versions import scan_with_currency
-from cellframe.plans import load, maintenance
-from cellframe.storage import table as table_module
-from cellframe.storage.staging import Layout, StagingFolder, TooManyFilesError
+from cellframe.plans import maintenance
+from cellframe.storage import spreading, staging
+from cellframe.storage.staging import Layout, TooManyFilesError
 from cellframe.storage.table import Step
 from tests.comparing import rows
 from tests.large_paths import large_paths
@@ -39,9 +39,8 @@ def four_files(spark, new_table) -> CellTable:
 
 
 def test_keys_in_one_range_stay_under_the_file_limit_and_upserts_have_none(spark, new_table, monkeypatch):
-    monkeypatch.setattr(load, "_MAX_TASK_BYTES", 2_000)
-    monkeypatch.setattr(load, "MAX_FILES_PER_RANGE_AND_FAMILY", 4)
-    monkeypatch.setattr(StagingFolder.check_file_limit, "__defaults__", (4,))
+    monkeypatch.setattr(spreading, "MAX_TASK_BYTES", 2_000)
+    monkeypatch.setattr(staging, "MAX_FILES_PER_RANGE_AND_FAMILY", 4)
     bulk, upserted = (new_table(split_points=("b", "c", "d", "e")) for _ in range(2))
     ingest(spark, RISING_KEYS, bulk.name.name)
     ingest(spark, RISING_KEYS, upserted.name.name, use_api=True)
@@ -69,15 +68,15 @@ def test_a_delete_rewrites_only_the_file_that_holds_its_key(frame, four_files, e
 
 
 @pytest.mark.parametrize("moves", [1, 3, 4])
-def test_a_stop_while_files_are_carried_over_loses_nothing(spark, frame, four_files, moves):
-    expected = rows(four_files.versions().where("rowkey <> 'a105'"))
+def test_a_stop_while_files_are_carried_over_loses_nothing(spark, four_files, moves):
+    expected = rows(four_files.versions())
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_after_call(patch, folders, "move", moves)
-        maintenance.delete_rows(four_files, frame([("a105",)], "rowkey STRING"))
+        maintenance.resplit(four_files, [])
     spark.catalog.refreshTable(str(four_files.name))
-    assert set(expected) < set(rows(four_files.versions()))
-    four_files.recover()
     assert rows(four_files.versions()) == expected
+    four_files.recover()
+    assert (four_files.split_points, rows(four_files.versions())) == ([], expected)
 
 
 def test_merging_ranges_moves_files_and_sorts_only_those_that_are_cut(new_table):
@@ -90,13 +89,12 @@ def test_merging_ranges_moves_files_and_sorts_only_those_that_are_cut(new_table)
     assert uncut < file_names(table)
 
 
-def test_only_the_latest_receipts_are_kept(frame, new_table, monkeypatch):
-    monkeypatch.setattr(table_module, "KEPT_RECEIPTS", 2)
+def test_no_receipt_is_ever_forgotten(new_table):
     table = new_table()
-    for receipt in (Receipt("stream"), Receipt("old"), Receipt("stream", 1), Receipt("new")):
-        with table.change(receipt):
-            pass
-    assert [table.has_applied(Receipt(writer)) for writer in ("stream", "old", "new")] == [True, False, True]
+    table._set_properties(receipts={f"stream {n}": 0 for n in range(5_000)})
+    with table.change(Receipt("new")):
+        pass
+    assert [table.has_applied(Receipt(writer)) for writer in ("stream 0", "new", "other")] == [True, True, False]
 
 
 def test_doubles_have_as_few_digits_as_pythons(frame):

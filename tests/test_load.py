@@ -26,7 +26,7 @@ from cellframe.plans.schedule import ScheduledLoad, run_schedule
 from cellframe.plans.settings import parse_ingestion
 from cellframe.storage.staging import StagingFolder, TooManyFilesError
 from cellframe.storage.table import Step
-from tests.comparing import rows
+from tests.comparing import in_order, rows
 from tests.stopping import Stopped, stop_after_call, stop_at
 
 PEOPLE = "rowkey STRING, name STRING, city STRING"
@@ -144,6 +144,16 @@ def test_the_source_is_evaluated_once(spark, new_name):
     assert evaluated.value == 100
 
 
+@pytest.mark.parametrize("path", WritePath)
+def test_a_load_shows_rows_of_its_source_and_not_their_merged_winners(spark, frame, new_table, path, capsys):
+    people = [("k", None, "Rio"), ("k", "Ana", None), ("k", "Ana", None), ("z", None, None)]
+    report = run_load(spark, frame(people, PEOPLE), LoadSettings(new_table().name, path=path))
+    assert (in_order(map(tuple, report.preview)), report.source_rows, report.row_keys) == (people, 4, 2)
+    with pytest.raises(BadKeysError):
+        run_load(spark, frame([("", "no key", None)], PEOPLE), report.settings)
+    assert "'' | 'no key' | None" in capsys.readouterr().err
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, new_table):
     table = new_table(STORED)
     source = f"SELECT upper(rowkey) AS rowkey, value AS was FROM {table.name}"

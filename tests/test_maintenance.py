@@ -36,7 +36,7 @@ def test_a_purge_deletes_whole_rows_and_rewrites_only_their_ranges(new_table, ei
     assert maintenance.purge(table, CUTOFF) == 3
     assert rows(table.versions()) == STAYING
     after = set(table.partitions())
-    assert ({range_id for _, range_id in before & after}, {range_id for _, range_id in after}) == ({2, 4}, {0, 2, 4})
+    assert ({p.range_id for p in before & after}, {p.range_id for p in after}) == ({2, 4}, {0, 2, 4})
     assert maintenance.purge(table, CUTOFF) == 0
     assert set(table.partitions()) == after
 

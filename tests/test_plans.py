@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cellframe.jobs import audits, cleanup, query_loads, reads
 from cellframe.jobs.warehouse import CUTOFF, read_table, register_tables
 from cellframe.operators.versions import newest_versions
-from cellframe.storage.table import Partition
+from cellframe.storage.partitions import Partition
 from tests.large_paths import large_paths, session_settings
 
 
@@ -55,12 +55,14 @@ def test_naming_ranges_prunes_partitions(new_table):
 
 def test_a_scan_prunes_partitions_and_pushes_its_bounds_down(new_table):
     scanned = plan(new_table(split_points=["f", "m"]).scan("g", "m"))
-    assert re.search(r"PartitionFilters: \[.*\(range_id#\d+ = 1\)\]", scanned)
+    assert re.search(r"PartitionFilters: \[.*\(range_id#\d+ = 1\)[^]]*\], Pushed", scanned)
+    assert re.search(r"PartitionFilters: \[.*max_key#\d+ >= k67.*min_key#\d+ <= k6d", scanned)
     assert "GreaterThanOrEqual(rowkey,g), LessThan(rowkey,m)" in scanned
 
 
 def test_a_rewrite_reads_only_its_own_partitions(new_table):
-    assert re.search(r"PartitionFilters: \[[^]]*concat\(load_id", plan(new_table().versions_in([Partition("x", 0)])))
+    own = new_table().versions_in([Partition("x", 0, 0, "x", "k", "l")])
+    assert re.search(r"PartitionFilters: \[[^]]*concat_ws\(/, folder", plan(own))
 
 
 def test_ranks_are_limited_before_the_shuffle(spark, data_dir):

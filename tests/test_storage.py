@@ -157,11 +157,11 @@ def test_staged_files_are_sorted_compressed_and_inside_their_range(spark, tmp_pa
     with large_paths(spark):
         staging.stage(cells, split_points, layout)
     spans = []
-    for path in local(staging.path).glob("range_id=*/*.parquet"):
+    for path in local(staging.path).glob("range_id=*/slice_id=*/*.parquet"):
         addresses = [cell[:3] for cell in records(pq.ParquetFile(path).read())]
         assert addresses == sorted(addresses)
         assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "SNAPPY"
-        assert {f"range_id={sum(p <= key for p in split_points)}" for key, _, _ in addresses} == {path.parent.name}
+        assert {f"range_id={sum(p <= key for p in split_points)}" for key, _, _ in addresses} == {path.parts[-3]}
         spans.append((addresses[0], addresses[-1]))
     assert len(spans) == staging.files_per_range.total() > 1
     if layout is Layout.BY_CELL:

@@ -131,6 +131,18 @@ def test_a_delete_removes_older_cells_with_its_batch_whichever_comes_first(landi
     assert set(untouched) < set(table.partitions())
 
 
+def test_batches_merge_although_every_one_deletes_from_the_one_before(landing, run, new_table, monkeypatch):
+    monkeypatch.setattr(batches, "LOADS_PER_TIER", 2)
+    cells, deletes, table = landing(), landing("rowkey STRING, ts BIGINT", "deletes"), new_table()
+    writer = loads.append_with_deletes(cells.stream, deletes.stream, table, "both")
+    for n in range(4):
+        cells.add((f"kept {n}", "d", "q", "", 1), (f"gone {n}", "d", "q", "", 1))
+        deletes.add((f"gone {n - 1}", 1))
+        run(writer)
+    assert len(table.partitions()) == 1
+    assert rows(table.versions().select("rowkey")) == [("gone 3",), *((f"kept {n}",) for n in range(4))]
+
+
 @pytest.mark.parametrize("stop_after", [WRITTEN, PUBLISHED])
 def test_each_dropped_file_is_loaded_and_logged_once(spark, run, new_name, batch_table, tmp_path, stop_after):
     drops, settings = tmp_path / "drops", LoadSettings(new_name(), path="upsert")
