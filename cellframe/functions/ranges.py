@@ -31,8 +31,9 @@ def range_of(split_points: Iterable[str], key: str = "rowkey") -> Column:
         below = f"{quoted(key)} < {text_literal(bounds[middle])}"
         return f"IF({below}, {search(low, middle)}, {search(middle + 1, high)})"
 
-    # A bare 0, for a table with one range, would be taken for a column position in groupBy and orderBy.
-    return F.expr(f"CAST({search(0, len(bounds))} AS INT)")
+    # With one range this is always 0, but it must not be a constant: Spark drops a sort that begins with a constant
+    # partition column when it writes, and the files would be out of order.
+    return F.expr(search(0, len(bounds)) if bounds else f"IF({quoted(key)} < '', 1, 0)")
 
 
 def position_among(value: Column, bounds: Column, count: int) -> Column:

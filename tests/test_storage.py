@@ -155,7 +155,7 @@ def test_staged_files_are_sorted_compressed_and_inside_their_range(spark, tmp_pa
     )
     staging = StagingFolder(spark, str(tmp_path))
     with large_paths(spark):
-        staging.stage(cells, split_points, layout)
+        staging.stage(cells.withColumn("slice_id", F.col("ts") % 2), split_points, layout)
     spans = []
     for path in local(staging.path).glob("range_id=*/slice_id=*/*.parquet"):
         addresses = [cell[:3] for cell in records(pq.ParquetFile(path).read())]
