@@ -6,6 +6,7 @@ The method is BOND (de Vries et al., "Efficient k-NN Search on Vertically Decomp
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,17 @@ from cellframe.scratch import materialize
 
 COMPONENTS_PER_BLOCK = 1 << 20
 DIMENSION_STEPS = 8
-_LARGEST_MASS = 2.0**62
-_EXACT_DOUBLES = 2.0**53
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_EXACT_DOUBLES, _SAFE_LONGS = 2.0**53, 2.0**62
+# A score beyond a long has the nearest long and an excess of 1 or -1.
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "excess": pa.int64()})
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is null, not finite or too large for a long."""
+    """``floor(scale * x)`` for each component, as a double, which holds it exactly; null if ``x`` is not finite."""
 
     def scaled(component: Column) -> Column:
         value = component.cast("double") * scale
-        return F.when(F.abs(value) < _LARGEST_MASS, F.floor(value))
+        return F.when(F.abs(value) < _EXACT_DOUBLES, F.floor(value)).when(F.abs(component) < math.inf, value)
 
     return F.transform(vector, scaled)
 
@@ -35,10 +36,10 @@ def quantize(vector: Column, scale: int) -> Column:
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both sides have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties go to the smaller
-    id. Rows take no part if the id, the vector or a component is null, or if the squared length exceeds 2**62, where
-    a score could overflow. Shorter vectors count as padded with zeros. Of rows with one id, the greatest vector
-    stands for all. An empty side gives an empty result.
+    Both sides have ``vec_id`` and a ``vector`` of whole numbers. A query never finds its own id, and ties go to the
+    smaller id. Rows take no part if the id, the vector or a component is null. Scores are exact at any magnitude, and
+    it is an error only if one that is to be returned does not fit a long. Shorter vectors count as padded with zeros.
+    Of rows with one id, the greatest vector stands for all. An empty side gives an empty result.
 
     Both sides are dealt into blocks of bounded size, and each task searches one block for one block of queries.
     """
@@ -56,48 +57,55 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 
     def search(tile: pa.Table) -> pa.Table:
         is_query = tile["is_query"].to_numpy()
-        sides = tile.filter(is_query), tile.filter(~is_query)
-        if not all(map(len, sides)):
-            return _HITS.empty_table()
-        (query_ids, query_vectors), (ids, vectors) = (_as_matrix(side, dimensions) for side in sides)
-        return _search_block(query_ids, query_vectors, ids, vectors, k)
+        sides = (_by_magnitude(*_as_matrix(tile.filter(side), dimensions)) for side in (is_query, ~is_query))
+        hits = [_search_block(*asking, *searched, k) for asking, searched in product(*sides)]
+        return pa.concat_tables([_HITS.empty_table(), *hits])
 
     tiles = tiled(asked.rows.withColumn("is_query", F.lit(True)), "row", n_asked, "column", n_stored).unionByName(
         tiled(stored.rows.withColumn("is_query", F.lit(False)), "column", n_stored, "row", n_asked)
     )
     spread = tiles.repartition(min(2 * n_asked * n_stored, 100_000), "row", "column")
-    hits = spread.groupBy("row", "column").applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    hits = spread.groupBy("row", "column").applyInArrow(search, "query_id long, vec_id long, score long, excess long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id"))
+    score = "IF(excess = 0, score, raise_error('a best score of query ' || query_id || ' does not fit a long')) score"
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k).selectExpr("query_id", "rank", "vec_id", score)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    whole = rows.where(F.col("vec_id").isNotNull() & (mass <= _LARGEST_MASS))
+    whole = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return whole.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("vector").alias("vector"))
 
 
 def _as_matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     lists = rows["vector"].combine_chunks()
-    matrix = np.zeros((len(rows), dimensions), np.int64)
+    matrix = np.zeros((len(rows), dimensions), float if pa.types.is_floating(lists.type.value_type) else np.int64)
     matrix[np.arange(dimensions) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
     return rows["vec_id"].to_numpy(), matrix
 
 
+def _by_magnitude(ids: np.ndarray, vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Outsized vectors are searched apart, so that their slower arithmetic is not forced on the others."""
+    outsized = np.square(vectors, dtype=float).sum(1) >= _EXACT_DOUBLES
+    return [(ids[own], vectors[own]) for own in (~outsized, outsized) if own.any()]
+
+
 def _search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
     # Heavy dimensions go first, which leaves the least mass to be bounded.
     heavy_first = np.argsort(-np.square(vectors, dtype=float).sum(0) * np.square(queries, dtype=float).sum(0))
     steps = [step for step in np.array_split(heavy_first, DIMENSION_STEPS) if len(step)]
     query_rest, rest = _remaining_norms(queries, steps), _remaining_norms(vectors, steps)
-    number = np.float64 if query_rest[0].max() * rest[0].max() < _EXACT_DOUBLES else np.int64
-    columns = [np.ascontiguousarray(vectors[:, step].T, number) for step in steps]
+    largest = query_rest[0].max() * rest[0].max()
+    number = np.float64 if largest < _EXACT_DOUBLES else np.int64 if largest < _SAFE_LONGS else object
+    unbounded = np.frompyfunc(int, 1, 1)
+    queries, vectors = (unbounded(side) if number is object else side.astype(number) for side in (queries, vectors))
+    columns = [np.ascontiguousarray(vectors[:, step].T) for step in steps]
 
     hits = []
     for query_id, query, own_rest in zip(query_ids, queries, query_rest.T):
         alive, partial, threshold = np.arange(len(ids)), np.zeros(len(ids), number), -math.inf
         for done, (step, block) in enumerate(zip(steps, columns), 1):
-            partial += query[step].astype(number) @ (block if len(alive) == len(ids) else block[:, alive])
-            if len(alive) > k + 1:
+            partial += query[step] @ (block if len(alive) == len(ids) else block[:, alive])
+            if len(alive) > k + 1 and math.isfinite(largest):
                 # The leaders so far, scored in full, show what the k-th best score is at least.
                 leaders = alive[np.argpartition(partial, -k - 1)[-k - 1 :]]
                 threshold = max(threshold, np.sort(vectors[leaders[ids[leaders] != query_id]] @ query)[-k])
@@ -105,9 +113,14 @@ def _search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
                 may_reach = partial + own_rest[done] * rest[done][alive] >= threshold
                 alive, partial = alive[may_reach], partial[may_reach]
         others = ids[alive] != query_id
-        found, scores = ids[alive][others], partial[others].astype(np.int64)
-        hits += [(query_id, found[best], scores[best]) for best in np.lexsort((found, -scores))[:k]]
-    return pa.table(list(np.array(hits, np.int64).reshape(-1, 3).T), _HITS)
+        found, scores = ids[alive][others], partial[others]
+        hits += [(query_id, found[best], *_as_long(int(scores[best]))) for best in np.lexsort((found, -scores))[:k]]
+    return pa.table(list(np.array(hits, np.int64).reshape(-1, len(_HITS)).T), _HITS)
+
+
+def _as_long(score: int) -> tuple[int, int]:
+    nearest = min(max(score, -(2**63)), 2**63 - 1)
+    return nearest, (score > nearest) - (score < nearest)
 
 
 def _remaining_norms(vectors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -29,13 +31,29 @@ def test_blocks_and_bounds_lose_nothing(frame, monkeypatch, dimensions, largest)
 
 def test_odd_vectors_take_no_part(frame):
     sound = [(1, [0.5, -0.001]), (2, [0.25]), (3, []), (4, [1.0, 1.0, 1.0])]
-    odd = [(5, None), (6, [None, 1.0]), (7, [float("nan")]), (8, [float("inf")]), (9, [1e30]), (None, [1.0])]
+    odd = [(5, None), (6, [None, 1.0]), (7, [float("nan")]), (8, [float("inf")]), (None, [1.0])]
     embeddings = frame(sound + odd + sound[:1], "vec_id long, embedding array<float>")
     vectors = embeddings.withColumns({"vector": top_k.quantize(F.col("embedding"), 256), "rank": F.lit("extra")})
     quantized = [(1, [128, -1]), (2, [64]), (3, []), (4, [256, 256, 256])]
     assert sorted(top_k.top_inner_products(vectors, vectors, 5).collect()) == brute_force(quantized, quantized, 5)
 
 
+def test_vectors_of_any_magnitude_take_part_and_only_a_returned_score_must_fit(frame):
+    rows = [(0, [0.5, 0.5]), (1, [0.1, 0.1]), (2, [1e7, 0.0]), (50, [0.0, 1e7]), (7, [1e30, -1e30]), (8, [-1e200])]
+    exact = [(i, [math.floor(256 * x) for x in vector]) for i, vector in rows]
+    vectors = frame(rows, "vec_id long, x array<double>").withColumn("vector", top_k.quantize(F.col("x"), 256))
+    found = top_k.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 4)
+    assert sorted(found.collect()) == brute_force([exact[0], exact[3]], exact, 4)
+    with pytest.raises(Exception, match="query 2 does not fit"):
+        top_k.top_inner_products(vectors.where("vec_id = 2"), vectors, 1).collect()
+
+
+def test_very_long_vectors(frame):
+    rows = list(enumerate(np.random.default_rng(4).integers(-9, 10, (6, 50_000)).tolist()))
+    found = top_k.top_inner_products(frame(rows[:2], SCHEMA), frame(rows, SCHEMA), 2)
+    assert sorted(found.collect()) == brute_force(rows[:2], rows, 2)
+
+
 def test_an_empty_side_finds_nothing(frame):
     some, none = frame([(1, [1])], SCHEMA), frame([], SCHEMA)
     for sides in ((some, none), (none, some), (some, some)):
