@@ -26,29 +26,25 @@ def _joined(*choices: Iterable[str]) -> list[str]:
     return ["".join(parts) for parts in product(*choices)]
 
 
-def _cues(*words: str) -> list[str]:
-    return [spelling(word) for word in words for spelling in (str.lower, str.capitalize, str.title, str.upper)]
-
-
-# For each kind of datum, in the order in which spans are listed: its anchors and its parser.
+# For each kind of datum, in the order in which spans are listed: its anchors in lower case, and its parser.
 _DETECTORS: dict[str, tuple[list[str], parsers.Parser]] = {
     "email": (["@"], parsers.email),
     "ip": (_joined(digits, ".", digits), parsers.ip_address),
     "card": (_joined(digits, ("", " ", "-"), digits), parsers.card_number),
     "phone": (_joined("+", digits), parsers.international_phone),
     "credentials": (["://"], parsers.credentials),
-    "local_phone": (_cues("tel", "phone", "telephone", "mobile", "fax"), parsers.after_cue(parsers.local_phone)),
-    "iban": (_cues("iban"), parsers.after_cue(parsers.iban)),
-    "ssn": (_cues("ssn", "social security number"), parsers.after_cue(parsers.social_security_number)),
+    "local_phone": (["tel", "phone", "telephone", "mobile", "fax"], parsers.after_cue(parsers.local_phone)),
+    "iban": (["iban"], parsers.after_cue(parsers.iban)),
+    "ssn": (["ssn", "social security number"], parsers.after_cue(parsers.social_security_number)),
     "account": (
-        _cues("account", "account no", "account number", "acct", "passport", "passport no", "passport number"),
+        ["account", "account no", "account number", "acct", "passport", "passport no", "passport number"],
         parsers.after_cue(parsers.account_number),
     ),
     "secret": (
-        _cues("token", "password", "passwd", "secret", "api key", "api_key", "apikey", "access_key", "secret_key"),
-        parsers.after_cue(parsers.secret),
+        ["token", "password", "passwd", "secret", *_joined(("api", "access", "secret"), ("", " ", "_", "-"), ["key"])],
+        parsers.secret,
     ),
-    "address": (_cues("address", "lives at", "ship to"), parsers.after_cue(parsers.street_address)),
+    "address": (["address", "lives at", "ship to"], parsers.after_cue(parsers.street_address)),
 }
 KINDS = tuple(_DETECTORS)
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -85,7 +81,8 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
 def spans_in(text: str) -> list[Span]:
     spans: list[Span] = []
     searched: dict[str, int] = {}
-    for last, (kind, width, parse) in _anchors().iter(text):
+    # Lowering bytes touches only A to Z, so every place stays where it is.
+    for last, (kind, width, parse) in _anchors().iter(text.encode().lower().decode()):
         anchor, earliest = last + 1 - width, searched.get(kind, 0)
         if anchor >= earliest and (candidate := parse(text, anchor, last + 1, earliest)):
             start, end, valid = candidate

@@ -20,7 +20,7 @@ _MAILBOX = _ALPHANUMERIC | set("._%+-")
 _LABEL = _ALPHANUMERIC | set("-")
 _DIALLED = _DIGITS | set(" ().-")
 _USER_INFO = _ALPHANUMERIC | set("._~%+-:!$&*=")
-_TOKEN = _ALPHANUMERIC | set("_-+/=")
+_QUOTES = frozenset("\"'`")
 _AFTER_CUE = frozenset(" \t:=#.\"'")
 _STREET_ENDINGS = frozenset("street st avenue ave road rd boulevard blvd lane ln drive dr way court place".split())
 
@@ -91,12 +91,23 @@ def account_number(text: str, start: int) -> Candidate:
     return start, end, len(code) <= 24 and sum(map(str.isdigit, code)) >= 6
 
 
-def secret(text: str, start: int) -> Candidate:
-    """An assigned value that mixes letters and digits."""
-    end = _run_end(text, start, _TOKEN)
-    value, gap = text[start:end], text[_run_start(text, start, _AFTER_CUE, 0) : start]
-    mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
-    return start, end, len(value) >= 8 and mixed and ("=" in gap or ":" in gap)
+def secret(text: str, cue_start: int, cue_end: int, _: int) -> Candidate | None:
+    """The value assigned to the cue, up to its closing quote or else to white space.
+
+    It is valid with eight or more characters, among them a letter and a digit.
+    """
+    sign = _run_end(text, cue_end + (text[cue_end : cue_end + 1] in _QUOTES), " \t")
+    if _inside_a_word(text, cue_start) or not text.startswith((":", "="), sign):
+        return None
+    start = _run_end(text, sign + 1 + text.startswith((":=", "=>"), sign), " \t")
+    quote = text[start] if text[start : start + 1] in _QUOTES else ""
+    start = end = start + len(quote)
+    while quote and end < len(text) and text[end] not in (quote, "\n"):
+        end += 2 if text[end] == "\\" else 1
+    if not quote or text[end : end + 1] != quote:
+        end = next((place for place in range(start, len(text)) if text[place].isspace()), len(text))
+    value = text[start:end]
+    return start, end, len(value) >= 8 and any(map(str.isdigit, value)) and any(map(str.isalpha, value))
 
 
 def street_address(text: str, start: int) -> Candidate:
@@ -113,12 +124,17 @@ def after_cue(value: Callable[[str, int], Candidate]) -> Parser:
 
     def parse(text: str, cue_start: int, cue_end: int, _: int) -> Candidate | None:
         start = _run_end(text, cue_end, _AFTER_CUE)
-        inside_a_word = text[cue_start - 1 : cue_start].isalpha() or start == cue_end
-        return None if inside_a_word else value(text, start)
+        return None if _inside_a_word(text, cue_start) or start == cue_end else value(text, start)
 
     return parse
 
 
+def _inside_a_word(text: str, start: int) -> bool:
+    """A capital after a small letter begins a word too, as in ``accessToken``."""
+    before = text[start - 1 : start]
+    return before.isalpha() and not (before.islower() and text[start].isupper())
+
+
 def _run_end(text: str, place: int, allowed: Container[str]) -> int:
     while place < len(text) and text[place] in allowed:
         place += 1

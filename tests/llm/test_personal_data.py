@@ -55,6 +55,11 @@ def test_core_kinds_equal_their_regular_expressions(text):
         ("SSN 123-45-6789, ssn 000-45-6789", [("ssn", "123-45-6789")]),
         ("Account number: 12-345678.", [("account", "12-345678")]),
         ('token = "a1b2c3d4e5" is a token 1234abcd', [("secret", "a1b2c3d4e5")]),
+        ("password=Tr0ub4dor&3xyz! next", [("secret", "Tr0ub4dor&3xyz!")]),
+        ("password: p@ssw0rd123\napiKey: abcd1234efgh", [("secret", "p@ssw0rd123"), ("secret", "abcd1234efgh")]),
+        ("accessToken=#aaa1.bbb2.ccc3", [("secret", "#aaa1.bbb2.ccc3")]),
+        (r'{"SeCrEt": "two \"2\" words", "n": 1}', [("secret", r'two \"2\" words')]),
+        ("X-Api-Key: 'never4closed and more, subtoken=abcd1234", [("secret", "never4closed")]),
         ("Tel. (020) 555-0100, hotel 5550100", [("local_phone", "(020) 555-0100")]),
         ("She lives at 12 Old Mill Road now", [("address", "12 Old Mill Road")]),
         ("http://example.org:80/a, version 1.2.3, the account of 1999", []),
@@ -64,7 +69,9 @@ def test_cues_announce_further_kinds(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in spans_in(text)] == expected
 
 
-@pytest.mark.parametrize("unit, ending", [("1", ".1.1.1"), ("a@", ""), ("+1", ""), ("a", "@"), ("999.", "")])
+@pytest.mark.parametrize(
+    "unit, ending", [("1", ".1.1.1"), ("a@", ""), ("+1", ""), ("a", "@"), ("999.", ""), ("token=", "")]
+)
 def test_long_runs_of_anchors_hold_nothing(unit, ending):
     assert spans_in(unit * 100_000 + ending) == []
 
