@@ -2,7 +2,8 @@
 
 If an item is cut into one piece more than its budget of errors, any passage within that budget contains one piece
 unchanged. Exact hits of the pieces therefore miss nothing, and Myers's bit-parallel algorithm measures the edit
-distance around them. The unit is the word, so case, punctuation and spacing make no difference.
+distance around them. The unit is the word, so case, punctuation and spacing make no difference. Any cuts will do,
+so they are chosen to keep the phrases that many items share from being pieces.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,20 +21,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellframe.llm.tasks import text_column, whole_text
-from cellframe.llm.words import bare_words, extend_runs
+from cellframe.llm.tasks import bounds_of, text_column, whole_text
+from cellframe.llm.words import Words, bare_words, extend_runs
+from cellframe.operators.skew import join_unique
 from cellframe.scratch import materialize
 
-BENCHMARK_BYTES_PER_PASS = 4 << 20
-_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
+BENCHMARK_BYTES_PER_PASS = 16 << 20
+# A run of so many words is a shared phrase if the benchmark has it more often than this.
+_PHRASE_WORDS, _PHRASE_TIMES = 3, 4
+_LONGEST_PIECE = 8
+_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "words": pa.int32()}))
 
 
 @dataclass(frozen=True)
 class Tolerance:
     error_percent: int = 25
     """Words that may be inserted, deleted or replaced, as a share of the item's words, rounded down."""
-    min_words: int = 8
-    """Shorter items are ordinary phrases, whose presence proves nothing."""
+    min_words: int = 1
+    """Every item with a word is searched for, unless the caller takes the shortest for ordinary phrases."""
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_percent < 100 or self.min_words < 1:
@@ -40,7 +46,8 @@ class Tolerance:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Per row ``doc_id``, ``contaminated`` and ``matches``: each ``item_id`` found, with its least ``distance``.
+    """Per row ``doc_id``, ``contaminated`` and ``matches``: each ``item_id`` found, with its least ``distance``
+    and its length in ``words``.
 
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts match nothing, on either side, and texts of any
     length are searched whole. Repeated documents each get their row, repeated items count once, items without an
@@ -56,74 +63,113 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tol
 
 
 def _with_matches(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """``row`` and its ``matches``. A benchmark too large to send to every task is taken in several passes."""
-    marked, earlier = documents.select(F.struct("*").alias("row"), F.array().alias("matches")), None
+    """``row`` and its ``matches``.
+
+    A benchmark too large to send to every task is taken in several passes. Of all but the last, only the matches are
+    kept, under a digest of their text; the corpus itself is never written.
+    """
+    rows, earlier = documents.select(F.struct("*").alias("row")), []
+    digest = F.sha2(whole_text("row.text"), 256)
     with materialize(benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()) as items:
         passes = max(math.ceil(items.size / BENCHMARK_BYTES_PER_PASS), 1)
         for number in range(passes):
             block = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-            found = _matches_of(documents.sparkSession, _PieceIndex(block, tolerance))
-            marked = marked.select("row", F.sort_array(F.concat("matches", found)).alias("matches"))
+            marked = rows.withColumn("matches", _matches_of(documents.sparkSession, _PieceIndex(block, tolerance)))
             if number < passes - 1:
-                written = materialize(marked)
-                if earlier:
-                    earlier.discard()
-                marked, earlier = written.rows, written
-    return marked
+                found = marked.where(F.size("matches") > 0).select(digest.alias("digest"), F.explode("matches"))
+                earlier.append(materialize(found.distinct()).rows)
+    if earlier:
+        known = materialize(reduce(DataFrame.union, earlier).groupBy("digest").agg(F.collect_list("col").alias("more")))
+        joined = join_unique(marked.withColumn("digest", digest), known.rows, ["digest"], "left", known.size)
+        marked = joined.withColumn("matches", F.concat("matches", F.coalesce("more", F.array())))
+    return marked.select("row", F.sort_array("matches").alias("matches"))
 
 
 def _matches_of(spark: SparkSession, index: _PieceIndex) -> Column:
-    return text_column(spark, index.search, "array<struct<item_id: long, distance: int>>", "row.text")
+    return text_column(spark, index.search, "array<struct<item_id: long, distance: int, words: int>>", "row.text")
 
 
 class _PieceIndex:
-    """The pieces of a block of items, by their number of words and their hash."""
+    """The pieces of a block of items, by their hash."""
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
         words = bare_words(items["text"].combine_chunks())
         self._ids, self._words, self._bounds = items["item_id"].to_pylist(), words.hashes(), words.bounds
-        self._budgets = words.lengths * tolerance.error_percent // 100
-        pieces = defaultdict(list)
-        for item in np.flatnonzero(words.lengths >= tolerance.min_words).tolist():
-            count = self._budgets[item] + 1
-            for start, end in pairwise((np.arange(count + 1) * words.lengths[item] // count).tolist()):
-                pieces[end - start].append((item, start))
-        self._pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
-        for length, runs in _runs(self._words, pieces):
-            self._pieces[length] = defaultdict(list)
-            for item, start in pieces[length]:
-                self._pieces[length][int(runs[self._bounds[item] + start])].append((item, start))
-        self._hashes = {length: pd.Index(list(own), np.uint64) for length, own in self._pieces.items()}
+        self._budgets, rarity = words.lengths * tolerance.error_percent // 100, _rarity(words)
+        pieces = [
+            (item, *piece)
+            for item in np.flatnonzero(words.lengths >= tolerance.min_words).tolist()
+            for piece in _rare_pieces(rarity[words.bounds[item] : words.bounds[item + 1]], self._budgets[item] + 1)
+        ]
+        owners, starts, lengths = np.array(pieces, np.int32).reshape(-1, 3).T
+        self._lengths, hashes = set(lengths.tolist()), np.zeros(len(pieces), np.uint64)
+        for length, runs in _runs(self._words, self._lengths):
+            hashes[lengths == length] = runs[(words.bounds[owners] + starts)[lengths == length]]
+        distinct, sharing = np.unique(hashes, return_counts=True)
+        self._hashes, self._first_piece = pd.Index(distinct), bounds_of(sharing)
+        self._pieces = np.column_stack([owners, starts])[np.argsort(hashes)]
 
     def search(self, texts: pa.Array) -> pa.Array:
         words = bare_words(texts)
         hashes = words.hashes()
         origins = defaultdict(set)
-        for length, runs in _runs(hashes, self._pieces):
-            hits = np.flatnonzero(self._hashes[length].get_indexer(runs) >= 0)
+        for _, runs in _runs(hashes, self._lengths):
+            known = self._hashes.get_indexer(runs)
+            hits = np.flatnonzero(known >= 0)
             owners = np.searchsorted(words.bounds, hits, side="right") - 1
-            for place, text, piece in zip(hits.tolist(), owners.tolist(), runs[hits].tolist()):
-                for item, start in self._pieces[length][piece]:
+            for place, text, piece in zip(hits.tolist(), owners.tolist(), known[hits].tolist()):
+                for item, start in self._pieces[self._first_piece[piece] : self._first_piece[piece + 1]].tolist():
                     origins[text, item].add(place - start)
         matches = [[] for _ in range(len(texts))]
         for (text, item), places in origins.items():
             first, last = words.bounds[text : text + 2].tolist()
-            distance = self._least_distance(item, hashes[first:last], sorted(place - first for place in places))
-            if distance <= self._budgets[item]:
-                matches[text].append((self._ids[item], distance))
+            pattern, budget = self._words[slice(*self._bounds[item : item + 2])].tolist(), int(self._budgets[item])
+            distance = _least_distance(pattern, budget, hashes[first:last], sorted(place - first for place in places))
+            if distance <= budget:
+                matches[text].append((self._ids[item], distance, len(pattern)))
         return pa.array(matches, _MATCHES)
 
-    def _least_distance(self, item: int, text: np.ndarray, origins: list[int]) -> int:
-        """Around the places where the item would begin; windows that overlap are read once."""
-        pattern, budget = self._words[self._bounds[item] : self._bounds[item + 1]].tolist(), int(self._budgets[item])
-        windows: list[list[int]] = []
-        for origin in origins:
-            start, end = max(origin - budget, 0), origin + len(pattern) + budget
-            if windows and start <= windows[-1][1]:
-                windows[-1][1] = end
-            else:
-                windows.append([start, end])
-        return min(substring_distance(pattern, text[start:end].tolist()) for start, end in windows)
+
+def _rarity(words: Words) -> np.ndarray:
+    """1 for each word, or less the more often the benchmark has a phrase that the word is part of."""
+    ((_, phrases),) = _runs(words.hashes(), [_PHRASE_WORDS])
+    _, places, counts = np.unique(phrases, return_inverse=True, return_counts=True)
+    times = np.full(len(words.ids), _PHRASE_TIMES)
+    for offset in range(_PHRASE_WORDS):
+        covered = times[offset : offset + len(phrases)]
+        np.maximum(covered, counts[places], out=covered)
+    return _PHRASE_TIMES / times
+
+
+def _rare_pieces(rarity: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
+    """The start and length of ``count`` pieces of an item that do not overlap and are about equally rare.
+
+    Where a piece is unchanged, so is every part of it, and of a long one only the rarest part is looked for.
+    """
+    before, numbers = np.append(0, np.cumsum(rarity)), np.arange(count)
+    even = np.searchsorted(before, before[-1] * numbers / count)
+    starts = np.maximum.accumulate(np.minimum(even - numbers, len(rarity) - count)) + numbers
+    longest = min(math.ceil(len(rarity) / count), _LONGEST_PIECE)
+    for start, end in pairwise([*starts.tolist(), len(rarity)]):
+        length = min(end - start, longest)
+        yield start + np.argmax(before[start + length : end + 1] - before[start : end + 1 - length]), length
+
+
+def _least_distance(pattern: list[int], budget: int, text: np.ndarray, origins: list[int]) -> int:
+    """Around the places where the item would begin, or any number above the budget.
+
+    Windows that overlap are read once. One that has too few of the item's words cannot match and is not measured.
+    """
+    spans: list[list[int]] = []
+    for origin in origins:
+        start, end = max(origin - budget, 0), origin + len(pattern) + budget
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = end
+        else:
+            spans.append([start, end])
+    is_wanted, windows = set(pattern).__contains__, (text[start:end].tolist() for start, end in spans)
+    promising = (window for window in windows if sum(map(is_wanted, window)) >= len(pattern) - budget)
+    return min((substring_distance(pattern, window) for window in promising), default=budget + 1)
 
 
 def _runs(hashes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:

@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cellframe.llm import decontamination
-from cellframe.llm.decontamination import drop_contaminated, find_contamination, substring_distance
+from cellframe.llm.decontamination import Tolerance, drop_contaminated, find_contamination, substring_distance
 from tests.llm.samples import odd_rows, prose, rows_of
 
 ITEMS = "item_id long, text string"
@@ -40,7 +42,8 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
 def test_matches_equal_brute_force_in_several_passes(documents, frame, monkeypatch):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", 600)
     chance = random.Random(4)
-    items = [prose(chance, chance.randrange(8, 30), 12) for _ in range(10)]
+    opening = prose(chance, 6, 12)
+    items = [opening * (n > 2) + prose(chance, chance.randrange(4, 24), 12) for n in range(10)]
     texts = [
         prose(chance, chance.randrange(9), 12) + edited(chance.choice(items), chance.randrange(8), chance)
         for _ in range(150)
@@ -49,25 +52,46 @@ def test_matches_equal_brute_force_in_several_passes(documents, frame, monkeypat
     found = find_contamination(documents([(i, " ".join(words)) for i, words in enumerate(texts)]), benchmark).collect()
     for row in found:
         distances = [(i, table_distance(item, texts[row.doc_id])) for i, item in enumerate(items)]
-        expected = [(i, distance) for i, distance in distances if distance <= len(items[i]) // 4]
+        expected = [(i, distance, len(items[i])) for i, distance in distances if distance <= len(items[i]) // 4]
         assert (row.matches, row.contaminated) == (expected, bool(expected))
     assert len(found) == 150 and 50 < sum(row.contaminated for row in found) < 150
 
 
 def test_odd_rows_formatting_and_halves_in_neighbouring_texts(documents, frame):
     item = "Which élan gives the old river its name in the tale?"
-    items = [(1, item), (1, item), (2, None), (3, ""), (4, "No id here."), (None, "一二三四五六七八九")]
+    items = [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, "一二三四五六七八九")]
     benchmark = frame(items, ITEMS)
     clean = [*odd_rows(), (6, item[:26]), (7, item[26:])]
     reformatted = " WHICH “ÉLAN”\ngives, the old  river its name in the tale"
     dirty = [(8, clean[3][1] + reformatted), (9, "〇一二三四五六七八九")]
     corpus = documents(clean + dirty)
     found = {row.doc_id: row.matches for row in find_contamination(corpus, benchmark).collect() if row.contaminated}
-    assert found == {8: [(1, 0)], 9: [(None, 0)]}
+    assert found == {8: [(1, 0, 11)], 9: [(None, 0, 9)]}
     kept = drop_contaminated(corpus, benchmark)
     assert kept.columns == corpus.columns and rows_of(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_short_items_are_found_unless_the_caller_sets_a_minimum(documents, frame):
+    benchmark = frame([(1, "Who wrote the old river song?"), (2, "Zanzibar")], ITEMS)
+    corpus = documents([(1, "who wrote the old river song"), (2, "to Zanzibar!"), (3, "the old man")])
+    assert dict(find_contamination(corpus, benchmark).select("doc_id", "matches").collect()) == {
+        1: [(1, 0, 6)],
+        2: [(2, 0, 1)],
+        3: [],
+    }
+    assert rows_of(drop_contaminated(corpus, benchmark, Tolerance(min_words=2)), "doc_id") == {(2,): 1, (3,): 1}
+
+
+@pytest.mark.parametrize("items", [100, 2000])
+def test_phrases_that_all_items_share_do_not_multiply_the_verifications(monkeypatch, items):
+    chance, verified, least_distance = random.Random(5), [], decontamination._least_distance
+    texts = [f"which of the following {' '.join(prose(chance, 12))} is the best answer" for _ in range(items + 50)]
+    index = decontamination._PieceIndex(pa.table({"item_id": range(items), "text": texts[:items]}), Tolerance())
+    monkeypatch.setattr(decontamination, "_least_distance", lambda *given: verified.append(1) or least_distance(*given))
+    found = index.search(pa.array([" ".join(texts[items - 1 :])])).to_pylist()
+    assert found == [[{"item_id": items - 1, "distance": 0, "words": 20}]] and len(verified) < 100
+
+
 def test_empty_tables(documents, frame):
     assert rows_of(find_contamination(documents([(1, "a")]), frame([], ITEMS)), "contaminated") == {(False,): 1}
     assert find_contamination(documents([]), frame([(1, "a b c d e f g h")], ITEMS)).count() == 0
