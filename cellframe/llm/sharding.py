@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Sequence
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from cellframe.llm.tasks import send_package, whole_text
 from cellframe.operators.skew import join_unique
 from cellframe.scratch import Materialized, materialize, scratch_scope
 
-GROUPS_PER_TASK = 40_000
+GROUPS_PER_TASK = 10_000
 
 
 def shard_documents(documents: DataFrame, shards: int, row_overhead: int = 0) -> DataFrame:
@@ -50,7 +53,6 @@ def _described(documents: DataFrame, row_overhead: int, carried: Column) -> Data
 def _placed(described: DataFrame, shards: int) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    send_package(described.sparkSession)
     with materialize(_item_sizes(described, "item")) as groups, balance(groups, shards) as homes:
         placed = materialize(join_unique(described, homes.rows, ["item"], other_size=homes.size))
     return number_rows(placed.rows, "shard", ["doc_id", "item"], "slot").select(
@@ -59,41 +61,76 @@ def _placed(described: DataFrame, shards: int) -> DataFrame:
 
 
 def balance(items: Materialized, shards: int) -> Materialized:
-    """The ``shard`` of each distinct ``item`` with a ``size``.
+    """The ``shard`` of each distinct ``item``, which is a hash or a running number, with a ``size``.
 
-    Items that one task cannot take are first differenced in buckets, each into as many bundles as there are shards,
-    and the bundles are then balanced like items. Some buckets are made ever smaller, so that bundles come in all
-    magnitudes and the last step can offset even a very large item finely.
+    The heaviest items, of which there cannot be more than a task takes, enter first and make one partial partition.
+    All others are differenced in even buckets, and the buckets' partial partitions with each other, in a tree.
     """
-    buckets = math.ceil(items.count / max(GROUPS_PER_TASK, 200 * shards))
-    spot = f"(pmod(xxhash64(item), {2**40}) + 1) / {2**40} * {buckets}"
-    bucket = F.expr(f"IF({spot} >= 1, floor({spot}), floor(2 * log2({spot})))") if buckets > 1 else F.lit(0)
-
-    def difference(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("item")
-        return ordered.append_column("shard", pa.array(largest_differencing(ordered["size"].to_pylist(), shards)))
-
-    dealt = items.rows.select("item", "size", bucket.cast("long").alias("bucket"))
-    parts = dealt.groupBy("bucket").applyInArrow(difference, "item long, size long, bucket long, shard int")
-    if buckets <= 1:
-        return materialize(parts.select("item", "shard"))
-    bundled = parts.select("item", "size", (F.col("bucket") * shards + F.col("shard")).alias("bundle"))
-    with materialize(bundled) as members, materialize(_item_sizes(members.rows, "bundle")) as bundles:
-        with balance(bundles, shards) as homes:
+    send_package(items.rows.sparkSession)
+    total = items.rows.agg(F.sum("size")).first()[0] or 0
+    is_heavy, alone = F.col("size") > total // _per_task(shards), items.rows.selectExpr("item", "size", "item AS part")
+    with materialize(_differenced(alone.where(is_heavy), 1, [0] * shards, 0)) as first:
+        sums = dict(_item_sizes(first.rows, "bundle").collect())
+        heaviest = [sums.get(shard, 0) for shard in range(shards)]
+        with _tree(alone.where(~is_heavy), items.count - first.count, heaviest, total - sum(heaviest)) as others:
+            return materialize(others.rows.unionByName(first.rows.selectExpr("item", "INT(bundle) AS shard")))
+
+
+def _tree(subsets: DataFrame, number: int, heaviest: list[int], total: int) -> Materialized:
+    """The ``shard`` of each of a ``number`` of subsets: the ``item`` with a ``size`` in the partition ``part``."""
+    shards = len(heaviest)
+    buckets = max(math.ceil(number / _per_task(shards)), 1)
+    bundled = _differenced(subsets, buckets, heaviest, total)
+    if buckets == 1:
+        return materialize(bundled.selectExpr("item", "INT(bundle) AS shard"))
+    with materialize(bundled) as members:
+        bundles = _item_sizes(members.rows, "bundle").withColumn("part", F.expr(f"item DIV {shards}"))
+        with _tree(bundles, buckets * shards, heaviest, total) as homes:
             by_bundle = homes.rows.withColumnRenamed("item", "bundle")
             placed = join_unique(members.rows, by_bundle, ["bundle"], other_size=homes.size)
             return materialize(placed.select("item", "shard"))
 
 
-def largest_differencing(sizes: list[int], shards: int) -> np.ndarray:
-    """The shard of each size.
+def _differenced(subsets: DataFrame, buckets: int, heaviest: list[int], total: int) -> DataFrame:
+    """Combine the partial partitions of each bucket into one, whose subsets are numbered in ``bundle``.
 
-    Every item starts as a partial partition. The two with the largest spread are combined again and again, the
-    fullest subset of one with the emptiest of the other. A subset is its sum and its first item; empty ones are
-    left out.
+    A bucket starts from its share of the heaviest items' sums, so its own partition comes out uneven in just the way
+    that offsets them. The share of the tree's root is the whole, and its bundles are the shards.
     """
-    joined_to = np.arange(len(sizes))
-    heap = [(-size, item, [(size, item)]) for item, size in enumerate(sizes)]
+    shards = len(heaviest)
+
+    def difference(bucket: pa.Table) -> pa.Table:
+        ordered = bucket.sort_by("item")
+        sizes = ordered["size"].to_pylist()
+        parts = groupby(zip(ordered["part"].to_pylist(), sizes), itemgetter(0))
+        share = [size * sum(sizes) // total for size in heaviest] if total else heaviest
+        homes = largest_differencing([share, *([size for _, size in own] for _, own in parts)], shards)
+        bundles = ordered["bucket"].to_numpy() * shards + np.argsort(homes[:shards])[homes[shards:]]
+        return ordered.select(["item", "size"]).append_column("bundle", pa.array(bundles))
+
+    dealt = subsets.withColumn("bucket", F.pmod("part", F.lit(buckets)).cast("long"))
+    tasks = dealt.withColumn("task", F.col("bucket").cast("int")).repartitionById(buckets, "task").groupBy("task")
+    return tasks.applyInArrow(difference, "item long, size long, bundle long")
+
+
+def _per_task(shards: int) -> int:
+    return max(GROUPS_PER_TASK, 8 * shards)
+
+
+def largest_differencing(partitions: Sequence[Sequence[int]], shards: int) -> np.ndarray:
+    """The shard of each subset of the partial partitions, which are given by their subsets' sums.
+
+    A single item is a partial partition with one subset. The two with the largest spread are combined again and again,
+    the fullest subset of one with the emptiest of the other. A subset is its sum and the first of those that it was
+    made of; empty ones are left out.
+    """
+
+    def spread(subsets: list[tuple[int, int]]) -> int:
+        return subsets[-1][0] - (subsets[0][0] if len(subsets) == shards else 0)
+
+    numbers = count()
+    numbered = [sorted(zip(sums, numbers)) for sums in partitions]
+    joined_to, heap = np.arange(next(numbers)), [(-spread(own), tie, own) for tie, own in enumerate(numbered)]
     heapq.heapify(heap)
     while len(heap) > 1:
         (_, tie, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
@@ -103,8 +140,7 @@ def largest_differencing(sizes: list[int], shards: int) -> np.ndarray:
             subsets.append((size + more, item))
             joined_to[other] = item
         subsets.sort()
-        emptiest = subsets[0][0] if len(subsets) == shards else 0
-        heapq.heappush(heap, (emptiest - subsets[-1][0], tie, subsets))
+        heapq.heappush(heap, (-spread(subsets), tie, subsets))
     while not np.array_equal(further := joined_to[joined_to], joined_to):
         joined_to = further
     return np.unique(joined_to, return_inverse=True)[1].astype(np.int32)

@@ -3,9 +3,11 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -18,23 +20,52 @@ def spread(sizes, homes, shards):
     return np.ptp(np.bincount(homes, sizes, shards))
 
 
+def differenced(sizes, shards):
+    return sharding.largest_differencing([[size] for size in sizes], shards)
+
+
+def plain_differencing(sizes, shards):
+    """The final sums, with every partial partition written out in full."""
+    partitions = [[0] * (shards - 1) + [size] for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda sums: sums[-1] - sums[0])
+        partitions.append(sorted(a + b for a, b in zip(first, reversed(second))))
+    return partitions[0]
+
+
+@pytest.mark.parametrize("shards", [2, 3, 7, 40])
+def test_the_sums_are_those_of_plain_differencing_and_tighter_than_greedy_dealing(shards):
+    sizes, greedy = random.Random(shards).sample(range(10**12), 400), np.zeros(shards)
+    for size in sorted(sizes, reverse=True):
+        greedy[greedy.argmin()] += size
+    sums = sorted(np.bincount(differenced(sizes, shards), sizes))
+    assert sums == plain_differencing(sizes, shards) and np.ptp(sums) < np.ptp(greedy) / 2
+
+
+@given(st.lists(st.integers(0, 99), min_size=1, max_size=6), st.integers(2, 3))
+def test_the_fullest_shard_is_within_the_proven_factor_of_the_exhaustive_optimum(sizes, shards):
+    best = min(np.bincount(homes, sizes).max() for homes in product(range(shards), repeat=len(sizes)))
+    fullest = np.bincount(differenced(sizes, shards), sizes).max()
+    assert fullest == best if len(sizes) <= shards + 2 else 3 * shards * fullest <= (4 * shards - 1) * best
+
+
 def test_the_textbook_example_differs_by_two():
     sizes = [8, 7, 6, 5, 4]
-    assert spread(sizes, sharding.largest_differencing(sizes, 2), 2) == 2
+    assert spread(sizes, differenced(sizes, 2), 2) == 2
 
 
 @given(st.lists(st.integers(0, 1000), min_size=1, max_size=60), st.integers(1, 9))
 def test_no_two_shards_differ_by_more_than_the_largest_item(sizes, shards):
-    homes = sharding.largest_differencing(sizes, shards)
+    homes = differenced(sizes, shards)
     assert homes.max() < shards and spread(sizes, homes, shards) <= max(sizes)
 
 
-def test_buckets_offset_an_item_of_nearly_a_whole_shard(frame, monkeypatch, either_size):
-    monkeypatch.setattr(sharding, "GROUPS_PER_TASK", 1)
+def test_a_tree_of_buckets_offsets_an_item_of_nearly_a_whole_shard(frame, monkeypatch, either_size):
+    monkeypatch.setattr(sharding, "GROUPS_PER_TASK", 200)
     chance = random.Random(2)
     sizes = [chance.randrange(1, 2000) for _ in range(12_000)] + [3_000_000, 1_234_567]
     homes = sharding.balance(materialize(frame(list(enumerate(sizes)), "item long, size long")), 4).rows
-    assert spread(sizes, [row.shard for row in sorted(homes.collect())], 4) < 2000
+    assert spread(sizes, [row.shard for row in sorted(homes.collect())], 4) < 200
 
 
 def test_equal_texts_stay_together_and_slots_have_no_gaps(documents):
