@@ -68,21 +68,26 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def spanning_links(
-    sets: Sequence[np.ndarray], components: Sequence[int], probes: Sequence[int], rule: Similarity
+    sets: Sequence[np.ndarray],
+    components: Sequence[int],
+    probes: Sequence[int],
+    rule: Similarity,
+    shareable: Sequence[int] | None = None,
 ) -> Iterator[tuple[int, int]]:
     """Links that connect every probe with all sets that are near it, as pairs of their ``components``.
 
     Sizes and the estimate from the union's sketch rule out most sets at once, and the full sets decide on the rest.
+    ``shareable`` bounds what each set can have in common with one of another component.
     Sets that are known to be connected are not compared, so there are fewer links than sets.
     """
     labels, sizes = np.array(components), np.array([len(shingles) for shingles in sets])
     sketches = np.full((len(sets), rule.sketch_size), _PADDING)
     for row, shingles in zip(sketches, sets):
         row[: len(shingles)] = shingles[: rule.sketch_size]
-    unvisited = np.ones(len(sets), bool)
+    unvisited, most = np.ones(len(sets), bool), sizes if shareable is None else np.minimum(sizes, shareable)
     for probe in probes:
         unvisited[probe] = False
-        comparable = 100 * np.minimum(sizes, sizes[probe]) >= rule.percent * np.maximum(sizes, sizes[probe])
+        comparable = (100 + rule.percent) * np.minimum(most, most[probe]) >= rule.percent * (sizes + sizes[probe])
         others = np.flatnonzero(unvisited & comparable & (labels != labels[probe]))
         for other in others[_estimate_allows(sets[probe][: rule.sketch_size], sketches[others], rule)].tolist():
             if labels[other] != labels[probe] and _is_near(sets[probe], sets[other], rule.percent):

@@ -5,7 +5,8 @@
    it: alone, that of a common phrase would be in most sketches. Near duplicates share many lists, so a document can
    leave its longest ones, which are those of boilerplate.
 3. Each document is compared with the leaders of its lists, which connects a group of any size in linear time.
-4. Lists that still span several components are searched in full, in tiles of bounded size.
+4. Lists that still span several components are searched in full, in tiles of bounded size. Where many documents
+   remain, as the pages of one template do, exact bounds on their rarest shingles first rule out all that cannot link.
 
 In a comparison, the estimate from the union's sketch filters and the exact Jaccard similarity decides.
 """
@@ -29,6 +30,8 @@ from cellframe.operators.skew import join_unique
 from cellframe.scratch import Materialized, materialize
 
 SHINGLES_PER_BLOCK = 400_000
+# Up to so many probes, comparing them with all members costs less than working out which need not be compared.
+FEW_PROBES = 64
 # Comparing with several leaders only spares work in the full search.
 _LEADERS = 2
 _LINKS_PER_BATCH = 10_000
@@ -54,7 +57,7 @@ def find_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
 
         lists = _inverted_lists(marked.where("original IS NULL OR doc_id = original"), rule, scratch)
         first = keep(flatten_graph(_links(texts, _around_leaders(lists), rule, scratch)))
-        rest = _links(texts, _around_largest_components(lists, first, scratch), rule, scratch)
+        rest = _links(texts, _unsettled(texts, lists, first, rule, scratch), rule, scratch)
         components = keep(flatten_graph(rest.unionByName(first.rows.select("member", "parent")).unionByName(copies)))
         return materialize(_report(sketches.rows, components)).rows
 
@@ -124,29 +127,77 @@ def _around_leaders(lists: Materialized) -> DataFrame:
     return (
         with_leader.groupBy("anchor", "doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"))
-        .selectExpr("*", "doc_id AS component", "doc_id = anchor AS is_probe")
+        .selectExpr("*", "doc_id AS component", "doc_id = anchor AS is_probe", "n_shingles AS shareable")
     )
 
 
-def _around_largest_components(lists: Materialized, components: Materialized, scratch: ExitStack) -> DataFrame:
-    """The documents of lists with several components. Only those outside the largest one need to probe."""
-    known = components.rows.selectExpr("member AS doc_id", "parent")
+def _unsettled(
+    texts: DataFrame, lists: Materialized, components: Materialized, rule: Similarity, scratch: ExitStack
+) -> DataFrame:
+    """What remains to be compared, as the members of anchors. Crowded anchors are listed anew by exact prefixes."""
+    keep, known = scratch.enter_context, components.rows.selectExpr("member AS doc_id", "parent")
     labelled = join_unique(lists.rows, known, ["doc_id"], "left", components.size).selectExpr(
-        "key", "doc_id", "n_shingles", "coalesce(parent, doc_id) AS component"
+        "key", "doc_id", "n_shingles", "coalesce(parent, doc_id) component", "n_shingles shareable", "true AS smaller"
     )
-    largest = (
-        labelled.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(F.expr("min_by(component, struct(-count, component)) AS anchor"), F.count("*").alias("components"))
+    members = keep(materialize(_around_largest_components(labelled, scratch)))
+    crowded = keep(materialize(members.rows.where("is_probe").groupBy("anchor").count().where(f"count > {FEW_PROBES}")))
+    if not crowded.count:
+        return members.rows
+    crowd = join_unique(members.rows, crowded.rows, ["anchor"], "left_semi", crowded.size)
+    prefixes = _prefix_lists(texts, keep(materialize(crowd.select("doc_id", "component").distinct())), rule, scratch)
+    others = join_unique(members.rows, crowded.rows, ["anchor"], "left_anti", crowded.size)
+    return _merged(others.unionByName(_around_largest_components(prefixes.rows, scratch)))
+
+
+def _prefix_lists(texts: DataFrame, crowd: Materialized, rule: Similarity, scratch: ExitStack) -> Materialized:
+    """Lists that hold every link between two components of the crowd (Xiao et al., "Efficient Similarity Joins").
+
+    Only a shingle that several components have is ``shareable``. With those ordered from the rarest, two sets that
+    share ``m`` have one in common before the last ``m - 1`` of either. The smaller of two linked sets shares more of
+    itself, and only within that shorter prefix is a document marked as possibly the ``smaller``.
+    """
+
+    def hashed(block: pa.Array) -> pa.Array:
+        return pa.array(list(shingle_sets(block, rule.shingle_words)), pa.list_(pa.int64()))
+
+    keep, own = scratch.enter_context, join_unique(texts, crowd.rows, ["doc_id"], other_size=crowd.size)
+    sets = own.select("doc_id", "component", text_column(texts.sparkSession, hashed, "array<long>").alias("shingles"))
+    described = keep(materialize(sets.selectExpr("*", "xxhash64(shingles) digest", "size(shingles) n_shingles"))).rows
+    postings = described.withColumn("key", F.explode("shingles")).drop("shingles")
+    counted = postings.groupBy("key").agg(F.expr("count(*) AS count"), F.expr("min(component) < max(component) mixed"))
+    shared = keep(materialize(counted.where("mixed").drop("mixed")))
+    ordered = (
+        join_unique(postings, shared.rows, ["key"], other_size=shared.size)
+        .groupBy("doc_id", "component", "digest", F.col("n_shingles").cast("long").alias("n_shingles"))
+        .agg(F.expr("sort_array(collect_set(struct(count, key))).key AS keys"))
+        .withColumn("shareable", F.size("keys").cast("long"))
     )
-    mixed = scratch.enter_context(materialize(largest.where("components > 1").drop("components")))
-    return (
-        join_unique(labelled, mixed.rows, ["key"], other_size=mixed.size)
-        .groupBy("anchor", "doc_id", "component")
-        .agg(F.max("n_shingles").alias("n_shingles"))
-        .selectExpr("*", "component <> anchor AS is_probe")
+    prefix = f"slice(keys, 1, INT(greatest(shareable - (n_shingles * {rule.percent} + 99) DIV 100 + 1, 0)))"
+    smaller = F.expr(f"(shareable - pos) * {100 + rule.percent} >= n_shingles * {2 * rule.percent}")
+    listed = ordered.selectExpr("doc_id", "component", "n_shingles", "shareable", f"posexplode({prefix}) AS (pos, key)")
+    return keep(materialize(listed.withColumn("smaller", smaller).drop("pos")))
+
+
+def _around_largest_components(lists: DataFrame, scratch: ExitStack) -> DataFrame:
+    """The documents of lists with several components, with the largest one as their ``anchor``.
+
+    Every new link has an end outside that component and an end that may be the smaller, so the fewer of these probe.
+    """
+    sizes = lists.groupBy("key", "component").agg(F.expr("count(*) AS count"), F.expr("count_if(smaller) AS small"))
+    largest = sizes.groupBy("key").agg(
+        F.expr("min_by(component, struct(-count, component)) AS anchor"),
+        F.expr("sum(count) - max(count) AS outside"),
+        F.expr("sum(small) AS small"),
     )
+    open_lists = largest.where("outside > 0 AND small > 0").selectExpr("key", "anchor", "small < outside AS by_size")
+    mixed = scratch.enter_context(materialize(open_lists))
+    members = join_unique(lists, mixed.rows, ["key"], other_size=mixed.size)
+    return _merged(members.withColumn("is_probe", F.expr("IF(by_size, smaller, component <> anchor)")))
+
+
+def _merged(members: DataFrame) -> DataFrame:
+    greatest = (F.max(name).alias(name) for name in ("n_shingles", "shareable", "is_probe"))
+    return members.groupBy("anchor", "doc_id", "component").agg(*greatest)
 
 
 def _links(texts: DataFrame, members: DataFrame, rule: Similarity, scratch: ExitStack) -> DataFrame:
@@ -159,14 +210,14 @@ def _links(texts: DataFrame, members: DataFrame, rule: Similarity, scratch: Exit
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for block in (batch[part] for batch in batches for part in block_slices(batch["text"])):
-                fields = (block[name].to_pylist() for name in ("anchor", "tile", "component", "probes"))
+                fields = (block[name].to_pylist() for name in ("anchor", "tile", "component", "probes", "shareable"))
                 yield from zip(*fields, shingle_sets(block["text"], rule.shingle_words))
 
         def links() -> Iterator[tuple[int, int]]:
             for _, tile in groupby(rows(), itemgetter(0, 1)):
-                *_, components, probing, sets = zip(*tile)
+                *_, components, probing, shareable, sets = zip(*tile)
                 probes = [place for place, probes in enumerate(probing) if probes and len(sets[place])]
-                yield from spanning_links(sets, components, probes, rule)
+                yield from spanning_links(sets, components, probes, rule, shareable)
 
         found = links()
         while some := list(islice(found, _LINKS_PER_BATCH)):
@@ -195,7 +246,7 @@ def _tiles(members: Materialized, rule: Similarity) -> DataFrame:
     as_member = "transform(sequence(0, n_rows - 1), row -> row * n_columns + own_column)"
     as_probe = "IF(is_probe, sequence(own_row * n_columns, (own_row + 1) * n_columns - 1), array())"
     seats = placed.selectExpr("*", f"explode(array_union({as_member}, {as_probe})) AS tile")
-    seat = F.expr("struct(anchor, tile, component, tile DIV n_columns = own_row AS probes)")
+    seat = F.expr("struct(anchor, tile, component, tile DIV n_columns = own_row AS probes, shareable)")
     return seats.groupBy("doc_id").agg(F.collect_list(seat).alias("seats"))
 
 

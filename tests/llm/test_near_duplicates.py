@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellframe.llm import near_duplicates
 from cellframe.llm.bottom_k import Similarity
@@ -46,13 +47,31 @@ def hard_corpus(width):
     return [(i, " ".join(words)) for i, words in enumerate(texts)]
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_components_equal_brute_force(documents, monkeypatch, width):
+@pytest.mark.parametrize(("width", "few_probes"), [(2, 0), (5, 12)])
+def test_components_equal_brute_force(documents, monkeypatch, width, few_probes):
+    monkeypatch.setattr(near_duplicates, "FEW_PROBES", few_probes)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 3000)
     rows = hard_corpus(width)
     assert rows_of(find_near_duplicates(documents(rows), Similarity(width)), *COLUMNS) == brute_force(rows, width)
 
 
+def test_doubling_the_pages_of_a_template_doubles_the_comparisons(documents, monkeypatch):
+    chance, tiles, pairs = random.Random(7), near_duplicates._tiles, Counter()
+    template = prose(chance, 160)
+
+    def counting(members, rule):
+        anchors = members.rows.groupBy("anchor").agg(F.count_if("is_probe") * F.count("*")).collect()
+        pairs[pages] += sum(offered for _, offered in anchors)
+        return tiles(members, rule)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    for pages in (400, 800):
+        rows = [(i, " ".join(template + prose(chance, 30))) for i in range(pages)]
+        found = find_near_duplicates(documents([*rows, (pages, rows[-1][1] + " more")]), Similarity(2))
+        assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == {(pages, pages - 1): 1}
+    assert pairs[800] <= 2.2 * pairs[400] and pairs[800] <= 3 * 800
+
+
 def test_the_threshold_links_and_just_below_does_not(documents, either_size):
     words = [f"w{i}" for i in range(101)]
     rows = [(1, " ".join(words)), (2, "\t".join(words[:81]).upper()), (3, " ".join(words[21:])), (4, "É"), (5, "é")]
