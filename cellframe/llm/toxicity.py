@@ -3,7 +3,8 @@
 1. Lexicons and patterns vote on every training text. Further lexicons are mined from the labelled texts, which
    covers languages that the built-in ones do not.
 2. A label model learns the voters' accuracies and correlations from the votes on all those texts.
-3. A linear classifier over words and stems is trained on the label model's posteriors, and scores texts alone.
+3. A linear classifier over words, stems, patterns and abusive passages is trained on the label model's posteriors, and
+   scores texts alone.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellframe.llm.label_model import UNKNOWN, LabelModel, sigmoid
 from cellframe.llm.tasks import block_slices, send_package, struct_of, text_column, whole_text
-from cellframe.llm.toxicity_voters import LEXICONS, PATTERNS, STEM_MARK, Terms, Voters
+from cellframe.llm.toxicity_voters import LEXICONS, PATTERNS, STEM_MARK, Signs, Terms, Voters
 from cellframe.operators.skew import join_unique
 from cellframe.scratch import Materialized, materialize
 
@@ -33,7 +34,7 @@ _MINED = {
 }
 _FEATURE_EVIDENCE, _FEATURE_SHARE = 8, 0.4
 _PRIOR_WORDS = 100
-_TRUSTED_WEIGHT, _EXPECTED_BIAS = 3.0, -3.0
+_TRUSTED_WEIGHT, _EXPECTED_SIGN, _EXPECTED_BIAS = 3.0, 1.5, -3.0
 _PENALTY, _STEPS, _STEP_SIZE = 0.05, 400, 0.1
 
 
@@ -43,18 +44,19 @@ class Training:
     """Lexicons are mined from at most so many labelled texts, chosen by a hash of their ids."""
     max_examples: int = 30_000
     """The classifier is fitted to at most so many texts with posterior labels, chosen likewise."""
-    max_terms: int = 1_000
-    """For the mined lexicons together, and for the classifier's further terms."""
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=lambda: LEXICONS)
     patterns: Mapping[str, str] = field(default_factory=lambda: PATTERNS)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` plus its terms' weights, divided by its words in hundreds plus one."""
+    """The log-odds of a text are its terms' ``weights``, divided by its words in hundreds plus one, and the
+    ``sign_weights`` of the signs that it shows, or else the ``bias``."""
 
     weights: dict[str, float]
+    sign_weights: np.ndarray
     bias: float
+    signs: Signs
     voters: list[str]
     label_model: LabelModel
 
@@ -62,14 +64,17 @@ class ToxicityModel:
         terms = Terms.of(texts)
         owners, found = terms.occurrences(pa.array(list(self.weights), pa.string()))
         totals = np.bincount(owners, np.fromiter(self.weights.values(), float)[found], len(texts))
-        return pa.array(sigmoid(self.bias + totals * _term_value(terms)))
+        shown = self.signs.shown(texts, terms.words)
+        base = np.where(shown.any(axis=1), shown @ self.sign_weights, self.bias)
+        return pa.array(sigmoid(base + totals * _term_value(terms)))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from texts and from ``labels`` (``doc_id``, ``toxic``), which may cover some of them or none.
 
     A label other than 0 or 1 is unknown, and of labels that disagree the toxic one counts. Rows without an id are
-    not learned from, and repeated rows vote once each. With no text to learn from, only the lexicons count.
+    not learned from, and repeated rows vote once each. With no text to learn from, only the given lexicons and
+    patterns count. Every term for which the samples give enough evidence is used.
     """
     if len(training.lexicons) + len(training.patterns) + len(_MINED) > MAX_VOTERS:
         raise ValueError(f"there may be at most {MAX_VOTERS} voters; merge some lexicons or patterns")
@@ -80,7 +85,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     with materialize(valid.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))) as known:
         labelled = _sample(known, training.max_labelled).selectExpr("doc_id", "DOUBLE(label) AS target")
         with materialize(labelled) as chosen:
-            telling = _telling_terms(_texts_of(chosen, texts), training.max_terms)
+            telling = _telling_terms(_texts_of(chosen, texts))
         voters = Voters({**training.lexicons, **_mined_lexicons(telling)}, training.patterns)
         votes = texts.select("doc_id", text_column(spark, voters.vote, "long").alias("votes"))
         with materialize(votes) as cast:
@@ -95,9 +100,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     targets = pa.table({"doc_id": sample["doc_id"], "target": np.where(given == UNKNOWN, inferred, given)})
     distinct = spark.createDataFrame(targets).groupBy("doc_id").agg(F.max("target").alias("target"))
     with materialize(distinct) as chosen, materialize(_texts_of(chosen, texts)) as examples:
-        further = _telling_terms(examples.rows, training.max_terms)["term"].to_pylist()
-        weights, bias = _fit_classifier(examples.rows, voters, further, len(training.lexicons))
-    return ToxicityModel(weights, bias, voters.names, label_model)
+        further, signs = _telling_terms(examples.rows)["term"].to_pylist(), Signs(training.lexicons, training.patterns)
+        fitted = _fit_classifier(examples.rows, voters, further, signs, len(training.lexicons))
+    return ToxicityModel(*fitted, signs, voters.names, label_model)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,8 +142,8 @@ def _texts_of(chosen: Materialized, texts: DataFrame) -> DataFrame:
     return found.repartition(partitions, "doc_id").groupBy("doc_id", "target").agg(F.min("text").alias("text"))
 
 
-def _telling_terms(examples: DataFrame, most: int) -> pa.Table:
-    """The terms that toxic examples favour most clearly, with their ``evidence`` and ``share`` of toxic texts."""
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """The terms that toxic examples clearly favour, with their ``evidence`` and ``share`` of toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
@@ -155,7 +160,7 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Table:
         clean_part = F.expr(f"coalesce((texts - toxic) * ln((1 - share) / {1 - base}D), 0)")
         rated = shares.rows.select("term", F.round(2 * (toxic_part + clean_part), 6).alias("evidence"), "share")
         telling = rated.where((F.col("share") >= max(_FEATURE_SHARE, base)) & (F.col("evidence") >= _FEATURE_EVIDENCE))
-        return telling.orderBy(F.desc("evidence"), "term").limit(most).toArrow()
+        return telling.toArrow()
 
 
 def _mined_lexicons(telling: pa.Table) -> dict[str, list[str]]:
@@ -170,9 +175,13 @@ def _mined_lexicons(telling: pa.Table) -> dict[str, list[str]]:
 
 
 def _fit_classifier(
-    examples: DataFrame, voters: Voters, further: list[str], trusted: int
-) -> tuple[dict[str, float], float]:
-    """Logistic regression on soft labels. A term's weight is its own plus one for each lexicon that lists it."""
+    examples: DataFrame, voters: Voters, further: list[str], signs: Signs, trusted: int
+) -> tuple[dict[str, float], np.ndarray, float]:
+    """Logistic regression on soft labels. A term's weight is its own plus one for each lexicon that lists it.
+
+    Signs are fitted without the terms. In short texts the terms would take all the credit, and in a long one, where
+    they count for little, the sign would then be worth nothing.
+    """
     vocabulary = voters.terms + sorted(set(further) - set(voters.terms))
 
     def features(texts: pa.Array) -> pa.Array:
@@ -181,23 +190,29 @@ def _fit_classifier(
         pairs, counts = np.unique(owners * len(vocabulary) + found, return_counts=True)
         owners, found = np.divmod(pairs, max(len(vocabulary), 1))
         entries = struct_of(term=found, value=counts * _term_value(terms)[owners])
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), entries)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+        return struct_of(entries=pa.ListArray.from_arrays(bounds, entries), bits=signs.shown(texts, terms.words) @ bit)
 
-    entries = text_column(examples.sparkSession, features, "array<struct<term: int, value: float>>")
-    table = examples.select("doc_id", "target", entries.alias("entries")).toArrow().sort_by("doc_id")
+    bit, layout = 1 << np.arange(len(signs.names)), "entries array<struct<term: int, value: float>>, bits long"
+    described = examples.select("doc_id", "target", text_column(examples.sparkSession, features, layout).alias("found"))
+    table = described.select("doc_id", "target", "found.*").toArrow().sort_by("doc_id")
     lists, targets = table["entries"].combine_chunks(), table["target"].to_numpy()
     rows, (terms, values) = lists.value_parent_indices().to_numpy(), map(np.asarray, lists.flatten().flatten())
+    shown = (table["bits"].to_numpy()[:, None] & bit > 0).astype(float)
     groups = np.pad(voters.membership, ((0, 0), (0, len(vocabulary) - len(voters.terms)))).astype(float)
 
-    # Own weights, lexicon weights and the bias. Without evidence, the given lexicons alone flag a text.
-    expected = np.zeros(len(vocabulary) + len(groups) + 1)
-    expected[len(vocabulary) :][:trusted], expected[-1] = _TRUSTED_WEIGHT, _EXPECTED_BIAS
+    # Own weights, lexicon weights, sign weights and the bias. Without evidence, what was given alone flags a text.
+    sizes = len(vocabulary), len(groups), len(signs.names), 1
+    expected = np.repeat([0, 0, _EXPECTED_SIGN, _EXPECTED_BIAS], sizes)
+    expected[len(vocabulary) :][:trusted] = _TRUSTED_WEIGHT
     theta, squares, momentum = expected.copy(), np.zeros_like(expected), np.zeros_like(expected)
+    own, of_lexicons, of_signs, bias = np.split(theta, np.cumsum(sizes[:-1]))
     for step in range(_STEPS):
-        weights = theta[: len(vocabulary)] + theta[len(vocabulary) : -1] @ groups
-        errors = sigmoid(np.bincount(rows, weights[terms] * values, len(targets)) + theta[-1]) - targets
+        weights = own + of_lexicons @ groups
+        errors = sigmoid(np.bincount(rows, weights[terms] * values, len(targets)) + bias) - targets
         by_term = np.bincount(terms, errors[rows] * values, len(vocabulary))
-        gradient = np.concatenate([by_term, groups @ by_term, [errors.sum()]]) + _PENALTY * (theta - expected)
+        by_sign = (sigmoid(shown @ of_signs) - targets) @ shown
+        gradient = np.concatenate([by_term, groups @ by_term, by_sign, [errors.sum()]]) + _PENALTY * (theta - expected)
         momentum, squares = 0.9 * momentum + 0.1 * gradient, 0.99 * squares + 0.01 * gradient**2
         theta -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(squares) + 1e-8)
-    return dict(zip(vocabulary, weights.tolist())), float(theta[-1])
+    return dict(zip(vocabulary, weights.tolist())), of_signs, bias.item()

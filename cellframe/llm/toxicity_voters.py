@@ -29,6 +29,8 @@ STEM_LETTERS = (5, 7)
 STEM_MARK = "-"
 # A lexicon fires on one of its terms in a short text, and on one in so many words of a long one.
 WORDS_PER_HIT = 200
+# Two different words of abuse within so many words make a passage abusive, however long the text around it.
+PASSAGE_WORDS = 20
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,29 @@ class Voters:
         owners, found = terms.occurrences(pa.array(self.terms, pa.string()))
         enough = 0.5 + terms.words.lengths / WORDS_PER_HIT
         votes = [np.bincount(owners, member[found], len(texts)) >= enough for member in self.membership]
-        for pattern in self.patterns:
-            votes.append(pc.match_substring_regex(texts, pattern, ignore_case=True).to_numpy(zero_copy_only=False))
+        votes += [_has_pattern(texts, pattern) for pattern in self.patterns]
         return pa.array((1 << np.arange(len(votes))) @ np.array(votes))
 
     def unpack(self, bits: np.ndarray) -> np.ndarray:
         return (bits[:, None] >> np.arange(len(self.names)) & 1).astype(bool)
+
+
+class Signs:
+    """What a text shows in one place, so that its length does not water it down: a pattern, or an abusive passage."""
+
+    def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]):
+        self.names, self.patterns = [*patterns, "abusive_passage"], list(patterns.values())
+        self.words = sorted(set().union(*lexicons.values()))
+
+    def shown(self, texts: pa.Array, words: Words) -> np.ndarray:
+        """For each text, whether it shows each sign."""
+        listed = pc.is_in(words.vocabulary, pa.array(self.words, pa.string())).to_numpy(zero_copy_only=False)
+        places = np.flatnonzero(listed[words.ids])
+        owners = np.searchsorted(words.bounds, places, side="right") - 1
+        close = (np.diff(places) < PASSAGE_WORDS) & (np.diff(owners) == 0) & (np.diff(words.ids[places]) != 0)
+        abusive = np.bincount(owners[1:][close], minlength=len(texts)) > 0
+        return np.column_stack([*(_has_pattern(texts, pattern) for pattern in self.patterns), abusive])
+
+
+def _has_pattern(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern, ignore_case=True).to_numpy(zero_copy_only=False)

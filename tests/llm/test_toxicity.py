@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cellframe.llm.label_model import UNKNOWN, LabelModel
-from cellframe.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
-from cellframe.llm.toxicity_voters import LEXICONS, PATTERNS, Voters
+from cellframe.llm.toxicity import ToxicityModel, Training, drop_toxic, score_toxicity, train_toxicity
+from cellframe.llm.toxicity_voters import LEXICONS, PATTERNS, Signs, Voters
 from tests.llm.samples import odd_rows, prose, rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -29,6 +32,21 @@ def test_the_label_model_finds_accuracies_and_copied_voters_without_labels():
     assert model.accuracies == pytest.approx([truth[fired].mean() for fired in votes.T], abs=0.06)
     assert model.parents[5] == 2 or model.parents[2] == 5
     assert ((model.posterior(votes) >= 0.5) == truth).mean() > ((votes.sum(axis=1) >= 3) == truth).mean()
+    for row in patterns:
+        chances = [[own[n, int(row[parent])] for n, parent in enumerate(model.parents)] for own in model.firing]
+        clean, toxic = (math.prod(p if vote else 1 - p for p, vote in zip(own, row)) for own in chances)
+        bayes = model.prior * toxic / (model.prior * toxic + (1 - model.prior) * clean)
+        assert model.posterior(row[None]) == pytest.approx([bayes])
+
+
+def plain_score(model, text):
+    words = re.findall("[a-z0-9]+", text.lower())
+    terms = words + [word[:letters] + "-" for word in words for letters in (5, 7) if len(word) >= letters]
+    abuse = [(place, word) for place, word in enumerate(words) if any(word in own for own in LEXICONS.values())]
+    shown = [re.search(pattern, text, re.IGNORECASE) for pattern in PATTERNS.values()]
+    shown.append(any(later - place < 20 and other != word for (place, word), (later, other) in pairwise(abuse)))
+    base = sum(weight for weight, sign in zip(model.sign_weights, shown) if sign) if any(shown) else model.bias
+    return 1 / (1 + math.exp(-base - sum(model.weights.get(term, 0) for term in terms) / (len(words) / 100 + 1)))
 
 
 def test_voters_fire_on_their_own_evidence():
@@ -51,6 +69,26 @@ def test_held_out_accuracy_on_words_that_no_lexicon_has(documents, frame):
     scored = score_toxicity(documents(rows[1200:]), model).collect()
     assert sum(row.predicted == (row.doc_id % 7 == 0) for row in scored) >= 297
 
+    neutral = " ".join(prose(chance, 5000, 800))
+    unmet = ["I will hurt you.", "Shut up, f**k off", f"{neutral} a pathetic little clown {neutral}"]
+    texts = [*unmet, f"{neutral} take out the trash {neutral}", "", *(text for _, text in rows[1200:1230])]
+    scores = model.score(pa.array(texts)).to_pylist()
+    assert scores == pytest.approx([plain_score(model, text) for text in texts])
+    assert [score >= 0.5 for score in scores[:5]] == [True, True, True, False, False]
+
+
+def test_no_telling_term_is_cut(documents, frame):
+    slurs = [f"x{n}" for n in range(1000)] + [f"y{n}" for n in range(1000)]
+    rows = [(i, " ".join(slurs if i < 8 else prose(random.Random(i), 2000, 999))) for i in range(100)]
+    model = train_toxicity(documents(rows), frame([(i, int(i < 8)) for i in range(100)], LABELS))
+    assert all(model.weights[word] > 0 for word in slurs)
+
+
+def test_a_score_of_one_half_predicts_1(documents):
+    undecided = ToxicityModel({}, np.zeros(1), 0.0, Signs({}, {}), [], None)
+    assert rows_of(score_toxicity(documents([(1, "any text")]), undecided)) == {(1, 0.5, 1): 1}
+    assert drop_toxic(documents([(1, "any text")]), undecided).count() == 0
+
 
 def test_odd_rows_and_labels(documents, frame):
     rows = odd_rows()
