@@ -19,7 +19,9 @@ from cellframe.llm.tasks import send_package
 from cellframe.operators.skew import join_unique
 from cellframe.scratch import Materialized, materialize
 
-_MIN_WORDS = 16
+_MIN_WORDS = 4
+# One probe would make the later levels smallest, but every level is a pass of its own.
+_LATER_PROBES = 3
 
 
 def fingerprint(*parts: Column | str) -> Column:
@@ -59,7 +61,7 @@ class BloomCascade:
         inside, levels = materialize(listed.select("high", "low").distinct()), []
         outside: Materialized | None = None
         while inside.count:
-            probes = max(round(math.log2(max(universe_size, 1) / inside.count)), 1) if outside is None else 1
+            probes = _LATER_PROBES if levels else max(round(math.log2(max(universe_size, 1) / inside.count)), 1)
             levels.append(_fill(inside, len(levels), probes))
             if outside is None:
                 passing = _passing(levels[-1], universe).select("high", "low").distinct()

@@ -30,6 +30,8 @@ URL_RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
+# A page with less HTML than this is a stub: its frame and hardly any text.
+STUB_BYTES = 1_000
 # The kinds of personal data that the report counts and digests.
 _CORE_KINDS = ("email", "ip", "card", "phone")
 
@@ -117,10 +119,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page by the site policy; a page that no rule fits is allowed."""
+    """Judge every page by the site policy. Where no rule fits, block the addresses that have served a stub."""
+    pages = read_table(spark, data_dir, "pages")
     records = (dict(zip(("verdict", "host", "path"), rule)) for rule in URL_RULES)
     rules = report_rows(spark, records, "verdict string, host string, path string")
-    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judge_urls(pages, rules, block_list=pages.where(F.octet_length("html") < STUB_BYTES))
 
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -10,71 +11,85 @@ from pyspark.sql import functions as F
 
 from cellframe.llm.bloom_cascade import BloomCascade, fingerprint
 from cellframe.scratch import Materialized, materialize
-from cellframe.sources.local import collect_bounded
 
-# A cascade takes at most eight bytes for each rule.
+# A cascade takes at most eight bytes for each rule or listed URL.
 RULES_PER_CASCADE = 5_000_000
-# Far more than the labels of any host, times the lengths of real paths, times the two verdicts.
-MAX_RULE_SHAPES = 100_000
 VERDICTS = ("allow", "block")
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
-_SHAPES = "array<struct<verdict: string, labels: int, chars: int>>"
 _RULE = "struct<length: int, verdict: string, host_length: int, host: string, path: string>"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", block_list: DataFrame | None = None
+) -> DataFrame:
     """Per row of ``page_id`` and ``url``: ``page_id``, ``host``, ``path``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains if the page's path
-    starts with its own; the longest wins, then a block, then the longer host. Without one, ``rule`` is null and the
-    verdict is ``default``. A null url, or one without ``://``, has an empty host and path. A rule's null path is
-    empty; a rule without a host or a known verdict is ignored. Repeated rules count once, repeated pages and pages
-    without an id are judged like any other, and empty tables are valid.
+    starts with its own; the longest wins, then a block, then the longer host. Without one, ``rule`` is null, and the
+    page is blocked if a ``url`` in ``block_list`` has exactly its host and path; otherwise it gets the ``default``.
 
-    The keys that a page could match are its host's suffixes with its path's prefixes, in the shapes that rules have.
-    A Bloom filter cascade built over the keys of all pages says exactly which are rules.
+    A null url, or one without ``://``, has an empty host and path, and lists nothing. A rule's null path is empty; a
+    rule without a host or a known verdict is ignored. Repeated rules and listed URLs count once, repeated pages and
+    pages without an id are judged like any other, and empty tables are valid.
+
+    The keys that a page could match are its host's suffixes with its path's prefixes. Bloom filter cascades, built
+    over the keys of all pages, say exactly which of them are rules and which are listed.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
     host, path = (F.coalesce(F.regexp_extract("url", _URL_PARTS, part), F.lit("")) for part in (1, 2))
-    no_rule = F.lit(None).cast(_RULE)
-    judged = pages.select("page_id", _lower(host).alias("host"), path.alias("path"), no_rule.alias("best"))
-    valid = rules.where(F.col("verdict").isin(*VERDICTS) & (F.col("host") != ""))
+    place = _lower(host).alias("host"), path.alias("path")
+    judged = pages.select("page_id", *place, F.lit(None).cast(_RULE).alias("best"), F.lit(False).alias("listed"))
+    valid = rules.where(F.col("verdict").isin(*VERDICTS))
     tidy = valid.select("verdict", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
-    with materialize(tidy) as listed:
-        cascades = math.ceil(listed.count / RULES_PER_CASCADE)
-        for number in range(cascades):
-            own = listed.rows.where(F.pmod(F.xxhash64("host", "path"), F.lit(cascades)) == number)
-            judged = _apply_rules(materialize(judged), own)
-    return judged.select(
-        "page_id",
-        "host",
-        "path",
-        F.concat("best.host", "best.path").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
-    )
+    for some in _portions(tidy):
+        judged = _apply_rules(materialize(judged), some)
+    for some in _portions(block_list.select(*place)) if block_list is not None else ():
+        judged = _apply_list(materialize(judged), some)
+    verdict = F.coalesce("best.verdict", F.when(F.col("listed"), "block"), F.lit(default))
+    rule = F.concat("best.host", "best.path")
+    return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
+
+
+def _portions(entries: DataFrame) -> Iterator[DataFrame]:
+    """The entries that have a host, in parts of which each makes a cascade small enough to send to every task."""
+    with materialize(entries.where(F.col("host") != "")) as saved:
+        parts = math.ceil(saved.count / RULES_PER_CASCADE)
+        for number in range(parts):
+            yield saved.rows.where(F.pmod(F.xxhash64("host", "path"), F.lit(parts)) == number)
 
 
 def _apply_rules(pages: Materialized, rules: DataFrame) -> DataFrame:
     """Raise each page's ``best`` rule by those given. The pages are written, so the universe cannot change."""
-    shape = F.struct("verdict", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars"))
-    shapes = collect_bounded(rules.select(F.to_json(shape)).distinct(), MAX_RULE_SHAPES, "shapes of rules")
-    known = F.from_json(F.lit(f"[{','.join(row[0] for row in shapes)}]"), _SHAPES)
-    candidates = pages.rows.withColumn("candidates", F.transform(known, _candidate))
+    labels, chars = F.size(F.split("host", r"\.")), F.length("path")
+    # Rules of n different lengths take n * n / 2 characters, so these two lists are short.
+    label_counts, path_lengths = rules.agg(F.collect_set(labels), F.collect_set(chars)).first()
+    suffixes = F.filter(F.lit(label_counts).cast("array<int>"), lambda count: count <= labels)
+    prefixes = F.filter(F.lit(path_lengths).cast("array<int>"), lambda length: length <= chars)
+    own = F.transform(suffixes, lambda count: F.flatten(F.transform(prefixes, lambda cut: _candidates(count, cut))))
+    candidates = pages.rows.withColumn("candidates", F.flatten(own))
     keys = F.transform("candidates", lambda rule: fingerprint(rule["verdict"], rule["host"], rule["path"]))
 
     listed = rules.select(fingerprint("verdict", "host", "path").alias("key")).select("key.*")
-    cascade = BloomCascade.build(listed, candidates.select(F.inline(keys)), pages.count * len(shapes))
-    fitting = F.filter("candidates", lambda _, place: F.get("is_listed", place))
-    looked_up = candidates.withColumn("is_listed", cascade.which_listed(keys))
-    return looked_up.select("page_id", "host", "path", F.greatest("best", F.array_max(fitting)).alias("best"))
+    universe_size = pages.count * len(VERDICTS) * len(label_counts) * len(path_lengths)
+    cascade = BloomCascade.build(listed, candidates.select(F.inline(keys)), universe_size)
+    fitting = F.filter("candidates", lambda _, place: F.get("is_rule", place))
+    looked_up = candidates.withColumn("is_rule", cascade.which_listed(keys))
+    return looked_up.withColumn("best", F.greatest("best", F.array_max(fitting))).select(pages.rows.columns)
+
+
+def _apply_list(pages: Materialized, block_list: DataFrame) -> DataFrame:
+    """Mark as ``listed`` the pages whose host and path are among those given."""
+    key = F.array(fingerprint("host", "path"))
+    cascade = BloomCascade.build(block_list.select(F.inline(key)), pages.rows.select(F.inline(key)), pages.count)
+    return pages.rows.withColumn("listed", F.col("listed") | cascade.which_listed(key)[0])
 
 
-def _candidate(shape: Column) -> Column:
-    """The one rule of this shape that would fit the page, with its fields in the order of precedence."""
-    host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-    path = F.left("path", shape["chars"])
-    return F.struct(F.length(host) + F.length(path), shape["verdict"], F.length(host), host, path).cast(_RULE)
+def _candidates(labels: Column, chars: Column) -> Column:
+    """The rules of these lengths that would fit the page, with their fields in the order of precedence."""
+    host, path = F.call_function("substring_index", F.col("host"), F.lit("."), -labels), F.left("path", chars)
+    rules = (F.struct(F.length(host) + chars, F.lit(verdict), F.length(host), host, path) for verdict in VERDICTS)
+    return F.array(*(rule.cast(_RULE) for rule in rules))
 
 
 def _lower(text: Column) -> Column:

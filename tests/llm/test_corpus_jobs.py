@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 import struct
 import zlib
 from collections import Counter
@@ -14,6 +15,8 @@ import pytest
 
 import corpus_pipeline
 from cellframe.llm import jobs
+from cellframe.llm.bloom_cascade import BloomCascade
+from cellframe.llm.decontamination import substring_distance
 from tests.llm import (
     test_alignment,
     test_language_model,
@@ -104,14 +107,43 @@ def test_language_model_scores(spark, data_dir):
         assert row[2:6] == pytest.approx(test_language_model.baseline(training, texts[row.doc_id]))
 
 
-def test_url_verdicts(spark, data_dir):
-    expected = test_url_filter.brute_force(read(data_dir, "pages", "page_id", "url"), jobs.URL_RULES)
+def test_url_verdicts(spark, data_root, monkeypatch):
+    data_dir, built, build = str(data_root / "sf0.1"), [], BloomCascade.build
+    monkeypatch.setattr(BloomCascade, "build", lambda *keys: built.append(build(*keys)) or built[-1])
+    stubs = [url for url, html in read(data_dir, "pages", "url", "html") if len(html.encode()) < 1000]
+    expected = test_url_filter.brute_force(read(data_dir, "pages", "page_id", "url"), jobs.URL_RULES, stubs)
     assert rows_of(jobs.url_verdicts(spark, data_dir)) == expected
+    assert {row[3:] for row in expected} >= {(None, "allow"), (None, "block")} and len(built[-1].levels) > 2
 
 
-@pytest.mark.parametrize("job", [jobs.balanced_shards, jobs.token_counts, jobs.benchmark_contamination])
-def test_one_row_for_each_document(spark, data_dir, job):
-    assert rows_of(job(spark, data_dir), "doc_id") == Counter(read(data_dir, "documents", "doc_id"))
+def test_balanced_shards(spark, data_root):
+    data_dir, sums = str(data_root / "sf0.1"), Counter()
+    texts = {doc_id: text.encode() for doc_id, text in read(data_dir, "documents", "doc_id", "text")}
+    for row in jobs.balanced_shards(spark, data_dir).collect():
+        text = texts.pop(row.doc_id)
+        assert (row.size, row.text_crc32, row.law, row.grown_shard) == (len(text) + 16, zlib.crc32(text), "bytes", None)
+        sums[row.shard] += row.size
+    assert not texts and sorted(sums) == list(range(40)) and max(sums.values()) - min(sums.values()) <= 50
+
+
+def test_token_counts(spark, data_dir, tokenizer):
+    counted = ((i, text, len(tokenizer.encode(text).ids)) for i, text in read(data_dir, "documents", "doc_id", "text"))
+    expected = Counter((doc_id, len(text.encode()), tokens, tokens > 512) for doc_id, text, tokens in counted)
+    assert rows_of(jobs.token_counts(spark, data_dir), "doc_id", "n_bytes", "n_tokens", "over_limit") == expected
+
+
+def test_benchmark_contamination(spark, data_dir):
+    def words(table, key):
+        return [(i, re.findall(r"[^\W_]+", text.lower())) for i, text in read(data_dir, table, key, "text")]
+
+    items, expected = words("benchmark", "item_id"), {}
+    for doc_id, text in words("documents", "doc_id"):
+        held = set(text)
+        likely = [(i, item) for i, item in items if 2 * sum(word in held for word in item) > len(item)]
+        measured = [(i, substring_distance(item, text), len(item)) for i, item in likely]
+        expected[doc_id] = sorted(match for match in measured if match[1] <= match[2] // 4)
+    assert dict(jobs.benchmark_contamination(spark, data_dir).select("doc_id", "matches").collect()) == expected
+    assert any(expected.values())
 
 
 @pytest.fixture

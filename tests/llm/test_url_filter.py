@@ -14,17 +14,22 @@ from tests.llm.samples import lower_ascii, rows_of
 PAGES, RULES = "page_id long, url string", "verdict string, host string, path string"
 
 
-def brute_force(pages, rules):
-    expected = Counter()
+def host_and_path(url):
+    parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    return (lower_ascii(parts[1]), parts[2]) if parts else ("", "")
+
+
+def brute_force(pages, rules, block_list=()):
+    expected, listed = Counter(), set(map(host_and_path, block_list))
     for page_id, url in pages:
-        parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
-        host, path = (lower_ascii(parts[1]), parts[2]) if parts else ("", "")
+        host, path = host_and_path(url)
+        unruled = "block" if host and (host, path) in listed else "allow"
         fitting = [
             (len(own_host + own_path), verdict, len(own_host), own_host + own_path)
             for verdict, own_host, own_path in rules
             if (host == own_host or host.endswith("." + own_host)) and path.startswith(own_path)
         ]
-        _, verdict, _, rule = max(fitting, default=(0, "allow", 0, None))
+        _, verdict, _, rule = max(fitting, default=(0, unruled, 0, None))
         expected[page_id, host, path, rule, verdict] += 1
     return expected
 
@@ -63,7 +68,9 @@ def test_odd_urls_and_rules(frame):
     ignored = [(None, "org", "/"), ("block", None, "/"), ("block", "", ""), ("maybe", "org", "/ES/")]
     rules = frame(URL_RULES * 2 + ignored, RULES)
     clashing = frame(pages, PAGES).withColumns({name: F.lit("extra") for name in ("host", "path", "rule", "best")})
-    assert rows_of(url_filter.judge_urls(clashing, rules)) == brute_force(pages, URL_RULES)
+    listed = [None, "", "ftp://EXAMPLE.org#top", "ftp://EXAMPLE.org#top", "https://example.org/ES/", "x://not.seen/"]
+    judged = rows_of(url_filter.judge_urls(clashing, rules, block_list=frame(list(enumerate(listed)), PAGES)))
+    assert judged == brute_force(pages, URL_RULES, listed) != brute_force(pages, URL_RULES)
 
 
 def test_a_tie_blocks_and_empty_tables_are_valid(frame):
