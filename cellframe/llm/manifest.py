@@ -31,8 +31,11 @@ def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     return F.sha2(F.concat(*map(_framed, fields)), 256)
 
 
-def build_manifest(documents: DataFrame, arity: int = 3, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Per row ``doc_id``, its ``leaf``, its ``source``'s ``subroot``, the ``root`` and its ``proof``, all in hex.
+def build_manifest(
+    documents: DataFrame, arity: int = 3, fields: Sequence[str] = FIELDS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Per row ``doc_id``, its ``leaf``, its ``source``'s ``subroot``, the ``root`` and its ``proof``, all in hex, and
+    then the ``carried`` columns, which spares joining them with the wide proofs.
 
     A source's leaves ascend by id and the subroots by source, with nulls first. While several nodes remain, each run
     of ``arity``, and the shorter last one, becomes the SHA-256 of its joined hex digests. A proof has one step for
@@ -45,7 +48,7 @@ def build_manifest(documents: DataFrame, arity: int = 3, fields: Sequence[str] =
     if arity < 2:
         raise ValueError("a run must have room for at least two nodes")
     with ExitStack() as scratch:
-        leaves, sources = _numbered_leaves(documents, fields, scratch)
+        leaves, sources = _numbered_leaves(documents, fields, carried, scratch)
         lower, summits = _grow(leaves.rows, sources.measures["widest"], arity, scratch)
         subroots = materialize(summits)
         tips = subroots.rows.selectExpr(f"{_TOP} tree", f"{sources.count}L width", "tree position", "digest", "entry")
@@ -57,12 +60,14 @@ def build_manifest(documents: DataFrame, arity: int = 3, fields: Sequence[str] =
     in_hex = "transform(steps, step -> struct(lower(hex(step.before)) AS before, lower(hex(step.after)) AS after))"
     proven = paths.rows.where("entry IS NOT NULL").selectExpr("entry.*", f"{in_hex} AS proof")
     placed = join_unique(proven, subroots.rows.selectExpr("tree", "digest subroot"), ["tree"], "left", subroots.size)
-    return placed.select("doc_id", "leaf", "subroot", F.lit(root).cast("string").alias("root"), "proof")
+    own = (F.col("carried")[name].alias(name) for name in carried)
+    return placed.select("doc_id", "leaf", "subroot", F.lit(root).cast("string").alias("root"), "proof", *own)
 
 
-def fold_proof(leaf: Column, proof: Column | str = "proof") -> Column:
-    """The root that a leaf leads to with these siblings."""
-    return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
+def verify_leaves(manifest: DataFrame, leaf: Column) -> DataFrame:
+    """Add ``folded_root``, to which this leaf leads with the row's proof, and ``verified``: whether it is the root."""
+    root = F.aggregate("proof", leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
+    return manifest.withColumn("folded_root", root).withColumn("verified", F.expr("folded_root <=> root"))
 
 
 def differences(manifest: DataFrame, documents: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -73,7 +78,7 @@ def differences(manifest: DataFrame, documents: DataFrame, fields: Sequence[str]
 
 
 def verify_documents(manifest: DataFrame, documents: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The manifest's rows with ``folded_root``, from the document as it is now, and whether that is ``verified``.
+    """``verify_leaves`` for a stored manifest, with the leaves of the documents as they are now.
 
     A leaf that no document has any more is replaced by the changed document of its id, and of several by the one with
     the smallest leaf. If there is none, the document is missing and ``folded_root`` is null. Documents that the
@@ -84,8 +89,7 @@ def verify_documents(manifest: DataFrame, documents: DataFrame, fields: Sequence
     changed = join_unique(odd.rows.where("listed"), successors, ["id"], "left", odd.size)
     now = changed.select("leaf", F.struct("successor").alias("_now"))
     leaf = F.expr("IF(_now IS NULL, leaf, _now.successor)")
-    folded = join_unique(manifest, now, ["leaf"], "left", 2 * odd.size).withColumn("folded_root", fold_proof(leaf))
-    return folded.withColumn("verified", F.expr("folded_root <=> root")).drop("_now")
+    return verify_leaves(join_unique(manifest, now, ["leaf"], "left", 2 * odd.size), leaf).drop("_now")
 
 
 def _framed(name: str) -> Column:
@@ -94,14 +98,15 @@ def _framed(name: str) -> Column:
 
 
 def _numbered_leaves(
-    documents: DataFrame, fields: Sequence[str], scratch: ExitStack
+    documents: DataFrame, fields: Sequence[str], carried: Sequence[str], scratch: ExitStack
 ) -> tuple[Materialized, Materialized]:
     """The leaves as nodes, and the sources. A node has its ``tree``, its level's ``width`` and its ``position``."""
     keep = scratch.enter_context
     # A mark in front keeps the order of the sources, and lets the null source join and sort first.
     source = F.expr("coalesce('+' || source, '') AS source")
     described = (F.col("doc_id").cast("long"), leaf_digest(fields).alias("leaf"), source)
-    hashed = keep(materialize(documents.select(*described, F.monotonically_increasing_id().alias("row"))))
+    own = (F.struct(*map(quoted, carried)) if carried else F.lit(0)).alias("carried")
+    hashed = keep(materialize(documents.select(*described, own, F.monotonically_increasing_id().alias("row"))))
     sizes = hashed.rows.groupBy("source").agg(F.count("*").alias("width"))
     sources = keep(materialize(sizes, widest=F.coalesce(F.max("width"), F.lit(0))))
 
@@ -109,7 +114,7 @@ def _numbered_leaves(
     by_id = OrderedGroups(hashed, ["source"], ["doc_id", "leaf", "row"])
     trees = keep(materialize(by_name.scan(by_name.rows, totals={"tree": "1"}).select("source", "tree", "width")))
     leaves = join_unique(by_id.scan(by_id.rows, totals={"position": "1"}), trees.rows, ["source"], "left", trees.size)
-    nodes = leaves.selectExpr("tree", "width", "position", "leaf AS digest", "struct(doc_id, leaf, tree) AS entry")
+    nodes = leaves.selectExpr("tree", "width", "position", "leaf digest", "struct(doc_id, leaf, tree, carried) entry")
     return keep(materialize(nodes)), sources
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellframe.llm import manifest
-from cellframe.llm.manifest import build_manifest, differences, fold_proof, verify_documents
+from cellframe.llm.manifest import build_manifest, differences, verify_documents, verify_leaves
 from tests.llm.samples import odd_rows, rows_of
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -78,10 +78,11 @@ def test_the_joins_grow_with_the_logarithm_of_the_height(corpus, monkeypatch):
     keys, join = [], manifest.join_unique
     monkeypatch.setattr(manifest, "join_unique", lambda *arguments: keys.append(arguments[2]) or join(*arguments))
     rows = [(n, "a" if n else "b", "en", 1, "x") for n in range(100)]
-    built = build_manifest(corpus(rows), arity=2)
+    built = build_manifest(corpus(rows), arity=2, carried=["tree", "source"])
     assert collected(built) == brute_force(rows, 2)
     assert keys.count(["ancestor"]) == math.log2(built.agg(F.max(F.size("proof"))).first()[0]) == 3
-    assert built.where(fold_proof(F.col("leaf")) == F.col("root")).count() == 100
+    checked = rows_of(verify_leaves(built, F.col("leaf")), "doc_id", "source", "tree", "verified")
+    assert checked == Counter((*row[:2], "x", True) for row in rows)
 
 
 def test_changed_missing_and_unlisted_documents(corpus):
