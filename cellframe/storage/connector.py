@@ -7,7 +7,6 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellframe.functions.quoting import quoted
 from cellframe.model import NEW_TABLE_RANGES, TableName
 from cellframe.operators.mapping import ColumnMapping
 from cellframe.storage.sink_table import FILE_FORMATS, MAPPING_OPTION, SinkTable
