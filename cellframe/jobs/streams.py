@@ -7,7 +7,7 @@ their place in the stored files, so that copies arrive apart and times arrive ou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,11 +64,11 @@ class _Rehearsal(Workspace):
     def state(self, name: str) -> BucketedState:
         return BucketedState(self.spark, self.name(name), 2 * self.spark.sparkContext.defaultParallelism)
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         for number in range(DELIVERIES):
             for replay in self.replays:
                 replay.deliver(number)
-            catch_up(self.spark, writer, self.folder("checkpoint"))
+            catch_up(self.spark, writer, self.folder("checkpoint"), settings)
 
 
 def stream_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +167,8 @@ def stream_range_write_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expiry_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the target's writes and keep track of which rows the next purge would delete."""
     rehearsal = _Rehearsal(spark, data_dir)
-    times = rehearsal.state("cell_times")
     ages = rehearsal.batch_table("row_ages", monitors.ROW_AGE_SCHEMA)
-    rehearsal.run(monitors.watch_expiry(rehearsal.stream("stored_cells"), CUTOFF, times, ages))
+    rehearsal.run(monitors.watch_expiry(rehearsal.stream("stored_cells"), CUTOFF, ages), monitors.EXPIRY_WATCH_SETTINGS)
     return ages.latest(["rowkey"])
 
 

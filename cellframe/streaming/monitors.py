@@ -11,17 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.ranges import range_of
 from cellframe.functions.times import HOUR_MS
-from cellframe.model import CELL
 from cellframe.operators.retention import row_ages
 from cellframe.operators.versions import current_times
-from cellframe.scratch import scratch_scope
 from cellframe.storage.batch_table import BatchTable
-from cellframe.storage.staging import Layout
 from cellframe.streaming.batches import write_batch
-from cellframe.streaming.state import BucketedState
 
 WRITE_RATE_SCHEMA = "range_id INT, hour_ms BIGINT, writes BIGINT, cells BIGINT"
 ROW_AGE_SCHEMA = "rowkey STRING, column_count BIGINT, oldest_ts BIGINT, expired BOOLEAN"
+# Spark starts a chain of aggregates in update mode only if asked to, since a later one might drop an earlier one's
+# rows as late, or count them twice. The expiry watch has no watermark, and its sets and maxima ignore repeats.
+EXPIRY_WATCH_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+# The parts in which a row's column names are kept, so that a very wide row is spread over many tasks. A checkpoint
+# holds their numbers, so it must be resumed with the same count.
+ROW_SHARDS = 4096
 
 
 def count_range_writes(writes: DataFrame, split_points: Sequence[str], rates: BatchTable) -> DataStreamWriter:
@@ -35,18 +37,33 @@ def count_range_writes(writes: DataFrame, split_points: Sequence[str], rates: Ba
     return counts.writeStream.outputMode("update").foreachBatch(partial(write_batch, rates))
 
 
-def watch_expiry(cells: DataFrame, cutoff: int, times: BucketedState, ages: BatchTable) -> DataStreamWriter:
-    """Track which rows a purge at ``cutoff`` would delete.
+def watch_expiry(cells: DataFrame, cutoff: int, ages: BatchTable) -> DataStreamWriter:
+    """Track which rows a purge at ``cutoff`` would delete. Start the query with :data:`EXPIRY_WATCH_SETTINGS`.
 
-    ``times`` mirrors the write times of the cells, without their values. The rows that a batch touches are judged
-    again from it and added to ``ages`` (:data:`ROW_AGE_SCHEMA`).
+    The rows that a batch writes to are judged again and added to ``ages`` (:data:`ROW_AGE_SCHEMA`). The times of
+    their cells are looked up by key in Spark's state store, so a batch reads nothing about any other row.
     """
 
-    @scratch_scope()
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Only the greatest time of a cell counts, so a batch that is appended twice does no harm.
-        times.table.append(times.hashed(current_times(batch)).withColumn("value", F.lit("")), Layout.BY_RANGE)
-        write_batch(ages, row_ages(times.versions_of(batch), cutoff), batch_id)
-        times.compact()
+    def apply(times: DataFrame, batch_id: int) -> None:
+        write_batch(ages, row_ages(times, cutoff), batch_id)
 
-    return cells.select(*CELL, "ts").writeStream.foreachBatch(apply)
+    return _times_of_touched_rows(cells).writeStream.outputMode("update").foreachBatch(apply)
+
+
+def _times_of_touched_rows(cells: DataFrame) -> DataFrame:
+    """The greatest ``ts`` so far of every cell, written in this batch or not, of the rows that a batch writes to.
+
+    An aggregate gives only the groups that the batch touches. So a row recalls its shards, these recall their
+    columns, and each column then touches its cell with a null time.
+    """
+    shard = f"pmod(hash(family, qualifier), {ROW_SHARDS}) AS shard"
+    writes = cells.selectExpr("rowkey", shard, "struct(family, qualifier) AS name", "ts")
+    with_writes = partial(writes.unionByName, allowMissingColumns=True)
+    shards = _recall(writes, ["rowkey"], "shard")
+    columns = _recall(with_writes(shards), ["rowkey", "shard"], "name")
+    return current_times(with_writes(columns).select("rowkey", "name.*", "ts"))
+
+
+def _recall(stream: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """For each group that a batch touches, one row for every non-null ``member`` that the group has ever had."""
+    return stream.groupBy(*group).agg(F.collect_set(member).alias(member)).withColumn(member, F.explode(member))

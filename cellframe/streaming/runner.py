@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Resume from the checkpoint, process all input that is there, and stop."""
-    unset = {name: value for name, value in _state_defaults(spark).items() if spark.conf.get(name, None) is None}
+def catch_up(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Resume from the checkpoint, process all input that is there, and return the stopped query with its progress.
+
+    ``settings`` hold for this query alone, and only where the session says nothing.
+    """
+    wanted = {**_state_defaults(spark), **(settings or {})}
+    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:
@@ -19,6 +27,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) ->
         for name in unset:
             spark.conf.unset(name)
     query.awaitTermination()
+    return query
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:

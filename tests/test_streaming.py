@@ -38,12 +38,12 @@ def landing(spark, frame, tmp_path):
 def run(spark, tmp_path):
     """Catches up; with ``stop_after``, a first attempt ends right after that call of the named method."""
 
-    def catch_up_after_a_stop(writer, stop_after: tuple | None = None):
+    def catch_up_after_a_stop(writer, stop_after: tuple | None = None, settings: dict | None = None):
         if stop_after:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
                 stop_after_call(patch, *stop_after)
-                catch_up(spark, writer, str(tmp_path / "checkpoint"))
-        catch_up(spark, writer, str(tmp_path / "checkpoint"))
+                catch_up(spark, writer, str(tmp_path / "checkpoint"), settings)
+        return catch_up(spark, writer, str(tmp_path / "checkpoint"), settings)
 
     return catch_up_after_a_stop
 
@@ -246,14 +246,33 @@ def test_late_writes_count_in_their_hour(landing, run, batch_table):
     assert rows(hours) == [(0, -3_600_000, 1, 0), (0, 0, 2, 5), (1, 3_600_000_000, 1, 1)]
 
 
-def test_a_newer_write_lifts_an_expiry_for_good(landing, run, state, batch_table):
-    cells, ages = landing(), batch_table(monitors.ROW_AGE_SCHEMA)
-    times = state(buckets=1, max_loads=1)
-    writer = monitors.watch_expiry(cells.stream, 100, times, ages)
+def test_a_newer_write_lifts_an_expiry_for_good(spark, landing, run, batch_table):
+    cells, ages, settings = landing(), batch_table(monitors.ROW_AGE_SCHEMA), monitors.EXPIRY_WATCH_SETTINGS
+    writer = monitors.watch_expiry(cells.stream, 100, ages)
     cells.add(("lifted", "d", "q", "", 1), ("fresh", "d", "q", "", 100), ("untouched", "d", "q", "", 99))
-    run(writer, PUBLISHED)
+    cells.add(("half", "d", "q", "", 1), ("half", "D", "q", "", 5), ("half", "d", "undated", "", -1))
+    run(writer, WRITTEN, settings)
     cells.add(("lifted", "d", "q", "", 200), ("fresh", "d", "q", "", 2), ("fresh", "d", "r", "", 300))
-    run(writer, WRITTEN)
-    watched = ages.latest(["rowkey"])
-    assert rows(watched) == [("fresh", 2, 100, False), ("lifted", 1, 200, False), ("untouched", 1, 99, True)]
-    assert times.table.versions().count() == 4
+    cells.add(("half", "d", "q", "", 200), ("half", "d", "q", "", 200))
+    cell_times = run(writer, WRITTEN, settings).recentProgress[0].stateOperators[0]
+    assert rows(ages.latest(["rowkey"])) == [
+        ("fresh", 2, 100, False),
+        ("half", 3, -1, True),
+        ("lifted", 1, 200, False),
+        ("untouched", 1, 99, True),
+    ]
+    assert cell_times.numRowsTotal == 7
+    assert all(spark.conf.get(name, None) is None for name in settings)
+
+
+def test_the_expiry_watch_looks_up_only_the_rows_of_its_batch(landing, run, batch_table, monkeypatch):
+    monkeypatch.setattr(monitors, "ROW_SHARDS", 8)
+    cells, ages, settings = landing(), batch_table(monitors.ROW_AGE_SCHEMA), monitors.EXPIRY_WATCH_SETTINGS
+    writer = monitors.watch_expiry(cells.stream, 100, ages)
+    cells.add(*((f"k{n}", "d", "q", "", n) for n in range(2000)), *(("wide", "d", f"q{n}", "", n) for n in range(200)))
+    run(writer, settings=settings)
+    cells.add(("wide", "d", "q0", "", 500), ("k7", "d", "q", "", 500))
+    states = run(writer, settings=settings).recentProgress[0].stateOperators
+    # The cells, the shards of rows, and the rows.
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(201, 2200), (9, 2008), (2, 2001)]
+    assert rows(ages.read().where("batch_id = 1")) == [("k7", 1, 500, False, 1), ("wide", 200, 1, True, 1)]
