@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from cellframe.llm.numbering import number_rows
 from cellframe.llm.packing_search import Packing, cost, evolve, first_population
 from cellframe.llm.tasks import block_slices, bounds_of, cut_bytes, send_package, whole_text
 from cellframe.llm.tokens import read_tokenizer, token_ids
+from cellframe.operators.ordered import OrderedGroups
 from cellframe.operators.skew import join_unique
 from cellframe.scratch import materialize
 from cellframe.sources.local import report_rows
@@ -72,18 +72,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
 
     The search sees only how many pieces there are of each length, so it weighs the whole corpus at once and never
     needs more sequences than best-fit decreasing. Each piece then finds its place from its rank among those of its
-    length; pieces that tie take the places in any order. Full pieces are sequences already and are not shuffled.
+    length. Pieces that tie are ranked by ``doc_id``, nulls first, so the sequences do not depend on how the rows
+    are stored; only rows of one id follow their stored order. Full pieces are sequences already: they are not
+    shuffled, and take any numbers that are free.
     """
     spark = pieces.sparkSession
-    saved = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id())).rows
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    saved = stored.rows
     misfit = F.raise_error(F.lit(f"the length of a piece must be from 1 to {capacity}"))
     checked = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(misfit)
-    lengths = Counter(dict(saved.groupBy(checked).count().collect()))
+    lengths = Counter(dict(sorted(saved.groupBy(checked).count().collect())))
     del lengths[capacity]
     plan = search_packing(spark, lengths, capacity, search)
 
     places = materialize(report_rows(spark, _places(plan), _PLACES))
-    ranked = number_rows(saved.where(F.col("length") < capacity), "length", ["_row"], "_rank")
+    short = replace(stored, rows=saved.where(F.col("length") < capacity), count=lengths.total())
+    by_length = OrderedGroups(short, ["length"], [name for name in ("doc_id", "_row") if name in saved.columns])
+    ranked = by_length.scan(by_length.rows, totals={"_rank": "1"})
     run = F.filter("runs", lambda run: F.col("_rank").between(run["first"], run["last"]))[0]
     shared = join_unique(ranked, places.rows, ["length"], other_size=places.size).withColumn("_run", run)
     shared = shared.withColumns(
@@ -132,7 +137,7 @@ def search_packing(spark: SparkSession, lengths: Counter[int], capacity: int, se
     members = spark.range(search.islands, numPartitions=1).select(F.col("id").cast("int").alias("island"))
     for epoch in range(search.epochs):
         members = run_epoch(members, epoch)
-    return _from_genes(members.orderBy("n_bins", "spread", "island").first()["genes"])
+    return _from_genes(members.orderBy("n_bins", "spread", "island", "genes").first()["genes"])
 
 
 def _to_member(island: int, packing: Packing) -> dict:

@@ -172,6 +172,18 @@ def test_each_stage_takes_effect_and_keeps_clean_and_odd_rows(spark, documents,
     assert set(rows_of(corpus_pipeline.pack(spark, docs, folder), "doc_id")) == set(rows_of(docs, "doc_id"))
 
 
+def test_the_pipeline_settles_ties_by_id(spark, documents, side_tables, tokenizer):
+    folder, _ = side_tables
+    copied = " ".join(prose(random.Random(13), 60))
+    kept = {20: copied, 30: "one two", 31: "one three", 32: "one four"}
+    rows = [(22, copied), (21, copied.upper()), *reversed(kept.items())]
+    documents(rows).write.parquet(f"{folder}/documents.parquet")
+    pieces = sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    found = [(piece.doc_id, list(struct.unpack(f"<{piece.length}I", piece.ids))) for piece in pieces]
+    assert sorted(found) == [(doc_id, [*tokenizer.encode(text).ids, 2]) for doc_id, text in kept.items()]
+    assert [doc_id for doc_id, ids in found if len(ids) == 3] == [30, 31, 32]
+
+
 def test_the_pipeline_on_an_empty_table(spark, documents, side_tables):
     folder, _ = side_tables
     documents([]).write.parquet(f"{folder}/documents.parquet")

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellframe.llm.packing import Search, assemble_sequences, pack_pieces, search_packing, token_pieces
-from cellframe.llm.packing_search import _pieces_in, best_fit, cost, crossover, first_population, mutate
+from cellframe.llm.packing_search import _pieces_in, best_fit, cost, crossover, evolve, first_population, mutate
 from tests.llm.samples import odd_rows, prose
 
 QUICK = Search(islands=2, epochs=2, population=4, children=10)
@@ -84,3 +84,35 @@ def test_odd_rows_are_all_packed(documents, tokenizer):
 def test_a_document_of_exactly_the_capacity_is_not_cut(documents):
     pieces = pack_pieces(token_pieces(documents([(1, "one two three")]), 4, 2), 4).collect()
     assert [(piece.piece, piece.start, piece.length, piece.offset) for piece in pieces] == [(0, 0, 4, 0)]
+
+
+def test_ties_go_by_id_however_the_rows_are_stored(frame):
+    pieces = [(i, 5 if i % 3 == 0 else 1 + i % 15) for i in range(300)]
+
+    def packed(stored, files):
+        rows = frame(stored, "doc_id long, length long").repartition(files)
+        return sorted(pack_pieces(rows, 16, QUICK).collect())
+
+    places = packed(pieces, 1)
+    assert places == packed(pieces[::-1], 5)
+    tied = [(piece.sequence_id, piece.offset) for piece in places if piece.length == 5]
+    assert tied == sorted(tied) and assert_gapless(places, 16)
+
+
+def fewest_bins(lengths, capacity, fills=()):
+    """Try every bin for every piece."""
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    homes = {fill: n for n, fill in enumerate((*fills, 0)) if fill + first <= capacity}
+    return min(fewest_bins(rest, capacity, (*fills[:n], fill + first, *fills[n + 1 :])) for fill, n in homes.items())
+
+
+def test_the_search_finds_the_exhaustive_optimum_where_best_fit_misses_it():
+    chance, improved = random.Random(3), 0
+    for _ in range(150):
+        lengths = [chance.randint(5, 16) for _ in range(8)]
+        best, *_ = evolve(first_population(Counter(lengths), 30, 8, chance), 30, 8, 120, chance)
+        assert cost(best)[0] == fewest_bins(lengths, 30)
+        improved += cost(best)[0] < cost(best_fit({}, Counter(lengths), 30))[0]
+    assert improved
