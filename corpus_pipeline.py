@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellframe.llm.bottom_k import Similarity
 from cellframe.llm.decontamination import drop_contaminated
 from cellframe.llm.jobs import END_ID, SEQUENCE_TOKENS, read_table, toxicity_model
+from cellframe.llm.memory import release_heap
 from cellframe.llm.near_duplicates import drop_near_duplicates
 from cellframe.llm.packing import pack_pieces, token_pieces
 from cellframe.llm.personal_data import redact_personal_data
@@ -27,11 +28,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group at 80% of five-word shingles, and one of its rows if it is repeated."""
+    release_heap(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``, even with some of its words changed."""
+    release_heap(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -46,6 +49,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token ``ids``, their checksum and its place in a sequence."""
+    release_heap(spark)
     packed = pack_pieces(token_pieces(docs, SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
