@@ -18,7 +18,9 @@ from contextlib import ExitStack
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ FEW_PROBES = 64
 # Comparing with several leaders only spares work in the full search.
 _LEADERS = 2
 _LINKS_PER_BATCH = 10_000
+_TALLY = "bundle long, key long, component_count long, component_min long, component_max long"
 
 
 def find_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -155,6 +158,9 @@ def _prefix_lists(texts: DataFrame, crowd: Materialized, rule: Similarity, scrat
     Only a shingle that several components have is ``shareable``. With those ordered from the rarest, two sets that
     share ``m`` have one in common before the last ``m - 1`` of either. The smaller of two linked sets shares more of
     itself, and only within that shorter prefix is a document marked as possibly the ``smaller``.
+
+    The crowd is dealt into bundles of bounded size, and a bundle counts and looks up each distinct shingle once. What
+    copies or the pages of a template have in common is therefore not joined and shuffled for every one of them.
     """
 
     def hashed(block: pa.Array) -> pa.Array:
@@ -162,14 +168,17 @@ def _prefix_lists(texts: DataFrame, crowd: Materialized, rule: Similarity, scrat
 
     keep, own = scratch.enter_context, join_unique(texts, crowd.rows, ["doc_id"], other_size=crowd.size)
     sets = own.select("doc_id", "component", text_column(texts.sparkSession, hashed, "array<long>").alias("shingles"))
-    described = keep(materialize(sets.selectExpr("*", "xxhash64(shingles) digest", "size(shingles) n_shingles"))).rows
-    postings = described.withColumn("key", F.explode("shingles")).drop("shingles")
-    counted = postings.groupBy("key").agg(F.expr("count(*) AS count"), F.expr("min(component) < max(component) mixed"))
+    described = keep(materialize(sets.withColumn("row", F.monotonically_increasing_id()), n=F.sum(F.size("shingles"))))
+    bundle = F.pmod(F.xxhash64("row"), F.lit(described.measures["n"] // SHINGLES_PER_BLOCK + 1))
+    bundles = described.rows.withColumn("bundle", bundle).groupBy("bundle")
+    tallies = keep(materialize(bundles.applyInArrow(_tally, _TALLY))).rows
+    mixed = F.expr("min(component_min) < max(component_max) AS mixed")
+    counted = tallies.groupBy("key").agg(F.sum("component_count").alias("count"), mixed)
     shared = keep(materialize(counted.where("mixed").drop("mixed")))
+    answers = join_unique(tallies.select("bundle", "key"), shared.rows, ["key"], other_size=shared.size)
     ordered = (
-        join_unique(postings, shared.rows, ["key"], other_size=shared.size)
-        .groupBy("doc_id", "component", "digest", F.col("n_shingles").cast("long").alias("n_shingles"))
-        .agg(F.expr("sort_array(collect_set(struct(count, key))).key AS keys"))
+        bundles.cogroup(answers.groupBy("bundle"))
+        .applyInArrow(_rarest_first, "doc_id long, component long, n_shingles long, keys array<long>")
         .withColumn("shareable", F.size("keys").cast("long"))
     )
     prefix = f"slice(keys, 1, INT(greatest(shareable - (n_shingles * {rule.percent} + 99) DIV 100 + 1, 0)))"
@@ -178,6 +187,25 @@ def _prefix_lists(texts: DataFrame, crowd: Materialized, rule: Similarity, scrat
     return keep(materialize(listed.withColumn("smaller", smaller).drop("pos")))
 
 
+def _tally(bundle: pa.Table) -> pa.Table:
+    """For each distinct shingle of a bundle, how many sets have it, and the least and greatest of their components."""
+    sets = bundle["shingles"].combine_chunks()
+    held = bundle.select(["bundle", "component"]).take(sets.value_parent_indices()).append_column("key", sets.flatten())
+    wanted = [("component", measure) for measure in ("count", "min", "max")]
+    return held.group_by(["bundle", "key"], use_threads=False).aggregate(wanted)
+
+
+def _rarest_first(bundle: pa.Table, shareable: pa.Table) -> pa.Table:
+    """Each set of a bundle with its shareable shingles as ``keys``, in the order of their counts in the whole crowd."""
+    keys = shareable.sort_by([("count", "ascending"), ("key", "ascending")])["key"].to_numpy()
+    sets = bundle["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    ranks = pc.index_in(sets.flatten(), pa.array(keys, pa.int64())).fill_null(-1).to_numpy()
+    lists = [keys[np.sort(own[own >= 0])] for own in np.split(ranks, np.cumsum(sizes)[:-1])]
+    sized = bundle.select(["doc_id", "component"]).append_column("n_shingles", pa.array(sizes))
+    return sized.append_column("keys", pa.array(lists, pa.list_(pa.int64())))
+
+
 def _around_largest_components(lists: DataFrame, scratch: ExitStack) -> DataFrame:
     """The documents of lists with several components, with the largest one as their ``anchor``.
 
