@@ -36,7 +36,6 @@ from cellframe.sources.replay import Replay
 from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming import feeds, loads, monitors
 from cellframe.streaming.runner import catch_up
-from cellframe.streaming.state import BucketedState
 
 DELIVERIES = 3
 
@@ -61,9 +60,6 @@ class _Rehearsal(Workspace):
     def batch_table(self, name: str, schema: str, numbered_by: str = "batch_id") -> BatchTable:
         return BatchTable(self.spark, self.name(name), schema, numbered_by)
 
-    def state(self, name: str) -> BucketedState:
-        return BucketedState(self.spark, self.name(name), 2 * self.spark.sparkContext.defaultParallelism)
-
     def run(self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
         for number in range(DELIVERIES):
             for replay in self.replays:
@@ -147,7 +143,7 @@ def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     changes = rehearsal.batch_table("segment_changes", feeds.CHANGE_SCHEMA, numbered_by="run_id")
     inbox = rehearsal.batch_table("inbox", feeds.UPDATE_SCHEMA)
-    rehearsal.run(feeds.capture_changes(segments, inbox, changes, rehearsal.state("last_events")))
+    rehearsal.run(feeds.capture_changes(segments, inbox, changes, rehearsal.folder("state")))
     return changes.read().selectExpr("update_id", "rowkey", "old_value AS old_code", "value AS new_code", "change_no")
 
 

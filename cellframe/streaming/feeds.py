@@ -8,16 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellframe.functions.keys import has_key
 from cellframe.operators.ordered import OrderedGroups
-from cellframe.operators.versions import current_cells
+from cellframe.operators.skew import join_unique
 from cellframe.scratch import materialize, scratch_scope
 from cellframe.storage.batch_table import BatchTable
-from cellframe.storage.staging import Layout
 from cellframe.streaming.batches import write_batch
-from cellframe.streaming.state import BucketedState
+from cellframe.streaming.runner import catch_up
 
 UPDATE_SCHEMA = "rowkey STRING, run_id BIGINT, update_id BIGINT, value STRING"
 CHANGE_SCHEMA = "rowkey STRING, update_id BIGINT, old_value STRING, value STRING, change_no BIGINT"
-_SETTLED_BEFORE = "settled_before_run"
 
 
 def each_once(stream: DataFrame, identity: str) -> DataFrame:
@@ -41,17 +39,17 @@ def drop_redeliveries(updates: DataFrame, update_id: str, folder: str) -> DataSt
     return once.writeStream.format("parquet").partitionBy("destination").option("path", folder)
 
 
-def capture_changes(
-    updates: DataFrame, inbox: BatchTable, changes: BatchTable, last_events: BucketedState
-) -> DataStreamWriter:
+def capture_changes(updates: DataFrame, inbox: BatchTable, changes: BatchTable, state_dir: str) -> DataStreamWriter:
     """Record each update whose value differs from its key's previous one, in the order of run and update.
 
     The stream and ``inbox`` have :data:`UPDATE_SCHEMA`; ``changes`` has :data:`CHANGE_SCHEMA` and is numbered by
-    ``run_id``. A batch of new runs only appends to it. If more of an earlier run arrives, the events from that run
-    on are worked out again, so the result does not depend on how the stream is cut into batches.
+    ``run_id``. A null value was not supplied and changes nothing. A batch of new runs only appends. If more of an
+    earlier run arrives, the events from that run on are worked out again, so the result does not depend on how the
+    stream is cut into batches.
 
-    A key's state is its last event of the earlier runs. While runs arrive in order, each event is read back once to
-    move it there. Unlike a stateful function per key, this never sends a hot key to one task.
+    Each run's changes are first drafted as if no run had come before it, with hot keys cut into slices. Only one
+    summary per key and run enters Spark's state store, where a batch looks up its own keys and no others. That state
+    lies in ``state_dir``, which belongs with the query's checkpoint.
     """
 
     @scratch_scope()
@@ -66,36 +64,52 @@ def capture_changes(
         if (first_run := news.get["first_run"]) is None:
             return
 
-        _settle_runs_before(first_run, changes, last_events)
-        due = inbox.read().where(f"run_id >= {first_run}").drop("batch_id")
-        # Without a run, a key's last event comes first on its timeline.
-        beginnings = current_cells(last_events.versions_of(due)).selectExpr("rowkey", "value", "ts AS change_no")
-        timelines = materialize(due.unionByName(beginnings, allowMissingColumns=True))
-        changes.write_from(_events(OrderedGroups(timelines, ["rowkey"], ["run_id", "update_id"])), first_run)
-
-    return updates.writeStream.foreachBatch(apply)
-
-
-def _settle_runs_before(run_id: int, changes: BatchTable, last_events: BucketedState) -> None:
-    """Bring the state to each key's last event before this run: a cell whose version is the event's number."""
-    last_events.table.recover()
-    settled = last_events.table.mark(_SETTLED_BEFORE)
-    if settled == run_id:
-        return
-    events = changes.read().where(f"run_id < {run_id}")
-    with last_events.table.change() as change:
-        if settled is not None and settled < run_id:
-            events = events.where(f"run_id >= {settled}")
-        else:
-            change.clear()
-        cells = events.selectExpr("rowkey", "'' AS family", "'' AS qualifier", "value", "change_no AS ts")
-        change.add(last_events.hashed(current_cells(cells)), Layout.BY_RANGE)
-        change.save_mark(_SETTLED_BEFORE, run_id)
-    last_events.compact()
-
-
-def _events(timeline: OrderedGroups) -> DataFrame:
-    """The changes on timelines that begin with the key's last recorded event, the only row with a ``change_no``."""
-    changed = timeline.scan(timeline.rows, previous={"old_value": "value"}).where("NOT old_value <=> value")
-    counted = timeline.scan(changed, totals={"earlier": "coalesce(change_no, 1)"})
-    return counted.where("change_no IS NULL").withColumn("change_no", F.col("earlier") + 1)
+        due = materialize(inbox.read().where(f"run_id >= {first_run}").drop("batch_id"))
+        drafts = materialize(_drafts(OrderedGroups(due, ["rowkey", "run_id"], ["update_id"]))).rows
+
+        @scratch_scope()
+        def publish(histories: DataFrame, _: int) -> None:
+            changes.write_from(_events(drafts, histories, first_run), first_run)
+
+        # The summaries are made in this batch, so they reach the state store through a query of their own.
+        recall = _histories(drafts, batch_id, f"{state_dir}/summaries").writeStream.outputMode("update")
+        catch_up(drafts.sparkSession, recall.foreachBatch(publish), f"{state_dir}/checkpoint")
+
+    return updates.where("value IS NOT NULL").writeStream.foreachBatch(apply)
+
+
+def _drafts(runs: OrderedGroups) -> DataFrame:
+    """The changes within each run of a key, numbered from its first update there, which always counts as one."""
+    changed = runs.scan(runs.rows, previous={"old_value": "value"}).where("NOT old_value <=> value")
+    counted = runs.scan(changed, totals={"earlier": "1"})
+    return counted.selectExpr("rowkey", "run_id", "update_id", "old_value", "value", "earlier + 1 AS change_no")
+
+
+def _histories(drafts: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Add the drafts' summaries to the folder, and return a stream of all ``summaries`` of the arriving keys.
+
+    A batch that is repeated adds the same summaries again, which the sets ignore.
+    """
+    totals = ("count(*) drafted", "min_by(value, change_no) opening", "max_by(value, change_no) closing")
+    runs = drafts.groupBy("rowkey", "run_id").agg(*map(F.expr, totals))
+    summaries = runs.selectExpr("rowkey", f"struct(run_id, {batch_id}L AS batch_id, drafted, opening, closing) AS run")
+    summaries.write.parquet(folder, mode="append")
+    arriving = drafts.sparkSession.readStream.schema(summaries.schema).parquet(folder)
+    return arriving.groupBy("rowkey").agg(F.collect_set("run").alias("summaries"))
+
+
+def _events(drafts: DataFrame, histories: DataFrame, first_run: int) -> DataFrame:
+    """Continue each run's drafts from the value and the number with which the key's earlier runs closed."""
+    in_order = "OVER (PARTITION BY rowkey ORDER BY run_id, batch_id)"
+    beginnings = materialize(
+        histories.select("rowkey", F.inline("summaries"))
+        .selectExpr("*", f"lead(run_id) {in_order} <=> run_id AS revised")
+        .where("NOT revised")
+        .selectExpr("*", f"lag(closing) {in_order} AS inherited")
+        .selectExpr("*", f"sum(drafted - INT(opening <=> inherited)) {in_order} - drafted AS earlier")
+        .where(f"run_id >= {first_run}")
+        .select("rowkey", "run_id", "inherited", "earlier")
+    )
+    continued = {"old_value": F.coalesce("old_value", "inherited"), "change_no": F.expr("earlier + change_no")}
+    joined = join_unique(drafts, beginnings.rows, ["rowkey", "run_id"], other_size=beginnings.size)
+    return joined.withColumns(continued).where("NOT old_value <=> value")

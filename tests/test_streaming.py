@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,7 +16,6 @@ from cellframe.sources.csv_files import FILE_COLUMN
 from cellframe.storage.batch_table import BatchTable
 from cellframe.streaming import batches, feeds, loads, monitors
 from cellframe.streaming.runner import catch_up
-from cellframe.streaming.state import BucketedState
 from tests.comparing import rows
 from tests.stopping import stop_after_call
 
@@ -54,8 +54,11 @@ def batch_table(spark, new_name):
 
 
 @pytest.fixture
-def state(spark, new_name):
-    return lambda buckets=2, max_loads=8: BucketedState(spark, new_name(), buckets, max_loads)
+def capture(landing, batch_table, tmp_path):
+    """A landing folder of updates, the table of their changes and the writer between them."""
+    updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
+    inbox = batch_table(feeds.UPDATE_SCHEMA)
+    return updates, changes, feeds.capture_changes(updates.stream, inbox, changes, str(tmp_path / "state"))
 
 
 PUBLISHED = (CellTable, "_publish")
@@ -185,10 +188,9 @@ def test_a_flood_of_one_update_is_thinned_before_its_copies_meet(spark, tmp_path
     assert rows(spark.read.parquet(output).drop("destination")) == rows(flood.distinct())
 
 
-@pytest.mark.parametrize("stop", [(*WRITTEN, 1), (*WRITTEN, 2), (CellTable, "_set_properties"), PUBLISHED])
-def test_changes_do_not_depend_on_how_runs_are_cut_into_batches(landing, run, batch_table, state, stop):
-    updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
-    writer = feeds.capture_changes(updates.stream, batch_table(feeds.UPDATE_SCHEMA), changes, state())
+@pytest.mark.parametrize("stop", [(*WRITTEN, 1), (feeds, "_histories"), (*WRITTEN, 2), (feeds, "catch_up")])
+def test_changes_do_not_depend_on_how_runs_are_cut_into_batches(capture, run, stop):
+    updates, changes, writer = capture
     updates.add(("k", 1, 10, "a"), ("k", 2, 5, "b"), ("other", 1, 11, "a"))
     run(writer)
     updates.add(("k", 2, 4, "b"), ("k", 1, 10, "a"), ("k", 3, 1, "a"), ("other", 3, 2, "a"))
@@ -201,24 +203,20 @@ def test_changes_do_not_depend_on_how_runs_are_cut_into_batches(landing, run, ba
     ]
 
 
-def test_a_new_run_is_judged_without_the_events_of_settled_runs(spark, landing, run, batch_table, state):
-    updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
-    last_events = state(buckets=1, max_loads=1)
-    writer = feeds.capture_changes(updates.stream, batch_table(feeds.UPDATE_SCHEMA), changes, last_events)
+def test_a_new_run_is_judged_without_the_events_of_settled_runs(spark, capture, run):
+    updates, changes, writer = capture
     updates.add(("k", 1, 1, "a"), ("k", 1, 2, "b"), ("quiet", 1, 3, ""))
     run(writer)
     updates.add(("k", 2, 4, "c"))
     run(writer)
-    spark.sql(f"ALTER TABLE {changes.name} DROP PARTITION (run_id = 1)")
+    spark.sql(f"ALTER TABLE {changes.name} DROP PARTITION (run_id = 1), PARTITION (run_id = 2)")
     updates.add(("k", 3, 5, "c"), ("k", 3, 6, "a"), ("quiet", 3, 7, ""), ("quiet", 3, 8, "z"))
     run(writer)
-    assert rows(changes.read().where("run_id = 3")) == [("k", 6, "c", "a", 4, 3), ("quiet", 8, "", "z", 2, 3)]
-    assert last_events.table.versions().count() == 2
+    assert rows(changes.read()) == [("k", 6, "c", "a", 4, 3), ("quiet", 8, "", "z", 2, 3)]
 
 
-def test_a_late_update_of_a_settled_run_takes_the_state_back(landing, run, batch_table, state):
-    updates, changes = landing(feeds.UPDATE_SCHEMA), batch_table(feeds.CHANGE_SCHEMA, "run_id")
-    writer = feeds.capture_changes(updates.stream, batch_table(feeds.UPDATE_SCHEMA), changes, state())
+def test_a_late_update_of_a_settled_run_takes_the_state_back(capture, run):
+    updates, changes, writer = capture
     for arrived in ([("k", 1, 1, "a"), ("k", 2, 3, "b")], [("k", 3, 4, "c")], [("k", 2, 2, "c")]):
         updates.add(*arrived)
         run(writer)
@@ -226,13 +224,32 @@ def test_a_late_update_of_a_settled_run_takes_the_state_back(landing, run, batch
     assert events == [(1, 1, None, "a"), (2, 2, "a", "c"), (3, 3, "c", "b"), (4, 4, "b", "c")]
 
 
-def test_state_is_read_from_the_buckets_of_the_wanted_keys_only(frame, state, capsys):
-    remembered = state(buckets=8)
-    remembered.table.append(remembered.hashed(frame([(f"k{i}", "d", "q", "v", i) for i in range(100)])))
-    found = remembered.versions_of(frame([("k7",), ("k7",)], "rowkey STRING"))
-    assert rows(found) == [("k7", "d", "q", "v", 7)]
-    found.explain("formatted")
-    assert re.search(r"PartitionFilters: \[[^]]*range_id#\d+ = \d", capsys.readouterr().out)
+def test_change_capture_looks_up_only_the_keys_of_its_batch(capture, run, monkeypatch):
+    (updates, changes, writer), lookups = capture, []
+    monkeypatch.setattr(feeds, "catch_up", lambda *query: lookups.extend(catch_up(*query).recentProgress))
+    updates.add(*((f"k{n}", 1, n, "0") for n in range(2000)))
+    run(writer)
+    updates.add(("new", 2, 2000, "a"), *(("k7", 2, 3000 + n, str(n % 2)) for n in range(500)))
+    run(writer)
+    (state,) = lookups[-1].stateOperators
+    assert (lookups[-1].numInputRows, state.numRowsUpdated, state.numRowsTotal) == (2, 2, 2001)
+    assert sorted(row.change_no for row in changes.read().where("rowkey = 'k7'").collect()) == list(range(1, 501))
+
+
+def test_change_capture_of_shuffled_updates_equals_one_pass_in_order(capture, run, either_size):
+    (updates, changes, writer), chance = capture, random.Random(5)
+    keys, values = ["hot"] * 10 + [f"k{n}" for n in range(20)], ["a", "b", "", None]
+    sent = [(chance.choice(keys), chance.randrange(4), number, chance.choice(values)) for number in range(300)]
+    for arrived in (sent[:120], sent[100:220], sent[200:]):
+        updates.add(*arrived)
+        run(writer)
+    expected, last = Counter(), {}
+    for key, run_id, update_id, value in sorted(sent):
+        old_value, count = last.get(key, (None, 0))
+        if value not in (None, old_value):
+            last[key] = value, count + 1
+            expected[key, update_id, old_value, value, count + 1, run_id] += 1
+    assert Counter(rows(changes.read())) == expected
 
 
 def test_late_writes_count_in_their_hour(landing, run, batch_table):
