@@ -58,7 +58,10 @@ def score_texts(documents: DataFrame, held_out: Column, depth: int = 3, smoothin
         F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)).alias("held_out"), whole_text().alias("text")
     )
     take_inventory = partial(_take_inventory, depth=depth, bundle_bytes=BUNDLE_BYTES)
-    inventory = materialize(texts.mapInArrow(take_inventory, from_arrow_schema(_INVENTORY))).rows
+    listed = texts.mapInArrow(take_inventory, from_arrow_schema(_INVENTORY))
+    # Every bundle lists the end token once.
+    saved = materialize(listed, bundles=F.count_if(F.col("word") == _END_TOKEN))
+    inventory = saved.rows
     words, grams = (inventory.where(F.col(key).isNotNull()).select("bundle", key, "count") for key in ("word", "gram"))
 
     word_counts = words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")
@@ -92,7 +95,11 @@ def score_texts(documents: DataFrame, held_out: Column, depth: int = 3, smoothin
         .unionByName(grams.drop("count").join(code_lengths.rows, "gram"), allowMissingColumns=True)
     )
     bundles = inventory.where("block IS NOT NULL").select(F.col("bundle").alias("own_bundle"), "block")
-    return bundles.groupBy("own_bundle").cogroup(model_parts.groupBy("bundle")).applyInArrow(score, _SCORES)
+    # With a task for each bundle, what a task reads does not grow with the corpus under any shuffle setting.
+    tasks = max(saved.measures["bundles"], 1)
+    own_parts = model_parts.repartition(tasks, "bundle").groupBy("bundle")
+    own_texts = bundles.repartition(tasks, "own_bundle").groupBy("own_bundle")
+    return own_texts.cogroup(own_parts).applyInArrow(score, _SCORES)
 
 
 def _take_inventory(batches: Iterator[pa.RecordBatch], depth: int, bundle_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -75,6 +75,13 @@ def test_long_texts_in_several_bundles_and_held_out_junk(documents, monkeypatch)
     assert scored[10].bits_per_byte < 2.6 and scored[20].bits_per_byte > 8
 
 
+def test_scoring_tasks_follow_the_bundles_and_not_the_shuffle_setting(spark):
+    texts = spark.range(11, numPartitions=11).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    scored = score_texts(texts, F.lit(False), depth=0).select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.doc_id for row in scored) == list(range(11))
+    assert len({row.task for row in scored}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_nothing_to_learn_from(documents):
     (row,) = score_texts(documents([(1, "a b")]), F.lit(True), depth=1).collect()
     assert (row.n_known, row.train_tokens, row.base_score, row.bits_per_byte) == pytest.approx((0, 0, 0, 8))
