@@ -164,7 +164,11 @@ def stream_expiry_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the target's writes and keep track of which rows the next purge would delete."""
     rehearsal = _Rehearsal(spark, data_dir)
     ages = rehearsal.batch_table("row_ages", monitors.ROW_AGE_SCHEMA)
-    rehearsal.run(monitors.watch_expiry(rehearsal.stream("stored_cells"), CUTOFF, ages), monitors.EXPIRY_WATCH_SETTINGS)
+    cells = rehearsal.stream("stored_cells")
+    (replay,) = rehearsal.replays
+    replay.deliver(0)
+    writer = monitors.watch_expiry(cells, CUTOFF, ages, first_writes=replay.arrived(cells.schema))
+    rehearsal.run(writer, monitors.EXPIRY_WATCH_SETTINGS)
     return ages.latest(["rowkey"])
 
 

@@ -34,10 +34,13 @@ def expired_rows(versions: DataFrame, cutoff: int) -> DataFrame:
     )
 
 
-def row_ages(versions: DataFrame, cutoff: int) -> DataFrame:
-    """Per row: its number of columns, the time of its oldest current cell and whether it has expired."""
+def row_ages(versions: DataFrame, cutoff: int, current: bool = False) -> DataFrame:
+    """Per row: its number of columns, the time of its oldest current cell and whether it has expired.
+
+    If the versions are known to be the ``current`` ones, one for each cell, that spares a shuffle.
+    """
     return (
-        current_times(versions)
+        (versions if current else current_times(versions))
         .groupBy("rowkey")
         .agg(
             F.count("*").alias("column_count"),

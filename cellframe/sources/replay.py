@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cellframe import folders
 
@@ -29,3 +30,7 @@ class Replay:
         delivery = f"{self.waiting}/delivery={number}"
         if folders.exists(self.spark, delivery):
             folders.move(self.spark, delivery, f"{self.landing}/{number}")
+
+    def arrived(self, schema: StructType) -> DataFrame:
+        """The rows that have been delivered so far."""
+        return self.spark.read.schema(schema).parquet(self.landing, recursiveFileLookup=True)

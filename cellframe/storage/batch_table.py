@@ -28,12 +28,19 @@ class BatchTable:
 
     def claim(self, owner: str) -> None:
         """Reserve the table's numbers for one writer; any other is refused from then on."""
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _OWNER not in properties:
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_OWNER}' = '{owner.encode().hex()}')")
-        elif properties[_OWNER] != owner.encode().hex():
+        if self.settle(_OWNER, owner) != owner:
             raise ValueError(f"{self.name} holds the batches of another stream: resume that one or use a new table")
 
+    def is_claimed(self) -> bool:
+        return _OWNER in self._properties()
+
+    def settle(self, name: str, text: str) -> str:
+        """Keep a text with the table for good, unless it has one of this name already. Returns the one that holds."""
+        if (kept := self._properties().get(name)) is not None:
+            return bytes.fromhex(kept).decode()
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{name}' = '{text.encode().hex()}')")
+        return text
+
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows under this number, in the place of what an earlier attempt stored there."""
         self._replace([number], rows.withColumn(self.numbered_by, F.lit(number).cast("bigint")))
@@ -44,6 +51,9 @@ class BatchTable:
         numbers = (int(row.partition.split("=")[1]) for row in listed)
         self._replace([number for number in numbers if number >= first], rows)
 
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
     def _replace(self, numbers: list[int], rows: DataFrame) -> None:
         if numbers:
             stale = ", ".join(f"PARTITION ({self.numbered_by} = {number})" for number in numbers)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cellframe.functions.quoting import text_literal
 from cellframe.functions.ranges import range_of
 from cellframe.functions.times import HOUR_MS
 from cellframe.operators.retention import row_ages
@@ -24,6 +26,9 @@ EXPIRY_WATCH_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.
 # The parts in which a row's column names are kept, so that a very wide row is spread over many tasks. A checkpoint
 # holds their numbers, so it must be resumed with the same count.
 ROW_SHARDS = 4096
+# So many of the most written columns share one entry of state for each row. It cannot exceed the 64 bits of a long.
+USUAL_COLUMNS = 32
+_USUAL_PROPERTY = "cellframe.usual_columns"
 
 
 def count_range_writes(writes: DataFrame, split_points: Sequence[str], rates: BatchTable) -> DataStreamWriter:
@@ -37,31 +42,59 @@ def count_range_writes(writes: DataFrame, split_points: Sequence[str], rates: Ba
     return counts.writeStream.outputMode("update").foreachBatch(partial(write_batch, rates))
 
 
-def watch_expiry(cells: DataFrame, cutoff: int, ages: BatchTable) -> DataStreamWriter:
+def watch_expiry(
+    cells: DataFrame, cutoff: int, ages: BatchTable, first_writes: DataFrame | None = None
+) -> DataStreamWriter:
     """Track which rows a purge at ``cutoff`` would delete. Start the query with :data:`EXPIRY_WATCH_SETTINGS`.
 
     The rows that a batch writes to are judged again and added to ``ages`` (:data:`ROW_AGE_SCHEMA`). The times of
     their cells are looked up by key in Spark's state store, so a batch reads nothing about any other row.
+
+    A cell takes two entries of state, but the columns that are written most in ``first_writes``, a static DataFrame,
+    take one for the whole row. That affects the speed and never a result. They are chosen when the watch is first set
+    up and kept with ``ages``, since the checkpoint depends on them.
     """
+    chosen = [] if first_writes is None or ages.is_claimed() else _most_written(first_writes)
+    usual = json.loads(ages.settle(_USUAL_PROPERTY, json.dumps(chosen)))
 
     def apply(times: DataFrame, batch_id: int) -> None:
-        write_batch(ages, row_ages(times, cutoff), batch_id)
+        write_batch(ages, row_ages(times, cutoff, current=True), batch_id)
+
+    return _times_of_touched_rows(cells, usual).writeStream.outputMode("update").foreachBatch(apply)
+
 
-    return _times_of_touched_rows(cells).writeStream.outputMode("update").foreachBatch(apply)
+def _most_written(cells: DataFrame) -> list[tuple[str, str]]:
+    counts = cells.select("family", "qualifier").dropna().groupBy("family", "qualifier").count()
+    most = counts.orderBy(F.desc("count"), "family", "qualifier").limit(USUAL_COLUMNS)
+    return [(row.family, row.qualifier) for row in most.collect()]
 
 
-def _times_of_touched_rows(cells: DataFrame) -> DataFrame:
+def _times_of_touched_rows(cells: DataFrame, usual: Sequence[tuple[str, str]]) -> DataFrame:
     """The greatest ``ts`` so far of every cell, written in this batch or not, of the rows that a batch writes to.
 
     An aggregate gives only the groups that the batch touches. So a row recalls its shards, these recall their
-    columns, and each column then touches its cell with a null time.
+    columns, and each column then touches its cell with a null time. The ``usual`` columns need none of that: each has
+    a slot in its row. Every write touches both the slots and the shards of its row.
     """
-    shard = f"pmod(hash(family, qualifier), {ROW_SHARDS}) AS shard"
-    writes = cells.selectExpr("rowkey", shard, "struct(family, qualifier) AS name", "ts")
-    with_writes = partial(writes.unionByName, allowMissingColumns=True)
+    names = [(text_literal(family), text_literal(qualifier)) for family, qualifier in usual]
+    cases = " ".join(f"WHEN qualifier = {q} AND family = {f} THEN {slot}" for slot, (f, q) in enumerate(names))
+    slotted = cells.withColumn("slot", F.expr(f"CASE {cases} END" if names else "INT(NULL)"))
+    shard = f"IF(slot IS NULL, pmod(hash(family, qualifier), {ROW_SHARDS}), NULL) AS shard"
+    writes = slotted.selectExpr("rowkey", "slot", shard, "struct(family, qualifier) AS name", "ts")
+    with_writes = partial(writes.where("slot IS NULL").unionByName, allowMissingColumns=True)
     shards = _recall(writes, ["rowkey"], "shard")
     columns = _recall(with_writes(shards), ["rowkey", "shard"], "name")
-    return current_times(with_writes(columns).select("rowkey", "name.*", "ts"))
+    times = current_times(with_writes(columns).select("rowkey", "name.*", "ts"))
+    return times.unionByName(_times_in_slots(writes, names)) if names else times
+
+
+def _times_in_slots(writes: DataFrame, names: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each row that a batch touches, the greatest ``ts`` of its filled slots, whose ``names`` are SQL literals."""
+    newest = (F.expr(f"max(IF(slot = {slot}, ts, NULL)) AS ts_{slot}") for slot in range(len(names)))
+    rows = writes.groupBy("rowkey").agg(F.expr("bit_or(shiftleft(1L, slot)) AS filled"), *newest)
+    slots = ", ".join(f"{slot}, {f}, {q}, ts_{slot}" for slot, (f, q) in enumerate(names))
+    stacked = rows.selectExpr("rowkey", "filled", f"stack({len(names)}, {slots}) AS (slot, family, qualifier, ts)")
+    return stacked.where("bit_get(filled, slot) = 1").drop("filled", "slot")
 
 
 def _recall(stream: DataFrame, group: Sequence[str], member: str) -> DataFrame:

@@ -293,3 +293,26 @@ def test_the_expiry_watch_looks_up_only_the_rows_of_its_batch(landing, run, batc
     # The cells, the shards of rows, and the rows.
     assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(201, 2200), (9, 2008), (2, 2001)]
     assert rows(ages.read().where("batch_id = 1")) == [("k7", 1, 500, False, 1), ("wide", 200, 1, True, 1)]
+
+
+def test_the_most_written_columns_of_a_row_share_one_entry_of_state(frame, landing, run, batch_table, monkeypatch):
+    monkeypatch.setattr(monitors, "USUAL_COLUMNS", 2)
+    cells, ages, settings = landing(), batch_table(monitors.ROW_AGE_SCHEMA), monitors.EXPIRY_WATCH_SETTINGS
+    first = [(f"k{n}", "d", qualifier, "", 100 + n) for n in range(50) for qualifier in ("it's", "q")]
+    first += [("mixed", "d", "q", "", 1), ("mixed", "D", "q", "", 5), ("rare", "d", "r", "", 7)]
+    first += [("undated", "d", "q", "", None), ("lifted", "d", "q", "", 3), ("lifted", "d", "r", "", 400)]
+    cells.add(*first)
+    run(monitors.watch_expiry(cells.stream, 100, ages, frame(first)), WRITTEN, settings)
+
+    later = [("mixed", "d", "q", "", 200), ("lifted", "d", "q", "", 300)]
+    later += [("k7", "d", "r", "", 9), ("k8", "d", "q", "", 2)]
+    cells.add(*later)
+    # Set up anew with other writes to go by, the watch must keep the columns that its checkpoint was made with.
+    states = run(monitors.watch_expiry(cells.stream, 100, ages, frame(later)), WRITTEN, settings).recentProgress[0]
+    # The other cells, their shards, the rows with their shards, and the rows with their slots.
+    counts = [(state.numRowsUpdated, state.numRowsTotal) for state in states.stateOperators]
+    assert counts == [(3, 4), (3, 4), (4, 54), (4, 54)]
+    expected = {f"k{n}": (2, 100 + n, False) for n in range(50)}
+    expected |= {"k7": (3, 9, True), "mixed": (2, 5, True), "lifted": (2, 300, False), "rare": (1, 7, True)}
+    expected["undated"] = (1, None, None)
+    assert {key: tuple(age) for key, *age in ages.latest(["rowkey"]).collect()} == expected
