@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellframe.scratch import materialize
@@ -51,6 +51,19 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted.rows), "rowkey", "left_semi") if fits_broadcast(wanted.size) else rows
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A condition that holds for all rows of the largest keys, and is the constant false if there are none."""
+    fingerprint = f"xxhash64({', '.join(key)})"
+    hot = _hot_fingerprints(rows, fingerprint)
+    return F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})" if hot else "false")
+
+
+def shrink_copies(rows: DataFrame) -> DataFrame:
+    """The rows, with those that have very many exact copies left once. No other row is shuffled."""
+    is_hot = has_hot_key(rows, rows.columns)
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+
+
 def _hot_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
     """The hashes of the largest keys. They are estimated from a sample, which affects the plan and never a result."""
     sampled = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(SAMPLE_FRACTION, seed=0)

@@ -10,20 +10,27 @@ import hashlib
 import json
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellframe import folders
-from cellframe.model import CELL_COLUMNS, CELL_SCHEMA, TableName
-from cellframe.operators.skew import join_unique
-from cellframe.scratch import materialize, scratch_scope
+from cellframe.functions.ranges import range_of
+from cellframe.model import CELL, CELL_COLUMNS, CELL_SCHEMA, TableName
+from cellframe.operators.skew import has_hot_key, shrink_copies
+from cellframe.storage.spreading import TASK, spread_numbered
+from cellframe.storage.staging import Layout
 from cellframe.storage.table import CellTable
 
+# Bytes of versions that one task compares, few enough to be sorted in memory.
+TASK_BYTES = 256 << 20
 _PREFIX = "backup_no="
+# The order of versions as text, newest first. Equal versions have one place, and so meet in one task.
+_VERSION_ORDER = f"concat_ws(chr(0), {', '.join(CELL)}, lpad(hex(ts ^ {2**63 - 1}), 16, '0'), hash(value))"
 
 
 class BrokenBackupError(ValueError):
@@ -53,7 +60,8 @@ class BackupFolder:
     def back_up(self, table: CellTable, full: bool = False) -> Backup:
         """Save what was added or removed since the latest sound backup, whatever its time, or else every version.
 
-        A range in which no partition has changed is not read, neither in the table nor in the earlier backups.
+        A range in which no partition has changed is not read, neither in the table nor in the earlier backups. The
+        others are shuffled once, in key order, and so the backup's files are sorted and do not overlap.
         """
         table.recover()
         numbers = self._numbers()
@@ -61,16 +69,15 @@ class BackupFolder:
         known = chain[-1].layouts if chain and chain[-1].split_points == table.split_points else [None] * len(layouts)
         changed = [range_id for range_id, (now, then) in enumerate(zip(layouts, known)) if now != then]
 
-        both = table.versions(changed).selectExpr("*", "1 AS held", "0 AS delta")
+        both = shrink_copies(table.versions(changed)).selectExpr("*", "1 AS held", "0 AS delta")
         for earlier in chain:
             own_range = F.col("range_id") if earlier.split_points == table.split_points else table.range_of()
             saved = self.changes(earlier.number).where(own_range.isin(changed))
-            both = both.unionByName(saved.selectExpr(*CELL_COLUMNS, "0 AS held", "delta"))
-        deltas = both.groupBy(*CELL_COLUMNS).agg(F.expr("INT(max(held) - sum(delta)) AS delta")).where("delta <> 0")
+            both = both.unionByName(saved.selectExpr(*CELL_COLUMNS, "0 AS held", "-delta AS delta"))
+        deltas = _net_changes(both, table.split_points)
 
         number, counts = max(numbers, default=0) + 1, Observation()
-        by_range = deltas.withColumn("range_id", table.range_of()).hint("rebalance", "range_id")
-        counted = by_range.observe(counts, F.expr("count_if(delta > 0) added"), F.expr("count_if(delta < 0) removed"))
+        counted = deltas.observe(counts, F.expr("count_if(delta > 0) added"), F.expr("count_if(delta < 0) removed"))
         counted.write.parquet(f"{self._folder(number)}/changes", partitionBy="range_id")
         base = (chain[-1].number, chain[-1].identity) if chain else None
         files = len(self.changes(number).inputFiles())
@@ -78,11 +85,11 @@ class BackupFolder:
         folders.write_file(self.spark, f"{self._folder(number)}/backup.json", json.dumps(asdict(backup)).encode())
         return backup
 
-    @scratch_scope()
     def restore(self, number: int, name: TableName) -> CellTable:
         """Make a new table with the versions and split points that the table had at this backup.
 
-        A table that holds cells is never written over. A restore that was stopped can simply be started again.
+        A table that holds cells is never written over. A restore that was stopped can simply be started again. Each
+        file of a full backup becomes a slice without a shuffle; with increments, all are shuffled once.
         """
         full, *increments = chain = self.chain(number)
         table = CellTable.create(self.spark, name, chain[-1].split_points)
@@ -91,13 +98,13 @@ class BackupFolder:
                 return table
             if table.partitions() or table.split_points != chain[-1].split_points:
                 raise ValueError(f"{name} exists already; restore into a new table")
-            versions = self.changes(full.number).select(*CELL_COLUMNS)
-            if increments:
-                later = reduce(DataFrame.unionByName, (self.changes(backup.number) for backup in increments))
-                net = materialize(later.groupBy(*CELL_COLUMNS).agg(F.sum("delta").alias("delta")).where("delta <> 0"))
-                removed, added = (net.rows.where(side).drop("delta") for side in ("delta < 0", "delta > 0"))
-                versions = join_unique(versions, removed, CELL_COLUMNS, "left_anti", net.size).unionByName(added)
-            change.add(versions)
+            if any(backup.files for backup in increments):
+                saved = reduce(DataFrame.unionByName, (self.changes(backup.number) for backup in chain))
+                versions = _net_changes(saved.selectExpr(*CELL_COLUMNS, "0 AS held", "delta"), table.split_points)
+                change.add(versions, Layout.AS_GIVEN)
+            else:
+                split = F.xxhash64(F.lit(uuid.uuid4().hex), "_metadata.file_path", "_metadata.file_block_start")
+                change.add(self.changes(full.number).withColumn("slice_id", split), Layout.BY_SLICE)
             change.save_mark(f"restored {chain[-1].identity}", number)
         return table
 
@@ -141,6 +148,22 @@ class BackupFolder:
         return f"{self.path}/{_PREFIX}{number:d}"
 
 
+def _net_changes(rows: DataFrame, split_points: Sequence[str]) -> DataFrame:
+    """The distinct versions in key order, with their ``range_id`` and a net ``delta`` other than 0.
+
+    That is the sum of a version's deltas, and 1 more if any of its rows is ``held``.
+    """
+    # Only a hot key has to be cut, and the key alone is a far cheaper place for all others.
+    place = F.when(has_hot_key(rows, ["rowkey"]), F.expr(_VERSION_ORDER)).otherwise(F.col("rowkey"))
+    dealt = spread_numbered(rows, place, split_points, TASK_BYTES)
+    placed = dealt.withColumn("range_id", range_of(split_points)).withColumn("age", F.expr("~ts"))
+    copies = Window.partitionBy("range_id", *CELL, "age", "value", TASK).orderBy("delta")
+    whole = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    delta = (F.max("held").over(whole) + F.sum("delta").over(whole)).cast("int")
+    netted = placed.select(*CELL_COLUMNS, delta.alias("delta"), "range_id", F.row_number().over(copies).alias("copy"))
+    return netted.where("copy = 1 AND delta <> 0").drop("copy")
+
+
 def _layouts(table: CellTable) -> list[str]:
     digests = defaultdict(hashlib.sha256)
     for partition in sorted(table.partitions()):

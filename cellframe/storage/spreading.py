@@ -17,6 +17,7 @@ from cellframe.scratch import materialize, row_size
 # Bytes of rows in memory: less is not worth a task and a file of its own, and more makes files unwieldy.
 MIN_TASK_BYTES = 4 << 20
 MAX_TASK_BYTES = 4 << 30
+TASK = "_task"
 _SAMPLES_PER_TASK = 64
 
 
@@ -33,16 +34,31 @@ def spread(
     range is held to ``tasks_per_range``. Rows of one place are never parted. The rows are evaluated twice, or only once
     if their ``size`` is known to be small.
     """
+    return spread_numbered(rows, place, split_points, MAX_TASK_BYTES, size, tasks_per_range).drop(TASK)
+
+
+def spread_numbered(
+    rows: DataFrame,
+    place: Column,
+    split_points: Sequence[str],
+    most_bytes: int,
+    size: int | None = None,
+    tasks_per_range: int | None = None,
+) -> DataFrame:
+    """:func:`spread` over tasks of about ``most_bytes`` at most, with each row's task in the column :data:`TASK`.
+
+    A window that has this column among its keys needs no further shuffle.
+    """
     if size is not None:
-        cuts = _cuts(_drawn(rows, place, split_points), size, split_points, tasks_per_range)
+        cuts = _cuts(_drawn(rows, place, split_points), size, split_points, most_bytes, tasks_per_range)
     else:
-        finest = min(MIN_TASK_BYTES, MAX_TASK_BYTES) / _SAMPLES_PER_TASK
+        finest = min(MIN_TASK_BYTES, most_bytes) / _SAMPLES_PER_TASK
         with materialize(_thinned(_drawn(rows, place, split_points), finest), size=F.sum("bytes")) as sample:
-            cuts = _cuts(sample.rows, sample.measures["size"] or 0, split_points, tasks_per_range)
+            cuts = _cuts(sample.rows, sample.measures["size"] or 0, split_points, most_bytes, tasks_per_range)
     if not cuts:
-        return rows.repartition(1)
-    numbered = rows.withColumn("_place", place).withColumn("_task", range_of(cuts, "_place")).drop("_place")
-    return numbered.repartitionById(len(cuts) + 1, "_task").drop("_task")
+        return rows.withColumn(TASK, F.lit(0)).repartition(1)
+    numbered = rows.withColumn("_place", place).withColumn(TASK, range_of(cuts, "_place")).drop("_place")
+    return numbered.repartitionById(len(cuts) + 1, TASK)
 
 
 def _drawn(rows: DataFrame, place: Column, split_points: Sequence[str]) -> DataFrame:
@@ -55,10 +71,12 @@ def _thinned(drawn: DataFrame, stride: float) -> DataFrame:
     return drawn.where(F.col("priority") >= stride).withColumn("bytes", F.greatest("bytes", F.lit(stride)))
 
 
-def _cuts(drawn: DataFrame, size: float, split_points: Sequence[str], tasks_per_range: int | None) -> set[str]:
+def _cuts(
+    drawn: DataFrame, size: float, split_points: Sequence[str], most_bytes: int, tasks_per_range: int | None
+) -> set[str]:
     """The places at which a new task begins. One row for each task and range leaves the executors."""
     parallelism = int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task_bytes = min(max(size / parallelism, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    task_bytes = min(max(size / parallelism, MIN_TASK_BYTES), most_bytes)
     if size <= task_bytes:
         return set()
     own_range = Window.partitionBy("range_id")

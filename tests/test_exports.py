@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import uuid
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from cellframe import ColumnMapping, folders
+from cellframe import CellTable, ColumnMapping, folders
 from cellframe.plans import maintenance
 from cellframe.plans.backups import BackupFolder, BrokenBackupError
 from cellframe.plans.unload import unload
 from tests.comparing import rows
+from tests.large_paths import large_paths
 from tests.stopping import Stopped
 from tests.test_storage import local
 
@@ -67,6 +72,47 @@ def test_an_unfinished_backup_or_a_missing_base_is_refused(spark, frame, new_tab
     assert backups.back_up(table).base is None
 
 
+def shuffled_rows(spark, action) -> int:
+    """The rows that all stages of the action's jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_backups_and_restores_shuffle_a_version_once_at_most(spark, frame, new_table, new_name, tmp_path):
+    cells = [(f"{start}{n:03}", "d", "q", str(ts), ts) for start in "az" for n in range(500) for ts in range(4)]
+    table, backups, names = new_table(cells), BackupFolder(spark, str(tmp_path)), [new_name(), new_name()]
+    assert shuffled_rows(spark, lambda: backups.back_up(table)) < 1.2 * 4000
+    maintenance.delete_rows(table, frame(cells[::8]))
+    assert shuffled_rows(spark, lambda: backups.back_up(table)) < 1.2 * (2000 + 4000)
+    assert shuffled_rows(spark, lambda: backups.restore(1, names[0])) == 0
+    assert shuffled_rows(spark, lambda: backups.restore(2, names[1])) < 1.2 * (4000 + 2000)
+    assert [rows(CellTable(spark, name).versions()) for name in names] == [cells, rows(table.versions())]
+
+
+def test_backups_in_many_tasks_are_exact_and_in_key_order(spark, frame, new_table, new_name, tmp_path):
+    cells = [(f"k{n:02}", "d", "q", "", n) for n in range(60)] + [("hot", "d", "q", str(n), n % 3) for n in range(90)]
+    table, backups = new_table(cells + cells[::2] + [A] * 200), BackupFolder(spark, str(tmp_path))
+    with large_paths(spark):
+        assert backups.back_up(table).added == 151
+        maintenance.delete_rows(table, frame(cells[:10]))
+        table.append(frame([Z, Z, *cells[5:70]]))
+        second = backups.back_up(table)
+        restored = [rows(backups.restore(number, new_name()).versions()) for number in (1, 2)]
+    assert (second.added, second.removed) == (1, 5)
+    assert restored == [sorted([A, *cells]), sorted([A, Z, *cells[5:]])]
+    files = backups.changes(1).groupBy("_metadata.file_path").agg(F.min("rowkey"), F.max("rowkey"))
+    bounds = sorted(bound[1:] for bound in files.collect())
+    assert len(bounds) > 2 and all(before[1] <= after[0] for before, after in pairwise(bounds))
+
+
 def test_an_unload_sees_typed_current_rows_and_replaces_its_output(spark, new_table, new_name):
     stored = [A, LATE, B, ("c", "d", "q", "no number", 1), ("d", "d", "other", "", 1), ("e", "u", "q", "9", 1)]
     table, output = new_table(stored), new_name()
